@@ -19,7 +19,7 @@ def restrict_to_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     Where results are keyed by item, aggregate first and restrict afterwards. A large catalog then meets
     only the aggregated rows, and Spark moves the test down to the scan if the catalog can be broadcast.
     """
-    return lookup(rows, catalog_ids(catalog), ITEM, "left_semi").select(*rows.columns)
+    return lookup(rows, catalog_ids(catalog), ITEM, "left_semi")
 
 
 def flag_catalog_items(rows: DataFrame, catalog: DataFrame) -> DataFrame:

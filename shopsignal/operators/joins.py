@@ -11,14 +11,16 @@ from shopsignal.session import shuffle_width
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be very frequent, to a table that was grouped by that key.
+    """Join ``rows``, in which a key may be very frequent, to a table with few rows per key. Nulls match.
 
-    Adaptive execution splits a hot key's partition only if both sides come straight from a shuffle. A
-    table that is still partitioned from its ``groupBy`` would be joined in place, which sends all of the
-    hot key's rows to one task. Rebalancing the table first keeps the split possible. It also lets Spark
-    measure the table, and broadcast it only if it is small.
+    Adaptive execution splits a hot key's partition only if the join shares its shuffle with no other
+    step. A plain join shares it with the ``groupBy`` that made the table, or with one that follows, and
+    then sends all of the hot key's rows to one task. A null-safe join is partitioned in a way of its own,
+    so it can always be split. Spark still broadcasts the table if it measures it to be small.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    matched = {key: f"matched_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in matched.items()))
+    return rows.join(table.withColumnsRenamed(matched), condition, how).drop(*matched.values())
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

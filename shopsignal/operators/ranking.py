@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.behavior import PAIR
+from shopsignal.functions.numbers import bucket
+from shopsignal.session import shuffle_width
 from shopsignal.workspace import checkpoint
 
 Ordering = Sequence[Column | str]
@@ -17,23 +19,37 @@ Ordering = Sequence[Column | str]
 LIST_LENGTHS = (*range(100, 1501, 100), 99999)
 
 
-def top_rows(rows: DataFrame, order: Ordering, limit: int) -> DataFrame:
-    """The first ``limit`` rows with their ``rank``, from 1. Each task hands on only its own best rows."""
-    # The limit leaves a single partition, so this window ranks all of its rows without moving them.
-    ranks = Window.partitionBy(F.spark_partition_id()).orderBy(*order)
-    return rows.orderBy(*order).limit(limit).coalesce(1).withColumn("rank", F.row_number().over(ranks))
+def top_rows(rows: DataFrame, order: Ordering, limit: int, rows_per_merge: int = 25_000_000) -> DataFrame:
+    """The first ``limit`` rows with their ``rank``, from 1.
+
+    Each task hands on only its own best rows. Where a long list from many tasks would still swamp the one
+    that merges them, they are merged in levels of about ``rows_per_merge`` rows per task.
+    """
+    tasks, fan_in = shuffle_width(rows.sparkSession), max(2, rows_per_merge // max(1, limit))
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
+        best_of_task = rows.sortWithinPartitions(*order).where(_position_in_task() < limit)
+        rows = best_of_task.repartition(tasks, *rows.columns)
+    return rows.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Ordering, limit: int) -> DataFrame:
-    """Each group's first ``limit`` rows with their ``rank``, from 1.
+    """Each group's first ``limit`` rows with their ``rank``, from 1. No task receives a whole group.
 
-    For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark cuts every group in each
-    task before the shuffle, so a huge group never reaches one task whole.
+    Up to a limit set in the session, Spark cuts every group in each task before the shuffle. For longer
+    lists, groups are first cut in salted parts.
     """
     if not groups:
         return top_rows(rows, order, limit)
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-    return ranked.where(F.col("rank") <= limit)
+
+    def cut(table: DataFrame, *parts: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
+        return table.withColumn("rank", rank).where(F.col("rank") <= limit)
+
+    spark = rows.sparkSession
+    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, *groups, bucket(shuffle_width(spark), *rows.columns))
+    return cut(rows, *groups)
 
 
 def with_position(rows: DataFrame, order: Ordering) -> tuple[DataFrame, int]:
@@ -42,14 +58,12 @@ def with_position(rows: DataFrame, order: Ordering) -> tuple[DataFrame, int]:
     The sort is range-partitioned. Each task numbers its own rows, and only the partition sizes are
     collected to turn those numbers into positions.
     """
-    placed = checkpoint(
-        rows.orderBy(*order).withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
-    parts = sorted(placed.groupBy("part").agg(F.min("serial"), F.count("*")).collect())
-    starts = [0, *accumulate(size for _, _, size in parts)]
-    shifts = {part: start - serial for (part, serial, _), start in zip(parts, starts)}
-    by_part = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
-    return placed.select(*rows.columns, F.expr(f"serial + array({by_part})[part] AS position")), starts[-1]
+    numbering = {"task": F.spark_partition_id(), "position": _position_in_task()}
+    placed = checkpoint(rows.orderBy(*order).withColumns(numbering))
+    sizes = dict(placed.groupBy("task").count().collect())
+    *starts, total = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0) + 1)), initial=0)
+    start = f"array({', '.join(f'{start}L' for start in starts)})[task]"
+    return placed.select(*rows.columns, F.expr(f"{start} + position AS position")), total
 
 
 def keep_top_share(rows: DataFrame, order: Ordering, share: float) -> DataFrame:
@@ -72,3 +86,8 @@ def nested_lists(ranked: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Each ranked row once for every list length ``k`` that reaches it."""
     lists = ranked.select(F.explode(F.lit(list(lengths))).alias("k"), "*")
     return lists.where(F.col("rank") <= F.col("k"))
+
+
+def _position_in_task() -> Column:
+    """Spark documents the lower 33 bits of this id as the row's number within its partition."""
+    return F.monotonically_increasing_id() % (1 << 33)

@@ -82,3 +82,6 @@ def _classify(dataset: Dataset, classifier: ClassifierName) -> DataFrame:
     model = fit_classifier(draw_training_sample(dataset.training, SNAPSHOT_USER), classifier)
     classified = model.classify(dataset.score.select(*USER, VECTOR, F.col("label").alias("bought")))
     return classified.select(*USER, "prediction", "bought")
+
+
+JOBS = (predict_buying_users, buyer_model_backtest, backtest_stored_users, buyer_gated_cart_rule)

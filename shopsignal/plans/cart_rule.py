@@ -134,3 +134,15 @@ def _store_rule_dataset(spark: SparkSession, source: str, mode: Mode, folder: st
 
 def _load_rule_dataset(spark: SparkSession, folder: str, kind: DatasetKind, mode: Mode) -> Dataset:
     return load_dataset(spark, f"{folder}/{kind}/{mode}", PAIR, RULE.features, for_training=False)
+
+
+JOBS = (
+    abandoned_cart_rule,
+    cart_rule_backtest,
+    backtest_stored_rule,
+    cart_rule_submission,
+    submit_stored_rule,
+    cart_rule_rolling_backtest,
+    score_submission_next_day,
+    prediction_hits,
+)

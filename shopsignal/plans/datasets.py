@@ -196,3 +196,6 @@ def _describe(dataset: Dataset, names: tuple[str, ...]) -> DataFrame:
     parts = {"train": dataset.training, "score": dataset.score}
     marked = (rows.withColumn("dataset", F.lit(part)) for part, rows in parts.items())
     return union_all(*marked).selectExpr("dataset", *names)
+
+
+JOBS = (build_pair_dataset, build_user_dataset, feature_set_round_trip)

@@ -97,3 +97,15 @@ def _unpack(spark: SparkSession, source: str, table: str) -> str:
     folder = scratch_folder(spark, table)
     write_lines(read_table(spark, source, table), folder)
     return folder
+
+
+JOBS = (
+    read_edge_list,
+    load_edge_files,
+    read_vertex_names,
+    edge_transition_weights,
+    pagerank_fixed,
+    pagerank_converged,
+    follower_pagerank_report,
+    rank_account_files,
+)

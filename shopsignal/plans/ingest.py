@@ -103,3 +103,12 @@ def _merge_files(table: KeyedTable, lines: DataFrame, files: DataFrame) -> None:
     earliest, latest = additions.agg(F.min("event_date"), F.max("event_date")).first()
     stored = table.read().where(F.col("event_date").between(earliest, latest))
     table.upsert(add_daily_pairs(stored, additions), {_MERGED_FILES: _merged_files(table).unionByName(files)})
+
+
+JOBS = (
+    validate_behavior_log,
+    load_behavior_lines,
+    catalog_item_list,
+    catalog_log_export,
+    merge_daily_pair_counts,
+)

@@ -61,3 +61,6 @@ def downsample_negatives(
     kept = in_balanced_sample(SNAPSHOT_PAIR, rate, seed)
     report("examples", examples.groupBy("label").agg(F.count("*").alias("before"), F.count_if(kept).alias("after")))
     return examples.where(kept).drop("as_of")
+
+
+JOBS = (holdout_truth, holdout_purchase_export, sliding_pair_snapshots, downsample_negatives)

@@ -38,3 +38,6 @@ def split_profile(spark: SparkSession, source: str, *, ratio: float = TRAINING_R
     ratings = usable_ratings(spark, source)
     profile = profile_split(ratings, ratio_cut(ratings, ratio))
     return profile.withColumnsRenamed({"all_rows": "rating_rows", "items": "movies"})
+
+
+JOBS = (split_at_time, split_by_ranges, split_by_time_ratio, split_profile)

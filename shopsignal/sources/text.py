@@ -1,6 +1,6 @@
 """Text inputs: delivered behaviour files, edge lists and vertex names."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.parsing import null_if_empty, parse_integer, parse_utc_timestamp
@@ -10,6 +10,9 @@ from shopsignal.sources.schemas import BEHAVIOR_LOG
 OK = "ok"
 LINE_FEED = "\n"
 
+_EDGE = r"\A[ \t]*([+-]?[0-9]+)[ \t]+([+-]?[0-9]+)(?:[ \t]|\z)"
+_BLANK_OR_COMMENT = r"\A[ \t]*(?:#|\z)"
+
 
 def read_lines(spark: SparkSession, location: str, line_end: str | None = None) -> DataFrame:
     """``file_name`` and ``line`` of UTF-8 text files. By default LF, CR and CRLF all end a line."""
@@ -49,8 +52,8 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("ts"), "bad_time")
         .otherwise(OK)
     )
-    values = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in raw]
-    return parsed.withColumn("status", status).select(*lines.columns, "status", *values)
+    values = [F.when(F.col("verdict") == OK, F.col(name)).alias(name) for name in raw]
+    return parsed.withColumn("verdict", status).select(*lines.columns, _once(F.col("verdict").alias("status"), *values))
 
 
 def accepted_events(parsed: DataFrame) -> DataFrame:
@@ -68,15 +71,11 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
 
     The status is ``ok``, ``ignored`` for blank lines and ``#`` comments, or ``malformed``.
     """
-    text = F.btrim("line", F.lit(" \t"))
-    fields = F.split(text, "[ \t]+", 3)
-    ends = lines.select(
-        ((text == "") | text.startswith("#")).alias("ignored"),
-        parse_integer(F.get(fields, 0)).alias("src"),
-        parse_integer(F.get(fields, 1)).alias("dst"),
-    )
+    ids = [null_if_empty(F.regexp_extract("line", _EDGE, group)).try_cast("long") for group in (1, 2)]
+    ends = lines.select("line", ids[0].alias("first"), ids[1].alias("second"))
+    ends = ends.select("line", _once(F.col("first").alias("src"), F.col("second").alias("dst")))
     complete = F.isnotnull("src") & F.isnotnull("dst")
-    status = F.when(complete, OK).when(F.col("ignored"), "ignored").otherwise("malformed")
+    status = F.when(complete, OK).when(F.col("line").rlike(_BLANK_OR_COMMENT), "ignored").otherwise("malformed")
     return ends.select(status.alias("status"), "src", "dst")
 
 
@@ -88,9 +87,16 @@ def accepted_edges(parsed: DataFrame) -> DataFrame:
 def parse_vertex_names(lines: DataFrame) -> DataFrame:
     """``vertex_id`` and verbatim ``name`` of each line that begins ``id,name``. Other lines give no row."""
     fields = F.split("line", ",", 3)
-    names = lines.select(parse_integer(F.get(fields, 0)).alias("vertex_id"), F.get(fields, 1).alias("name"))
+    names = lines.select(fields.alias("fields")).select(
+        _once(parse_integer(F.get("fields", 0)).alias("vertex_id"), F.get("fields", 1).alias("name"))
+    )
     return names.where(F.isnotnull("vertex_id") & (F.col("name") != ""))
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_name", F.col("value").alias("line"))
+
+
+def _once(*parsed: Column) -> Column:
+    """The columns as the output of a generator. Otherwise Spark repeats the parsing in every later filter."""
+    return F.inline(F.array(F.struct(*parsed)))

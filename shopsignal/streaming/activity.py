@@ -95,3 +95,6 @@ def stream_decayed_affinity(
 
     publish_changes(ratings, folder, publish, every_seconds)
     return table.read()
+
+
+JOBS = (stream_item_daily_activity, stream_user_profiles, stream_decayed_affinity)

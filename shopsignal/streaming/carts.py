@@ -111,3 +111,6 @@ def judge_carts(days: DataFrame, history_days: int) -> DataFrame:
     )
     carts = lookup(days.where("cart_cnt > 0"), buyer_dates, ("user_id", "cart_date"), "left")
     return carts.withColumn(WITHDRAWN, F.isnotnull("last_purchase_ts") | F.isnull("buyer"))
+
+
+JOBS = (stream_cart_labels, stream_abandoned_carts)

@@ -39,3 +39,6 @@ def stream_catalog_events(
 
     run_streams(spark, append(events, "events"), append(rejected_lines(parsed), "quarantine"), every_seconds=every_seconds)
     return spark.read.schema(events.schema).parquet(f"{folder}/events")
+
+
+JOBS = (stream_catalog_events,)

@@ -18,12 +18,20 @@ from pyspark.sql import functions as F
 from shopsignal.functions.behavior import BEHAVIORS
 from shopsignal.functions.dates import DAY_MS, epoch_day, is_midnight
 
+# SQL expressions by the name of the column that they fill.
 Measures = dict[str, str]
 
 _KINDS = {name: f"behavior_type = {code}" for name, code in BEHAVIORS.items()} | {"active": "true"}
 _WORD_BITS = 64
 
 
+class WindowMeasures(NamedTuple):
+    """How to read a window's totals from a summary, and the measures that follow from totals so named."""
+
+    totals: Callable[[int], Measures]
+    measures: Callable[[Measures], Measures]
+
+
 class _Part(NamedTuple):
     name: str
     combine: str
@@ -60,7 +68,10 @@ def roll_up(summary: DataFrame, keys: Sequence[str], windows: Sequence[int]) ->
 
 
 def summarize_items(pair_summary: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Count each item's events and users from the summaries of its pairs, for ``item_measures``."""
+    """Count each item's events and users from the summaries of its pairs.
+
+    A repeat buyer's purchases lie more than 24 hours apart. A user who bounces has exactly one event.
+    """
     totals = []
     for days in windows:
         for kind in _KINDS:
@@ -87,58 +98,68 @@ def recency_measures() -> Measures:
     }
 
 
-def activity_measures(days: int) -> Measures:
-    """The 17 measures of a user or pair in one window. A ratio is null where its denominator is 0.
+def activity_totals(days: int) -> Measures:
+    """A user's or pair's events and dates of each kind in a window, and the days that its events span."""
+    return {
+        **{f"{kind}_cnt": f"{kind}_cnt_{days}d" for kind in BEHAVIORS},
+        **{f"{kind}_days": _count_dates(kind, days) for kind in _KINDS},
+        "span": f"(last_ms - first_ms_{days}d) / {DAY_MS}",
+    }
+
+
+def activity_measures(total: Measures) -> Measures:
+    """The 17 measures of a user or pair in a window. A ratio is null where its denominator is 0.
 
     A rate divides dates by the time between the window's first and last event, so it can exceed 1.
     """
-    count = {kind: f"{kind}_cnt_{days}d" for kind in BEHAVIORS}
-    dates = {kind: _count_dates(kind, days) for kind in _KINDS}
-    span = f"(last_ms - first_ms_{days}d) / {DAY_MS}"
     return {
-        **{f"{kind}_cnt": count[kind] for kind in BEHAVIORS},
-        "conversion": _conversion(count),
-        "favorite_conversion": f"try_divide({count['purchase']}, {count['favorite']})",
-        "cart_conversion": f"try_divide({count['purchase']}, {count['cart']})",
-        **{f"{kind}_days": dates[kind] for kind in BEHAVIORS},
-        **{f"{kind}_rate": f"try_divide({dates[kind]}, {span})" for kind in BEHAVIORS},
-        "active_days": dates["active"],
-        "active_rate": f"try_divide({dates['active']}, {span})",
+        **{f"{kind}_cnt": total[f"{kind}_cnt"] for kind in BEHAVIORS},
+        "conversion": _conversion(total, "cnt"),
+        "favorite_conversion": _ratio(total, "purchase_cnt", "favorite_cnt"),
+        "cart_conversion": _ratio(total, "purchase_cnt", "cart_cnt"),
+        **{f"{kind}_days": total[f"{kind}_days"] for kind in BEHAVIORS},
+        **{f"{kind}_rate": _ratio(total, f"{kind}_days", "span") for kind in BEHAVIORS},
+        "active_days": total["active_days"],
+        "active_rate": _ratio(total, "active_days", "span"),
     }
 
 
-def item_measures(days: int) -> Measures:
-    """The 13 measures of an item in one window. A ratio is null where its denominator is 0.
+def item_totals(days: int) -> Measures:
+    """An item's events and users of each kind in a window, from ``summarize_items``."""
+    names = [*(f"{kind}_cnt" for kind in BEHAVIORS), *(f"{kind}_users" for kind in _KINDS)]
+    return {name: f"{name}_{days}d" for name in (*names, "repeat_buyers", "bounces")}
 
-    A repeat buyer's purchases lie more than 24 hours apart. A user who bounces has exactly one event.
-    """
-    count = {kind: f"{kind}_cnt_{days}d" for kind in _KINDS}
-    users = {kind: f"{kind}_users_{days}d" for kind in _KINDS}
-    measures = {"users": users["active"]}
-    for kind in ("purchase", "view", "favorite", "cart"):
-        measures |= {f"{kind}_cnt": count[kind], f"{kind}_users": users[kind]}
-    return measures | {
-        "conversion": _conversion(count),
-        "user_conversion": _conversion(users),
-        "repeat_buyer_rate": f"try_divide(repeat_buyers_{days}d, {users['purchase']})",
-        "bounce_rate": f"try_divide(bounces_{days}d, {users['active']})",
+
+def item_measures(total: Measures) -> Measures:
+    """The 13 measures of an item in a window. A ratio is null where its denominator is 0."""
+    counts = [f"{kind}_{unit}" for kind in ("purchase", "view", "favorite", "cart") for unit in ("cnt", "users")]
+    return {
+        "users": total["active_users"],
+        **{name: total[name] for name in counts},
+        "conversion": _conversion(total, "cnt"),
+        "user_conversion": _conversion(total, "users"),
+        "repeat_buyer_rate": _ratio(total, "repeat_buyers", "purchase_users"),
+        "bounce_rate": _ratio(total, "bounces", "active_users"),
     }
 
 
+ACTIVITY = WindowMeasures(activity_totals, activity_measures)
+ITEM_TRAFFIC = WindowMeasures(item_totals, item_measures)
+
+
 def select_measures(summary: DataFrame, keep: Sequence[str], measures: Measures) -> DataFrame:
     """The columns in ``keep``, followed by one column per measure."""
     return summary.selectExpr(*keep, *(f"{value} AS {name}" for name, value in measures.items()))
 
 
 def row_per_window(
-    summary: DataFrame, keys: Sequence[str], windows: Sequence[int], measures: Callable[[int], Measures]
+    summary: DataFrame, keys: Sequence[str], windows: Sequence[int], kind: WindowMeasures
 ) -> DataFrame:
     """The measures with one row per key and ``window_days``, also for windows without events."""
-    rows = []
-    for days in windows:
-        fields = ", ".join(f"{value} AS {name}" for name, value in measures(days).items())
-        rows.append(f"struct({days} AS window_days, {fields})")
-    return summary.selectExpr(*keys, f"inline(array({', '.join(rows)}))")
+    names = kind.totals(windows[0]).keys()
+    values = ", ".join(f"{days}, {', '.join(kind.totals(days).values())}" for days in windows)
+    totals = summary.selectExpr(*keys, f"stack({len(windows)}, {values}) AS (window_days, {', '.join(names)})")
+    return select_measures(totals, (*keys, "window_days"), kind.measures({name: name for name in names}))
 
 
 def _parts(windows: Sequence[int]) -> Iterator[_Part]:
@@ -174,5 +195,9 @@ def _count_dates(kind: str, days: int) -> str:
     return f"bigint({' + '.join(counts)})"
 
 
-def _conversion(of: dict[str, str]) -> str:
-    return f"try_divide({of['purchase']}, {of['view']} + {of['favorite']} + {of['cart']})"
+def _ratio(total: Measures, numerator: str, *denominator: str) -> str:
+    return f"try_divide({total[numerator]}, {' + '.join(total[name] for name in denominator)})"
+
+
+def _conversion(total: Measures, unit: str) -> str:
+    return _ratio(total, f"purchase_{unit}", f"view_{unit}", f"favorite_{unit}", f"cart_{unit}")

@@ -1,6 +1,7 @@
 """The model inputs: 54 features per user and 165 per pair, as named columns and as one vector."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from shopsignal.functions.affinity import affinity
 from shopsignal.functions.behavior import PAIR, USER
 from shopsignal.operators import activity
-from shopsignal.operators.activity import Measures
+from shopsignal.operators.activity import Measures, WindowMeasures
 from shopsignal.operators.joins import lookup
-from shopsignal.operators.snapshots import with_recency
+from shopsignal.operators.snapshots import SNAPSHOT_ITEM, SNAPSHOT_PAIR, SNAPSHOT_USER, with_recency
 from shopsignal.sources.schemas import VECTOR
 
 # The trailing windows of each feature group, in days.
@@ -20,24 +21,43 @@ ITEM_WINDOWS = (1, 7, 30)
 PAIR_WINDOWS = (1, 3, 7, 30)
 
 
-def _group(prefix: str, overall: Measures, windows: Sequence[int], windowed: Callable[[int], Measures]) -> Measures:
-    """A group's features under their column names, with 0 for undefined values."""
-    measures = dict(overall)
-    for days in windows:
-        measures |= {f"{name}_{days}d": value for name, value in windowed(days).items()}
-    return {f"{prefix}_{name}": f"coalesce({value}, 0)" for name, value in measures.items()}
+@dataclass(frozen=True)
+class _Group:
+    """The features that describe one kind of key: some of its whole history, and some of each window."""
 
+    prefix: str
+    overall: Measures
+    windows: Sequence[int]
+    windowed: WindowMeasures
 
-_USER_GROUP = _group("u", activity.lifetime_measures(), USER_WINDOWS, activity.activity_measures)
-_ITEM_GROUP = _group("i", {}, ITEM_WINDOWS, activity.item_measures)
-_PAIR_GROUP = {
-    "rating": "if(abs(rating) < double('inf'), rating, 0D)",
-    **_group("ui", activity.recency_measures(), PAIR_WINDOWS, activity.activity_measures),
-}
+    def totals(self, summary: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """What the features are derived from. It is narrower than they are, and so cheaper to join."""
+        totals = dict(self.overall)
+        for days in self.windows:
+            totals |= {f"{name}_{days}d": value for name, value in self.windowed.totals(days).items()}
+        return activity.select_measures(summary, keep, self._defined(totals))
 
-# Feature names in the order of the vectors.
-USER_FEATURES = tuple(_USER_GROUP)
-PAIR_FEATURES = (*_USER_GROUP, *_ITEM_GROUP, *_PAIR_GROUP)
+    def features(self) -> Measures:
+        """The features in the order of the vector, from the columns of ``totals``."""
+        features = {name: f"{self.prefix}_{name}" for name in self.overall}
+        for days in self.windows:
+            totals = {name: f"{self.prefix}_{name}_{days}d" for name in self.windowed.totals(days)}
+            features |= {f"{name}_{days}d": value for name, value in self.windowed.measures(totals).items()}
+        return self._defined(features)
+
+    def _defined(self, measures: Measures) -> Measures:
+        return {f"{self.prefix}_{name}": f"coalesce({value}, 0)" for name, value in measures.items()}
+
+
+_USERS = _Group("u", activity.lifetime_measures(), USER_WINDOWS, activity.ACTIVITY)
+_ITEMS = _Group("i", {}, ITEM_WINDOWS, activity.ITEM_TRAFFIC)
+_PAIRS = _Group("ui", activity.recency_measures(), PAIR_WINDOWS, activity.ACTIVITY)
+_RATING = {"rating": "if(abs(rating) < double('inf'), rating, 0D)"}
+_MERGED = _USERS.features() | _ITEMS.features() | _RATING | _PAIRS.features()
+
+# Feature names in the order of the vectors. A feature is 0 where it is undefined.
+USER_FEATURES = tuple(_USERS.features())
+PAIR_FEATURES = tuple(_MERGED)
 
 
 def pair_affinity(history: DataFrame, skip_one_time_purchases: bool = False) -> DataFrame:
@@ -54,8 +74,9 @@ def summarize_pairs(history: DataFrame) -> DataFrame:
 
 def user_features(history: DataFrame) -> DataFrame:
     """``as_of``, ``user_id`` and the user features."""
-    summary = activity.summarize(history, USER, USER_WINDOWS)
-    return activity.select_measures(summary, ("as_of", *USER), _USER_GROUP)
+    totals = _USERS.totals(activity.summarize(history, USER, USER_WINDOWS), SNAPSHOT_USER)
+    # The sort also divides the generated code, which in one piece is too long for the JVM to compile.
+    return activity.select_measures(totals.sortWithinPartitions("as_of"), SNAPSHOT_USER, _USERS.features())
 
 
 def pair_features(summary: DataFrame, examples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -64,12 +85,11 @@ def pair_features(summary: DataFrame, examples: DataFrame, keep: Sequence[str] =
     ``examples`` are some or all rows of ``summarize_pairs`` with a ``rating`` added. The user and item
     groups are always rolled up from the whole ``summary``.
     """
-    user_keys, item_keys = ("as_of", "user_id"), ("as_of", "item_id")
-    users = activity.select_measures(activity.roll_up(summary, USER, USER_WINDOWS), user_keys, _USER_GROUP)
-    items = activity.select_measures(activity.summarize_items(summary, ITEM_WINDOWS), item_keys, _ITEM_GROUP)
-    pairs = activity.select_measures(examples, ("as_of", *PAIR, *keep), _PAIR_GROUP)
-    merged = lookup(lookup(pairs, items, item_keys), users, user_keys)
-    return merged.selectExpr("as_of", *PAIR, *keep, *PAIR_FEATURES)
+    users = _USERS.totals(activity.roll_up(summary, USER, USER_WINDOWS), SNAPSHOT_USER)
+    items = _ITEMS.totals(activity.summarize_items(summary, ITEM_WINDOWS), SNAPSHOT_ITEM)
+    pairs = _PAIRS.totals(examples, (*SNAPSHOT_PAIR, *keep, "rating"))
+    merged = lookup(lookup(pairs, items, SNAPSHOT_ITEM), users, SNAPSHOT_USER)
+    return activity.select_measures(merged, (*SNAPSHOT_PAIR, *keep), _MERGED)
 
 
 def with_vector(examples: DataFrame, features: Sequence[str]) -> DataFrame:

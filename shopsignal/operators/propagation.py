@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.numbers import bucket
 from shopsignal.operators.joins import lookup
-from shopsignal.session import SHUFFLE_PARTITIONS, overridden, partitions_for
+from shopsignal.session import iterating, partitions_for
 from shopsignal.workspace import checkpoint
 
 _STEPS_PER_JOB = 10
 
-# Without adaptive planning a checkpoint keeps its partitioning and order. Without stage ids in the
-# generated code, all steps share one compiled class.
-_LOOP_SETTINGS = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
-
 
 @dataclass(frozen=True)
 class Spread:
@@ -61,7 +57,7 @@ def spread(
     routes, scores = _routes_and_start(weights, seeds, damping, edges_per_shard)
     routes, scores = checkpoint(routes), checkpoint(scores)
 
-    with overridden(spark, {**_LOOP_SETTINGS, SHUFFLE_PARTITIONS: partitions}):
+    with iterating(spark, partitions):
         routes = checkpoint(routes.repartition(*keys).sortWithinPartitions(*keys)).hint("merge")
         for done in range(0, max_steps, _STEPS_PER_JOB):
             for _ in range(min(_STEPS_PER_JOB, max_steps - done)):

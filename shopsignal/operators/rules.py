@@ -56,7 +56,7 @@ class CartRule:
     def candidates(self, history: DataFrame, catalog: DataFrame) -> DataFrame:
         """Each snapshot's catalog pairs with just the rule's features, computed from catalog events."""
         carts, purchases, buying_days = self.features
-        recent, past = map(activity.activity_measures, (self.cart_days, self.buyer_days))
+        recent, past = map(activity.activity_totals, (self.cart_days, self.buyer_days))
         pairs = activity.select_measures(
             activity.summarize(history, PAIR, [self.cart_days]),
             ("as_of", *PAIR),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.affinity import decay
-from shopsignal.functions.behavior import PAIR, PURCHASE, USER, has_behavior
+from shopsignal.functions.behavior import ITEM, PAIR, PURCHASE, USER, has_behavior
 from shopsignal.functions.dates import (
     EPOCH,
     consecutive_dates,
@@ -20,6 +20,7 @@ from shopsignal.functions.dates import (
 from shopsignal.operators.splits import Period
 
 SNAPSHOT_USER = ("as_of", *USER)
+SNAPSHOT_ITEM = ("as_of", *ITEM)
 SNAPSHOT_PAIR = ("as_of", *PAIR)
 
 

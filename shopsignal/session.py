@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,6 +47,16 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.set(key, value)
 
 
+def iterating(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Settings for a loop of similar plans over data that the caller has already balanced.
+
+    Without adaptive planning a checkpoint keeps its partitioning and order. Without stage ids in the
+    generated code, all iterations share the same compiled classes.
+    """
+    fixed_plans = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
+    return overridden(spark, {**fixed_plans, SHUFFLE_PARTITIONS: partitions})
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of shuffle partitions the session asks for, or one per core if it names none."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)

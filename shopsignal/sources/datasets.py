@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, NumericType, StructType
 
-from shopsignal.session import run_together
+from shopsignal.session import overridden, run_together
 from shopsignal.sources.files import exists
 from shopsignal.sources.schemas import VECTOR, SchemaError, columns, require_columns
 from shopsignal.sources.versions import new_version, published_versions
 
 _LABELS = {"positive": 1, "negative": 0}
 
+# With a file open for each label, a task need not sort its wide rows before writing them.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": len(_LABELS) + 1}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -34,7 +37,7 @@ class Dataset:
 def store_dataset(dataset: Dataset, folder: str) -> None:
     """Publish a dataset as the folder's newest version."""
     spark = dataset.score.sparkSession
-    with new_version(spark, folder) as version:
+    with new_version(spark, folder) as version, overridden(spark, _WRITE_SETTINGS):
         run_together(
             spark,
             lambda: _write_training(dataset.training, version),

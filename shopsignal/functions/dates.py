@@ -18,9 +18,14 @@ def as_utc(moment: Moment) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def epoch_micros(moment: Moment) -> int:
+    """Microseconds since 1970."""
+    return (as_utc(moment) - EPOCH) // timedelta(microseconds=1)
+
+
 def instant(moment: Moment) -> Column:
     """A timestamp literal."""
-    return F.timestamp_micros(F.lit((as_utc(moment) - EPOCH) // timedelta(microseconds=1)))
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def consecutive_dates(first: date, count: int) -> tuple[date, ...]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.behavior import PAIR, PURCHASE, has_behavior
-from shopsignal.functions.dates import Moment, instant
+from shopsignal.functions.dates import Moment, epoch_micros, instant
 
 
 def last_contact_before_purchase(events: DataFrame, cut: Moment) -> DataFrame:
@@ -24,9 +24,8 @@ def last_contact_before_purchase(events: DataFrame, cut: Moment) -> DataFrame:
 
 def coverage_by_start(contacts: DataFrame, starts: Sequence[date]) -> DataFrame:
     """Per ``start_date``: the bought pairs last seen after it (``covered``), and all of them (``actual``)."""
-    rows = [
-        F.struct(F.lit(start).alias("start_date"), F.count_if(F.col("last_seen") > instant(start)).alias("covered"))
-        for start in sorted(set(starts))
-    ]
-    totals = contacts.agg(F.array(*rows).alias("rows"), F.count("*").alias("actual"))
-    return totals.select(F.inline("rows"), "actual")
+    days = sorted(set(starts))
+    counts = ", ".join(f"count_if(unix_micros(last_seen) > {epoch_micros(day)})" for day in days)
+    totals = contacts.selectExpr(f"array({counts}) AS counts", "count(*) AS actual")
+    rows = totals.select("*", F.posexplode(F.lit(days)).alias("n", "start_date"))
+    return rows.selectExpr("start_date", "counts[n] AS covered", "actual")

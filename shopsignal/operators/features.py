@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal, get_args
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from shopsignal.functions.affinity import affinity
 from shopsignal.functions.behavior import PAIR, USER
 from shopsignal.operators import activity
 from shopsignal.operators.activity import Measures, WindowMeasures
+from shopsignal.operators.factorization import als_scores
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.snapshots import SNAPSHOT_ITEM, SNAPSHOT_PAIR, SNAPSHOT_USER, with_recency
 from shopsignal.sources.schemas import VECTOR
@@ -20,6 +22,9 @@ USER_WINDOWS = (1, 7, 30)
 ITEM_WINDOWS = (1, 7, 30)
 PAIR_WINDOWS = (1, 3, 7, 30)
 
+# What the ``rating`` feature holds: the collaborative score, the plain affinity, or 0.
+Rating = Literal["als", "affinity", "none"]
+
 
 @dataclass(frozen=True)
 class _Group:
@@ -72,6 +77,16 @@ def summarize_pairs(history: DataFrame) -> DataFrame:
     return activity.summarize(with_recency(history), PAIR, windows, affinity())
 
 
+def with_rating(pairs: DataFrame, rating: Rating) -> DataFrame:
+    """Derive the ``rating`` of stored or checkpointed pairs from their ``affinity``."""
+    if rating not in get_args(Rating):
+        raise ValueError(f"unknown rating {rating!r}; choose from {', '.join(get_args(Rating))}")
+    if rating == "als":
+        scores = als_scores(pairs.select(*SNAPSHOT_PAIR, "affinity"))
+        return pairs.join(scores.selectExpr(*SNAPSHOT_PAIR, "score AS rating"), list(SNAPSHOT_PAIR))
+    return pairs.withColumn("rating", F.col("affinity") if rating == "affinity" else F.lit(0.0))
+
+
 def user_features(history: DataFrame) -> DataFrame:
     """``as_of``, ``user_id`` and the user features."""
     totals = _USERS.totals(activity.summarize(history, USER, USER_WINDOWS), SNAPSHOT_USER)
@@ -93,5 +108,10 @@ def pair_features(summary: DataFrame, examples: DataFrame, keep: Sequence[str] =
 
 
 def with_vector(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the named features as one vector of doubles, whose metadata records their names and number."""
+    """Add the named features as one vector of doubles, unless the examples were stored with it.
+
+    The vector's metadata records the names. Spark moves no filter past this step, so filter first.
+    """
+    if VECTOR in examples.columns:
+        return examples
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(examples)

@@ -41,46 +41,35 @@ def evaluate_snapshots(
 
 
 def evaluate_selections(
-    candidates: DataFrame,
-    truth: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    selections: Mapping[str | int, Column],
+    candidates: DataFrame, truth: DataFrame, keys: Sequence[str], name: str, selections: Mapping[str | int, str]
 ) -> DataFrame:
-    """Judge several ways to select from distinct candidates, in one pass and one row each.
+    """Score several SQL conditions that select from distinct candidates, in one pass and one row each.
 
     Besides the metrics, a row has its selection in the column ``name``, the number of candidates
     (``scored``), the truth among them (``reachable``), and ``is_best`` for the first highest F1.
     """
-    flags = [condition.alias(f"selected_{n}") for n, condition in enumerate(selections.values())]
-    matched = candidates.select(*keys, F.lit(True).alias("scored"), *flags).join(
-        truth.select(*keys).distinct().withColumn("bought", F.lit(True)), list(keys), "full"
+    bought = truth.select(*keys).distinct().withColumn("in_truth", F.lit(True))
+    matched = candidates.withColumn("scored", F.lit(True)).join(bought, list(keys), "full")
+    counts = ", ".join(
+        f"struct(count_if(scored AND ({chosen})) AS predicted, count_if(scored AND in_truth AND ({chosen})) AS hits)"
+        for chosen in selections.values()
     )
-    counts = [
-        F.struct(
-            F.lit(selection).alias(name),
-            F.expr(f"count_if(selected_{n}) AS predicted"),
-            F.expr(f"count_if(selected_{n} AND bought) AS hits"),
-        )
-        for n, selection in enumerate(selections)
-    ]
-    totals = matched.agg(
-        F.count("scored").alias("scored"),
-        F.count_if(F.col("scored") & F.col("bought")).alias("reachable"),
-        F.count("bought").alias("actual"),
-        F.array(*counts).alias("counts"),
+    totals = matched.selectExpr(
+        "count(scored) AS scored",
+        "count_if(scored AND in_truth) AS reachable",
+        "count(in_truth) AS actual",
+        f"array({counts}) AS counts",
     )
     scores = F.transform("counts", lambda count: _f1(count["hits"], count["predicted"], F.col("actual")))
-    best = F.array_position(scores, F.array_max(scores)) - 1
-    rows = totals.withColumn("best", best).select("*", F.posexplode("counts").alias("position", "selection"))
-    return with_ratios(rows.select("*", "selection.*")).select(
-        name, "scored", "reachable", *METRICS, (F.col("position") == F.col("best")).alias("is_best")
+    rows = totals.select("*", scores.alias("scores"), F.posexplode(F.lit(list(selections))).alias("n", name))
+    return with_ratios(rows.selectExpr("*", "counts[n].predicted AS predicted", "counts[n].hits AS hits")).selectExpr(
+        name, "scored", "reachable", *METRICS, "n + 1 = array_position(scores, array_max(scores)) AS is_best"
     )
 
 
 def evaluate_ranking(ranked: DataFrame, truth: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """The metrics of the first ``k`` ranked pairs for each length, with ``is_best`` on the best one."""
-    lists = {k: F.col("rank") <= k for k in sorted(lengths)}
+    lists = {k: f"rank <= {k}" for k in sorted(lengths)}
     return evaluate_selections(ranked, truth, PAIR, "k", lists).select("k", *METRICS, "is_best")
 
 

@@ -15,7 +15,7 @@ from shopsignal.workspace import checkpoint
 
 Ordering = Sequence[Column | str]
 
-# The list lengths at which a ranking is judged; the last stands for "as good as everything".
+# The list lengths at which a ranking is scored; the last stands for "as good as everything".
 LIST_LENGTHS = (*range(100, 1501, 100), 99999)
 
 

@@ -23,6 +23,11 @@ def in_balanced_sample(keys: Sequence[str], rate: float = NEGATIVE_RATE, seed: i
     return (F.col("label") == 1) | (uniform(*keys, seed=seed) < rate)
 
 
+def class_counts() -> list[Column]:
+    """The aggregates ``positives`` and ``negatives``."""
+    return [F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")]
+
+
 def count_classes(examples: DataFrame) -> ClassCounts:
     """Count the positives and negatives."""
-    return ClassCounts(*examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first())
+    return ClassCounts(*examples.agg(*class_counts()).first())

@@ -12,15 +12,16 @@ from shopsignal.operators.classifiers import (
     draw_training_sample,
     fit_classifier,
 )
+from shopsignal.operators.features import USER_FEATURES
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.metrics import METRICS, evaluate_selections
 from shopsignal.operators.snapshots import SNAPSHOT_USER, with_labels
 from shopsignal.plans.cart_rule import RULE
-from shopsignal.plans.datasets import catalog_purchases, load_user_dataset, user_dataset, user_dataset_folder
+from shopsignal.plans.datasets import catalog_purchases, load_user_dataset, store_user_dataset, user_dataset
 from shopsignal.plans.reporting import report
 from shopsignal.plans.schedule import LAST_DAY, USER_SNAPSHOTS, schedule_for
-from shopsignal.sources.datasets import Dataset, store_dataset
-from shopsignal.sources.schemas import VECTOR
+from shopsignal.sources.datasets import Dataset
+from shopsignal.sources.exports import write_predictions
 from shopsignal.sources.tables import scan_item_catalog, usable_events
 from shopsignal.workspace import checkpoint, scratch_folder
 
@@ -41,10 +42,8 @@ def buyer_model_backtest(
     last_day: date = LAST_DAY,
 ) -> DataFrame:
     """Store the back-test user dataset in ``folder``, and score the model's buyers on the held-out day."""
-    folder = folder or scratch_folder(spark, "datasets")
     dataset = user_dataset(spark, source, schedule_for("backtest", last_day, USER_SNAPSHOTS))
-    store_dataset(dataset, user_dataset_folder(folder, "backtest"))
-    return backtest_stored_users(spark, folder, classifier=classifier)
+    return backtest_stored_users(spark, store_user_dataset(dataset, folder, "backtest"), classifier=classifier)
 
 
 def backtest_stored_users(
@@ -52,11 +51,34 @@ def backtest_stored_users(
 ) -> DataFrame:
     """Train on a stored user dataset, and compare the predicted buyers with the real ones."""
     dataset = load_user_dataset(spark, folder, "backtest")
-    selection = {classifier: F.col("prediction") == 1}
+    selection = {classifier: "prediction = 1"}
     metrics = evaluate_selections(_classify(dataset, classifier), dataset.truth, USER, "model", selection)
     return metrics.select("scored", "predicted", "actual", "reachable", "hits", "precision", "recall")
 
 
+def buyer_model_submission(
+    spark: SparkSession,
+    source: str,
+    *,
+    folder: str | None = None,
+    output: str | None = None,
+    classifier: ClassifierName = DEFAULT_CLASSIFIER,
+    last_day: date = LAST_DAY,
+) -> DataFrame:
+    """Store the submission user dataset in ``folder``, and export who will buy on the day after the log."""
+    dataset = user_dataset(spark, source, schedule_for("submission", last_day, USER_SNAPSHOTS))
+    folder = store_user_dataset(dataset, folder, "submission")
+    return submit_stored_users(spark, folder, output=output, classifier=classifier)
+
+
+def submit_stored_users(
+    spark: SparkSession, folder: str, *, output: str | None = None, classifier: ClassifierName = DEFAULT_CLASSIFIER
+) -> DataFrame:
+    """Train on a stored submission dataset, and write the predicted buyers to ``output`` as CSV."""
+    buyers = _classify(load_user_dataset(spark, folder, "submission"), classifier).where("prediction = 1")
+    return write_predictions(buyers, output or scratch_folder(spark, "buyers"), USER)
+
+
 def buyer_gated_cart_rule(spark: SparkSession, source: str, *, last_day: date = LAST_DAY) -> DataFrame:
     """Flag each open cart by whether its owner is a past buyer and a predicted buyer, and report which helps."""
     snapshot = schedule_for("backtest", last_day).scoring
@@ -73,15 +95,21 @@ def buyer_gated_cart_rule(spark: SparkSession, source: str, *, last_day: date =
             (F.col("label") == 1).alias("bought"),
         )
     )
-    gates = {name: F.col(name) for name in ("past_buyer", "predicted_buyer")}
+    gates = {flag: flag for flag in ("past_buyer", "predicted_buyer")}
     report("open carts", evaluate_selections(flagged, truth, PAIR, "gate", gates).select("gate", *METRICS))
     return flagged
 
 
 def _classify(dataset: Dataset, classifier: ClassifierName) -> DataFrame:
-    model = fit_classifier(draw_training_sample(dataset.training, SNAPSHOT_USER), classifier)
-    classified = model.classify(dataset.score.select(*USER, VECTOR, F.col("label").alias("bought")))
-    return classified.select(*USER, "prediction", "bought")
+    model = fit_classifier(draw_training_sample(dataset.training, SNAPSHOT_USER, USER_FEATURES), classifier)
+    return model.classify(dataset.score, (*USER, "label")).selectExpr(*USER, "prediction", "label AS bought")
 
 
-JOBS = (predict_buying_users, buyer_model_backtest, backtest_stored_users, buyer_gated_cart_rule)
+JOBS = (
+    predict_buying_users,
+    buyer_model_backtest,
+    backtest_stored_users,
+    buyer_model_submission,
+    submit_stored_users,
+    buyer_gated_cart_rule,
+)

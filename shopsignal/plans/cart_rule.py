@@ -56,7 +56,9 @@ def backtest_stored_rule(spark: SparkSession, folder: str, *, kind: DatasetKind
         evaluate(RULE.predict(dataset.score), dataset.truth, PAIR).select("predicted", "actual", "hits"),
         dataset.truth.selectExpr("coalesce(sum(purchases), 0) AS events"),
     )
-    units = counts.selectExpr("predicted", "hits", "stack(2, 'pairs', actual, 'events', events) AS (truth_unit, actual)")
+    units = counts.selectExpr(
+        "predicted", "hits", "stack(2, 'pairs', actual, 'events', events) AS (truth_unit, actual)"
+    )
     return with_ratios(units.select("truth_unit", "predicted", "actual", "hits"))
 
 

@@ -4,8 +4,10 @@ Datasets of different kinds and modes share one folder without meeting: each lie
 """
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
-from typing import Literal, get_args
+from typing import Literal
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +16,14 @@ from pyspark.sql import functions as F
 from shopsignal.functions.behavior import PAIR, USER
 from shopsignal.operators.activity import daily_runs
 from shopsignal.operators.catalog import catalog_ids, restrict_to_catalog
-from shopsignal.operators.factorization import als_scores
 from shopsignal.operators.features import (
     PAIR_FEATURES,
     USER_FEATURES,
+    Rating,
     pair_features,
     summarize_pairs,
     user_features,
+    with_rating,
     with_vector,
 )
 from shopsignal.operators.joins import union_all
@@ -31,13 +34,10 @@ from shopsignal.session import run_together
 from shopsignal.sources.datasets import Dataset, load_dataset, store_dataset
 from shopsignal.sources.schemas import VECTOR
 from shopsignal.sources.tables import scan_item_catalog, usable_events
-from shopsignal.workspace import materialize, scratch_folder
+from shopsignal.workspace import checkpoint, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# What the ``rating`` feature holds: the collaborative score, the plain affinity, or 0.
-Rating = Literal["als", "affinity", "none"]
-
 # Which events the user features of the scoring set see. Training features always see all events.
 ScoringEvents = Literal["catalog", "all"]
 
@@ -57,10 +57,9 @@ def build_pair_dataset(
 
     Rows are marked ``train`` or ``score``; the latter have no label.
     """
-    folder = folder or scratch_folder(spark, "datasets")
     dataset = pair_dataset(spark, source, schedule_for(mode, last_day, snapshots), rating, scoring_events)
-    store_dataset(dataset, pair_dataset_folder(folder, mode, rating))
-    return _describe(load_pair_dataset(spark, folder, mode, rating), (*SNAPSHOT_PAIR, "label", *PAIR_FEATURES))
+    stored = load_pair_dataset(spark, store_pair_dataset(dataset, folder, mode, rating), mode, rating)
+    return _list_examples(stored, (*SNAPSHOT_PAIR, "label", *PAIR_FEATURES))
 
 
 def build_user_dataset(
@@ -76,19 +75,17 @@ def build_user_dataset(
 
     Rows are marked ``train`` or ``score``.
     """
-    folder = folder or scratch_folder(spark, "datasets")
     dataset = user_dataset(spark, source, schedule_for(mode, last_day, snapshots))
-    store_dataset(dataset, user_dataset_folder(folder, mode))
-    return _describe(load_user_dataset(spark, folder, mode), (*SNAPSHOT_USER, "label", *USER_FEATURES))
+    stored = load_user_dataset(spark, store_user_dataset(dataset, folder, mode), mode)
+    return _list_examples(stored, (*SNAPSHOT_USER, "label", *USER_FEATURES))
 
 
 def feature_set_round_trip(
     spark: SparkSession, source: str, *, folder: str | None = None, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Store the pair dataset without a rating, reload it, and describe each of the five parts that came back."""
-    folder = folder or scratch_folder(spark, "datasets")
     dataset = pair_dataset(spark, source, schedule_for("backtest", last_day), "none")
-    store_dataset(dataset, pair_dataset_folder(folder, "backtest", "none"))
+    folder = store_pair_dataset(dataset, folder, "backtest", "none")
     loaded = load_pair_dataset(spark, folder, "backtest", "none")
 
     def describe(part: str, rows: DataFrame) -> DataFrame:
@@ -120,24 +117,22 @@ def pair_dataset(
     Each history is read once, into a summary per pair from which all three feature groups are derived.
     Beside the features, every example keeps its plain ``affinity``.
     """
-    if rating not in get_args(Rating):
-        raise ValueError(f"unknown rating {rating!r}; choose from {', '.join(get_args(Rating))}")
     events, catalog = usable_events(spark, source), scan_item_catalog(spark, source)
 
     def training() -> DataFrame:
         summary = summarize_pairs(schedule.training.history(events))
-        summary = materialize(with_labels(summary, schedule.training.purchases(events), SNAPSHOT_PAIR))
-        return with_vector(pair_features(summary, _rated(summary, rating), ("label", "affinity")), PAIR_FEATURES)
+        summary = checkpoint(with_labels(summary, schedule.training.purchases(events), SNAPSHOT_PAIR))
+        return pair_features(summary, with_rating(summary, rating), ("label", "affinity"))
 
     def scoring() -> DataFrame:
         summary = summarize_pairs(schedule.scoring.history(events))
         if scoring_events == "catalog":
-            summary = materialize(restrict_to_catalog(summary, catalog))
-            examples = _rated(summary, rating)
+            summary = checkpoint(restrict_to_catalog(summary, catalog))
+            examples = with_rating(summary, rating)
         else:
-            summary = materialize(summary)
-            examples = restrict_to_catalog(_rated(summary, rating), catalog)
-        return with_vector(pair_features(summary, examples, ["affinity"]), PAIR_FEATURES)
+            summary = checkpoint(summary)
+            examples = restrict_to_catalog(with_rating(summary, rating), catalog)
+        return pair_features(summary, examples, ["affinity"])
 
     truth = catalog_purchases(events, catalog, schedule.scoring)
     return Dataset(*run_together(spark, training, scoring), catalog_ids(catalog), truth)
@@ -150,7 +145,7 @@ def user_dataset(spark: SparkSession, source: str, schedule: Schedule) -> Datase
     def examples(snapshots: Snapshots) -> DataFrame:
         runs = daily_runs(events.where(snapshots.history_period.contains()), USER)
         users = user_features(snapshots.history(runs))
-        return with_vector(with_labels(users, snapshots.purchases(events), SNAPSHOT_USER), USER_FEATURES)
+        return with_labels(users, snapshots.purchases(events), SNAPSHOT_USER)
 
     buyers = schedule.scoring.purchases(events).select(*USER).distinct()
     catalog = catalog_ids(scan_item_catalog(spark, source))
@@ -163,34 +158,34 @@ def catalog_purchases(events: DataFrame, catalog: DataFrame, snapshots: Snapshot
     return restrict_to_catalog(pairs, catalog)
 
 
-def pair_dataset_folder(folder: str, mode: Mode, rating: Rating) -> str:
-    """Where a pair dataset lies inside a dataset folder."""
-    return f"{folder}/pairs-{rating}/{mode}"
-
-
-def user_dataset_folder(folder: str, mode: Mode) -> str:
-    """Where a user dataset lies inside a dataset folder."""
-    return f"{folder}/users/{mode}"
+def store_pair_dataset(dataset: Dataset, folder: str | None, mode: Mode, rating: Rating) -> str:
+    """Store a pair dataset with its vectors in ``folder``, or in a scratch folder, and return that folder."""
+    return _store_with_vectors(dataset, PAIR_FEATURES, folder, f"pairs-{rating}/{mode}")
 
 
 def load_pair_dataset(spark: SparkSession, folder: str, mode: Mode, rating: Rating) -> Dataset:
     """A stored pair dataset, checked to hold the 165 pair features."""
-    return load_dataset(spark, pair_dataset_folder(folder, mode, rating), PAIR, PAIR_FEATURES)
+    return load_dataset(spark, f"{folder}/pairs-{rating}/{mode}", PAIR, PAIR_FEATURES)
+
+
+def store_user_dataset(dataset: Dataset, folder: str | None, mode: Mode) -> str:
+    """Store a user dataset with its vectors in ``folder``, or in a scratch folder, and return that folder."""
+    return _store_with_vectors(dataset, USER_FEATURES, folder, f"users/{mode}")
 
 
 def load_user_dataset(spark: SparkSession, folder: str, mode: Mode) -> Dataset:
     """A stored user dataset, checked to hold the 54 user features."""
-    return load_dataset(spark, user_dataset_folder(folder, mode), USER, USER_FEATURES)
+    return load_dataset(spark, f"{folder}/users/{mode}", USER, USER_FEATURES)
 
 
-def _rated(summary: DataFrame, rating: Rating) -> DataFrame:
-    if rating == "als":
-        scores = als_scores(summary.select(*SNAPSHOT_PAIR, "affinity"))
-        return summary.join(scores.selectExpr(*SNAPSHOT_PAIR, "score AS rating"), list(SNAPSHOT_PAIR))
-    return summary.withColumn("rating", F.col("affinity") if rating == "affinity" else F.lit(0.0))
+def _store_with_vectors(dataset: Dataset, features: Sequence[str], folder: str | None, place: str) -> str:
+    folder = folder or scratch_folder(dataset.score.sparkSession, "datasets")
+    training, score = with_vector(dataset.training, features), with_vector(dataset.score, features)
+    store_dataset(replace(dataset, training=training, score=score), f"{folder}/{place}")
+    return folder
 
 
-def _describe(dataset: Dataset, names: tuple[str, ...]) -> DataFrame:
+def _list_examples(dataset: Dataset, names: Sequence[str]) -> DataFrame:
     counts = (*count_classes(dataset.training), dataset.score.count())
     logger.info("stored dataset: %d positives, %d negatives, %d rows to score", *counts)
     parts = {"train": dataset.training, "score": dataset.score}

@@ -1,69 +1,19 @@
 """The results of the jobs in ``datasets``, in DuckDB SQL."""
 
-from shopsignal.plans.common_sql import (
-    CATALOG_HISTORY,
-    CATALOG_TRUTH,
-    HELD_OUT_DAY,
-    affinities,
-    dates,
-    history,
-    purchases,
-)
-from shopsignal.plans.features_sql import activity_windows, item_windows, lifetimes, recencies
+from shopsignal.plans.common_sql import CATALOG_HISTORY, CATALOG_TRUTH, HELD_OUT_DAY, dates, history, purchases
+from shopsignal.plans.features_sql import pair_features, user_features
 from shopsignal.sources.tables_sql import USABLE_EVENTS
 
-_ACTIVITY_MEASURES = """
-    view_cnt favorite_cnt cart_cnt purchase_cnt conversion favorite_conversion cart_conversion view_days
-    favorite_days cart_days purchase_days view_rate favorite_rate cart_rate purchase_rate active_days active_rate
-""".split()
-
-_ITEM_MEASURES = """
-    users purchase_cnt purchase_users view_cnt view_users favorite_cnt favorite_users cart_cnt cart_users
-    conversion user_conversion repeat_buyer_rate bounce_rate
-""".split()
-
-
-def _pivot(rows: str, keys: str, prefix: str, windows: tuple[int, ...], measures: list[str]) -> str:
-    columns = ", ".join(
-        f"coalesce(max({measure}) FILTER (window_days = {days}), 0) AS {prefix}_{measure}_{days}d"
-        for days in windows
-        for measure in measures
-    )
-    return f"SELECT as_of, {keys}, {columns} FROM ({rows}) GROUP BY ALL"
-
-
-def _user_features(past: str) -> str:
-    windows = _pivot(activity_windows(past, "user_id", "1, 7, 30"), "user_id", "u", (1, 7, 30), _ACTIVITY_MEASURES)
-    return f"""
-    SELECT * RENAME (first_ms AS u_first_ms, last_ms AS u_last_ms, span_days AS u_span_days)
-    FROM ({lifetimes(past)}) JOIN ({windows}) USING (as_of, user_id)
-    """
-
 
 def _user_examples(name: str, snapshots: str, days: int) -> str:
     return f"""
     SELECT '{name}' AS dataset, as_of, user_id, coalesce(bought, 0) AS label, * EXCLUDE (as_of, user_id, bought)
-    FROM ({_user_features(history(USABLE_EVENTS, snapshots, days))})
+    FROM ({user_features(history(USABLE_EVENTS, snapshots, days))})
     LEFT JOIN (SELECT DISTINCT as_of, user_id, 1 AS bought FROM ({purchases(USABLE_EVENTS, snapshots)}))
         USING (as_of, user_id)
     """
 
 
-def _pair_features(past: str) -> str:
-    pair = "user_id, item_id"
-    activity = activity_windows(past, pair, "1, 3, 7, 30")
-    return f"""
-    SELECT as_of, user_id, item_id, users.* EXCLUDE (as_of, user_id), items.* EXCLUDE (as_of, item_id),
-        affinity AS rating, first_age_days AS ui_first_age_days, last_age_days AS ui_last_age_days,
-        span_days AS ui_span_days, pairs.* EXCLUDE (as_of, user_id, item_id)
-    FROM ({_pivot(activity, pair, "ui", (1, 3, 7, 30), _ACTIVITY_MEASURES)}) AS pairs
-    JOIN ({affinities(past)}) USING (as_of, user_id, item_id)
-    JOIN ({recencies(past)}) USING (as_of, user_id, item_id)
-    JOIN ({_user_features(past)}) AS users USING (as_of, user_id)
-    JOIN ({_pivot(item_windows(past), "item_id", "i", (1, 7, 30), _ITEM_MEASURES)}) AS items USING (as_of, item_id)
-    """
-
-
 BUILD_USER_DATASET = f"""
 ({_user_examples("train", dates("2014-12-03", "2014-12-13"), 15)})
 UNION ALL
@@ -79,10 +29,10 @@ SELECT DISTINCT user_id, item_id, 1 AS bought FROM ({purchases(USABLE_EVENTS, da
 AFFINITY_PAIR_DATASET = f"""
 SELECT 'train' AS dataset, as_of, user_id, item_id, coalesce(bought, 0) AS label,
     * EXCLUDE (as_of, user_id, item_id, bought)
-FROM ({_pair_features(_TRAINING_HISTORY)}) LEFT JOIN ({_TRAINING_LABELS}) USING (user_id, item_id)
+FROM ({pair_features(_TRAINING_HISTORY)}) LEFT JOIN ({_TRAINING_LABELS}) USING (user_id, item_id)
 UNION ALL
 SELECT 'score', as_of, user_id, item_id, NULL, * EXCLUDE (as_of, user_id, item_id)
-FROM ({_pair_features(CATALOG_HISTORY)})
+FROM ({pair_features(CATALOG_HISTORY)})
 """
 
 FEATURE_SET_ROUND_TRIP = f"""

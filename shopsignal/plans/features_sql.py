@@ -84,6 +84,51 @@ def recencies(history: str) -> str:
     """
 
 
+_ACTIVITY_MEASURES = """
+    view_cnt favorite_cnt cart_cnt purchase_cnt conversion favorite_conversion cart_conversion view_days
+    favorite_days cart_days purchase_days view_rate favorite_rate cart_rate purchase_rate active_days active_rate
+""".split()
+
+_ITEM_MEASURES = """
+    users purchase_cnt purchase_users view_cnt view_users favorite_cnt favorite_users cart_cnt cart_users
+    conversion user_conversion repeat_buyer_rate bounce_rate
+""".split()
+
+
+def _pivot(rows: str, keys: str, prefix: str, windows: tuple[int, ...], measures: list[str]) -> str:
+    columns = ", ".join(
+        f"coalesce(max({measure}) FILTER (window_days = {days}), 0) AS {prefix}_{measure}_{days}d"
+        for days in windows
+        for measure in measures
+    )
+    return f"SELECT as_of, {keys}, {columns} FROM ({rows}) GROUP BY ALL"
+
+
+def user_features(past: str) -> str:
+    """The 54 user features as columns."""
+    windows = _pivot(activity_windows(past, "user_id", "1, 7, 30"), "user_id", "u", (1, 7, 30), _ACTIVITY_MEASURES)
+    return f"""
+    SELECT * RENAME (first_ms AS u_first_ms, last_ms AS u_last_ms, span_days AS u_span_days)
+    FROM ({lifetimes(past)}) JOIN ({windows}) USING (as_of, user_id)
+    """
+
+
+def pair_features(past: str) -> str:
+    """The 165 pair features as columns, with the affinity as the rating."""
+    pair = "user_id, item_id"
+    activity = activity_windows(past, pair, "1, 3, 7, 30")
+    return f"""
+    SELECT as_of, user_id, item_id, users.* EXCLUDE (as_of, user_id), items.* EXCLUDE (as_of, item_id),
+        affinity AS rating, first_age_days AS ui_first_age_days, last_age_days AS ui_last_age_days,
+        span_days AS ui_span_days, pairs.* EXCLUDE (as_of, user_id, item_id)
+    FROM ({_pivot(activity, pair, "ui", (1, 3, 7, 30), _ACTIVITY_MEASURES)}) AS pairs
+    JOIN ({affinities(past)}) USING (as_of, user_id, item_id)
+    JOIN ({recencies(past)}) USING (as_of, user_id, item_id)
+    JOIN ({user_features(past)}) AS users USING (as_of, user_id)
+    JOIN ({_pivot(item_windows(past), "item_id", "i", (1, 7, 30), _ITEM_MEASURES)}) AS items USING (as_of, item_id)
+    """
+
+
 EVENT_RECENCY_WEIGHTS = f"""
 SELECT user_id, item_id, behavior_type, ts, ts::DATE AS event_date, age AS age_days, 1 / (4 * age + 1) AS decay
 FROM ({HISTORY})
@@ -102,3 +147,5 @@ SELECT * EXCLUDE (as_of) FROM ({activity_windows(HISTORY, "user_id, item_id", "1
 """
 
 ITEM_WINDOW_FEATURES = f"SELECT * EXCLUDE (as_of) FROM ({item_windows(HISTORY)})"
+
+MERGE_FEATURES = f"SELECT * EXCLUDE (as_of) FROM ({pair_features(HISTORY)})"

@@ -15,8 +15,8 @@ from shopsignal.session import run_together
 from shopsignal.sources.exports import write_log
 from shopsignal.sources.keyed_table import KeyedTable
 from shopsignal.sources.tables import read_table, scan_behavior_log, scan_item_catalog, usable_events
-from shopsignal.sources.text import accepted_events, parse_behavior_lines, read_lines, rejected_lines
-from shopsignal.workspace import materialize, scratch_folder
+from shopsignal.sources.text import OK, accepted_events, parse_behavior_lines, read_lines, rejected_lines
+from shopsignal.workspace import checkpoint, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -34,8 +34,7 @@ def validate_behavior_log(spark: SparkSession, source: str, *, quarantine: str |
     Rows without a user, an item or a time are written with their status to the new folder ``quarantine``.
     """
     checked = with_status(scan_behavior_log(spark, source))
-    unusable = checked.where("user_id IS NULL OR item_id IS NULL OR ts IS NULL")
-    unusable.write.parquet(quarantine or scratch_folder(spark, "quarantine"))
+    checked.where(F.col("status") != OK).write.parquet(quarantine or scratch_folder(spark, "quarantine"))
     return status_report(checked)
 
 
@@ -79,16 +78,18 @@ def merge_daily_pair_counts(
     """
     initial = count_daily_pairs(usable_events(spark, source))
     lines = delivered_lines(spark, source, deliveries)
-    table = KeyedTable(spark, folder or scratch_folder(spark, "daily-pairs"), initial.schema, DAILY_PAIR, ["event_date"])
+    folder = folder or scratch_folder(spark, "daily-pairs")
+    table = KeyedTable(spark, folder, initial.schema, DAILY_PAIR, partition_by=["event_date"])
     if not table.exists():
         table.upsert(initial, {_MERGED_FILES: lines.select("file_name").limit(0)})
 
     pending, file_count = with_position(lines.select("file_name").subtract(_merged_files(table)), ["file_name"])
     logger.info("files to merge: %d", file_count)
+    events = accepted_events(parse_behavior_lines(lines))
     batch_size = max(1, math.ceil(file_count / batches))
     for first in range(0, file_count, batch_size):
         files = pending.where(F.col("position").between(first, first + batch_size - 1)).select("file_name")
-        _merge_files(table, lines, files)
+        _merge_files(table, events, files)
     return table.read()
 
 
@@ -96,10 +97,9 @@ def _merged_files(table: KeyedTable) -> DataFrame:
     return table.attachment(_MERGED_FILES, "file_name string")
 
 
-def _merge_files(table: KeyedTable, lines: DataFrame, files: DataFrame) -> None:
-    """Add the files' events to the table, reading only the dates that they reach."""
-    parsed = parse_behavior_lines(lookup(lines, files, ["file_name"], "left_semi"))
-    additions = materialize(count_daily_pairs(accepted_events(parsed)))
+def _merge_files(table: KeyedTable, events: DataFrame, files: DataFrame) -> None:
+    """Add the events of these files to the table, reading only the dates that they reach."""
+    additions = checkpoint(count_daily_pairs(lookup(events, files, ["file_name"], "left_semi")))
     earliest, latest = additions.agg(F.min("event_date"), F.max("event_date")).first()
     stored = table.read().where(F.col("event_date").between(earliest, latest))
     table.upsert(add_daily_pairs(stored, additions), {_MERGED_FILES: _merged_files(table).unionByName(files)})

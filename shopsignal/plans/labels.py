@@ -1,17 +1,18 @@
 """Jobs that say what was bought: training labels, and the truth of the held-out day."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.behavior import PAIR, PURCHASE, has_behavior
+from shopsignal.functions.behavior import PAIR, PURCHASE, USER, has_behavior
 from shopsignal.functions.dates import Moment
 from shopsignal.functions.numbers import DEFAULT_SEED
 from shopsignal.operators.catalog import flag_catalog_items
 from shopsignal.operators.features import pair_affinity
-from shopsignal.operators.sampling import NEGATIVE_RATE, in_balanced_sample
-from shopsignal.operators.snapshots import SNAPSHOT_PAIR, with_labels
+from shopsignal.operators.sampling import NEGATIVE_RATE, class_counts, in_balanced_sample
+from shopsignal.operators.snapshots import SNAPSHOT_PAIR, SNAPSHOT_USER, with_labels
 from shopsignal.operators.splits import after
 from shopsignal.plans.reporting import report
 from shopsignal.plans.schedule import LAST_DAY, USER_SNAPSHOTS, schedule_for
@@ -20,6 +21,21 @@ from shopsignal.sources.tables import scan_item_catalog, usable_events
 from shopsignal.workspace import checkpoint, scratch_folder
 
 
+def filter_behavior(spark: SparkSession, source: str, *, behavior_type: int = PURCHASE) -> DataFrame:
+    """List the user, item and time of every event of one kind, by default every purchase."""
+    return usable_events(spark, source).where(has_behavior(behavior_type)).select(*PAIR, "ts")
+
+
+def purchased_pairs(spark: SparkSession, source: str) -> DataFrame:
+    """List each pair that was ever bought, once."""
+    return filter_behavior(spark, source).select(*PAIR).distinct()
+
+
+def purchasing_users(spark: SparkSession, source: str) -> DataFrame:
+    """List each shopper who ever bought anything, once."""
+    return filter_behavior(spark, source).select(*USER).distinct()
+
+
 def holdout_truth(spark: SparkSession, source: str, *, last_day: date = LAST_DAY) -> DataFrame:
     """List the pairs bought on the held-out day, how often, and whether their item is in the catalog."""
     purchases = schedule_for("backtest", last_day).scoring.purchases(usable_events(spark, source))
@@ -31,10 +47,30 @@ def holdout_purchase_export(
     spark: SparkSession, source: str, *, cut: Moment = LAST_DAY, output: str | None = None, length: int = 2000
 ) -> DataFrame:
     """Export the first pairs bought after the cut as a prediction file, one that is known to be right."""
-    bought = after(usable_events(spark, source), cut).where(has_behavior(PURCHASE)).select(*PAIR).distinct()
+    bought = after(filter_behavior(spark, source), cut).select(*PAIR).distinct()
     return write_predictions(bought.orderBy(*PAIR).limit(length), output or scratch_folder(spark, "predictions"))
 
 
+def label_pairs(spark: SparkSession, source: str, *, last_day: date = LAST_DAY, snapshots: int = 1) -> DataFrame:
+    """Label each pair in a training history by whether it was bought on the day after."""
+    return _label(spark, source, last_day, snapshots, SNAPSHOT_PAIR)
+
+
+def label_users(
+    spark: SparkSession, source: str, *, last_day: date = LAST_DAY, snapshots: int = USER_SNAPSHOTS
+) -> DataFrame:
+    """Label each shopper in a training history by whether they bought anything on the day after."""
+    return _label(spark, source, last_day, snapshots, SNAPSHOT_USER)
+
+
+def split_by_label(
+    spark: SparkSession, source: str, *, last_day: date = LAST_DAY, snapshots: int = USER_SNAPSHOTS
+) -> DataFrame:
+    """Count each training snapshot's positive and negative pairs, to show unusual days and the class balance."""
+    examples = label_pairs(spark, source, last_day=last_day, snapshots=snapshots)
+    return examples.groupBy("as_of").agg(*class_counts())
+
+
 def sliding_pair_snapshots(
     spark: SparkSession, source: str, *, last_day: date = LAST_DAY, snapshots: int = USER_SNAPSHOTS
 ) -> DataFrame:
@@ -54,13 +90,27 @@ def downsample_negatives(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """List the training pairs that the purchase model learns from: all positives and a few negatives."""
-    training = schedule_for("backtest", last_day).training
-    events = usable_events(spark, source)
-    pairs = training.history(events).select(*SNAPSHOT_PAIR).distinct()
-    examples = checkpoint(with_labels(pairs, training.purchases(events), SNAPSHOT_PAIR))
+    examples = checkpoint(label_pairs(spark, source, last_day=last_day))
     kept = in_balanced_sample(SNAPSHOT_PAIR, rate, seed)
     report("examples", examples.groupBy("label").agg(F.count("*").alias("before"), F.count_if(kept).alias("after")))
     return examples.where(kept).drop("as_of")
 
 
-JOBS = (holdout_truth, holdout_purchase_export, sliding_pair_snapshots, downsample_negatives)
+def _label(spark: SparkSession, source: str, last_day: date, snapshots: int, keys: Sequence[str]) -> DataFrame:
+    training = schedule_for("backtest", last_day, snapshots).training
+    events = usable_events(spark, source)
+    return with_labels(training.history(events).select(*keys).distinct(), training.purchases(events), keys)
+
+
+JOBS = (
+    filter_behavior,
+    purchased_pairs,
+    purchasing_users,
+    holdout_truth,
+    holdout_purchase_export,
+    label_pairs,
+    label_users,
+    split_by_label,
+    sliding_pair_snapshots,
+    downsample_negatives,
+)

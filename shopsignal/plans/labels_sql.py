@@ -3,6 +3,12 @@
 from shopsignal.plans.common_sql import HELD_OUT_DAY, affinities, dates, history, purchases
 from shopsignal.sources.tables_sql import USABLE_EVENTS
 
+FILTER_BEHAVIOR = f"SELECT user_id, item_id, ts FROM ({USABLE_EVENTS}) WHERE behavior_type = 4"
+
+PURCHASED_PAIRS = f"SELECT DISTINCT user_id, item_id FROM ({FILTER_BEHAVIOR})"
+
+PURCHASING_USERS = f"SELECT DISTINCT user_id FROM ({FILTER_BEHAVIOR})"
+
 HOLDOUT_TRUTH = f"""
 SELECT user_id, item_id, count(*) AS purchases,
     EXISTS (SELECT 1 FROM item_catalog WHERE item_catalog.item_id = bought.item_id) AS in_catalog
@@ -20,9 +26,28 @@ LIMIT 2000
 
 _SNAPSHOTS = dates("2014-12-03", "2014-12-13")
 
+
+def _labelled(snapshots: str, keys: str) -> str:
+    return f"""
+    SELECT as_of, {keys}, coalesce(bought, 0) AS label
+    FROM (SELECT DISTINCT as_of, {keys} FROM ({history(USABLE_EVENTS, snapshots, 15)}))
+    LEFT JOIN (SELECT DISTINCT as_of, {keys}, 1 AS bought FROM ({purchases(USABLE_EVENTS, snapshots)}))
+        USING (as_of, {keys})
+    """
+
+
+LABEL_PAIRS = _labelled(dates("2014-12-03"), "user_id, item_id")
+
+LABEL_USERS = _labelled(_SNAPSHOTS, "user_id")
+
+SPLIT_BY_LABEL = f"""
+SELECT as_of, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives
+FROM ({_labelled(_SNAPSHOTS, "user_id, item_id")})
+GROUP BY as_of
+"""
+
 SLIDING_PAIR_SNAPSHOTS = f"""
-SELECT as_of, user_id, item_id, coalesce(bought, 0) AS label, event_cnt, affinity
-FROM ({affinities(history(USABLE_EVENTS, _SNAPSHOTS, 15))})
-LEFT JOIN (SELECT DISTINCT as_of, user_id, item_id, 1 AS bought FROM ({purchases(USABLE_EVENTS, _SNAPSHOTS)}))
-    USING (as_of, user_id, item_id)
+SELECT *
+FROM ({_labelled(_SNAPSHOTS, "user_id, item_id")})
+JOIN ({affinities(history(USABLE_EVENTS, _SNAPSHOTS, 15))}) USING (as_of, user_id, item_id)
 """

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, NumericType, StructType
+from pyspark.sql.types import DateType, DoubleType, NumericType, StructType
 
 from shopsignal.session import overridden, run_together
 from shopsignal.sources.files import exists
-from shopsignal.sources.schemas import VECTOR, SchemaError, columns, require_columns
+from shopsignal.sources.schemas import VECTOR, SchemaError, columns, id_columns, require_columns
 from shopsignal.sources.versions import new_version, published_versions
 
 _LABELS = {"positive": 1, "negative": 0}
@@ -55,29 +55,28 @@ def load_dataset(
     A model needs vectors of exactly the given features. Without ``for_training`` it is enough that the
     scoring set has them as columns.
     """
-    versions = published_versions(spark, folder)
-    if not versions:
+    version = next(published_versions(spark, folder), None)
+    if version is None:
         raise SchemaError(f"{folder} holds no dataset")
-    key_types = {key: LongType() for key in keys}
 
     def read(part: str, declared: StructType) -> DataFrame:
-        path = _path(versions[-1], part)
+        path = _path(version, part)
         if not exists(spark, path):
-            raise SchemaError(f"{part}: missing from {versions[-1]}")
+            raise SchemaError(f"{part}: missing from {version}")
         rows = spark.read.parquet(path)
         require_columns(part, rows.schema, declared)
         return rows
 
     def read_examples(part: str) -> DataFrame:
-        rows = read(part, columns(as_of=DateType(), **key_types))
+        rows = read(part, id_columns(keys).add("as_of", DateType()))
         _require_features(part, rows.schema, features, for_training)
         return rows.withColumn("label", F.lit(_LABELS[part])) if part in _LABELS else rows
 
     return Dataset(
         training=read_examples("positive").unionByName(read_examples("negative")) if for_training else None,
         score=read_examples("score"),
-        catalog=read("catalog", columns(item_id=LongType())),
-        truth=read("truth", columns(**key_types)),
+        catalog=read("catalog", id_columns(["item_id"])),
+        truth=read("truth", id_columns(keys)),
     )
 
 

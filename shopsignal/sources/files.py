@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any file system Spark can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -17,12 +19,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder is absent."""
-    system, path = hadoop_path(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of a folder's entries, last first and fetched only as far as they are used."""
+    system, pattern = hadoop_path(spark, f"{folder}/*")
+    for entry in reversed(system.globStatus(pattern) or []):
+        yield entry.getPath().getName()
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether an existing location is a folder rather than a file."""
+    system, path = hadoop_path(spark, location)
+    return system.getFileStatus(path).isDirectory()
 
 
 def create_empty(spark: SparkSession, location: str) -> None:

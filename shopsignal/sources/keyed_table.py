@@ -63,9 +63,12 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(f"{self._live_versions()[-1]}/{name}")
 
     def _live_versions(self) -> list[str]:
-        versions = published_versions(self.spark, self.folder)
-        full_copies = [position for position, path in enumerate(versions) if path.endswith(_FULL)]
-        return versions[full_copies[-1] :] if full_copies else []
+        live = []
+        for path in published_versions(self.spark, self.folder):
+            live.insert(0, path)
+            if path.endswith(_FULL):
+                break
+        return live
 
     def _read_version(self, path: str) -> DataFrame:
         stored = StructType([*self.schema, StructField(WITHDRAWN, BooleanType())])

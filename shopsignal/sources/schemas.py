@@ -1,5 +1,7 @@
 """The declared layout of every input table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -24,6 +26,11 @@ def columns(**types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+def id_columns(names: Sequence[str]) -> StructType:
+    """A schema of 64-bit ids."""
+    return columns(**dict.fromkeys(names, LongType()))
+
+
 BEHAVIOR_LOG = columns(
     user_id=LongType(),
     item_id=LongType(),
@@ -36,7 +43,6 @@ ITEM_CATALOG = columns(item_id=LongType(), item_geohash=StringType(), item_categ
 MOVIE_RATINGS = columns(user_id=LongType(), movie_id=LongType(), rating=DoubleType(), ts=TimestampType())
 DELIVERED_LINES = columns(file_name=StringType(), line=StringType())
 LINES = columns(line=StringType())
-PAIRS = columns(user_id=LongType(), item_id=LongType())
 
 # The column in which a dataset holds each row's features as one vector.
 VECTOR = "features"

@@ -5,10 +5,9 @@ of files), or ``database:NAME`` for a database of the session's catalog, such as
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopsignal.sources.files import file_stream
+from shopsignal.sources.files import file_stream, is_folder
 from shopsignal.sources.schemas import TABLES, require_columns
 
 _DATABASE = "database:"
@@ -16,20 +15,22 @@ _DATABASE = "database:"
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input table in its declared schema. Columns bind by name, and undeclared ones are left out."""
-    stored = _stored(spark, source, name)
-    require_columns(name, stored.schema, TABLES[name])
-    return _as_declared(stored, TABLES[name])
+    declared = _checked_schema(spark, source, name)
+    if database := _database(source):
+        return spark.table(f"{database}.{name}").to(declared)
+    return spark.read.schema(declared).parquet(f"{source}/{name}.parquet").select(*declared.names)
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of its present and future files."""
-    schema = _stored(spark, source, name).schema
-    require_columns(name, schema, TABLES[name])
+    declared = _checked_schema(spark, source, name)
     reader = file_stream(spark, files_per_batch)
     if database := _database(source):
-        return _as_declared(reader.table(f"{database}.{name}"), TABLES[name])
-    # A plain path would have to be a folder; written as a pattern it may also be a single file.
-    return _as_declared(reader.schema(schema).parquet(f"{source}/{{{name}.parquet}}"), TABLES[name])
+        return reader.table(f"{database}.{name}").to(declared)
+    path = f"{source}/{name}.parquet"
+    # A stream takes a single file only if its path is written as a pattern.
+    pattern = path if is_folder(spark, path) else f"{source}/{{{name}.parquet}}"
+    return reader.schema(declared).parquet(pattern).select(*declared.names)
 
 
 def scan_behavior_log(spark: SparkSession, source: str) -> DataFrame:
@@ -76,11 +77,9 @@ def _database(source: str) -> str | None:
     return str(source).removeprefix(_DATABASE) if str(source).startswith(_DATABASE) else None
 
 
-def _stored(spark: SparkSession, source: str, name: str) -> DataFrame:
-    if database := _database(source):
-        return spark.table(f"{database}.{name}")
-    return spark.read.parquet(f"{source}/{name}.parquet")
-
-
-def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in schema))
+def _checked_schema(spark: SparkSession, source: str, name: str) -> StructType:
+    """The declared schema, once the stored one is known to fit. Spark would read a missing column as nulls."""
+    database = _database(source)
+    stored = spark.table(f"{database}.{name}") if database else spark.read.parquet(f"{source}/{name}.parquet")
+    require_columns(name, stored.schema, TABLES[name])
+    return TABLES[name]

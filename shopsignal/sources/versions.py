@@ -6,14 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from shopsignal.sources.files import create_empty, names_in
+from shopsignal.sources.files import create_empty, names_descending
 
 _PUBLISHED = "_published"
 
 
-def published_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of a folder's complete versions, oldest first."""
-    return [f"{folder}/{name}" for name in names_in(spark, f"{folder}/{_PUBLISHED}")]
+def published_versions(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of a folder's complete versions, newest first."""
+    return (f"{folder}/{name}" for name in names_descending(spark, f"{folder}/{_PUBLISHED}"))
 
 
 @contextmanager
@@ -22,8 +22,8 @@ def new_version(spark: SparkSession, folder: str, suffix: str = "") -> Iterator[
 
     One writer may use a folder at a time.
     """
-    latest = names_in(spark, f"{folder}/{_PUBLISHED}")[-1:]
-    number = int(latest[0].partition("-")[0]) + 1 if latest else 1
+    latest = next(names_descending(spark, f"{folder}/{_PUBLISHED}"), "0")
+    number = int(latest.partition("-")[0]) + 1
     name = f"{number:09d}-{uuid.uuid4().hex[:12]}{suffix}"
     yield f"{folder}/{name}"
     create_empty(spark, f"{folder}/{_PUBLISHED}/{name}")

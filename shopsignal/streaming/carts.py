@@ -60,7 +60,7 @@ def stream_abandoned_carts(
 
     The user must have bought a catalog item in the ``history_days`` that end with that date. A late
     purchase can thus withdraw its own pair from the list and add the user's other carts to it. Each batch
-    updates a table of carts and purchases per date, and then judges the carts within its reach anew.
+    updates a table of carts and purchases per date, and then decides anew on the carts within its reach.
     """
     folder = folder or scratch_folder(spark, "abandoned-carts")
     carted, bought = has_behavior(CART), has_behavior(PURCHASE)
@@ -87,14 +87,14 @@ def stream_abandoned_carts(
         days.upsert(restrict_to_catalog(changed, catalog))
         reach = timedelta(days=history_days - 1)
         nearby = days.read().where(F.col("cart_date").between(earliest - reach, latest + reach))
-        verdicts = judge_carts(lookup(nearby, changed.select(*USER).distinct(), USER, "left_semi"), history_days)
+        verdicts = mark_withdrawn(lookup(nearby, changed.select(*USER).distinct(), USER, "left_semi"), history_days)
         abandoned.upsert(verdicts.where(F.col("cart_date") >= earliest))
 
     publish_changes(activity, folder, publish, every_seconds)
     return abandoned.read()
 
 
-def judge_carts(days: DataFrame, history_days: int) -> DataFrame:
+def mark_withdrawn(days: DataFrame, history_days: int) -> DataFrame:
     """The carted rows of a table of carts and purchases per date, ``withdrawn`` unless they are abandoned."""
     purchases = (
         days.where(F.isnotnull("last_purchase_ts"))

@@ -37,7 +37,8 @@ def stream_catalog_events(
             path=f"{folder}/{table}", checkpointLocation=f"{folder}/progress/{table}"
         )
 
-    run_streams(spark, append(events, "events"), append(rejected_lines(parsed), "quarantine"), every_seconds=every_seconds)
+    writers = append(events, "events"), append(rejected_lines(parsed), "quarantine")
+    run_streams(spark, *writers, every_seconds=every_seconds)
     return spark.read.schema(events.schema).parquet(f"{folder}/events")
 
 

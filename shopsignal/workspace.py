@@ -38,7 +38,7 @@ def clear_scratch(spark: SparkSession) -> None:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute a narrow table once and cut its lineage."""
+    """Compute a table once and cut its lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -7,7 +7,7 @@ from shopsignal.operators.pagerank import pagerank, settled_pagerank
 from shopsignal.operators.propagation import endpoints, spread, transition_weights
 from shopsignal.operators.short_walks import three_step_recommendations
 from shopsignal.operators.walks import count_edges
-from shopsignal.plans import followers, followers_sql, walks, walks_sql
+from shopsignal.plans import followers, followers_sql, splits_sql, walks, walks_sql
 from shopsignal.plans.neighbors import training_ratings
 from shopsignal.sources.tables import as_movies
 from tests.compare import assert_matches_sql, rows_of, run_sql
@@ -91,5 +91,12 @@ def test_users_spread_over_blocks_get_exact_scores_under_a_tiny_tolerance(spark,
     assert_best_within(1e-12, as_movies(lists), awkward_source)
 
 
+def test_walk_recommendations_beat_chance(spark, small_source):
+    totals = walks.personal_rank_backtest(spark, small_source).first()
+    movies = run_sql(small_source, splits_sql.SPLIT_PROFILE)["movies"][0].as_py()
+    assert 0 < totals.recommended <= 10 * totals.users
+    assert totals.precision >= 1.5 * totals.actual / (totals.users * movies)
+
+
 def test_walks_on_an_empty_graph(spark, empty_source):
     assert walks.personal_rank_all_users(spark, empty_source).isEmpty()

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from shopsignal.operators.classifiers import CLASSIFIERS, draw_training_sample, fit_classifier
 from shopsignal.operators.factorization import als_scores
-from shopsignal.operators.features import with_vector
 from shopsignal.plans import buyer_model, cart_rule_sql, features, features_sql, labels, purchase_model
-from shopsignal.plans.common_sql import CATALOG_TRUTH
+from shopsignal.plans.common_sql import CATALOG_TRUTH, dates, history, purchases
 from shopsignal.plans.datasets_sql import BUILD_USER_DATASET
+from shopsignal.plans.ingest_sql import DELIVERED_EVENTS
 from shopsignal.plans.labels_sql import SLIDING_PAIR_SNAPSHOTS
 from shopsignal.plans.rankings_sql import CANDIDATE_SCREENS
 from shopsignal.sources.exports import read_predictions
+from shopsignal.sources.tables_sql import USABLE_EVENTS
 from shopsignal.streaming.activity_sql import COMING_MIDNIGHT_AFFINITY
 from tests.compare import assert_matches_sql, rows_of, run_sql
 
@@ -48,22 +49,21 @@ def test_the_sample_keeps_all_positives_and_an_even_share_of_negatives(spark, sm
 
 
 def points(spark, label):
-    rows = spark.range(400).selectExpr("id", "sin(id) AS x", "cos(7 * id) AS y").withColumn("label", F.expr(label))
-    return with_vector(rows, ["x", "y"])
+    return spark.range(400).selectExpr("id", "sin(id) AS x", "cos(7 * id) AS y").withColumn("label", F.expr(label))
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_each_classifier_learns_a_planted_rule(spark, name):
     examples = points(spark, "int(x > 0)")
-    model = fit_classifier(draw_training_sample(examples.where("id < 300"), ["id"], rate=1.0), name)
-    assert model.classify(examples.where("id >= 300")).where("prediction = label").count() >= 95
+    model = fit_classifier(draw_training_sample(examples.where("id < 300"), ["id"], ["x", "y"], rate=1.0), name)
+    assert model.classify(examples.where("id >= 300"), ["label"]).where("prediction = label").count() >= 95
 
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_sample_of_one_class_predicts_that_class(spark, label):
     examples = points(spark, str(label))
-    model = fit_classifier(draw_training_sample(examples, ["id"]), "logistic")
-    assert rows_of(model.classify(examples).select("prediction").distinct()) == [(label,)]
+    model = fit_classifier(draw_training_sample(examples, ["id"], ["x", "y"]), "logistic")
+    assert rows_of(model.classify(examples, keep=()).distinct()) == [(label,)]
 
 
 def test_collaborative_scores_follow_the_affinity_without_copying_it(spark, small_source):
@@ -99,7 +99,8 @@ def test_split_ids_and_separate_snapshots_are_all_fitted(spark):
 )
 def test_pair_classifiers_beat_the_base_rate(spark, small_source, job, lift, recall):
     classified = job(spark, small_source).cache()
-    assert_matches_sql(classified.drop("prediction"), small_source, f"SELECT * EXCLUDE (open_cart) FROM ({SCORING_PAIRS})")
+    scored = f"SELECT user_id, item_id, bought FROM ({SCORING_PAIRS})"
+    assert_matches_sql(classified.drop("prediction"), small_source, scored)
     assert_learns(classified.toPandas(), lift, recall)
 
 
@@ -170,6 +171,19 @@ def test_the_stored_dataset_gives_the_same_buyers(spark, small_source, buyers):
     assert (row.precision, row.recall) == (row.hits / row.predicted, row.hits / row.actual)
 
 
+def test_exported_buyers_beat_the_base_rate_of_the_next_days_files(spark, small_source, tmp_path):
+    buyer_model.buyer_model_submission(spark, small_source, output=str(tmp_path))
+    exported = read_predictions(spark, str(tmp_path), ["user_id"]).toPandas().user_id
+    next_day = purchases(DELIVERED_EVENTS, dates("2014-12-19"))
+    shoppers = f"""
+    SELECT DISTINCT user_id, user_id IN (SELECT user_id FROM ({next_day})) AS bought
+    FROM ({history(USABLE_EVENTS, dates("2014-12-19"), 17)})
+    """
+    scored = run_sql(small_source, shoppers).to_pandas()
+    assert exported.is_unique and exported.isin(scored.user_id).all()
+    assert_learns(scored.assign(prediction=scored.user_id.isin(exported).astype(int)), 1.25, 0.25)
+
+
 def test_open_carts_carry_both_kinds_of_buyer(spark, small_source, buyers):
     carts = buyer_model.buyer_gated_cart_rule(spark, small_source)
     expected = f"""

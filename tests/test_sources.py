@@ -104,7 +104,7 @@ def test_a_failed_version_is_never_published(spark, tmp_path):
         raise ZeroDivisionError
     with new_version(spark, str(tmp_path)) as second:
         pass
-    assert published_versions(spark, str(tmp_path)) == [first, second]
+    assert list(published_versions(spark, str(tmp_path))) == [second, first]
 
 
 def test_a_keyed_table_inserts_replaces_withdraws_and_compacts(spark, tmp_path):
@@ -122,7 +122,7 @@ def test_a_keyed_table_inserts_replaces_withdraws_and_compacts(spark, tmp_path):
     ]:
         table.upsert(changes(rows))
         assert rows_of(table.read()) == expected
-    latest = Path(published_versions(spark, str(tmp_path))[-1]).name
+    latest = Path(next(published_versions(spark, str(tmp_path)))).name
     assert all(latest in file for file in table.read().inputFiles())
 
 

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from shopsignal.plans.ingest_sql import LOAD_BEHAVIOR_LINES
 from shopsignal.sources.keyed_table import KeyedTable
+from shopsignal.sources.tables import scan_behavior_log
 from shopsignal.streaming import activity, activity_sql, carts, carts_sql, deliveries, deliveries_sql
 from tests.compare import assert_matches_sql, rows_of
 from tests.inputs import add_file, awkward_tables, event, write_source
@@ -70,6 +71,13 @@ def test_delivered_lines_are_appended_once_across_restarts(spark, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{folder}/quarantine"), source, malformed)
 
 
+def test_a_partitioned_log_can_be_the_stream(spark, awkward_source, tmp_path):
+    log = scan_behavior_log(spark, awkward_source).selectExpr("*", "month(ts) AS month")
+    log.write.partitionBy("month").parquet(f"{tmp_path}/behavior_log.parquet")
+    profiles = activity.stream_user_profiles(spark, str(tmp_path))
+    assert_matches_sql(profiles, awkward_source, activity_sql.USER_PROFILES)
+
+
 def test_a_folder_of_csv_files_can_be_the_stream(spark, tmp_path):
     source = write_source(tmp_path / "in", item_catalog=[(2, None, None)])
     inbox = tmp_path / "inbox"

@@ -7,8 +7,7 @@ nothing on.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.operators.propagation import Spread, endpoints, spread, transition_weights
-from shopsignal.workspace import checkpoint
+from shopsignal.operators.propagation import Spread, lay_out, spread
 
 RESET_PROBABILITY = 0.15
 TOLERANCE = 0.0001
@@ -32,8 +31,7 @@ def settled_pagerank(
 def _spread_from_all(edges: DataFrame, reset: float, steps: int, tolerance: float) -> Spread:
     if not 0 < reset <= 1:
         raise ValueError(f"the reset probability must be above 0 and at most 1, not {reset}")
-    weights = checkpoint(transition_weights(edges))
-    return spread(weights, endpoints(weights).withColumn("amount", F.lit(float(reset))), 1 - reset, steps, tolerance)
+    return spread(lay_out(edges), F.lit(float(reset)), 1 - reset, steps, tolerance)
 
 
 def _scores(result: Spread) -> DataFrame:

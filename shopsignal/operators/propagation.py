@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.numbers import bucket
@@ -13,9 +13,19 @@ from shopsignal.workspace import checkpoint
 _STEPS_PER_JOB = 10
 
 
+@dataclass(frozen=True)
+class Graph:
+    """A graph laid out for ``spread``: each ``vertex``, and its routes, partitioned and sorted by ``keys``."""
+
+    vertices: DataFrame
+    routes: DataFrame
+    keys: list[str]
+    partitions: int
+
+
 @dataclass(frozen=True)
 class Spread:
-    """Per reached ``vertex``, the ``total`` of its seed and all that it received, and the ``last`` receipt."""
+    """Per reached ``vertex``, the ``total`` of its start and all that it received, and the ``last`` receipt."""
 
     scores: DataFrame
     settled: bool
@@ -29,74 +39,63 @@ def transition_weights(edges: DataFrame) -> DataFrame:
 
 
 def endpoints(edges: DataFrame) -> DataFrame:
-    """Each ``vertex`` at either end of an edge, once."""
-    return edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    """The ``vertex_id`` at either end of an edge, each once."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("vertex_id")).distinct()
 
 
-def spread(
-    weights: DataFrame,
-    seeds: DataFrame,
-    damping: float,
-    max_steps: int,
-    tolerance: float = 0.0,
-    edges_per_shard: int = 250_000,
-) -> Spread:
-    """Pass each seed's ``amount`` on from vertex to vertex, keeping the share ``damping`` at every step.
+def lay_out(edges: DataFrame, edges_per_shard: int = 250_000) -> Graph:
+    """Partition and sort the edges once, so that a step has to shuffle only its messages.
 
-    A vertex passes on what it received in the step before, if that exceeds ``tolerance``. The spread ends
-    after ``max_steps``, or is ``settled`` earlier when nothing is left to pass on. ``weights`` are
-    checkpointed ``transition_weights``.
-
-    The edges are partitioned and sorted once, so a step shuffles only its messages, summed per task.
-    Several steps run as one job, and the scores are checkpointed between jobs.
+    The edges out of a hub are split into shards. Each vertex also gets a route to itself, which passes on
+    nothing but brings its total and its number of shards into the next step.
     """
-    spark = weights.sparkSession
+    spark = edges.sparkSession
+    weights = checkpoint(transition_weights(edges))
     edge_count, max_degree = weights.agg(F.count("*"), F.max("out_degree")).first()
     partitions = partitions_for(spark, edge_count, smallest=20_000, largest=5_000_000)
     keys = ["vertex", "shard"] if (max_degree or 0) > edges_per_shard else ["vertex"]
-    routes, scores = _routes_and_start(weights, seeds, damping, edges_per_shard)
-    routes, scores = checkpoint(routes), checkpoint(scores)
-
-    with iterating(spark, partitions):
-        routes = checkpoint(routes.repartition(*keys).sortWithinPartitions(*keys)).hint("merge")
-        for done in range(0, max_steps, _STEPS_PER_JOB):
-            for _ in range(min(_STEPS_PER_JOB, max_steps - done)):
-                scores = _step(scores, routes, keys, tolerance)
-            scores = checkpoint(scores)
-            if scores.where(F.col("last") > tolerance).isEmpty():
-                return Spread(scores.drop("shards"), settled=True)
-    return Spread(scores.drop("shards"), settled=False)
-
 
-def _routes_and_start(
-    weights: DataFrame, seeds: DataFrame, damping: float, edges_per_shard: int
-) -> tuple[DataFrame, DataFrame]:
-    """The routes that a step follows, and the scores before the first step.
-
-    The edges of a hub are split into shards. Each vertex also has a route to itself, which passes on
-    nothing but brings its total and its number of shards into the next step.
-    """
     shards = F.ceil(F.col("out_degree") / edges_per_shard).cast("int")
-    ends = F.stack(F.lit(2), "src", shards, "dst", F.lit(1)).alias("vertex", "shards")
-    vertices = weights.select(ends).groupBy("vertex").agg(F.max("shards").alias("shards"))
+    ends = weights.select(F.stack(F.lit(2), "src", shards, "dst", F.lit(1)).alias("vertex", "shards"))
     onward = weights.select(
         F.col("src").alias("vertex"),
         bucket(shards, "dst").alias("shard"),
         "dst",
-        (damping * F.col("edge_cnt") / F.col("out_degree")).alias("share"),
+        (F.col("edge_cnt") / F.col("out_degree")).alias("share"),
         F.lit(0).alias("own_shards"),
     )
-    home = vertices.selectExpr("vertex", "0 AS shard", "vertex AS dst", "0D AS share", "shards AS own_shards")
-    start = seeds.join(vertices, "vertex").selectExpr("vertex", "shards", "amount AS total", "amount AS last")
-    return onward.unionByName(home), start
+    with iterating(spark, partitions):
+        vertices = checkpoint(ends.groupBy("vertex").agg(F.max("shards").alias("shards")))
+        home = vertices.selectExpr("vertex", "0 AS shard", "vertex AS dst", "0D AS share", "shards AS own_shards")
+        routes = checkpoint(onward.unionByName(home).repartition(*keys).sortWithinPartitions(*keys))
+    return Graph(vertices, routes.hint("merge"), keys, partitions)
+
+
+def spread(graph: Graph, start: Column, damping: float, max_steps: int, tolerance: float = 0.0) -> Spread:
+    """Pass each vertex's ``start`` amount on from vertex to vertex, keeping the share ``damping`` each time.
+
+    A vertex passes on what it received in the step before, if that exceeds ``tolerance``. The spread ends
+    after ``max_steps``, or is ``settled`` earlier when nothing is left to pass on. Several steps run as
+    one job, and the scores are checkpointed between jobs.
+    """
+    scores = graph.vertices.withColumns({"total": start, "last": start}).where("total > 0")
+    with iterating(scores.sparkSession, graph.partitions):
+        for done in range(0, max_steps, _STEPS_PER_JOB):
+            for _ in range(min(_STEPS_PER_JOB, max_steps - done)):
+                scores = _step(graph, scores, damping, tolerance)
+            scores = checkpoint(scores)
+            if scores.where(F.col("last") > tolerance).isEmpty():
+                return Spread(scores.drop("shards"), settled=True)
+    return Spread(scores.drop("shards"), settled=False)
 
 
-def _step(scores: DataFrame, routes: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
-    if "shard" in keys:
+def _step(graph: Graph, scores: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    if "shard" in graph.keys:
         scores = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-    messages = scores.join(routes, keys).where(f"own_shards > 0 OR last > {float(tolerance)}D")
+    messages = scores.join(graph.routes, graph.keys).where(f"own_shards > 0 OR last > {float(tolerance)}D")
+    passed_on = f"{float(damping)}D * last * share"
     return messages.groupBy(F.expr("dst AS vertex")).agg(
         F.expr("max(own_shards) AS shards"),
-        F.expr("sum(if(own_shards > 0, total, last * share)) AS total"),
-        F.expr("sum(last * share) AS last"),
+        F.expr(f"sum(if(own_shards > 0, total, {passed_on})) AS total"),
+        F.expr(f"sum({passed_on}) AS last"),
     )

@@ -33,7 +33,7 @@ def load_edge_files(
     edges = accepted_edges(parsed)
     run_together(
         spark,
-        lambda: endpoints(edges).toDF("vertex_id").write.parquet(output or scratch_folder(spark, "vertices")),
+        lambda: endpoints(edges).write.parquet(output or scratch_folder(spark, "vertices")),
         lambda: report("edge list", parsed.agg(F.count_if(F.col("status") == "malformed").alias("malformed_lines"))),
     )
     return edges

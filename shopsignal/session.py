@@ -1,6 +1,7 @@
 """Session set-up, and helpers that size and overlap Spark jobs."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -23,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: its own value, then those of the ``overridden`` blocks that are open.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | int | bool | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     name: str = "shopsignal", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,18 +39,21 @@ def build_session(
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
-    """Apply SQL settings to the whole session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply SQL settings to the whole session for the length of a block.
+
+    Blocks in different threads may overlap. A setting returns to its first value when the last one ends.
+    """
+    block = object()
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        with _overrides_lock:
+            for key, value in settings.items():
+                _overrides.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overrides_lock:
+            for key in settings:
+                _withdraw_override(spark, key, block)
 
 
 def iterating(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
@@ -76,3 +84,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]
+
+
+def _withdraw_override(spark: SparkSession, key: str, block: object) -> None:
+    values = _overrides.get((spark, key), {})
+    if values.pop(block, None) is None:
+        return
+    *earlier, value = values.values()
+    if not earlier:
+        del _overrides[spark, key]
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)

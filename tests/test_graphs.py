@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.operators.pagerank import pagerank, settled_pagerank
-from shopsignal.operators.propagation import endpoints, spread, transition_weights
+from shopsignal.operators.propagation import lay_out, spread
 from shopsignal.operators.short_walks import three_step_recommendations
 from shopsignal.operators.walks import count_edges
 from shopsignal.plans import followers, followers_sql, splits_sql, walks, walks_sql
@@ -49,10 +49,9 @@ def test_failing_to_settle_is_an_error_and_leaves_the_session_as_it_was(spark, e
 
 
 def test_sharding_the_hubs_changes_no_score(spark, awkward_source):
-    weights = transition_weights(followers.read_edge_list(spark, awkward_source))
-    seeds = endpoints(weights).withColumn("amount", F.lit(0.15))
-    result = spread(weights, seeds, 0.85, 10, edges_per_shard=2).scores
-    ranks = result.selectExpr("vertex AS vertex_id", "total AS score")
+    graph = lay_out(followers.read_edge_list(spark, awkward_source), edges_per_shard=2)
+    assert "shard" in graph.keys
+    ranks = spread(graph, F.lit(0.15), 0.85, 10).scores.selectExpr("vertex AS vertex_id", "total AS score")
     assert_matches_sql(ranks, awkward_source, followers_sql.PAGERANK_FIXED)
 
 

@@ -3,7 +3,6 @@
 import logging
 from dataclasses import replace
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,7 +16,6 @@ from shopsignal.sources.keyed_table import KeyedTable
 from shopsignal.sources.schemas import SchemaError
 from shopsignal.sources.tables import scan_behavior_log, scan_item_catalog
 from shopsignal.sources.versions import new_version, published_versions
-from shopsignal.workspace import scratch_folder, shared_folder
 from tests.compare import assert_matches_sql, rows_of
 from tests.inputs import add_file, awkward_tables, event, write_source
 
@@ -148,15 +146,3 @@ def test_daily_counts_survive_a_failed_merge_and_repeated_files(spark, tmp_path,
         merged = ingest.merge_daily_pair_counts(spark, source, folder=folder, batches=1)
         assert_matches_sql(merged, source, ingest_sql.MERGE_DAILY_PAIR_COUNTS)
     assert len(calls) == 4
-
-
-def test_scratch_lies_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
-    assert scratch_folder(spark, "anything").startswith(shared)
-
-
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.behavior import BEHAVIORS
+from shopsignal.functions.behavior import BEHAVIORS, has_behavior
 from shopsignal.functions.dates import DAY_MS, epoch_day, is_midnight
 
 # SQL expressions by the name of the column that they fill.
@@ -41,15 +41,14 @@ class _Part(NamedTuple):
 def daily_runs(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge a key's events of one kind and date into a run of ``events``, from ``ts`` to ``last_ts``.
 
-    Runs can stand in for events in ``summarize``, and are far fewer to copy into overlapping snapshots.
-    Events exactly on midnight form their own run, since a history excludes its start. A key has only a
-    few runs per date, so they are gathered by key, and the wide summaries need no shuffle.
+    Runs can stand in for events in snapshots and summaries, and are far fewer to copy into overlapping
+    snapshots. Events exactly on midnight form their own run, since periods exclude their start.
     """
-    known_kind = F.when(F.col("behavior_type").isin(*BEHAVIORS.values()), F.col("behavior_type"))
+    known_kind = F.when(has_behavior(*BEHAVIORS.values()), F.col("behavior_type"))
     runs = events.groupBy(
         *keys, known_kind.alias("behavior_type"), epoch_day("ts").alias("day"), is_midnight("ts").alias("at_midnight")
     ).agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"), F.count("*").alias("events"))
-    return runs.drop("day", "at_midnight").repartition(*keys)
+    return runs.drop("day", "at_midnight")
 
 
 def summarize(history: DataFrame, keys: Sequence[str], windows: Sequence[int], *extra: Column) -> DataFrame:
@@ -62,11 +61,17 @@ def summarize(history: DataFrame, keys: Sequence[str], windows: Sequence[int], *
 
 
 def roll_up(summary: DataFrame, keys: Sequence[str], windows: Sequence[int]) -> DataFrame:
-    """Combine summaries into those of fewer keys, for some or all of their windows."""
-    parts = [F.expr(f"{part.combine}({part.name}) AS {part.name}") for part in _parts(windows)]
+    """Combine summaries, or the parts of them that were kept, into those of fewer keys."""
+    kept = set(summary.columns)
+    parts = [F.expr(f"{part.combine}({part.name}) AS {part.name}") for part in _parts(windows) if part.name in kept]
     return summary.groupBy("as_of", *keys).agg(*parts)
 
 
+def date_parts(kind: str, days: int) -> list[str]:
+    """The columns of a summary from which a window's dates with this kind of event are counted."""
+    return [f"{kind}_dates_{word}" for word in _words(days)]
+
+
 def summarize_items(pair_summary: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Count each item's events and users from the summaries of its pairs.
 
@@ -189,8 +194,8 @@ def _words(days: int) -> range:
 def _count_dates(kind: str, days: int) -> str:
     """Count the date bits that remain once those older than the window are shifted out."""
     counts = [
-        f"bit_count(shiftleft({kind}_dates_{word}, {max(0, (word + 1) * _WORD_BITS - days)}))"
-        for word in _words(days)
+        f"bit_count(shiftleft({part}, {max(0, words * _WORD_BITS - days)}))"
+        for words, part in enumerate(date_parts(kind, days), start=1)
     ]
     return f"bigint({' + '.join(counts)})"
 

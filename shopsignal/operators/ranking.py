@@ -30,7 +30,8 @@ def top_rows(rows: DataFrame, order: Ordering, limit: int, rows_per_merge: int =
         tasks = math.ceil(tasks / fan_in)
         best_of_task = rows.sortWithinPartitions(*order).where(_position_in_task() < limit)
         rows = best_of_task.repartition(tasks, *rows.columns)
-    return rows.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    best = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn("rank", (_position_in_task() + 1).cast("int"))
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Ordering, limit: int) -> DataFrame:

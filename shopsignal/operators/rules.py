@@ -13,7 +13,8 @@ from shopsignal.operators import activity
 from shopsignal.operators.catalog import restrict_to_catalog
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ranking import keep_top_share
-from shopsignal.operators.snapshots import with_recency
+from shopsignal.operators.snapshots import SNAPSHOT_PAIR, SNAPSHOT_USER, with_recency
+from shopsignal.workspace import checkpoint
 
 SCREENS = ("never_bought", "open_cart", "not_bought_once")
 TRIM_MEASURES = ("purchase_cnt", "cart_conversion", "conversion")
@@ -49,26 +50,25 @@ class CartRule:
         """The candidates that the rule expects to be bought."""
         return candidates.where(self.open_cart() & self.past_buyer())
 
-    def predict_from_history(self, history: DataFrame, catalog: DataFrame) -> DataFrame:
-        """The rule's pairs for each snapshot. It ignores views, so most of the log is never shuffled."""
-        return self.predict(self.candidates(history.where(has_behavior(CART, PURCHASE)), catalog))
+    def evidence(self, history: DataFrame) -> DataFrame:
+        """The few events that can affect the rule: purchases, and the most recent carts."""
+        recent_cart = has_behavior(CART) & (F.col("age_days") <= self.cart_days)
+        return with_recency(history.where(has_behavior(CART, PURCHASE))).where(recent_cart | has_behavior(PURCHASE))
 
     def candidates(self, history: DataFrame, catalog: DataFrame) -> DataFrame:
-        """Each snapshot's catalog pairs with just the rule's features, computed from catalog events."""
+        """Each snapshot's catalog pairs with just the rule's features, from one scan of their events."""
         carts, purchases, buying_days = self.features
-        recent, past = map(activity.activity_totals, (self.cart_days, self.buyer_days))
-        pairs = activity.select_measures(
-            activity.summarize(history, PAIR, [self.cart_days]),
-            ("as_of", *PAIR),
+        recent, past = activity.activity_totals(self.cart_days), activity.activity_totals(self.buyer_days)
+        buying_dates = activity.date_parts("purchase", self.buyer_days)
+        summary = activity.select_measures(
+            activity.summarize(history, PAIR, sorted({self.cart_days, self.buyer_days})),
+            (*SNAPSHOT_PAIR, *buying_dates),
             {carts: recent["cart_cnt"], purchases: recent["purchase_cnt"]},
         )
-        bought = activity.summarize(history.where(has_behavior(PURCHASE)), PAIR, [self.buyer_days])
-        buyers = activity.select_measures(
-            activity.roll_up(restrict_to_catalog(bought, catalog), USER, [self.buyer_days]),
-            ("as_of", *USER),
-            {buying_days: past["purchase_days"]},
-        )
-        return lookup(restrict_to_catalog(pairs, catalog), buyers, ("as_of", *USER), "left").fillna({buying_days: 0})
+        pairs = checkpoint(restrict_to_catalog(summary, catalog))
+        users = activity.roll_up(pairs, USER, [self.buyer_days])
+        buyers = activity.select_measures(users, SNAPSHOT_USER, {buying_days: past["purchase_days"]})
+        return lookup(pairs.drop(*buying_dates), buyers, SNAPSHOT_USER)
 
 
 def screen_pairs(history: DataFrame, cart_days: int = 1) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.behavior import CART, PAIR, PURCHASE, USER, has_behavior
+from shopsignal.functions.behavior import PAIR, USER
 from shopsignal.operators.classifiers import (
     DEFAULT_CLASSIFIER,
     ClassifierName,
@@ -83,7 +83,7 @@ def buyer_gated_cart_rule(spark: SparkSession, source: str, *, last_day: date =
     """Flag each open cart by whether its owner is a past buyer and a predicted buyer, and report which helps."""
     snapshot = schedule_for("backtest", last_day).scoring
     events, catalog = usable_events(spark, source), scan_item_catalog(spark, source)
-    history = snapshot.history(events).where(has_behavior(CART, PURCHASE))
+    history = RULE.evidence(snapshot.history(events))
     truth = catalog_purchases(events, catalog, snapshot)
     carts = with_labels(RULE.candidates(history, catalog).where(RULE.open_cart()), truth, PAIR)
     buyers = predict_buying_users(spark, source, last_day=last_day).select(*USER, "prediction")

@@ -39,7 +39,8 @@ def abandoned_cart_rule(
     """List the catalog pairs that the rule expects to be bought on the day ``as_of``, with its evidence."""
     rule = CartRule(cart_days, buyer_days)
     history = Snapshots(as_of, history_days).history(usable_events(spark, source))
-    return rule.predict_from_history(history, scan_item_catalog(spark, source)).select(*PAIR, *rule.features)
+    candidates = rule.candidates(rule.evidence(history), scan_item_catalog(spark, source))
+    return rule.predict(candidates).select(*PAIR, *rule.features)
 
 
 def cart_rule_backtest(
@@ -88,7 +89,7 @@ def cart_rule_rolling_backtest(
     """Score the rule on each of the log's last ``days``, to show how much one day's result can be trusted."""
     snapshots = Snapshots(last_day - timedelta(days=days - 1), HISTORY_DAYS, days)
     events, catalog = usable_events(spark, source), scan_item_catalog(spark, source)
-    predictions = RULE.predict_from_history(snapshots.history(events), catalog)
+    predictions = RULE.predict(RULE.candidates(RULE.evidence(snapshots.history(events)), catalog))
     return evaluate_snapshots(predictions, catalog_purchases(events, catalog, snapshots), PAIR, snapshots.dates)
 
 

@@ -139,15 +139,18 @@ def pair_dataset(
 
 
 def user_dataset(spark: SparkSession, source: str, schedule: Schedule) -> Dataset:
-    """Labelled users to train on and to score, described by their events on all items."""
-    events = usable_events(spark, source)
+    """Labelled users to train on and to score, described by their events on all items.
+
+    The log is read once, into daily runs. Even the busiest user has only a few of those per date, so they
+    can be gathered by user, and the wide rows of the many snapshots then need no shuffle.
+    """
+    events = usable_events(spark, source).where(schedule.period.contains())
+    runs = checkpoint(daily_runs(events, USER)).repartition(*USER)
 
     def examples(snapshots: Snapshots) -> DataFrame:
-        runs = daily_runs(events.where(snapshots.history_period.contains()), USER)
-        users = user_features(snapshots.history(runs))
-        return with_labels(users, snapshots.purchases(events), SNAPSHOT_USER)
+        return with_labels(user_features(snapshots.history(runs)), snapshots.purchases(runs), SNAPSHOT_USER)
 
-    buyers = schedule.scoring.purchases(events).select(*USER).distinct()
+    buyers = schedule.scoring.purchases(runs).select(*USER).distinct()
     catalog = catalog_ids(scan_item_catalog(spark, source))
     return Dataset(examples(schedule.training), examples(schedule.scoring), catalog, buyers)
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from typing import Literal, get_args
 
 from shopsignal.operators.snapshots import Snapshots
+from shopsignal.operators.splits import Period
 
 # The default calendar: the log's last day, the days of history behind a prediction, how many days before
 # the last one training begins, the snapshots of the buyer model, and the share of the ratings' time span
@@ -30,6 +31,12 @@ class Schedule:
         if labels_end > self.scoring.first:
             raise ValueError(f"training labels run to {labels_end}, past the prediction at {self.scoring.first}")
 
+    @property
+    def period(self) -> Period:
+        """All the time that the snapshots' histories and labels cover."""
+        start = min(self.training.history_period.start, self.scoring.history_period.start)
+        return Period(start, self.scoring.label_period.end)
+
 
 def schedule_for(mode: Mode, last_day: date = LAST_DAY, snapshots: int = 1) -> Schedule:
     """A back-test holds the last day out and predicts it. A submission predicts the day after.

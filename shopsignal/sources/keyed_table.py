@@ -83,11 +83,7 @@ class KeyedTable:
             keys = list(self.keys)
             values = F.struct(*(name for name in rows.columns if name not in keys))
             numbered = [changes.withColumn("version", F.lit(n)) for n, changes in enumerate(change_sets)]
-            latest = (
-                reduce(DataFrame.unionByName, numbered)
-                .groupBy(keys)
-                .agg(F.max_by(values, "version").alias("latest"))
-                .select(*keys, "latest.*")
-            )
-            rows = rows.join(latest, keys, "left_anti").unionByName(latest)
+            changed = reduce(DataFrame.unionByName, numbered)
+            latest = changed.groupBy(keys).agg(F.max_by(values, "version").alias("latest"))
+            rows = rows.join(changed, keys, "left_anti").unionByName(latest.select(*keys, "latest.*"))
         return rows.where(~F.col(WITHDRAWN)).select(*self.schema.names)

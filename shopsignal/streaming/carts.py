@@ -75,7 +75,7 @@ def stream_abandoned_carts(
             F.max(F.when(bought, F.col("ts"))).alias("last_purchase_ts"),
         )
     )
-    days = KeyedTable(spark, f"{folder}/days", activity.schema, _CART_KEYS)
+    days = KeyedTable(spark, f"{folder}/days", activity.schema, _CART_KEYS, partition_by=["cart_date"])
     abandoned = KeyedTable(spark, f"{folder}/table", activity.drop("last_purchase_ts").schema, _CART_KEYS)
     catalog = scan_item_catalog(spark, source)
 

@@ -25,12 +25,14 @@ def event(user, item, behavior, when, geohash=None):
 
 
 def add_file(source, table, rows):
-    """Add one more Parquet file to a table."""
+    """Add one more Parquet file to a table. It appears whole, as a running stream needs it to."""
     schema = to_arrow_schema(TABLES[table])
     folder = Path(source) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{uuid.uuid4().hex}.parquet")
+    hidden = folder / ".incoming"
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    hidden.rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_source(folder, **tables):

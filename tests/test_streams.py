@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the order of arrival, and across failures and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -71,6 +73,20 @@ def test_delivered_lines_are_appended_once_across_restarts(spark, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{folder}/quarantine"), source, malformed)
 
 
+def test_a_running_stream_takes_up_new_files_until_it_is_stopped(spark, tmp_path):
+    source = write_source(tmp_path, behavior_log=[event(1, 10, 1, "2014-12-17")])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(activity.stream_user_profiles, spark, source, every_seconds=1)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        add_file(source, "behavior_log", [event(1, 10, 1, "2014-12-01")])
+        query.processAllAvailable()
+        query.stop()
+    assert rows_of(job.result(), "user_id", "view_cnt", "active_days") == [(1, 2, 2)]
+
+
 def test_a_partitioned_log_can_be_the_stream(spark, awkward_source, tmp_path):
     log = scan_behavior_log(spark, awkward_source).selectExpr("*", "month(ts) AS month")
     log.write.partitionBy("month").parquet(f"{tmp_path}/behavior_log.parquet")

@@ -39,10 +39,13 @@ def after(rows: DataFrame, cut: Moment) -> DataFrame:
     return rows.where(F.col("ts") > instant(cut))
 
 
-def tag_sides(rows: DataFrame, cut: Moment, earlier: str = "before", later: str = "after") -> DataFrame:
-    """Name each row's ``side`` of the cut, in one scan."""
+def tag_sides(
+    rows: DataFrame, cut: Moment, earlier: str = "before", later: str = "after", include_cut: bool = False
+) -> DataFrame:
+    """Name each row's ``side`` of the cut, in one scan. ``include_cut`` puts rows on it on the later side."""
     side = F.when(F.col("ts") < instant(cut), earlier).otherwise(later)
-    return rows.where(F.col("ts") != instant(cut)).select(side.alias("side"), "*")
+    has_side = F.isnotnull("ts") if include_cut else F.col("ts") != instant(cut)
+    return rows.where(has_side).select(side.alias("side"), "*")
 
 
 def tag_periods(rows: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
@@ -67,6 +70,15 @@ def ratio_cut(rows: DataFrame, ratio: float) -> datetime:
     return EPOCH + timedelta(milliseconds=math.floor(cut_micros / 1000))
 
 
+def date_bounds(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The first and last date in a column, as literals that can prune another table; null without rows.
+
+    They travel as day numbers, because Python's dates fail on placeholders such as the year 1.
+    """
+    first, last = rows.agg(F.unix_date(F.min(column)), F.unix_date(F.max(column))).first()
+    return F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last))
+
+
 def profile_split(rows: DataFrame, cut: Moment) -> DataFrame:
     """One row with the time range, the rows before, on and after the cut, and the users and items."""
     ts, cut_ts = F.col("ts"), instant(cut)

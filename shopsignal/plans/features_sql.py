@@ -149,3 +149,9 @@ SELECT * EXCLUDE (as_of) FROM ({activity_windows(HISTORY, "user_id, item_id", "1
 ITEM_WINDOW_FEATURES = f"SELECT * EXCLUDE (as_of) FROM ({item_windows(HISTORY)})"
 
 MERGE_FEATURES = f"SELECT * EXCLUDE (as_of) FROM ({pair_features(HISTORY)})"
+
+PAIR_FEATURE_VECTORS = f"""
+SELECT user_id, item_id, list_value(*COLUMNS('^(u_|i_|ui_|rating)')) AS features FROM ({MERGE_FEATURES})
+"""
+
+USER_FEATURE_VECTORS = f"SELECT user_id, list_value(*COLUMNS('^u_')) AS features FROM ({user_features(HISTORY)})"

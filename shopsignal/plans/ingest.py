@@ -10,6 +10,7 @@ from shopsignal.operators.catalog import restrict_to_catalog, summarize_outlets
 from shopsignal.operators.daily_counts import DAILY_PAIR, add_daily_pairs, count_daily_pairs
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ranking import with_position
+from shopsignal.operators.splits import date_bounds
 from shopsignal.operators.validation import status_report, with_status
 from shopsignal.session import run_together
 from shopsignal.sources.exports import write_log
@@ -100,8 +101,7 @@ def _merged_files(table: KeyedTable) -> DataFrame:
 def _merge_files(table: KeyedTable, events: DataFrame, files: DataFrame) -> None:
     """Add the events of these files to the table, reading only the dates that they reach."""
     additions = checkpoint(count_daily_pairs(lookup(events, files, ["file_name"], "left_semi")))
-    earliest, latest = additions.agg(F.min("event_date"), F.max("event_date")).first()
-    stored = table.read().where(F.col("event_date").between(earliest, latest))
+    stored = table.read().where(F.col("event_date").between(*date_bounds(additions, "event_date")))
     table.upsert(add_daily_pairs(stored, additions), {_MERGED_FILES: _merged_files(table).unionByName(files)})
 
 

@@ -10,9 +10,12 @@ from shopsignal.plans.schedule import LAST_DAY, TRAINING_RATIO, schedule_for
 from shopsignal.sources.tables import as_movies, scan_behavior_log, usable_ratings
 
 
-def split_at_time(spark: SparkSession, source: str, *, cut: Moment = LAST_DAY) -> DataFrame:
-    """Mark each log row as ``before`` or ``after`` the cut. Rows exactly on it are left out."""
-    return tag_sides(scan_behavior_log(spark, source), cut)
+def split_at_time(spark: SparkSession, source: str, *, cut: Moment = LAST_DAY, include_cut: bool = False) -> DataFrame:
+    """Mark each log row as ``before`` or ``after`` the cut.
+
+    Rows exactly on the cut are left out, or with ``include_cut`` count as after it.
+    """
+    return tag_sides(scan_behavior_log(spark, source), cut, include_cut=include_cut)
 
 
 def split_by_ranges(spark: SparkSession, source: str, *, last_day: date = LAST_DAY) -> DataFrame:

@@ -1,7 +1,5 @@
 """Live tracking of carts: which were abandoned, and which turned into purchases."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from shopsignal.functions.behavior import CART, PAIR, PURCHASE, USER, has_behavi
 from shopsignal.functions.dates import is_midnight, utc_date
 from shopsignal.operators.catalog import restrict_to_catalog
 from shopsignal.operators.joins import lookup
+from shopsignal.operators.splits import date_bounds
 from shopsignal.plans.schedule import HISTORY_DAYS
 from shopsignal.sources.keyed_table import WITHDRAWN, KeyedTable
 from shopsignal.sources.tables import scan_item_catalog, stream_usable_events
@@ -81,11 +80,9 @@ def stream_abandoned_carts(
 
     def publish(changed: DataFrame) -> None:
         changed = checkpoint(changed)
-        earliest, latest = changed.agg(F.min("cart_date"), F.max("cart_date")).first()
-        if earliest is None:
-            return
         days.upsert(restrict_to_catalog(changed, catalog))
-        reach = timedelta(days=history_days - 1)
+        earliest, latest = date_bounds(changed, "cart_date")
+        reach = history_days - 1
         nearby = days.read().where(F.col("cart_date").between(earliest - reach, latest + reach))
         verdicts = mark_withdrawn(lookup(nearby, changed.select(*USER).distinct(), USER, "left_semi"), history_days)
         abandoned.upsert(verdicts.where(F.col("cart_date") >= earliest))

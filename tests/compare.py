@@ -43,6 +43,11 @@ def rows_of(result, *names):
 
 
 def _canonical(table):
+    """The table sorted, with times as plain UTC and each array of one length spread over columns."""
+    for name in [field.name for field in table.schema if pa.types.is_list(field.type)]:
+        for position, values in enumerate(zip(*table[name].to_pylist(), strict=True)):
+            table = table.append_column(f"{name}[{position}]", pa.array(values))
+        table = table.drop_columns(name)
     types = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     table = table.cast(pa.schema(types))
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

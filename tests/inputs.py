@@ -61,6 +61,7 @@ def awkward_tables():
 _USERS = [SMALLEST_ID, -3, 0, 1, 2**32 + 1, LARGEST_ID, *range(10, 40)]
 _ITEMS = [SMALLEST_ID, 0, 1, 2**32 + 1, LARGEST_ID, *range(100, 108)]
 _PLACES = [None, None, "", "g1", "G1", " g1 ", "a,b", 'say "x"', "two\nlines", "cr\r\nlf", "back\\", "风筝", '""']
+_PLACEHOLDER_TIMES = ["0001-01-01 00:00:00", "9999-12-31 23:59:59"]
 
 _NAME_LINES = [
     *(f"{vertex},name{vertex},extra" for vertex in range(1, 12)),
@@ -91,7 +92,8 @@ def _awkward_log(draw):
         if draw.random() < 0.05:
             row[draw.choice([0, 1, 5])] = None
         rows += [tuple(row)] * draw.choice([1] * 20 + [2, 2, 12])
-    return [*rows, (None,) * 6, (None,) * 6]
+    placeholders = [event(1, 1, behavior, when) for when in _PLACEHOLDER_TIMES for behavior in (3, 4)]
+    return [*rows, *placeholders, (None,) * 6, (None,) * 6]
 
 
 def _awkward_deliveries(draw):
@@ -110,7 +112,7 @@ def _awkward_deliveries(draw):
         *("2014-12-19 08:15:02.1234567", "2014-12-19 08:15:02Z", "2014-12-19 08:15:02\n", " " + good_time, ""),
         *("2016-02-29 12:00:00.5", "2015-02-29 12:00:00", "1969-12-31 23:59:59.999999"),
     ]
-    lines += [f"1,100,4,,,{when}" for when in times]
+    lines += [f"1,100,4,,,{when}" for when in (*times, *_PLACEHOLDER_TIMES)]
     lines += ["", ",,,,,", "1,100,4", f"1,100,4,,,{good_time},", f'1,100,4,"a,b",,{good_time}', *lines[:20]]
     lines.append("user_id,item_id,behavior_type,user_geohash,item_category,ts")
     return [(f"20141219-{draw.randrange(5):02d}.csv", line) for line in lines]

@@ -90,6 +90,12 @@ def test_users_spread_over_blocks_get_exact_scores_under_a_tiny_tolerance(spark,
     assert_best_within(1e-12, as_movies(lists), awkward_source)
 
 
+def test_users_who_meet_only_at_a_hub_still_get_full_lists(spark):
+    graph = spark.range(5000).selectExpr("id AS user_id", "explode(array(-1, id)) AS item_id", "1 AS edge_cnt")
+    lists = three_step_recommendations(graph, 10, 0.5, tolerance=0.00005)
+    assert rows_of(lists.groupBy("score").count()) == [(pytest.approx(0.125 / 4 / 5000), 50_000)]
+
+
 def test_walk_recommendations_beat_chance(spark, small_source):
     totals = walks.personal_rank_backtest(spark, small_source).first()
     movies = run_sql(small_source, splits_sql.SPLIT_PROFILE)["movies"][0].as_py()

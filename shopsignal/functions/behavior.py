@@ -1,4 +1,4 @@
-"""The vocabulary of the behaviour log."""
+"""The vocabulary of the behavior log."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,5 +23,5 @@ def behavior_counts() -> list[Column]:
 
 
 def conversion() -> Column:
-    """Purchases per view, favourite or cart event, from ``behavior_counts``; null if there is none."""
+    """Purchases per view, favorite or cart event, from ``behavior_counts``; null if there is none."""
     return F.try_divide("purchase_cnt", F.col("view_cnt") + F.col("favorite_cnt") + F.col("cart_cnt"))

@@ -1,6 +1,6 @@
 """PageRank over a table of directed edges (``src``, ``dst``). Repeated edges and self-loops count.
 
-Scores are not normalised: every vertex has at least ``reset``, and a vertex without out-edges passes
+Scores are not normalized: every vertex has at least ``reset``, and a vertex without out-edges passes
 nothing on.
 """
 

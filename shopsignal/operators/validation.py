@@ -1,4 +1,4 @@
-"""Which rows of the behaviour log the jobs can use."""
+"""Which rows of the behavior log the jobs can use."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,5 +1,5 @@
 """Batch jobs. Each takes a session and the location of the input tables, and returns a DataFrame.
 
-A module named ``*_sql`` states its neighbour's results, for the default arguments, in plain DuckDB SQL.
+A module named ``*_sql`` states its neighbor's results, for the default arguments, in plain DuckDB SQL.
 The jobs never run that SQL; the tests compare the two.
 """

@@ -30,7 +30,7 @@ from shopsignal.operators.joins import union_all
 from shopsignal.operators.sampling import count_classes
 from shopsignal.operators.snapshots import SNAPSHOT_PAIR, SNAPSHOT_USER, Snapshots, with_labels
 from shopsignal.plans.schedule import LAST_DAY, USER_SNAPSHOTS, Mode, Schedule, schedule_for
-from shopsignal.session import run_together
+from shopsignal.session import run_together, shuffle_width
 from shopsignal.sources.datasets import Dataset, load_dataset, store_dataset
 from shopsignal.sources.schemas import VECTOR
 from shopsignal.sources.tables import scan_item_catalog, usable_events
@@ -112,7 +112,7 @@ def feature_set_round_trip(
 def pair_dataset(
     spark: SparkSession, source: str, schedule: Schedule, rating: Rating, scoring_events: ScoringEvents = "catalog"
 ) -> Dataset:
-    """Labelled pairs on all items to train on, and pairs on catalog items to score.
+    """Labeled pairs on all items to train on, and pairs on catalog items to score.
 
     Each history is read once, into a summary per pair from which all three feature groups are derived.
     Beside the features, every example keeps its plain ``affinity``.
@@ -139,13 +139,13 @@ def pair_dataset(
 
 
 def user_dataset(spark: SparkSession, source: str, schedule: Schedule) -> Dataset:
-    """Labelled users to train on and to score, described by their events on all items.
+    """Labeled users to train on and to score, described by their events on all items.
 
     The log is read once, into daily runs. Even the busiest user has only a few of those per date, so they
     can be gathered by user, and the wide rows of the many snapshots then need no shuffle.
     """
     events = usable_events(spark, source).where(schedule.period.contains())
-    runs = checkpoint(daily_runs(events, USER)).repartition(*USER)
+    runs = checkpoint(daily_runs(events, USER)).repartition(shuffle_width(spark), *USER)
 
     def examples(snapshots: Snapshots) -> DataFrame:
         return with_labels(user_features(snapshots.history(runs)), snapshots.purchases(runs), SNAPSHOT_USER)

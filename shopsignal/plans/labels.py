@@ -77,8 +77,8 @@ def sliding_pair_snapshots(
     """Label the pairs of several snapshots a day apart, to draw more training examples from one log."""
     training = schedule_for("backtest", last_day, snapshots).training
     events = usable_events(spark, source)
-    labelled = with_labels(pair_affinity(training.history(events)), training.purchases(events), SNAPSHOT_PAIR)
-    return labelled.select(*SNAPSHOT_PAIR, "label", "event_cnt", "affinity")
+    labeled = with_labels(pair_affinity(training.history(events)), training.purchases(events), SNAPSHOT_PAIR)
+    return labeled.select(*SNAPSHOT_PAIR, "label", "event_cnt", "affinity")
 
 
 def downsample_negatives(

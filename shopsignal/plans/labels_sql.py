@@ -27,7 +27,7 @@ LIMIT 2000
 _SNAPSHOTS = dates("2014-12-03", "2014-12-13")
 
 
-def _labelled(snapshots: str, keys: str) -> str:
+def _labeled(snapshots: str, keys: str) -> str:
     return f"""
     SELECT as_of, {keys}, coalesce(bought, 0) AS label
     FROM (SELECT DISTINCT as_of, {keys} FROM ({history(USABLE_EVENTS, snapshots, 15)}))
@@ -36,18 +36,18 @@ def _labelled(snapshots: str, keys: str) -> str:
     """
 
 
-LABEL_PAIRS = _labelled(dates("2014-12-03"), "user_id, item_id")
+LABEL_PAIRS = _labeled(dates("2014-12-03"), "user_id, item_id")
 
-LABEL_USERS = _labelled(_SNAPSHOTS, "user_id")
+LABEL_USERS = _labeled(_SNAPSHOTS, "user_id")
 
 SPLIT_BY_LABEL = f"""
 SELECT as_of, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives
-FROM ({_labelled(_SNAPSHOTS, "user_id, item_id")})
+FROM ({_labeled(_SNAPSHOTS, "user_id, item_id")})
 GROUP BY as_of
 """
 
 SLIDING_PAIR_SNAPSHOTS = f"""
 SELECT *
-FROM ({_labelled(_SNAPSHOTS, "user_id, item_id")})
+FROM ({_labeled(_SNAPSHOTS, "user_id, item_id")})
 JOIN ({affinities(history(USABLE_EVENTS, _SNAPSHOTS, 15))}) USING (as_of, user_id, item_id)
 """

@@ -34,7 +34,7 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: i
 
 
 def scan_behavior_log(spark: SparkSession, source: str) -> DataFrame:
-    """Every row of the behaviour log: who did what to which item, where and when."""
+    """Every row of the behavior log: who did what to which item, where and when."""
     return read_table(spark, source, "behavior_log")
 
 

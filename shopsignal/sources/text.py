@@ -1,4 +1,4 @@
-"""Text inputs: delivered behaviour files, edge lists and vertex names."""
+"""Text inputs: delivered behavior files, edge lists and vertex names."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

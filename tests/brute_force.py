@@ -13,7 +13,7 @@ def sets_of(pairs):
 
 
 def nearest(sets, count, hot_limit=None):
-    """Each user's most similar users, as (neighbour, similarity) in order."""
+    """Each user's most similar users, as (neighbor, similarity) in order."""
     audience = Counter(item for items in sets.values() for item in items)
     hot = {item for item, holders in audience.items() if hot_limit and holders >= hot_limit}
     lists = {}
@@ -25,11 +25,11 @@ def nearest(sets, count, hot_limit=None):
 
 
 def most_voted(sets, neighbors, length, without=()):
-    """The items held by most of the neighbours, as (item, votes) in order."""
+    """The items held by most of the neighbors, as (item, votes) in order."""
     votes = Counter(item for neighbor in neighbors for item in sets[neighbor] if item not in without)
     return sorted(votes.items(), key=lambda entry: (-entry[1], entry[0]))[:length]
 
 
 def first_offered(sets, neighbors, length):
-    """The neighbours' distinct items, by neighbour and then by id."""
+    """The neighbors' distinct items, by neighbor and then by id."""
     return list(dict.fromkeys(item for neighbor in neighbors for item in sorted(sets[neighbor])))[:length]

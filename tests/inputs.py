@@ -20,7 +20,7 @@ def at(text):
 
 
 def event(user, item, behavior, when, geohash=None):
-    """A row of the behaviour log."""
+    """A row of the behavior log."""
     return user, item, behavior, geohash, None, at(when)
 
 
@@ -63,6 +63,7 @@ _ITEMS = [SMALLEST_ID, 0, 1, 2**32 + 1, LARGEST_ID, *range(100, 108)]
 _PLACES = [None, None, "", "g1", "G1", " g1 ", "a,b", 'say "x"', "two\nlines", "cr\r\nlf", "back\\", "风筝", '""']
 _PLACEHOLDER_TIMES = ["0001-01-01 00:00:00", "9999-12-31 23:59:59"]
 
+# These names, and the damage done to some of their lines, are made up for the tests.
 _NAME_LINES = [
     *(f"{vertex},name{vertex},extra" for vertex in range(1, 12)),
     *("1,name1,extra", "2,second name", "3, padded ", '4,"quoted, name"', "+5,İß风", "-7,negative", "007,zeros"),
@@ -102,6 +103,7 @@ def _awkward_deliveries(draw):
         when = _awkward_time(draw, *draw.choice([("2014-12-19", 1), ("2014-12-19", 2), ("2014-12-10", 9)]))
         fields = (draw.choice(_USERS[:12]), draw.choice(_ITEMS), draw.choice([1, 3, 4, 4, 9, ""]), " g1", 5)
         lines.append(",".join(map(str, (*fields, when.replace(tzinfo=None)))))
+    # The corrupted lines from here on are made up for the tests.
     good_time = "2014-12-19 08:15:02.0"
     numbers = ["+1", "-0", "007", "", " 1", "1 ", "1.0", "1e3", "0x1", "1_0", "１", "+", str(LARGEST_ID + 1)]
     for number in numbers:
@@ -135,6 +137,7 @@ def _awkward_ratings(draw):
 def _awkward_edges(draw):
     lines = [f"{draw.randint(1, 25)}{draw.choice([' ', chr(9), '   '])}{draw.randint(1, 30)}" for _ in range(90)]
     lines += ["1 1", "1 1", "40 41", "41 40", " +5\t-7 \t", "007 2 weight", f"{LARGEST_ID} {SMALLEST_ID}"]
-    lines += ["", " \t", "# 1 2", "#1 2", "1", "1,2", "1 x", "1 2x", "1.0 2", "1 2\r", "1 2", "١ 2"]
+    # The corrupted lines from here on are made up for the tests.
+    lines += ["", " \t", "# 1 2", "#1 2", "1", "1,2", "1 x", "1 2x", "1.0 2", "1 2\r", "1\u00a02", "١ 2"]
     lines += [f"{LARGEST_ID + 1} 1", f"1 {SMALLEST_ID - 1}"]
     return [(line,) for line in lines]

@@ -7,7 +7,7 @@ import pytest
 
 from shopsignal.functions.behavior import USER
 from shopsignal.operators.features import PAIR_FEATURES, USER_FEATURES, with_vector
-from shopsignal.plans import cart_rule, cart_rule_sql, datasets, datasets_sql
+from shopsignal.plans import cart_rule, cart_rule_sql, datasets, datasets_sql, labels
 from shopsignal.plans.schedule import schedule_for
 from shopsignal.sources.datasets import load_dataset, store_dataset
 from shopsignal.sources.schemas import SchemaError
@@ -67,6 +67,13 @@ def test_scoring_features_can_see_all_events(spark, awkward_source, stored_pairs
     assert_same_table(score.select(*expected.columns).toArrow(), expected.toArrow())
 
 
+def test_pair_snapshots_are_labeled_and_rated_one_by_one(spark, awkward_source):
+    training = datasets.pair_dataset(spark, awkward_source, schedule_for("backtest", snapshots=3), "affinity").training
+    names = ("as_of", "user_id", "item_id", "label")
+    expected = labels.sliding_pair_snapshots(spark, awkward_source, snapshots=3).select(*names, "affinity")
+    assert_same_table(training.selectExpr(*names, "rating AS affinity").toArrow(), expected.toArrow())
+
+
 def test_a_rerun_replaces_the_dataset_and_modes_stay_apart(spark, awkward_source, folder, stored_users):
     datasets.build_user_dataset(spark, awkward_source, folder=folder)
     assert datasets.load_user_dataset(spark, folder, "backtest").training.count() == stored_users.training.count()

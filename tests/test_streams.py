@@ -94,6 +94,12 @@ def test_a_partitioned_log_can_be_the_stream(spark, awkward_source, tmp_path):
     assert_matches_sql(profiles, awkward_source, activity_sql.USER_PROFILES)
 
 
+def test_a_database_table_can_be_the_stream(spark, awkward_source):
+    spark.sql("CREATE DATABASE live")
+    scan_behavior_log(spark, awkward_source).write.saveAsTable("live.behavior_log")
+    assert_matches_sql(carts.stream_cart_labels(spark, "database:live"), awkward_source, carts_sql.CART_LABELS)
+
+
 def test_a_folder_of_csv_files_can_be_the_stream(spark, tmp_path):
     source = write_source(tmp_path / "in", item_catalog=[(2, None, None)])
     inbox = tmp_path / "inbox"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal, get_args
+from typing import Literal
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from shopsignal.operators.activity import Measures, WindowMeasures
 from shopsignal.operators.factorization import als_scores
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.snapshots import SNAPSHOT_ITEM, SNAPSHOT_PAIR, SNAPSHOT_USER, with_recency
+from shopsignal.options import require_choice
 from shopsignal.sources.schemas import VECTOR
 
 # The trailing windows of each feature group, in days.
@@ -79,8 +80,7 @@ def summarize_pairs(history: DataFrame) -> DataFrame:
 
 def with_rating(pairs: DataFrame, rating: Rating) -> DataFrame:
     """Derive the ``rating`` of stored or checkpointed pairs from their ``affinity``."""
-    if rating not in get_args(Rating):
-        raise ValueError(f"unknown rating {rating!r}; choose from {', '.join(get_args(Rating))}")
+    require_choice("rating", rating, Rating)
     if rating == "als":
         scores = als_scores(pairs.select(*SNAPSHOT_PAIR, "affinity"))
         return pairs.join(scores.selectExpr(*SNAPSHOT_PAIR, "score AS rating"), list(SNAPSHOT_PAIR))
@@ -90,8 +90,8 @@ def with_rating(pairs: DataFrame, rating: Rating) -> DataFrame:
 def user_features(history: DataFrame) -> DataFrame:
     """``as_of``, ``user_id`` and the user features."""
     totals = _USERS.totals(activity.summarize(history, USER, USER_WINDOWS), SNAPSHOT_USER)
-    # The sort also divides the generated code, which in one piece is too long for the JVM to compile.
-    return activity.select_measures(totals.sortWithinPartitions("as_of"), SNAPSHOT_USER, _USERS.features())
+    # Sorting the narrow rows serves a later join, and divides generated code too long for the JVM to compile.
+    return activity.select_measures(totals.sortWithinPartitions(*USER), SNAPSHOT_USER, _USERS.features())
 
 
 def pair_features(summary: DataFrame, examples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -67,7 +67,8 @@ class Snapshots:
     def _tag(self, events: DataFrame, start_day: int, end_day: int) -> DataFrame:
         """Tag the events that lie strictly between ``start_day`` and ``end_day`` days after a snapshot."""
         if self.count == 1:
-            return events.withColumn("as_of", F.lit(self.first))
+            # Spark drops a plain constant from join keys but not from grouping keys, which costs a shuffle.
+            return events.withColumn("as_of", F.explode(F.array(F.lit(self.first))))
         first = (self.first - EPOCH.date()).days
         day = epoch_day("ts")
         earliest = F.greatest(day - end_day + 1, F.lit(first))
@@ -86,3 +87,10 @@ def with_labels(examples: DataFrame, purchases: DataFrame, keys: Sequence[str],
     """Add a column that is 1 where ``purchases`` has a row with the example's keys, and 0 elsewhere."""
     bought = purchases.select(*keys).distinct().withColumn(name, F.lit(1))
     return examples.join(bought, list(keys), "left").withColumn(name, F.coalesce(name, F.lit(0)))
+
+
+def with_user_labels(examples: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The ``label`` per snapshot and user, joined on the user alone so that rows gathered by user stay put."""
+    bought = purchases.groupBy(*USER).agg(F.collect_set("as_of").alias("bought_after"))
+    label = F.array_contains("bought_after", F.col("as_of")).eqNullSafe(True).cast("int")
+    return examples.join(bought, list(USER), "left").withColumn("label", label).drop("bought_after")

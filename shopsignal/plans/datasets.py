@@ -28,7 +28,8 @@ from shopsignal.operators.features import (
 )
 from shopsignal.operators.joins import union_all
 from shopsignal.operators.sampling import count_classes
-from shopsignal.operators.snapshots import SNAPSHOT_PAIR, SNAPSHOT_USER, Snapshots, with_labels
+from shopsignal.operators.snapshots import SNAPSHOT_PAIR, SNAPSHOT_USER, Snapshots, with_labels, with_user_labels
+from shopsignal.options import require_choice
 from shopsignal.plans.schedule import LAST_DAY, USER_SNAPSHOTS, Mode, Schedule, schedule_for
 from shopsignal.session import run_together, shuffle_width
 from shopsignal.sources.datasets import Dataset, load_dataset, store_dataset
@@ -117,6 +118,7 @@ def pair_dataset(
     Each history is read once, into a summary per pair from which all three feature groups are derived.
     Beside the features, every example keeps its plain ``affinity``.
     """
+    require_choice("scoring events", scoring_events, ScoringEvents)
     events, catalog = usable_events(spark, source), scan_item_catalog(spark, source)
 
     def training() -> DataFrame:
@@ -148,7 +150,7 @@ def user_dataset(spark: SparkSession, source: str, schedule: Schedule) -> Datase
     runs = checkpoint(daily_runs(events, USER)).repartition(shuffle_width(spark), *USER)
 
     def examples(snapshots: Snapshots) -> DataFrame:
-        return with_labels(user_features(snapshots.history(runs)), snapshots.purchases(runs), SNAPSHOT_USER)
+        return with_user_labels(user_features(snapshots.history(runs)), snapshots.purchases(runs))
 
     buyers = schedule.scoring.purchases(runs).select(*USER).distinct()
     catalog = catalog_ids(scan_item_catalog(spark, source))

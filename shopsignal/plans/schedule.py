@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import Literal, get_args
+from typing import Literal
 
 from shopsignal.operators.snapshots import Snapshots
 from shopsignal.operators.splits import Period
+from shopsignal.options import require_choice
 
 # The default calendar: the log's last day, the days of history behind a prediction, how many days before
 # the last one training begins, the snapshots of the buyer model, and the share of the ratings' time span
@@ -43,8 +44,7 @@ def schedule_for(mode: Mode, last_day: date = LAST_DAY, snapshots: int = 1) -> S
 
     The submission has one more day of data, which goes into its training histories.
     """
-    if mode not in get_args(Mode):
-        raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(get_args(Mode))}")
+    require_choice("mode", mode, Mode)
     extra_days = int(mode == "submission")
     target = last_day + timedelta(days=extra_days)
     training = Snapshots(target - timedelta(days=TRAINING_DAYS), TRAINING_DAYS + extra_days, snapshots)

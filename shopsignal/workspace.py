@@ -10,31 +10,33 @@ from shopsignal.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"shopsignal-{uuid.uuid4().hex}"
+_RUN_NAME = f"shopsignal-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="shopsignal-")
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if named is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="shopsignal-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this run's part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path inside a folder of this run's own, within the shared folder."""
+    run_folder = f"{shared_folder(spark)}/{_RUN_NAME}"
+    _run_folders.add(run_folder)
+    return f"{run_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders made by this run. DataFrames that read from them stop working."""
-    system, path = hadoop_path(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-    system.delete(path, True)
+    while _run_folders:
+        system, path = hadoop_path(spark, _run_folders.pop())
+        system.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

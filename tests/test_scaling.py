@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import lookup, tiled_join
 from shopsignal.operators.ranking import top_per_group, top_rows, with_position
-from shopsignal.plans import cart_rule, features, labels, statistics
+from shopsignal.plans import cart_rule, datasets, features, labels, statistics
+from shopsignal.plans.schedule import schedule_for
 from shopsignal.session import overridden
 from tests.compare import rows_of
 
@@ -52,6 +53,19 @@ def test_no_plan_needs_a_broadcast_or_a_cross_join(spark, tiny_source, capsys, j
         assert not re.search("Broadcast|Cartesian", plan_of(job(spark, tiny_source), capsys))
 
 
+@pytest.mark.parametrize("snapshots", [1, 11])
+def test_labels_are_joined_without_a_further_shuffle(spark, tiny_source, capsys, snapshots):
+    with overridden(spark, NO_BROADCAST):
+        assert plan_of(labels.label_pairs(spark, tiny_source, snapshots=snapshots), capsys).count("Exchange") == 2
+
+
+def test_user_snapshots_shuffle_only_their_narrow_runs(spark, tiny_source, capsys):
+    with overridden(spark, NO_BROADCAST):
+        training = datasets.user_dataset(spark, tiny_source, schedule_for("backtest", snapshots=11)).training
+        plan = plan_of(training, capsys)
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_a_lookup_between_two_groupings_still_splits_its_hot_key(spark, capsys):
     small_limits = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": False,

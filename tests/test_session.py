@@ -1,11 +1,14 @@
 """Temporary settings and the shared folder."""
 
+import uuid
 from types import SimpleNamespace
 
 import pytest
 
+from shopsignal import workspace
 from shopsignal.session import overridden
-from shopsignal.workspace import scratch_folder, shared_folder
+from shopsignal.sources.files import exists
+from shopsignal.workspace import clear_scratch, materialize, scratch_folder, shared_folder
 
 
 def test_overlapping_overrides_leave_no_trace(spark):
@@ -23,6 +26,16 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "anything").startswith(shared)
 
 
+def test_clearing_scratch_spares_other_runs(spark, monkeypatch):
+    of_another_run = materialize(spark.range(3))
+    monkeypatch.setattr(workspace, "_RUN_NAME", f"shopsignal-{uuid.uuid4().hex}")
+    monkeypatch.setattr(workspace, "_run_folders", set())
+    own_files = materialize(spark.range(3)).inputFiles()
+    clear_scratch(spark)
+    assert not any(exists(spark, file) for file in own_files)
+    assert of_another_run.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -31,7 +31,8 @@ def settled_pagerank(
 def _spread_from_all(edges: DataFrame, reset: float, steps: int, tolerance: float) -> Spread:
     if not 0 < reset <= 1:
         raise ValueError(f"the reset probability must be above 0 and at most 1, not {reset}")
-    return spread(lay_out(edges), F.lit(float(reset)), 1 - reset, steps, tolerance)
+    graph = lay_out(edges)
+    return spread(graph, graph.vertices.withColumn("amount", F.lit(float(reset))), 1 - reset, steps, tolerance)
 
 
 def _scores(result: Spread) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.numbers import bucket
@@ -71,30 +71,34 @@ def lay_out(edges: DataFrame, edges_per_shard: int = 250_000) -> Graph:
     return Graph(vertices, routes.hint("merge"), keys, partitions)
 
 
-def spread(graph: Graph, start: Column, damping: float, max_steps: int, tolerance: float = 0.0) -> Spread:
-    """Pass each vertex's ``start`` amount on from vertex to vertex, keeping the share ``damping`` each time.
+def spread(graph: Graph, start: DataFrame, damping: float, max_steps: int, tolerance: float = 0.0) -> Spread:
+    """Pass amounts on from vertex to vertex, keeping the share ``damping`` each time.
+
+    ``start`` is some or all of the graph's vertices, each with an ``amount``. Any further columns tell
+    separate spreads apart, which then run together.
 
     A vertex passes on what it received in the step before, if that exceeds ``tolerance``. The spread ends
     after ``max_steps``, or is ``settled`` earlier when nothing is left to pass on. Several steps run as
     one job, and the scores are checkpointed between jobs.
     """
-    scores = graph.vertices.withColumns({"total": start, "last": start}).where("total > 0")
+    apart = start.drop("amount", *graph.vertices.columns).columns
+    scores = start.selectExpr(*apart, "vertex", "shards", "amount AS total", "amount AS last")
     with iterating(scores.sparkSession, graph.partitions):
         for done in range(0, max_steps, _STEPS_PER_JOB):
             for _ in range(min(_STEPS_PER_JOB, max_steps - done)):
-                scores = _step(graph, scores, damping, tolerance)
+                scores = _step(graph, scores, apart, damping, tolerance)
             scores = checkpoint(scores)
             if scores.where(F.col("last") > tolerance).isEmpty():
                 return Spread(scores.drop("shards"), settled=True)
     return Spread(scores.drop("shards"), settled=False)
 
 
-def _step(graph: Graph, scores: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _step(graph: Graph, scores: DataFrame, apart: list[str], damping: float, tolerance: float) -> DataFrame:
     if "shard" in graph.keys:
         scores = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
     messages = scores.join(graph.routes, graph.keys).where(f"own_shards > 0 OR last > {float(tolerance)}D")
     passed_on = f"{float(damping)}D * last * share"
-    return messages.groupBy(F.expr("dst AS vertex")).agg(
+    return messages.groupBy(*apart, F.expr("dst AS vertex")).agg(
         F.expr("max(own_shards) AS shards"),
         F.expr(f"sum(if(own_shards > 0, total, {passed_on})) AS total"),
         F.expr(f"sum({passed_on}) AS last"),

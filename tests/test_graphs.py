@@ -51,7 +51,8 @@ def test_failing_to_settle_is_an_error_and_leaves_the_session_as_it_was(spark, e
 def test_sharding_the_hubs_changes_no_score(spark, awkward_source):
     graph = lay_out(followers.read_edge_list(spark, awkward_source), edges_per_shard=2)
     assert "shard" in graph.keys
-    ranks = spread(graph, F.lit(0.15), 0.85, 10).scores.selectExpr("vertex AS vertex_id", "total AS score")
+    start = graph.vertices.withColumn("amount", F.lit(0.15))
+    ranks = spread(graph, start, 0.85, 10).scores.selectExpr("vertex AS vertex_id", "total AS score")
     assert_matches_sql(ranks, awkward_source, followers_sql.PAGERANK_FIXED)
 
 
@@ -60,9 +61,9 @@ def test_a_walk_from_a_chosen_user(spark, tmp_path):
     source = write_source(tmp_path, movie_ratings=[*ratings, (9, 9, 1.0, at("2014-01-01"))])
     reached = walks.personal_rank_scores(spark, source, root=1, steps=3).where("kind = 'movie'")
     assert scores(reached) == pytest.approx([0.108796, 0.120370, 0.125, 0.016204, 0.004630], abs=1e-6)
-    lists = walks.personal_rank_top_movies(spark, source, root=1, length=2)
-    expected = [("rated", 1, 1), ("rated", 2, 2), ("unrated", 1, 4), ("unrated", 2, 5)]
-    assert rows_of(lists, "candidates", "rank", "movie_id") == expected
+    lists = walks.personal_rank_top_movies(spark, source, roots=[1, 3], length=2)
+    movies = [movie for *_, movie in rows_of(lists, "user_id", "candidates", "rank", "movie_id")]
+    assert (movies[:4], movies[4:]) == ([1, 2, 4, 5], [3, 4, 2, 1])
 
 
 def assert_best_within(tolerance, lists, source):

@@ -30,6 +30,7 @@ def top_rows(rows: DataFrame, order: Ordering, limit: int, rows_per_merge: int =
         tasks = math.ceil(tasks / fan_in)
         best_of_task = rows.sortWithinPartitions(*order).where(_position_in_task() < limit)
         rows = best_of_task.repartition(tasks, *rows.columns)
+    # The limit already leaves one sorted partition. Saying so makes the numbering independent of the plan.
     best = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
     return best.withColumn("rank", (_position_in_task() + 1).cast("int"))
 

@@ -14,7 +14,7 @@ from shopsignal.plans.schedule import HISTORY_DAYS, LAST_DAY
 from shopsignal.sources.keyed_table import KeyedTable
 from shopsignal.sources.tables import scan_item_catalog, stream_usable_events
 from shopsignal.streaming.runner import FILES_PER_BATCH, publish_changes
-from shopsignal.workspace import checkpoint, scratch_folder
+from shopsignal.workspace import scratch_folder
 
 
 def stream_item_daily_activity(
@@ -91,7 +91,7 @@ def stream_decayed_affinity(
     catalog = scan_item_catalog(spark, source)
 
     def publish(changed: DataFrame) -> None:
-        table.upsert(restrict_to_catalog(checkpoint(changed), catalog))
+        table.upsert(restrict_to_catalog(changed, catalog))
 
     publish_changes(ratings, folder, publish, every_seconds)
     return table.read()

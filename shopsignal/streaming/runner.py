@@ -39,13 +39,18 @@ def publish_changes(
     """Run a streaming aggregation, and hand the rows that each batch changed to ``publish``.
 
     The rows hold totals, not increments. A batch that is repeated after a failure therefore publishes the
-    same values again and counts nothing twice. ``publish`` must read its rows exactly once.
+    same values again and counts nothing twice. They are computed once, since each computation updates
+    the state.
     """
 
     def on_batch(changed: DataFrame, _: int) -> None:
-        # Stateful streams run without adaptive execution, but the joins in ``publish`` need it for hot keys.
-        with overridden(changed.sparkSession, {"spark.sql.adaptive.enabled": True}):
-            publish(changed)
+        try:
+            if changed.persist().count() > 0:
+                # Stateful streams run without adaptive execution, but joins need it for their hot keys.
+                with overridden(changed.sparkSession, {"spark.sql.adaptive.enabled": True}):
+                    publish(changed)
+        finally:
+            changed.unpersist()
 
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
     run_streams(aggregate.sparkSession, writer.foreachBatch(on_batch), every_seconds=every_seconds)

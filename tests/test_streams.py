@@ -45,6 +45,16 @@ def test_shuffled_batches_and_a_crash_after_publishing(spark, tmp_path, monkeypa
     assert_matches_sql(job(spark, source, folder=folder, files_per_batch=1), source, statement)
 
 
+def test_a_long_run_of_batches_compacts_its_table(spark, tmp_path):
+    source, log = write_source(tmp_path / "in"), awkward_tables()["behavior_log"]
+    batches = KeyedTable.max_change_sets + 3
+    for batch in range(batches):
+        add_file(source, "behavior_log", log[batch::batches])
+    profiles = activity.stream_user_profiles(spark, source, folder=str(tmp_path / "state"), files_per_batch=1)
+    assert_matches_sql(profiles, source, activity_sql.USER_PROFILES)
+    assert len(list((tmp_path / "state" / "table").glob("*-full"))) == 2
+
+
 def test_late_purchases_add_and_withdraw_abandoned_carts(spark, tmp_path):
     log = [event(1, 10, 3, "2014-12-17 09:00"), event(1, 11, 3, "2014-12-17 10:00")]
     source = write_source(tmp_path / "in", behavior_log=log, item_catalog=[(10, None, None), (11, None, None)])

@@ -21,7 +21,7 @@ from shopsignal.workspace import materialize, scratch_folder
 
 
 def read_edge_list(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Load the edge list that is kept in the table ``follower_lines``, as ``load_edge_files`` does."""
+    """Parse the text kept in the table ``follower_lines`` into edges, and write its vertices to ``output``."""
     return load_edge_files(spark, _unpack(spark, source, "follower_lines"), output=output, line_end=LINE_FEED)
 
 
@@ -66,7 +66,7 @@ def pagerank_converged(
 def follower_pagerank_report(
     spark: SparkSession, source: str, *, tolerance: float = TOLERANCE, reset: float = RESET_PROBABILITY
 ) -> DataFrame:
-    """Run ``rank_account_files`` on the texts kept in the tables ``follower_lines`` and ``account_lines``."""
+    """Report the settled PageRank of each account in ``follower_lines`` that ``account_lines`` names."""
     edge_files, name_files = run_together(
         spark, lambda: _unpack(spark, source, "follower_lines"), lambda: _unpack(spark, source, "account_lines")
     )

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -30,6 +31,11 @@ def test_an_unknown_choice_is_refused():
         parse("backtest-stored-pairs datasets --classifier guesswork")
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name, job in cli.jobs().items() if f"- `{job.__name__}`: " not in readme] == []
+
+
 def test_a_job_is_saved_and_shown(spark, awkward_source, tmp_path, capsys):
     cli.run(spark, **parse(f"entity-counts {awkward_source} --save {tmp_path}/counts"))
     assert "log_users" in capsys.readouterr().out

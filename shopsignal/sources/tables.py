@@ -13,9 +13,9 @@ from shopsignal.sources.schemas import TABLES, require_columns
 _DATABASE = "database:"
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """An input table in its declared schema. Columns bind by name, and undeclared ones are left out."""
-    declared = _checked_schema(spark, source, name)
+def read_table(spark: SparkSession, source: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """An input table in its declared schema, or in the given one. Columns bind by name; others are left out."""
+    declared = _checked_schema(spark, source, name, schema or TABLES[name])
     if database := _database(source):
         return spark.table(f"{database}.{name}").to(declared)
     return spark.read.schema(declared).parquet(f"{source}/{name}.parquet").select(*declared.names)
@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of its present and future files."""
-    declared = _checked_schema(spark, source, name)
+    declared = _checked_schema(spark, source, name, TABLES[name])
     reader = file_stream(spark, files_per_batch)
     if database := _database(source):
         return reader.table(f"{database}.{name}").to(declared)
@@ -77,9 +77,9 @@ def _database(source: str) -> str | None:
     return str(source).removeprefix(_DATABASE) if str(source).startswith(_DATABASE) else None
 
 
-def _checked_schema(spark: SparkSession, source: str, name: str) -> StructType:
+def _checked_schema(spark: SparkSession, source: str, name: str, declared: StructType) -> StructType:
     """The declared schema, once the stored one is known to fit. Spark would read a missing column as nulls."""
     database = _database(source)
     stored = spark.table(f"{database}.{name}") if database else spark.read.parquet(f"{source}/{name}.parquet")
-    require_columns(name, stored.schema, TABLES[name])
-    return TABLES[name]
+    require_columns(name, stored.schema, declared)
+    return declared

@@ -2,13 +2,14 @@
 
 import math
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -37,6 +38,26 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def isolated(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A session like the given one but for these settings, which no query of the given one will see."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if value != initial.get(key):
+            session.conf.set(key, value)
+    return session
+
+
+def moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same table as a DataFrame of another session of the application. Nothing is computed."""
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply SQL settings to the whole session for the length of a block.

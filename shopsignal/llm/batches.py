@@ -23,9 +23,10 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """The words of several texts, as byte ranges of ``data``. Text i has those from ``first[i]`` to ``first[i + 1]``."""
+    """The words of several texts, as byte ranges of ``data``. Text i starts at byte ``offsets[i]`` and word ``first[i]``."""
 
     data: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
@@ -35,6 +36,10 @@ class Words(NamedTuple):
         ends = self.ends if max_bytes is None else np.minimum(self.ends, self.starts + max_bytes)
         return hash_ranges(self.data, self.starts, ends)
 
+    def code_points(self, text: int, position: int) -> int:
+        """The number of code points of a text before a position in ``data``."""
+        return int(np.count_nonzero(self.data[self.offsets[text] + 1 : position] & 0xC0 != 0x80))
+
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result: pa.DataType, text: Column) -> Column:
     """Apply a function from an array of texts to an array of results. It sees null texts as empty ones."""
@@ -45,12 +50,16 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result: pa.DataType, tex
     return F.arrow_udf(apply, from_arrow_type(result))(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
-def small_batches(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``BATCH_BYTES``. A longer text stays whole."""
+def small_slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive slices that hold about ``BATCH_BYTES`` each. A longer text stays whole."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy() + 16) // BATCH_BYTES
-    cuts = [*np.flatnonzero(np.diff(filled, prepend=-1)), len(texts)]
-    for start, end in zip(cuts, cuts[1:]):
-        yield texts[start:end]
+    cuts = [*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(texts)]
+    return map(slice, cuts, cuts[1:])
+
+
+def small_batches(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in ``small_slices``."""
+    return (texts[part] for part in small_slices(texts))
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,4 +132,4 @@ def _between(data: np.ndarray, low: str, high: str) -> np.ndarray:
 
 def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    return Words(data, edges[0::2], edges[1::2], np.searchsorted(edges[0::2], offsets))
+    return Words(data, offsets, edges[0::2], edges[1::2], np.searchsorted(edges[0::2], offsets))

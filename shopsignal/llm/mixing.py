@@ -21,6 +21,9 @@ from shopsignal.operators.joins import lookup
 from shopsignal.operators.ranking import with_position
 from shopsignal.workspace import materialize
 
+# The weights that the sources get in turn, unless a recipe names others.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 class Mix(NamedTuple):
     """A planned mix.

@@ -9,16 +9,69 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.llm.documents import read_documents
+from shopsignal.llm.contamination import find_contamination
+from shopsignal.llm.documents import read_benchmark, read_documents, read_labels, whole_text
+from shopsignal.llm.language import fit_language_model, identify_languages
 from shopsignal.llm.licenses import scan_licenses
-from shopsignal.llm.mixing import cycled_weights, plan_mix
+from shopsignal.llm.mixing import SOURCE_WEIGHTS, cycled_weights, plan_mix
+from shopsignal.llm.near_duplicates import find_near_duplicates
 from shopsignal.llm.personal_data import IDENTIFIERS, sanitize
 from shopsignal.llm.quality import apply_quality_rules
+from shopsignal.llm.repeats import remove_repeats
 from shopsignal.llm.secret_scan import SHAPES, scan_secrets
 from shopsignal.llm.spans import Pattern, describe_spans
+from shopsignal.llm.toxicity import DEFAULT_THRESHOLD, calibrate_thresholds, fit_toxicity_model, flag_toxic, score_toxicity
+from shopsignal.workspace import materialize
 
-# The weights that the sources get in turn.
-SOURCE_WEIGHTS = (5, 2, 1)
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score each document's toxicity. A fifth are ``held_out`` of all learning, so that accuracy can be measured.
+
+    ``predicted`` applies the default threshold, and ``flagged`` the one calibrated for the document's language.
+    """
+    held_out = _fold(5) == 0
+    documents, labels = read_documents(spark, source), read_labels(spark, source).where(~held_out)
+    scored = score_toxicity(documents, fit_toxicity_model(documents, labels))
+    scored = materialize(scored.select("doc_id", "lang", "score"))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    flagged = flag_toxic(scored, calibrate_thresholds(scored, labels))
+    return flagged.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
+
+
+def language_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Predict each document's language. A quarter are ``held_out`` of learning, so that accuracy can be measured."""
+    documents, held_out = read_documents(spark, source), _fold(4) == 2
+    identified = identify_languages(documents, fit_language_model(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Say which documents contain benchmark items, and list each match as ``item_id:start:end``."""
+    described = F.transform("matches", lambda one: F.concat_ws(":", one["item_id"], one["start"], one["end"]))
+    return find_contamination(read_documents(spark, source), read_benchmark(spark, source)).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("long").alias("n_matches"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+        F.array_join(described, ",").alias("matches"),
+    )
+
+
+def repeated_strings(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how much of each document is in 200-byte strings that occur elsewhere, and digest what is left."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeats(read_documents(spark, source)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Put each document into its group of exact and near copies, and mark the one of each group to keep."""
+    return find_near_duplicates(read_documents(spark, source)).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
@@ -65,6 +118,11 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a row's id, from 0. A null id is in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))
+
+
 def _span_report(patterns: Sequence[Pattern]) -> list[Column]:
     """The number of spans of each pattern, a digest of those spans, and a list of all spans."""
 

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_NAME = f"shopsignal-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,4 +52,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the files that ``materialize`` wrote for these of its results. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            system, path = hadoop_path(table.sparkSession, folder)
+            system.delete(path, True)

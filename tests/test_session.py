@@ -8,7 +8,7 @@ import pytest
 from shopsignal import workspace
 from shopsignal.session import overridden
 from shopsignal.sources.files import exists
-from shopsignal.workspace import clear_scratch, materialize, scratch_folder, shared_folder
+from shopsignal.workspace import clear_scratch, discard, materialize, scratch_folder, shared_folder
 
 
 def test_overlapping_overrides_leave_no_trace(spark):
@@ -36,6 +36,16 @@ def test_clearing_scratch_spares_other_runs(spark, monkeypatch):
     assert of_another_run.count() == 3
 
 
+def test_only_tables_made_by_materialize_are_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, made = spark.read.parquet(f"{tmp_path}/given"), materialize(spark.range(3))
+    files = made.inputFiles()
+    discard(given, made.limit(1))
+    assert given.count() == made.count() == 3
+    discard(made)
+    assert not any(exists(spark, file) for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -5,10 +5,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*+"
-# `name = `, `name := `, `name => `, `"name": `, `table["name"] = `, `name: Type = `, `#define name ` or `<name>`.
+_TYPE = r"(?:&?(?i:str|string|bytes|any)|(?:Final|Optional)(?:\[\w++\])?)\??"
+# `name = `, `name := `, `name => `, `"name": `, `table["name"] = `, `name: str = `, `#define name ` or `<name>`.
 _TARGET = re.compile(
     rf"""(?<![\w.-])-{{0,2}}(?P<name>{_NAME})["']?\]?[ \t]*+
-        (?::[ \t]++[A-Za-z][\w.\[\]]*+[ \t]++=|:=|=>|=(?!=)|:(?!:|//))[ \t]*+
+        (?::[ \t]*+{_TYPE}[ \t]*+=|:=|=>|=(?!=)|:(?!:|//))[ \t]*+
     | \#define[ \t]++(?P<macro>\w++)[ \t]++
     | <(?P<tag>{_NAME})>(?=[^<\n]++</)""",
     re.VERBOSE | re.ASCII,

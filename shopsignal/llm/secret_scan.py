@@ -15,7 +15,11 @@ from shopsignal.llm.spans import Pattern, find_spans, in_text_order, replace_spa
 
 # What counts as a secret by its shape alone.
 SHAPES = (
-    Pattern("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9+/_.=-]{6,}"""),
+    Pattern(
+        "assign",
+        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9+/_.=-]++""",
+        lambda match: match.rlike(r"""^[^:=]++[:=][\x20"']*+.{6}"""),
+    ),
     Pattern("access", r"AKIA[A-Z0-9]{16,}"),
     Pattern("hex", r"[0-9a-f]{24,}"),
 )

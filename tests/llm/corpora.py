@@ -44,3 +44,23 @@ def corpus(spark, rows):
 
 def by_id(result):
     return {row.doc_id: row for row in result.collect()}
+
+
+# Names that the operators use for columns of their own along the way.
+WORKING_NAMES = ("text_hash", "matched_doc_id", "doc_id_", "result", "row", "place", "count", "size", "host", "node", "a.b")
+
+
+def awkward_corpus(spark):
+    """Nulls in every column, empty and very long texts, repeated rows and ids, and columns with working names."""
+    rows = [
+        (None, None, None, None),
+        (None, prose("nameless", 60), "dd", None),
+        (1, None),
+        (2, ""),
+        (3, " \n\t", None),
+        *[(4, prose("twin", 60))] * 2,
+        (5, prose("first", 60, "aa"), "aa"),
+        (5, prose("second", 60, "aa"), "aa"),
+        (6, prose("long", 100_000) + " " + "z" * 100_000),
+    ]
+    return corpus(spark, rows).withColumns({name: F.lit(name) for name in WORKING_NAMES})

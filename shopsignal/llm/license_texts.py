@@ -21,6 +21,7 @@ LEGAL_WORDS = (
 EQUIVALENT_WORDS = (
     (r"licenc", "licens"),
     (r"\b(?:v|ver|version) (?=[0-9])", ""),
+    (r"gplv\b", "gpl"),
     (r"\b(?:lesser|library) general public license\b", "lgpl"),
     (r"\baffero general public license\b", "agpl"),
     (r"\bgeneral public license\b", "gpl"),

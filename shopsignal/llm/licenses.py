@@ -16,7 +16,7 @@ from shopsignal.llm.license_texts import EQUIVALENT_WORDS, LEGAL_WORDS, RULES, S
 from shopsignal.llm.spans import let
 
 # A sentence ends with its punctuation or at a line without words. Other line breaks are only wrapping.
-_SENTENCE_END = r"(?<=[.!?:])(?<!(?i:identifier):)[\"')]*+\s|\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"(?<=[.!?:])(?<!(?i:identifier:| v\.))[\"')]*+\s|\n[^\p{L}\p{N}\n]*+\n"
 _SPDX_NAME = r"[A-Za-z0-9]++(?:[.-][A-Za-z0-9]++)*+\+?"
 _SPDX_TAG = rf"(?i:SPDX-License-Identifier):[ \t(]*+({_SPDX_NAME}(?:\)* (?:OR|AND|WITH) \(*{_SPDX_NAME})*+)"
 
@@ -47,7 +47,7 @@ def scan_licenses(
                 F.when(plain.rlike(regex), F.regexp_replace(plain, f"^.*?(?:{regex}).*$", name))
                 for name, regex in sentences
             )
-            return F.coalesce(*named, F.when(sounds_legal(plain), UNKNOWN), F.when(plain.rlike(r"\p{L}{2}"), PROSE))
+            return F.coalesce(*named, F.when(sounds_legal(sentence), UNKNOWN), F.when(plain.rlike(r"\p{L}{2}"), PROSE))
 
         tags = F.regexp_extract_all(sentence, F.lit(_SPDX_TAG), 1)
         tags = F.array_join(F.transform(tags, lambda tag: F.concat(F.lit("Tag:"), F.translate(tag, " ()", "_"))), " ")

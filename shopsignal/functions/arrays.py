@@ -1,9 +1,7 @@
 """Expressions on arrays of bounded length."""
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def run_boundaries(values: Column) -> Column:
@@ -18,10 +16,3 @@ def run_lengths(values: Column, boundaries: Column) -> Column:
         F.slice(boundaries, 2, F.size(boundaries)),
         lambda end, run: F.struct(values[end - 1].alias("value"), (end - boundaries[run]).alias("length")),
     )
-
-
-def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An ML vector. SQL cannot construct a sparse one but can read it from JSON, which spares a Python UDF."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    stored = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]

@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.numbers import bucket
-from shopsignal.operators.joins import lookup
-from shopsignal.session import iterating, partitions_for
+from shopsignal.operators.joins import lookup, union_all
+from shopsignal.session import iterating, moved, partitions_for
 from shopsignal.workspace import checkpoint
 
-_STEPS_PER_JOB = 10
+_STEPS_PER_JOB = 5
 
 
 @dataclass(frozen=True)
 class Graph:
-    """A graph laid out for ``spread``: each ``vertex``, and its routes, partitioned and sorted by ``keys``."""
+    """A graph laid out for ``spread``: each ``vertex``, and its routes, partitioned and sorted by ``keys``.
+
+    The routes belong to a session of their own, whose settings for loops touch no other query.
+    """
 
     vertices: DataFrame
     routes: DataFrame
     keys: list[str]
-    partitions: int
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,7 @@ def endpoints(edges: DataFrame) -> DataFrame:
 def lay_out(edges: DataFrame, edges_per_shard: int = 250_000) -> Graph:
     """Partition and sort the edges once, so that a step has to shuffle only its messages.
 
-    The edges out of a hub are split into shards. Each vertex also gets a route to itself, which passes on
-    nothing but brings its total and its number of shards into the next step.
+    The edges out of a hub are split into shards. Each route knows into how many those of its end are.
     """
     spark = edges.sparkSession
     weights = checkpoint(transition_weights(edges))
@@ -57,18 +58,18 @@ def lay_out(edges: DataFrame, edges_per_shard: int = 250_000) -> Graph:
 
     shards = F.ceil(F.col("out_degree") / edges_per_shard).cast("int")
     ends = weights.select(F.stack(F.lit(2), "src", shards, "dst", F.lit(1)).alias("vertex", "shards"))
-    onward = weights.select(
+    vertices = checkpoint(ends.groupBy("vertex").agg(F.max("shards").alias("shards")))
+    routes = weights.select(
         F.col("src").alias("vertex"),
         bucket(shards, "dst").alias("shard"),
         "dst",
         (F.col("edge_cnt") / F.col("out_degree")).alias("share"),
-        F.lit(0).alias("own_shards"),
     )
-    with iterating(spark, partitions):
-        vertices = checkpoint(ends.groupBy("vertex").agg(F.max("shards").alias("shards")))
-        home = vertices.selectExpr("vertex", "0 AS shard", "vertex AS dst", "0D AS share", "shards AS own_shards")
-        routes = checkpoint(onward.unionByName(home).repartition(*keys).sortWithinPartitions(*keys))
-    return Graph(vertices, routes.hint("merge"), keys, partitions)
+    hubs = vertices.where("shards > 1").selectExpr("vertex AS dst", "shards AS dst_shards")
+    routes = lookup(routes, hubs, ["dst"], "left") if "shard" in keys else routes.withColumn("dst_shards", F.lit(1))
+    # Adaptive execution has to split the hubs in that join, and the loop's session runs without it.
+    routes = moved(checkpoint(routes) if "shard" in keys else routes, iterating(spark, partitions))
+    return Graph(vertices, checkpoint(routes.repartition(*keys).sortWithinPartitions(*keys)).hint("merge"), keys)
 
 
 def spread(graph: Graph, start: DataFrame, damping: float, max_steps: int, tolerance: float = 0.0) -> Spread:
@@ -77,29 +78,35 @@ def spread(graph: Graph, start: DataFrame, damping: float, max_steps: int, toler
     ``start`` is some or all of the graph's vertices, each with an ``amount``. Any further columns tell
     separate spreads apart, which then run together.
 
-    A vertex passes on what it received in the step before, if that exceeds ``tolerance``. The spread ends
-    after ``max_steps``, or is ``settled`` earlier when nothing is left to pass on. Several steps run as
-    one job, and the scores are checkpointed between jobs.
+    A vertex passes on what it received in the step before, if that exceeds ``tolerance``. Only those senders
+    are joined to the routes, and only receipts are shuffled; the totals are added up once, at the end. The spread
+    ends after ``max_steps``, or is ``settled`` earlier when nothing is left to pass on. A few steps run as one
+    job, whose receipts are checkpointed.
     """
-    apart = start.drop("amount", *graph.vertices.columns).columns
-    scores = start.selectExpr(*apart, "vertex", "shards", "amount AS total", "amount AS last")
-    with iterating(scores.sparkSession, graph.partitions):
-        for done in range(0, max_steps, _STEPS_PER_JOB):
-            for _ in range(min(_STEPS_PER_JOB, max_steps - done)):
-                scores = _step(graph, scores, apart, damping, tolerance)
-            scores = checkpoint(scores)
-            if scores.where(F.col("last") > tolerance).isEmpty():
-                return Spread(scores.drop("shards"), settled=True)
-    return Spread(scores.drop("shards"), settled=False)
-
-
-def _step(graph: Graph, scores: DataFrame, apart: list[str], damping: float, tolerance: float) -> DataFrame:
+    owner = [*start.drop("amount", *graph.vertices.columns).columns, "vertex"]
+    receipts = [moved(start, graph.routes.sparkSession).selectExpr(*owner, "shards", "amount AS total", "amount AS last")]
+    sending, settled = F.col("last") > tolerance, False
+    for done in range(0, max_steps, _STEPS_PER_JOB):
+        steps = receipts[-1:]
+        for _ in range(min(_STEPS_PER_JOB, max_steps - done)):
+            steps.append(_step(graph, steps[-1].where(sending), owner, damping))
+        numbered = (step.withColumn("is_last", F.lit(step is steps[-1])) for step in steps[1:])
+        sums = "max(shards) AS shards", "sum(last) AS total", "sum(if(is_last, last, 0D)) AS last"
+        receipts.append(checkpoint(union_all(*numbered).groupBy(*owner).agg(*map(F.expr, sums))))
+        if settled := receipts[-1].where(sending).isEmpty():
+            break
+    earlier = (part.withColumn("last", F.lit(0.0)) for part in receipts[:-1])
+    scores = moved(union_all(*earlier, receipts[-1]), start.sparkSession).groupBy(*owner)
+    return Spread(scores.agg(F.sum("total").alias("total"), F.sum("last").alias("last")), settled)
+
+
+def _step(graph: Graph, senders: DataFrame, owner: list[str], damping: float) -> DataFrame:
+    """What each vertex receives from the senders, as ``last``."""
+    shards = F.lit(1)
     if "shard" in graph.keys:
-        scores = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-    messages = scores.join(graph.routes, graph.keys).where(f"own_shards > 0 OR last > {float(tolerance)}D")
-    passed_on = f"{float(damping)}D * last * share"
-    return messages.groupBy(*apart, F.expr("dst AS vertex")).agg(
-        F.expr("max(own_shards) AS shards"),
-        F.expr(f"sum(if(own_shards > 0, total, {passed_on})) AS total"),
-        F.expr(f"sum({passed_on}) AS last"),
-    )
+        senders = senders.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+        shards = F.coalesce(F.max("dst_shards"), shards)
+    # The next join infers this filter. Stating it makes a step the same plan wherever it is used, so it runs once.
+    messages = senders.join(graph.routes.where("dst IS NOT NULL"), graph.keys).withColumn("vertex", F.col("dst"))
+    passed_on = F.sum(damping * F.col("last") * F.col("share"))
+    return messages.groupBy(*owner).agg(passed_on.alias("last"), shards.alias("shards"))

@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -77,14 +77,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 _withdraw_override(spark, key, block)
 
 
-def iterating(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
-    """Settings for a loop of similar plans over data that the caller has already balanced.
+def iterating(spark: SparkSession, partitions: int) -> SparkSession:
+    """An ``isolated`` session for a loop of similar plans over data that the caller has already balanced.
 
     Without adaptive planning a checkpoint keeps its partitioning and order. Without stage ids in the
     generated code, all iterations share the same compiled classes.
     """
     fixed_plans = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
-    return overridden(spark, {**fixed_plans, SHUFFLE_PARTITIONS: partitions})
+    return isolated(spark, {**fixed_plans, SHUFFLE_PARTITIONS: partitions})
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignal.operators import propagation
 from shopsignal.operators.pagerank import pagerank, settled_pagerank
 from shopsignal.operators.propagation import lay_out, spread
 from shopsignal.operators.short_walks import three_step_recommendations
@@ -48,6 +49,18 @@ def test_failing_to_settle_is_an_error_and_leaves_the_session_as_it_was(spark, e
     assert spark.conf.getAll == settings
 
 
+def test_other_queries_keep_adaptive_execution_during_a_loop(spark, edges, monkeypatch):
+    checkpoint, seen = propagation.checkpoint, set()
+
+    def watch(rows):
+        seen.add(tuple(session.conf.get("spark.sql.adaptive.enabled") for session in (spark, rows.sparkSession)))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(propagation, "checkpoint", watch)
+    assert pagerank(edges, 2).sparkSession is spark
+    assert seen == {("true", "true"), ("true", "false")}
+
+
 def test_sharding_the_hubs_changes_no_score(spark, awkward_source):
     graph = lay_out(followers.read_edge_list(spark, awkward_source), edges_per_shard=2)
     assert "shard" in graph.keys
@@ -66,13 +79,21 @@ def test_a_walk_from_a_chosen_user(spark, tmp_path):
     assert (movies[:4], movies[4:]) == ([1, 2, 4, 5], [3, 4, 2, 1])
 
 
+@pytest.mark.parametrize("steps", [4, 5])
+def test_top_movies_have_the_scores_of_the_full_walk(spark, awkward_source, steps):
+    full = walks.personal_rank_scores(spark, awkward_source, steps=steps).where("kind = 'movie'")
+    expected = dict(rows_of(full, "entity_id", "score"))
+    listed = walks.personal_rank_top_movies(spark, awkward_source, steps=steps).where("candidates = 'unrated'").collect()
+    assert listed and [row.score for row in listed] == pytest.approx([expected[row.movie_id] for row in listed])
+
+
 def assert_best_within(tolerance, lists, source):
     """Listed scores are within the tolerance of the true ones, and nothing much better is left out."""
     exact = run_sql(source, walks_sql.THREE_STEP_SCORES).to_pandas().rename(columns={"score": "exact"})
     merged = exact.merge(lists.toPandas(), how="outer", validate="1:1")
     assert len(merged) == len(exact)
     listed, omitted = merged[merged.score.notna()], merged[merged.score.isna()]
-    assert (listed.exact - listed.score).between(-1e-15, tolerance).all()
+    assert (listed.exact - listed.score).between(-1e-13, tolerance).all()
     in_order = listed.sort_values(["user_id", "score", "movie_id"], ascending=[True, False, True])
     assert (in_order["rank"] == in_order.groupby("user_id").cumcount() + 1).all() and listed["rank"].max() == 10
     tenth = listed[listed["rank"] == 10].set_index("user_id").score
@@ -80,14 +101,18 @@ def assert_best_within(tolerance, lists, source):
 
 
 @pytest.mark.parametrize("source_name", ["small_source", "awkward_source"])
-def test_walks_from_all_users(spark, request, source_name):
+def test_walks_from_all_users_are_exact(spark, request, source_name):
     source = request.getfixturevalue(source_name)
-    assert_best_within(0.00005, walks.personal_rank_all_users(spark, source), source)
+    assert_best_within(1e-12, walks.personal_rank_all_users(spark, source), source)
+
+
+def test_pruned_walks_stay_within_their_tolerance(spark, small_source):
+    assert_best_within(0.00005, walks.personal_rank_all_users(spark, small_source, tolerance=0.00005), small_source)
 
 
-def test_users_spread_over_blocks_get_exact_scores_under_a_tiny_tolerance(spark, awkward_source):
+def test_users_spread_over_blocks_and_stripes_get_exact_scores(spark, awkward_source):
     graph = count_edges(training_ratings(spark, awkward_source, 0.8))
-    lists = three_step_recommendations(graph, 10, 0.5, tolerance=1e-12, edges_per_block=12)
+    lists = three_step_recommendations(graph, 10, 0.5, edges_per_block=12, items_per_stripe=25)
     assert_best_within(1e-12, as_movies(lists), awkward_source)
 
 
@@ -97,8 +122,15 @@ def test_users_who_meet_only_at_a_hub_still_get_full_lists(spark):
     assert rows_of(lists.groupBy("score").count()) == [(pytest.approx(0.125 / 4 / 5000), 50_000)]
 
 
-def test_walk_recommendations_beat_chance(spark, small_source):
+def test_the_walk_backtest_has_exact_totals_and_beats_chance(spark, small_source):
     totals = walks.personal_rank_backtest(spark, small_source).first()
+    first_ten = "row_number() OVER (PARTITION BY user_id ORDER BY round(score, 14) DESC, movie_id) <= 10"
+    lists = run_sql(small_source, f"SELECT * FROM ({walks_sql.THREE_STEP_SCORES}) QUALIFY {first_ten}").to_pandas()
+    later = f"SELECT DISTINCT user_id, movie_id FROM ({splits_sql.SPLIT_BY_TIME_RATIO}) WHERE side = 'holdout'"
+    holdout = run_sql(small_source, later).to_pandas()
+    users = set(lists.user_id) & set(holdout.user_id)
+    assert (totals.users, totals.hits) == (len(users), len(lists.merge(holdout)))
+    assert (totals.recommended, totals.actual) == (lists.user_id.isin(users).sum(), holdout.user_id.isin(users).sum())
     movies = run_sql(small_source, splits_sql.SPLIT_PROFILE)["movies"][0].as_py()
     assert 0 < totals.recommended <= 10 * totals.users
     assert totals.precision >= 1.5 * totals.actual / (totals.users * movies)

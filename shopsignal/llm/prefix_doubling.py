@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.documents import KEY
 from shopsignal.operators.joins import lookup, union_all
-from shopsignal.workspace import materialize
+from shopsignal.workspace import discard, materialize
 
 
 class Outcome(IntEnum):
@@ -35,7 +35,7 @@ def rank_suffixes(phrases: DataFrame) -> DataFrame:
     runs = _rerank(phrases, ["rank"], "inner")
     runs = materialize(runs.withColumnRenamed("occurrences", "holders"))
     growing = F.col("end") < F.col("goal")
-    outcomes, offset = [_report(runs.where(~growing))], 1
+    outcomes, stored, offset = [materialize(_report(runs.where(~growing)))], [runs], 1
     while not runs.where(growing).isEmpty():
         in_text = Window.partitionBy(*KEY).orderBy("index")
         adjoins = F.lead("index", offset).over(in_text) == F.col("index") + offset
@@ -43,14 +43,16 @@ def rank_suffixes(phrases: DataFrame) -> DataFrame:
         # A finished run stays only as long as a growing one may still take it as its second half.
         needed = F.max(F.when(growing, F.col("goal"))).over(in_text.rowsBetween(Window.unboundedPreceding, 0))
         paired = materialize(runs.withColumns({**ahead, "needed": needed}).where("start < needed").drop("needed"))
+        discard(*stored)
 
         pairs = paired.where(growing & F.isnotnull("next_rank"))
         pairs = pairs.withColumns({"end": F.col("next_end"), "length": F.col("next_end") - F.col("start")})
         doubled = materialize(_rerank(pairs, ["rank", "next_rank", "length"], "left").select(*runs.columns))
-        outcomes.append(_report(paired.where(growing & F.isnull("next_rank")), F.lit(Outcome.BLOCKED.value)))
-        outcomes.append(_report(doubled.where(F.isnull("rank") | ~growing)))
+        blocked = _report(paired.where(growing & F.isnull("next_rank")), F.lit(Outcome.BLOCKED.value))
+        outcomes.append(materialize(blocked.union(_report(doubled.where(F.isnull("rank") | ~growing)))))
         runs = doubled.where("rank IS NOT NULL").union(paired.where(~growing).select(*runs.columns))
-        offset *= 2
+        stored, offset = [paired, doubled], 2 * offset
+    discard(*stored)
     return union_all(*outcomes)
 
 

@@ -25,7 +25,7 @@ from shopsignal.llm.phrases import GRAM, covered, cut_phrases, merge_ranges, win
 from shopsignal.llm.prefix_doubling import Outcome, rank_suffixes
 from shopsignal.operators.joins import lookup, union_all
 from shopsignal.session import isolated, moved
-from shopsignal.workspace import materialize
+from shopsignal.workspace import discard, materialize
 
 # About so many stretches of text are compared at a time.
 STRETCHES_PER_GROUP = 2000
@@ -63,6 +63,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, group_size: int =
 
     phrases = materialize(texts.mapInArrow(partial(_phrases, min_bytes), from_arrow_schema(_PHRASES)))
     outcomes = rank_suffixes(phrases)
+    discard(phrases)
     marks = outcomes.groupBy(*KEY).agg(F.flatten(F.collect_list(F.array(*_MARK))).alias("marks"))
     stretches = lookup(texts, marks, KEY).mapInArrow(partial(_stretches, min_bytes), from_arrow_schema(_STRETCHES))
     spans = _settle(stretches, outcomes.count() // group_size + 1, group_size, min_bytes)

@@ -3,8 +3,9 @@
 from typing import NamedTuple
 
 import numpy as np
+from xxhash import xxh3_64_digest
 
-from shopsignal.llm.batches import eight_bytes, hash_ranges
+from shopsignal.llm.batches import eight_bytes
 
 # Anchors are chosen by the hash of so many bytes, and a phrase overlaps the next by as many.
 GRAM = 8
@@ -36,7 +37,8 @@ def cut_phrases(data: np.ndarray, window: int) -> Phrases:
     moved = anchors[1:] != anchors[:-1]
     cuts, numbers = np.append(0, anchors[1:][moved]), np.cumsum(moved[:-1], dtype=np.int32)
     windows = len(data) - window + 1
-    hashes = hash_ranges(data, cuts[:-1], cuts[1:] + GRAM).view(np.int64)
+    phrases = map(data.tobytes().__getitem__, map(slice, cuts[:-1].tolist(), (cuts[1:] + GRAM).tolist()))
+    hashes = np.frombuffer(b"".join(map(xxh3_64_digest, phrases)), np.int64)
     return Phrases(cuts, hashes, numbers[:windows], numbers[-windows:])
 
 

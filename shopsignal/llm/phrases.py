@@ -19,10 +19,13 @@ class Phrases(NamedTuple):
 
     The window that starts at byte p holds the phrases from ``first[p]`` to just before ``last[p]``, at least one.
     Its own bytes decide them, so equal windows hold equal phrases wherever they stand.
+
+    A phrase ``stutters`` if it is short and ends as it begins. Text like "ha ha ha" consists of very many of those.
     """
 
     cuts: np.ndarray
     hashes: np.ndarray
+    stutters: np.ndarray
     first: np.ndarray
     last: np.ndarray
 
@@ -30,7 +33,8 @@ class Phrases(NamedTuple):
 def cut_phrases(data: np.ndarray, window: int) -> Phrases:
     """Cut a text of at least ``window`` bytes at its minimizers: the least-hashed gram of each half window."""
     grams, reach = len(data) - GRAM + 1, (window - GRAM + 1) // 2
-    least = eight_bytes(data)[:grams] * _ODD & ~_LOW_HALF | np.arange(grams, dtype=np.uint64)
+    values = eight_bytes(data)[:grams]
+    least = values * _ODD & ~_LOW_HALF | np.arange(grams, dtype=np.uint64)
     for step in _doubling_steps(1, reach):
         least = np.minimum(least[:-step], least[step:])
     anchors = np.concatenate([[0], least.astype(np.int32), [grams - 1]], dtype=np.int32)
@@ -39,7 +43,8 @@ def cut_phrases(data: np.ndarray, window: int) -> Phrases:
     windows = len(data) - window + 1
     phrases = map(data.tobytes().__getitem__, map(slice, cuts[:-1].tolist(), (cuts[1:] + GRAM).tolist()))
     hashes = np.frombuffer(b"".join(map(xxh3_64_digest, phrases)), np.int64)
-    return Phrases(cuts, hashes, numbers[:windows], numbers[-windows:])
+    stutters = (np.diff(values[cuts]) == 0) & (np.diff(cuts) <= window // 8)
+    return Phrases(cuts, hashes, stutters, numbers[:windows], numbers[-windows:])
 
 
 def window_hashes(data: np.ndarray, window: int) -> np.ndarray:

@@ -16,7 +16,7 @@ from shopsignal.workspace import discard, materialize
 
 
 class Outcome(IntEnum):
-    """Why a suffix dropped out: its run is unique, would take in a unique one, or is a first or later occurrence."""
+    """Why a suffix dropped out: its run is unique, cannot be extended, or is a first or later occurrence."""
 
     UNIQUE = 0
     BLOCKED = 1
@@ -30,12 +30,13 @@ def rank_suffixes(phrases: DataFrame) -> DataFrame:
     ``phrases`` has each text's key and, per phrase, its ``index``, its ``start`` and ``end`` in bytes, the
     ``goal`` for the end of its run, and a ``rank`` that equal phrases share. The result has a row for each phrase
     that occurs more than once: key, ``index``, the ``end`` of its last run, its ``outcome`` and how many
-    ``holders`` the phrase has.
+    ``holders`` the phrase has. A phrase with the goal 0 is only counted, and blocks the runs that reach it.
     """
     runs = _rerank(phrases, ["rank"], "inner")
     runs = materialize(runs.withColumnRenamed("occurrences", "holders"))
     growing = F.col("end") < F.col("goal")
     outcomes, stored, offset = [materialize(_report(runs.where(~growing)))], [runs], 1
+    runs = runs.where("goal > 0")
     while not runs.where(growing).isEmpty():
         in_text = Window.partitionBy(*KEY).orderBy("index")
         adjoins = F.lead("index", offset).over(in_text) == F.col("index") + offset

@@ -72,7 +72,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, group_size: int =
     removals = union_all(spans, wholly).groupBy(*KEY).agg(F.flatten(F.collect_list(F.array(*_SPAN))).alias("removed"))
     cut = F.arrow_udf(_cut_out, from_arrow_type(_REMAINDER))
     result = with_fields(attach(documents, moved(materialize(removals), spark)), cut(data, "removed"))
-    return result.withColumn("kept_text", F.when(F.isnotnull("text"), F.make_valid_utf8(F.col("kept_bytes").cast("string"))))
+    kept_text = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
+    return result.withColumn("kept_text", F.when(F.isnotnull("text"), kept_text))
 
 
 def _settle(stretches: DataFrame, groups: int, group_size: int, window: int) -> DataFrame:
@@ -91,11 +92,17 @@ def _settle(stretches: DataFrame, groups: int, group_size: int, window: int) ->
 
 
 def _phrases(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's phrases. A run has reached its goal once it holds every window that starts in its first phrase."""
+    """Each text's phrases. A run has reached its goal once it holds every window that starts in its first phrase.
+
+    Doubling through a stutter would take many steps, so its phrase is only counted, and twice is enough for that.
+    """
 
     def of(data: bytes) -> list[np.ndarray]:
-        cuts, hashes, _, _ = cut_phrases(np.frombuffer(data, np.uint8), window)
-        return [cuts[:-1], cuts[1:] + GRAM, np.arange(len(hashes)), np.minimum(cuts[1:] - 1 + window, len(data)), hashes]
+        cuts, hashes, stutters, _, _ = cut_phrases(np.frombuffer(data, np.uint8), window)
+        goals = np.where(stutters, 0, cuts[1:] - 1 + window)
+        listed = np.ones(len(hashes), bool)
+        listed[2:] = ~stutters[2:] | (hashes[2:] != hashes[1:-1]) | (hashes[2:] != hashes[:-2])
+        return [column[listed] for column in (cuts[:-1], cuts[1:] + GRAM, np.arange(len(hashes)), goals, hashes)]
 
     for texts in (batch[part] for batch in batches for part in small_slices(batch["data"])):
         yield _under_keys(texts, [of(data) for data in texts["data"].to_pylist()], _PHRASES)
@@ -116,23 +123,31 @@ def _triage(
     A window is left out if it holds a unique phrase or run, or lies in a later occurrence of a removed run. The
     earliest occurrence of a string is never in a later one, so every open window still meets a partner.
     """
-    cuts, hashes, first, last = cut_phrases(np.frombuffer(data, np.uint8), window)
-    start = cuts[index]
-    removed = (outcome >= Outcome.FIRST) & (end - start >= window)
-    known_starts, known_ends = merge_ranges(start[removed], end[removed])
-
+    cuts, hashes, stutters, first, last = cut_phrases(np.frombuffer(data, np.uint8), window)
     # For each phrase, the nearest cut at which a unique phrase or run from there on ends.
-    unique_by = np.arange(1, len(cuts))
+    unique_by = np.where(stutters, len(cuts), np.arange(1, len(cuts)))
     unique_by[index] = np.where(outcome == Outcome.UNIQUE, np.searchsorted(cuts, end - GRAM), len(cuts))
     unique_by = np.minimum.accumulate(unique_by[::-1])[::-1]
-    later = outcome == Outcome.LATER
-    is_open = (unique_by[first] > last) & ~covered(start[later], end[later] - window + 1, len(first))
+    phrase_holders = np.zeros(len(hashes), np.int64)
+    phrase_holders[index] = holders
+
+    # Equal phrases in a row are a run, all but the last of them, and a later occurrence of it, all but the first.
+    start, again = cuts[index], np.flatnonzero(hashes[1:] == hashes[:-1])
+    if len(again):
+        heads, tails = merge_ranges(again, again + 1)
+        phrase_holders[again + 1] = np.repeat(phrase_holders[heads], tails - heads)
+        start = np.concatenate([start, cuts[heads], cuts[heads + 1]])
+        end = np.concatenate([end, cuts[tails] + GRAM, cuts[tails + 1] + GRAM])
+        outcome = np.append(outcome, np.repeat([Outcome.FIRST, Outcome.LATER], len(heads)))
+    removed, later = (outcome >= Outcome.FIRST) & (end - start >= window), outcome == Outcome.LATER
+    known_starts, known_ends = merge_ranges(start[removed], end[removed])
+    is_open = unique_by[first] > last
+    if later.any():
+        is_open &= ~covered(start[later], end[later] - window + 1, len(first))
 
     owner = np.concatenate([[-1], np.where(is_open, first, -1), [-1]])
     edges = np.flatnonzero(owner[1:] != owner[:-1])
     starts, ends = edges[owner[edges + 1] >= 0], edges[owner[edges] >= 0] + window - 1
-    phrase_holders = np.zeros(len(hashes), np.int64)
-    phrase_holders[index] = holders
     return [
         np.append(known_starts, starts),
         np.append(known_ends, ends),
@@ -150,7 +165,8 @@ def _compare(rows: pa.Table, window: int, group_size: int) -> pa.Table:
     counts = lengths - window + 1
     data = np.frombuffer(b"".join(stretches["data"].to_pylist()).ljust(window), np.uint8)
     at = expand_ranges(np.cumsum(lengths) - lengths, counts)
-    hashes, owners, places = window_hashes(data, window)[at], np.repeat(np.arange(len(counts)), counts), expand_ranges(starts, counts)
+    hashes = window_hashes(data, window)[at]
+    owners, places = np.repeat(np.arange(len(counts)), counts), expand_ranges(starts, counts)
 
     order = np.argsort(hashes)
     alike = np.flatnonzero(np.diff(hashes[order]) == 0)

@@ -32,7 +32,11 @@ def test_sample_corpus_matches_brute_force(spark, tiny_source):
 def test_thresholds_overlaps_and_hot_passages_match_brute_force(spark):
     passage, article = prose("passage", 120), prose("article", 400, "cc")
     texts = [
-        *(f"{prose(n, 20)}<{prose(length, 80)[:length]}>{prose(-n, 20)}" for length in (197, 198) for n in (length, 2 * length)),
+        *(
+            f"{prose(n, 20)}<{prose(length, 80)[:length]}>{prose(-n, 20)}"
+            for length in (197, 198)
+            for n in (length, 2 * length)
+        ),
         *(f"{prose(n, n)} {passage[n : 500 - n]} {prose(-n, 30)}" for n in range(1, 40)),
         *(edited(article, n, n) for n in range(8)),
         "a" * 200,
@@ -44,13 +48,27 @@ def test_thresholds_overlaps_and_hot_passages_match_brute_force(spark):
         passage[150:300],
     ]
     twin = prose("twin", 70)
-    odd = [(None, None), (None, ""), (None, prose("one", 90)), (None, prose("other", 90)), (900, twin), (900, twin), (900, "x")]
+    odd = [
+        (None, None),
+        (None, ""),
+        (None, prose("one", 90)),
+        (None, prose("other", 90)),
+        (900, twin),
+        (900, twin),
+        (900, "x"),
+    ]
     assert_exact(corpus(spark, [*texts, *odd]), group_size=5)
 
 
 def test_strings_over_two_letters_match_brute_force(spark):
     chance = random.Random(1)
-    assert_exact(corpus(spark, ["".join(chance.choices("ab", (4, 1), k=chance.randrange(400))) for _ in range(60)]), 24, group_size=50)
+    texts = ["".join(chance.choices("ab", (4, 1), k=chance.randrange(400))) for _ in range(60)]
+    assert_exact(corpus(spark, texts), 24, group_size=50)
+
+
+def test_repeats_that_end_one_text_but_not_the_other(spark):
+    texts = [prose(seed, 80) for seed in range(40)]
+    assert_exact(corpus(spark, texts + [text[: 200 + 5 * seed] for seed, text in enumerate(texts)]))
 
 
 def test_a_cut_through_a_character_leaves_valid_text(spark):

@@ -22,14 +22,19 @@ LIST_LENGTHS = (*range(100, 1501, 100), 99999)
 def top_rows(rows: DataFrame, order: Ordering, limit: int, rows_per_merge: int = 25_000_000) -> DataFrame:
     """The first ``limit`` rows with their ``rank``, from 1.
 
-    Each task hands on only its own best rows. Where a long list from many tasks would still swamp the one
-    that merges them, they are merged in levels of about ``rows_per_merge`` rows per task.
+    Each task hands on only its own best rows. The input may have any number of tasks, so those rows are first
+    dealt out to the shuffle partitions, which Spark joins up if they are small. Where a long list would still
+    swamp the last task, they are merged in further levels of about ``rows_per_merge`` rows per task.
     """
+
+    def best_of_task(table: DataFrame) -> DataFrame:
+        return table.sortWithinPartitions(*order).where(_position_in_task() < limit)
+
+    rows = best_of_task(rows).repartition(*rows.columns)
     tasks, fan_in = shuffle_width(rows.sparkSession), max(2, rows_per_merge // max(1, limit))
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)
-        best_of_task = rows.sortWithinPartitions(*order).where(_position_in_task() < limit)
-        rows = best_of_task.repartition(tasks, *rows.columns)
+        rows = best_of_task(rows).repartition(tasks, *rows.columns)
     # The limit already leaves one sorted partition. Saying so makes the numbering independent of the plan.
     best = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
     return best.withColumn("rank", (_position_in_task() + 1).cast("int"))

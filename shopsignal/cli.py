@@ -3,9 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import is_dataclass
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,20 +55,20 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """Every job by its command name."""
-    return {job.__name__.replace("_", "-"): job for module in JOB_MODULES for job in module.JOBS}
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """Every job of the modules by its command name."""
+    return {job.__name__.replace("_", "-"): job for module in modules for job in module.JOBS}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser whose subcommands follow the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser("shopsignal", description="Shopper analytics jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        for parameter in list(_flat_parameters(job))[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             else:
@@ -81,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, job: Job, save: str | None, show: int, **arguments: Any) -> None:
     """Run a job with parsed arguments, then save and print its result."""
-    result = job(spark, **arguments)
+    result = _call(job, {"spark": spark, **arguments})
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)
@@ -89,9 +90,9 @@ def run(spark: SparkSession, job: Job, save: str | None, show: int, **arguments:
         result.show(show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job in a session of its own, and remove the intermediate results that it made."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shopsignal").setLevel(logging.INFO)
     with build_session() as spark:
@@ -101,9 +102,23 @@ def main(argv: Sequence[str] | None = None) -> None:
             clear_scratch(spark)
 
 
+def _flat_parameters(function: Callable) -> Iterator[inspect.Parameter]:
+    """A job's parameters, with each group of settings replaced by its fields."""
+    for parameter in inspect.signature(function).parameters.values():
+        yield from _flat_parameters(parameter.annotation) if is_dataclass(parameter.annotation) else [parameter]
+
+
+def _call(function: Callable, flat: dict[str, Any]) -> Any:
+    """Call a job with the values of its ``_flat_parameters``."""
+    kinds = {name: parameter.annotation for name, parameter in inspect.signature(function).parameters.items()}
+    return function(**{name: _call(kind, flat) if is_dataclass(kind) else flat[name] for name, kind in kinds.items()})
+
+
 def _parsing(annotation: Any) -> dict[str, Any]:
     """The ``add_argument`` options that read a value of this type."""
     kind, details = get_origin(annotation), get_args(annotation)
+    if annotation == int | None:
+        return {"type": lambda text: None if text == "none" else int(text)}
     if kind is UnionType and NoneType in details:
         return _parsing(details[0])
     if kind is Literal:

@@ -1,8 +1,9 @@
 """UTC time arithmetic that does not depend on the time zone of the session or the machine."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
@@ -56,3 +57,16 @@ def is_midnight(ts: Column | str) -> Column:
 def days_between(earlier: Column | str, later: Column | str) -> Column:
     """Fractional days from one timestamp to another, to the millisecond."""
     return (F.unix_millis(later) - F.unix_millis(earlier)) / DAY_MS
+
+
+def distinct_days(rows: DataFrame, column: str) -> set[int]:
+    """The dates in a column, of which the calendar allows only so many, as days since 1970.
+
+    Python's own dates fail on placeholders such as the year 1.
+    """
+    return {day for (day,) in rows.select(F.unix_date(column)).dropna().distinct().collect()}
+
+
+def among_days(column: str, days: Iterable[int]) -> Column:
+    """Whether a date is one of these days since 1970, as a condition that prunes partitions."""
+    return F.expr(f"{column} IN ({', '.join(f'date_from_unix_date({day})' for day in sorted(days)) or 'NULL'})")

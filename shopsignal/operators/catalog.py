@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.behavior import ITEM
+from shopsignal.functions.numbers import bucket
 from shopsignal.functions.parsing import null_if_empty
 from shopsignal.operators.joins import lookup, union_all
 
@@ -22,6 +23,20 @@ def restrict_to_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup(rows, catalog_ids(catalog), ITEM, "left_semi")
 
 
+def restrict_stream_to_catalog(
+    events: DataFrame, catalog: DataFrame, max_broadcast_rows: int = 5_000_000, salts: int = 32
+) -> DataFrame:
+    """``restrict_to_catalog`` ahead of a stream's state, where Spark does not split hot keys by itself.
+
+    A catalog that is counted to be small is broadcast. A larger one is joined in so many ``salts``.
+    """
+    if catalog.count() <= max_broadcast_rows:
+        return events.join(F.broadcast(catalog.select("item_id")), "item_id", "left_semi").select(*events.columns)
+    copies = catalog_ids(catalog).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = events.withColumn("salt", bucket(salts, "user_id", "ts"))
+    return salted.join(copies, ["item_id", "salt"], "left_semi").select(*events.columns)
+
+
 def flag_catalog_items(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``in_catalog``."""
     listed = catalog_ids(catalog).withColumn("listed", F.lit(True))

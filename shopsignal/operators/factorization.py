@@ -1,74 +1,209 @@
-"""Collaborative scores from alternating least squares."""
+"""Collaborative scores from alternating least squares, with one factor vector per user and item.
 
-from pyspark.ml.recommendation import ALS
+Spark ML's solver gathers all ratings of an id in one task, which a best-seller outgrows. Here such an id is
+spread over several blocks. Its normal equations are sums, so each block contributes its part and they are added
+up before one solve. The model therefore does not depend on the blocks, the cores or the layout of the input.
+"""
+
+import math
+import sys
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopsignal.functions.behavior import PAIR
-from shopsignal.functions.numbers import DEFAULT_SEED, bucket
+from shopsignal.functions.numbers import DEFAULT_SEED, bucket, uniform
 from shopsignal.operators.joins import lookup
-from shopsignal.operators.ranking import with_position
-from shopsignal.session import partitions_for, run_together
+from shopsignal.session import iterating, moved, partitions_for, run_together
 from shopsignal.workspace import checkpoint
 
-_MAX_SLOTS = 2**31 - 1
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_OTHER = {"user": "item", "item": "user"}
+# Arrays travel packed as bytes. A block's ratings are ordered by ``own`` id, each of which has ``counts`` of them.
+_LAYOUT = {
+    "own": np.int64,
+    "counts": np.int32,
+    "spread": np.bool_,
+    "other_slots": np.int32,
+    "ratings": np.float64,
+    "route_slots": np.int32,
+    "route_blocks": np.int32,
+}
+_BLOCKS = f"as_of date, block int, {', '.join(f'{name} binary' for name in _LAYOUT)}"
+# A message takes the factors of some ids to a block. One without a block is a part of a spread id's equations.
+_MESSAGE = pa.schema(
+    {
+        "day": pa.date32(),
+        "to_block": pa.int32(),
+        "ids": pa.list_(pa.int64()),
+        "numbers": pa.list_(pa.float64()),
+        "routes": pa.list_(pa.int32()),
+    }
+)
+_MESSAGES = from_arrow_schema(_MESSAGE)
+# The block to which every factor vector goes once, at the end.
+_RESULT = -1
+_ITERATIONS_PER_JOB = 5
+_RATINGS_AT_ONCE = 1 << 15
+
+
+@dataclass(frozen=True)
+class Factorization:
+    """The settings of alternating least squares. The ``regularization`` is scaled by each id's number of ratings."""
+
+    rank: int = 10
+    iterations: int = 20
+    regularization: float = 0.01
+
+    def __post_init__(self) -> None:
+        if min(self.rank, self.iterations, self.regularization) <= 0:
+            raise ValueError(f"rank, iterations and regularization must be above 0: {self}")
 
 
 def als_scores(
     ratings: DataFrame,
-    rank: int = 10,
-    iterations: int = 20,
-    regularization: float = 0.01,
+    settings: Factorization = Factorization(),
     seed: int = DEFAULT_SEED,
-    ratings_per_slot: int = 2_000_000,
+    block_ratings: int = 1_000_000,
 ) -> DataFrame:
-    """Fit each pair's ``affinity`` as an explicit rating, and add the fitted value as ``score``.
+    """Fit each pair's ``affinity`` as an explicit rating, and add the dot product of its factors as ``score``.
 
-    ``ratings`` has one row per ``as_of`` and pair, and is read three times. Snapshots share no factors,
-    so one fit serves them all and none learns from another's future.
-
-    The solver wants 32-bit ids and holds all ratings of an id in one task. Users and items are therefore
-    numbered afresh, and one with more than ``ratings_per_slot`` ratings gets several numbers, each fitted
-    to an even share of them.
+    ``ratings`` has one row per ``as_of`` and pair, and is read several times. Snapshots share no factors, so one
+    fit serves them all and none learns from another's future. A task holds about ``block_ratings`` at a time.
     """
+    scored = ratings
+    for side, factors in fit_factors(ratings.select("as_of", *PAIR, "affinity"), settings, seed, block_ratings).items():
+        scored = lookup(scored, factors.withColumnRenamed("factors", side), ("as_of", f"{side}_id"))
+    score = sum(F.col("user")[place] * F.col("item")[place] for place in range(settings.rank))
+    return scored.select(*ratings.columns, score.alias("score"))
+
+
+def fit_factors(ratings: DataFrame, settings: Factorization, seed: int, block_ratings: int) -> dict[str, DataFrame]:
+    """For ``user`` and ``item``, a table of ``as_of``, the id and its ``factors``."""
     spark = ratings.sparkSession
-    keys = ("as_of", *PAIR)
-    (users, user_slots), (items, _) = run_together(
-        spark,
-        lambda: _assign_slots(ratings, "user", ratings_per_slot),
-        lambda: _assign_slots(ratings, "item", ratings_per_slot),
-    )
-    if user_slots == 0:
-        return ratings.select(*keys, "affinity", F.lit(0.0).alias("score"))
-    numbered = checkpoint(
-        lookup(lookup(ratings, users, ("as_of", "user_id")), items, ("as_of", "item_id")).select(
-            *keys,
-            "affinity",
-            (F.col("first_user_slot") + bucket(F.col("user_slots"), "item_id")).alias("user"),
-            (F.col("first_item_slot") + bucket(F.col("item_slots"), "user_id")).alias("item"),
-        )
-    )
-    blocks = partitions_for(spark, numbered.count(), smallest=25_000, largest=5_000_000)
-    solver = ALS(
-        rank=rank,
-        maxIter=iterations,
-        regParam=regularization,
-        ratingCol="affinity",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
+    count, snapshots = ratings.agg(F.count("*"), F.size(F.collect_set("as_of"))).first()
+    tasks = partitions_for(spark, count, smallest=min(60_000, block_ratings), largest=block_ratings)
+    placed = checkpoint(_place(ratings, math.ceil(tasks / max(1, snapshots)), max(1, block_ratings // 4)))
+    any_spread = count > block_ratings // 4 and not placed.where("user_spread OR item_spread").isEmpty()
+
+    placed = moved(placed, iterating(spark, tasks))
+    blocks = dict(zip(_OTHER, run_together(spark, *(partial(_lay_out, placed, side) for side in _OTHER)), strict=True))
+    messages, factors = _first_messages(placed, settings.rank, seed), {}
+    for iteration in range(1, settings.iterations + 1):
+        last = iteration == settings.iterations
+        for side in ("item", "user"):
+            inbox = messages.where(F.col("to_block") != _RESULT).groupBy("day", "to_block")
+            solve = partial(_solve_block, settings, last)
+            messages = blocks[side].groupBy("as_of", "block").cogroup(inbox).applyInArrow(solve, _MESSAGES)
+            if any_spread or last or (side == "user" and iteration % _ITERATIONS_PER_JOB == 0):
+                messages = checkpoint(messages)
+            if any_spread:
+                parts = messages.where("to_block IS NULL").groupBy("day", "ids")
+                completed = parts.applyInArrow(lambda rows: _solve_parts(settings.rank, rows), _MESSAGES)
+                messages = messages.where("to_block IS NOT NULL").union(completed)
+            if last:
+                factors[side] = moved(_unpack(messages.where(F.col("to_block") == _RESULT), side, settings.rank), spark)
+    return factors
+
+
+def _place(ratings: DataFrame, blocks: int, part_ratings: int) -> DataFrame:
+    """Give each rating its block on either side. An id with more than ``part_ratings`` is ``spread`` over several."""
+    placed = ratings
+    for side, other in _OTHER.items():
+        keys = ("as_of", f"{side}_id")
+        parts = ratings.groupBy(*keys).agg(F.ceil(F.count("*") / part_ratings).alias("parts")).where("parts > 1")
+        part = F.coalesce(bucket(F.col("parts"), f"{other}_id"), F.lit(0))
+        block = (bucket(blocks, f"{side}_id") + part) % blocks
+        where = {f"{side}_block": block, f"{side}_spread": F.isnotnull("parts")}
+        placed = lookup(placed, parts, keys, "left").withColumns(where).drop("parts")
+    return placed
+
+
+def _lay_out(placed: DataFrame, side: str) -> DataFrame:
+    """One row per block of a side. Its routes say which blocks of the other side need each own id's factors."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("own", "ascending"), ("other", "ascending")])
+        own, firsts, counts = np.unique(rows["own"], return_index=True, return_counts=True)
+        routes = np.unique(rows["to_block"].to_numpy().astype(np.int64) << 32 | np.repeat(np.arange(len(own)), counts))
+        other_slots = np.unique(rows["other"], return_inverse=True)[1]
+        route_blocks, route_slots = np.divmod(routes, 1 << 32)
+        arrays = own, counts, rows["spread"].take(firsts), other_slots, rows["affinity"], route_slots, route_blocks
+        packed = {name: [np.asarray(array).astype(_LAYOUT[name]).tobytes()] for name, array in zip(_LAYOUT, arrays)}
+        return pa.table({"as_of": rows["as_of"][:1], "block": rows["block"][:1], **packed})
+
+    own = f"{side}_block AS block", f"{side}_id AS own", f"{side}_spread AS spread"
+    other = f"{_OTHER[side]}_id AS other", f"{_OTHER[side]}_block AS to_block"
+    rows = placed.selectExpr("as_of", *own, *other, "affinity")
+    return checkpoint(rows.groupBy("as_of", "block").applyInArrow(pack, _BLOCKS).repartition("as_of", "block"))
+
+
+def _first_messages(placed: DataFrame, rank: int, seed: int) -> DataFrame:
+    """Random user factors, drawn from the ids."""
+    start = F.array(*(uniform("user_id", F.lit(place), seed=seed) for place in range(rank)))
+    needed = placed.selectExpr("as_of AS day", "item_block AS to_block", "user_id").distinct()
+    return needed.select("day", "to_block", F.array("user_id").alias("ids"), start.alias("numbers"))
+
+
+def _unpack(messages: DataFrame, side: str, rank: int) -> DataFrame:
+    each = f"struct(id AS {side}_id, slice(numbers, n * {rank} + 1, {rank}) AS factors)"
+    return messages.selectExpr("day AS as_of", f"inline(transform(ids, (id, n) -> {each}))")
+
+
+def _solve_block(settings: Factorization, last: bool, block: pa.Table, inbox: pa.Table) -> pa.Table:
+    """Solve a block's ids against the factors in its inbox, and address the results to the blocks that need them."""
+    own, counts, spread, other_slots, ratings, route_slots, route_blocks = (
+        np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in _LAYOUT.items()
     )
-    fitted = solver.fit(numbered).transform(numbered)
-    return fitted.select(*keys, "affinity", F.col("prediction").cast("double").alias("score"))
-
-
-def _assign_slots(ratings: DataFrame, side: str, ratings_per_slot: int) -> tuple[DataFrame, int]:
-    """A run of consecutive numbers for each user or item, and how many numbers that takes in all."""
-    keys = ("as_of", f"{side}_id")
-    sizes = ratings.groupBy(*keys).agg(F.ceil(F.count("*") / ratings_per_slot).alias(f"{side}_slots"))
-    slots = sizes.withColumn("slot", F.explode(F.sequence(F.lit(1), f"{side}_slots")))
-    numbered, total = with_position(slots, (*keys, "slot"))
-    if total > _MAX_SLOTS:
-        raise ValueError(f"ALS takes at most {_MAX_SLOTS} {side}s at once, not {total}")
-    first = F.col("position").cast("int").alias(f"first_{side}_slot")
-    return numbered.where("slot = 1").select(*keys, f"{side}_slots", first), total
+    if last:
+        route_slots = np.append(np.arange(len(own)), route_slots)
+        route_blocks = np.append(np.full(len(own), _RESULT), route_blocks)
+    rank = settings.rank
+    given = _flat(inbox["numbers"]).reshape(-1, rank)[np.argsort(_flat(inbox["ids"]))]
+    firsts, factors, messages = np.cumsum(counts) - counts, np.empty((len(own), rank)), []
+
+    # Ids with about as many ratings are padded to one length, which makes their equations one batched product.
+    lengths = 2 ** np.ceil(np.log2(counts)).astype(int)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for slots in np.array_split(alike, min(len(alike), len(alike) * length // _RATINGS_AT_ONCE + 1)):
+            places = np.minimum(firsts[slots, None] + np.arange(length), len(ratings) - 1)
+            vectors = given[other_slots[places]] * (np.arange(length) < counts[slots, None])[:, :, None]
+            equations = vectors.transpose(0, 2, 1) @ np.concatenate([vectors, ratings[places, None]], axis=2)
+            equations[:, range(rank), range(rank)] += settings.regularization * counts[slots, None]
+            factors[slots] = _solve(equations)
+            for slot, part in zip(slots[spread[slots]], equations[spread[slots]], strict=True):
+                messages.append((None, own[[slot]], part.ravel(), route_blocks[route_slots == slot]))
+
+    whole = ~spread[route_slots]
+    targets, starts = np.unique(route_blocks[whole], return_index=True)
+    for target, slots in zip(targets.tolist(), np.split(route_slots[whole], starts[1:])):
+        messages.append((target, own[slots], factors[slots].ravel(), None))
+    return _messages(block["as_of"][0], messages)
+
+
+def _solve_parts(rank: int, parts: pa.Table) -> pa.Table:
+    """Add up the parts of one id's equations, solve them, and send the factors wherever any part is needed."""
+    factors = _solve(_flat(parts["numbers"]).reshape(-1, rank, rank + 1).sum(axis=0))
+    targets = np.unique(_flat(parts["routes"])).tolist()
+    return _messages(parts["day"][0], [(target, _flat(parts["ids"])[:1], factors, None) for target in targets])
+
+
+def _solve(equations: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(equations[..., :-1], equations[..., -1:])[..., 0]
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
+def _messages(day: pa.Scalar, rows: list[tuple]) -> pa.Table:
+    return pa.table([pa.repeat(day, len(rows)), *map(pa.array, zip(*rows), _MESSAGE.types[1:])], schema=_MESSAGE)

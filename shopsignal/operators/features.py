@@ -12,7 +12,7 @@ from shopsignal.functions.affinity import affinity
 from shopsignal.functions.behavior import PAIR, USER
 from shopsignal.operators import activity
 from shopsignal.operators.activity import Measures, WindowMeasures
-from shopsignal.operators.factorization import als_scores
+from shopsignal.operators.factorization import Factorization, als_scores
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.snapshots import SNAPSHOT_ITEM, SNAPSHOT_PAIR, SNAPSHOT_USER, with_recency
 from shopsignal.options import require_choice
@@ -72,18 +72,17 @@ def pair_affinity(history: DataFrame, skip_one_time_purchases: bool = False) ->
     return pairs.agg(F.count("*").alias("event_cnt"), affinity(skip_one_time_purchases))
 
 
-def summarize_pairs(history: DataFrame) -> DataFrame:
+def summarize_pairs(history: DataFrame, skip_one_time_purchases: bool = False) -> DataFrame:
     """All that ``pair_features`` needs to know of a history, and the ``affinity``, in one row per pair."""
     windows = sorted({*USER_WINDOWS, *ITEM_WINDOWS, *PAIR_WINDOWS})
-    return activity.summarize(with_recency(history), PAIR, windows, affinity())
+    return activity.summarize(with_recency(history), PAIR, windows, affinity(skip_one_time_purchases))
 
 
-def with_rating(pairs: DataFrame, rating: Rating) -> DataFrame:
+def with_rating(pairs: DataFrame, rating: Rating, factorization: Factorization = Factorization()) -> DataFrame:
     """Derive the ``rating`` of stored or checkpointed pairs from their ``affinity``."""
     require_choice("rating", rating, Rating)
     if rating == "als":
-        scores = als_scores(pairs.select(*SNAPSHOT_PAIR, "affinity"))
-        return pairs.join(scores.selectExpr(*SNAPSHOT_PAIR, "score AS rating"), list(SNAPSHOT_PAIR))
+        return als_scores(pairs, factorization).withColumnRenamed("score", "rating")
     return pairs.withColumn("rating", F.col("affinity") if rating == "affinity" else F.lit(0.0))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ from shopsignal.operators.catalog import restrict_to_catalog
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ranking import keep_top_share
 from shopsignal.operators.snapshots import SNAPSHOT_PAIR, SNAPSHOT_USER, with_recency
+from shopsignal.options import require_choice
 from shopsignal.workspace import checkpoint
 
-SCREENS = ("never_bought", "open_cart", "not_bought_once")
+Screen = Literal["never_bought", "open_cart", "not_bought_once"]
+SCREENS = get_args(Screen)
 TRIM_MEASURES = ("purchase_cnt", "cart_conversion", "conversion")
-TRIM_SHARE = 0.9
+TRIM_SHARES = (0.9, 0.9, 0.9)
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,18 @@ def screen_pairs(history: DataFrame, cart_days: int = 1) -> DataFrame:
     )
 
 
+def passes_screens(screens: Sequence[Screen]) -> Column:
+    """The screens of ``screen_pairs`` as one condition on the pair features, which look back 30 days at most."""
+    conditions = {
+        "never_bought": "ui_purchase_cnt_30d = 0",
+        "open_cart": "ui_cart_cnt_1d > 0 AND ui_purchase_cnt_1d = 0",
+        "not_bought_once": "ui_purchase_cnt_30d != 1",
+    }
+    for screen in screens:
+        require_choice("screen", screen, Screen)
+    return F.expr(" AND ".join(map(conditions.get, screens)) or "true")
+
+
 def buying_measures(events: DataFrame) -> DataFrame:
     """The ``TRIM_MEASURES`` of each user over all given events, with 0 for undefined ratios."""
     counts = events.groupBy("user_id").agg(*behavior_counts())
@@ -95,8 +110,10 @@ def buying_measures(events: DataFrame) -> DataFrame:
     )
 
 
-def trim_users(users: DataFrame, measures: Sequence[str] = TRIM_MEASURES, share: float = TRIM_SHARE) -> DataFrame:
-    """Keep the best ``share`` of the remaining users by each measure in turn; ties go to the smaller id."""
-    for measure in measures:
+def trim_users(
+    users: DataFrame, measures: Sequence[str] = TRIM_MEASURES, shares: Sequence[float] = TRIM_SHARES
+) -> DataFrame:
+    """By each measure in turn, keep its share of the remaining users, the best first; ties go to the smaller id."""
+    for measure, share in list(zip(measures, shares, strict=True)):
         users = keep_top_share(users, [F.desc(measure), "user_id"], share)
     return users

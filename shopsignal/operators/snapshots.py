@@ -57,11 +57,11 @@ class Snapshots:
 
     def history(self, events: DataFrame) -> DataFrame:
         """Each event once per snapshot whose history holds it, with that snapshot's ``as_of``."""
-        return self._tag(events.where(self.history_period.contains()), -self.history_days, 0)
+        return self._tag(self.history_period.of(events), -self.history_days, 0)
 
     def purchases(self, events: DataFrame) -> DataFrame:
         """Each purchase once per snapshot whose label period holds it, with that snapshot's ``as_of``."""
-        bought = events.where(has_behavior(PURCHASE) & self.label_period.contains())
+        bought = self.label_period.of(events).where(has_behavior(PURCHASE))
         return self._tag(bought, 0, self.label_days)
 
     def _tag(self, events: DataFrame, start_day: int, end_day: int) -> DataFrame:

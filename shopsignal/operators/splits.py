@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.dates import EPOCH, Moment, instant
+from shopsignal.functions.dates import EPOCH, Moment, as_utc, instant
+from shopsignal.sources.schemas import PARTITION_DATE
 
 
 @dataclass(frozen=True)
@@ -28,15 +29,19 @@ class Period:
         begun = F.col(ts) >= start if self.include_start else F.col(ts) > start
         return begun & (F.col(ts) < instant(self.end))
 
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows inside the period."""
+        return _on_dates(rows, self.start, self.end).where(self.contains())
+
 
 def before(rows: DataFrame, cut: Moment) -> DataFrame:
     """The rows strictly before the cut."""
-    return rows.where(F.col("ts") < instant(cut))
+    return _on_dates(rows, None, cut).where(F.col("ts") < instant(cut))
 
 
 def after(rows: DataFrame, cut: Moment) -> DataFrame:
     """The rows strictly after the cut."""
-    return rows.where(F.col("ts") > instant(cut))
+    return _on_dates(rows, cut, None).where(F.col("ts") > instant(cut))
 
 
 def tag_sides(
@@ -70,15 +75,6 @@ def ratio_cut(rows: DataFrame, ratio: float) -> datetime:
     return EPOCH + timedelta(milliseconds=math.floor(cut_micros / 1000))
 
 
-def date_bounds(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The first and last date in a column, as literals that can prune another table; null without rows.
-
-    They travel as day numbers, because Python's dates fail on placeholders such as the year 1.
-    """
-    first, last = rows.agg(F.unix_date(F.min(column)), F.unix_date(F.max(column))).first()
-    return F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last))
-
-
 def profile_split(rows: DataFrame, cut: Moment) -> DataFrame:
     """One row with the time range, the rows before, on and after the cut, and the users and items."""
     ts, cut_ts = F.col("ts"), instant(cut)
@@ -93,3 +89,11 @@ def profile_split(rows: DataFrame, cut: Moment) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("item_id").alias("items"),
     )
+
+
+def _on_dates(rows: DataFrame, first: Moment | None, last: Moment | None) -> DataFrame:
+    """Where the source declares a date column, leave out other dates, whose files are then not even opened."""
+    for bound, within in ((first, operator.ge), (last, operator.le)):
+        if bound and PARTITION_DATE in rows.columns:
+            rows = rows.where(within(F.col(PARTITION_DATE), F.lit(as_utc(bound).date())))
+    return rows

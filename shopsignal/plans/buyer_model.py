@@ -9,6 +9,7 @@ from shopsignal.functions.behavior import PAIR, USER
 from shopsignal.operators.classifiers import (
     DEFAULT_CLASSIFIER,
     ClassifierName,
+    Training,
     draw_training_sample,
     fit_classifier,
 )
@@ -19,7 +20,7 @@ from shopsignal.operators.snapshots import SNAPSHOT_USER, with_labels
 from shopsignal.plans.cart_rule import RULE
 from shopsignal.plans.datasets import catalog_purchases, load_user_dataset, store_user_dataset, user_dataset
 from shopsignal.plans.reporting import report
-from shopsignal.plans.schedule import LAST_DAY, USER_SNAPSHOTS, schedule_for
+from shopsignal.plans.schedule import LAST_DAY, USER_SNAPSHOTS, Calendar, schedule_for
 from shopsignal.sources.datasets import Dataset
 from shopsignal.sources.exports import write_predictions
 from shopsignal.sources.tables import scan_item_catalog, usable_events
@@ -27,10 +28,18 @@ from shopsignal.workspace import checkpoint, scratch_folder
 
 
 def predict_buying_users(
-    spark: SparkSession, source: str, *, classifier: ClassifierName = DEFAULT_CLASSIFIER, last_day: date = LAST_DAY
+    spark: SparkSession,
+    source: str,
+    *,
+    classifier: ClassifierName = DEFAULT_CLASSIFIER,
+    last_day: date = LAST_DAY,
+    snapshots: int = USER_SNAPSHOTS,
+    calendar: Calendar = Calendar(),
+    training: Training = Training(),
 ) -> DataFrame:
     """Classify each recent shopper as a buyer on the held-out day or not, beside whether they ``bought``."""
-    return _classify(user_dataset(spark, source, schedule_for("backtest", last_day, USER_SNAPSHOTS)), classifier)
+    dataset = user_dataset(spark, source, schedule_for("backtest", last_day, snapshots, calendar))
+    return _classify(dataset, classifier, training)
 
 
 def buyer_model_backtest(
@@ -40,19 +49,27 @@ def buyer_model_backtest(
     folder: str | None = None,
     classifier: ClassifierName = DEFAULT_CLASSIFIER,
     last_day: date = LAST_DAY,
+    snapshots: int = USER_SNAPSHOTS,
+    calendar: Calendar = Calendar(),
+    training: Training = Training(),
 ) -> DataFrame:
     """Store the back-test user dataset in ``folder``, and score the model's buyers on the held-out day."""
-    dataset = user_dataset(spark, source, schedule_for("backtest", last_day, USER_SNAPSHOTS))
-    return backtest_stored_users(spark, store_user_dataset(dataset, folder, "backtest"), classifier=classifier)
+    schedule = schedule_for("backtest", last_day, snapshots, calendar)
+    folder = store_user_dataset(spark, source, schedule, folder, "backtest")
+    return backtest_stored_users(spark, folder, classifier=classifier, training=training)
 
 
 def backtest_stored_users(
-    spark: SparkSession, folder: str, *, classifier: ClassifierName = DEFAULT_CLASSIFIER
+    spark: SparkSession,
+    folder: str,
+    *,
+    classifier: ClassifierName = DEFAULT_CLASSIFIER,
+    training: Training = Training(),
 ) -> DataFrame:
     """Train on a stored user dataset, and compare the predicted buyers with the real ones."""
     dataset = load_user_dataset(spark, folder, "backtest")
     selection = {classifier: "prediction = 1"}
-    metrics = evaluate_selections(_classify(dataset, classifier), dataset.truth, USER, "model", selection)
+    metrics = evaluate_selections(_classify(dataset, classifier, training), dataset.truth, USER, "model", selection)
     return metrics.select("scored", "predicted", "actual", "reachable", "hits", "precision", "recall")
 
 
@@ -64,29 +81,39 @@ def buyer_model_submission(
     output: str | None = None,
     classifier: ClassifierName = DEFAULT_CLASSIFIER,
     last_day: date = LAST_DAY,
+    snapshots: int = USER_SNAPSHOTS,
+    calendar: Calendar = Calendar(),
+    training: Training = Training(),
 ) -> DataFrame:
     """Store the submission user dataset in ``folder``, and export who will buy on the day after the log."""
-    dataset = user_dataset(spark, source, schedule_for("submission", last_day, USER_SNAPSHOTS))
-    folder = store_user_dataset(dataset, folder, "submission")
-    return submit_stored_users(spark, folder, output=output, classifier=classifier)
+    schedule = schedule_for("submission", last_day, snapshots, calendar)
+    folder = store_user_dataset(spark, source, schedule, folder, "submission")
+    return submit_stored_users(spark, folder, output=output, classifier=classifier, training=training)
 
 
 def submit_stored_users(
-    spark: SparkSession, folder: str, *, output: str | None = None, classifier: ClassifierName = DEFAULT_CLASSIFIER
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    classifier: ClassifierName = DEFAULT_CLASSIFIER,
+    training: Training = Training(),
 ) -> DataFrame:
     """Train on a stored submission dataset, and write the predicted buyers to ``output`` as CSV."""
-    buyers = _classify(load_user_dataset(spark, folder, "submission"), classifier).where("prediction = 1")
+    buyers = _classify(load_user_dataset(spark, folder, "submission"), classifier, training).where("prediction = 1")
     return write_predictions(buyers, output or scratch_folder(spark, "buyers"), USER)
 
 
-def buyer_gated_cart_rule(spark: SparkSession, source: str, *, last_day: date = LAST_DAY) -> DataFrame:
+def buyer_gated_cart_rule(
+    spark: SparkSession, source: str, *, last_day: date = LAST_DAY, training: Training = Training()
+) -> DataFrame:
     """Flag each open cart by whether its owner is a past buyer and a predicted buyer, and report which helps."""
     snapshot = schedule_for("backtest", last_day).scoring
     events, catalog = usable_events(spark, source), scan_item_catalog(spark, source)
     history = RULE.evidence(snapshot.history(events))
     truth = catalog_purchases(events, catalog, snapshot)
     carts = with_labels(RULE.candidates(history, catalog).where(RULE.open_cart()), truth, PAIR)
-    buyers = predict_buying_users(spark, source, last_day=last_day).select(*USER, "prediction")
+    buyers = predict_buying_users(spark, source, last_day=last_day, training=training).select(*USER, "prediction")
     flagged = checkpoint(
         lookup(carts, buyers, USER).select(
             *PAIR,
@@ -100,8 +127,9 @@ def buyer_gated_cart_rule(spark: SparkSession, source: str, *, last_day: date =
     return flagged
 
 
-def _classify(dataset: Dataset, classifier: ClassifierName) -> DataFrame:
-    model = fit_classifier(draw_training_sample(dataset.training, SNAPSHOT_USER, USER_FEATURES), classifier)
+def _classify(dataset: Dataset, classifier: ClassifierName, training: Training) -> DataFrame:
+    sample = draw_training_sample(dataset.training, SNAPSHOT_USER, USER_FEATURES, training)
+    model = fit_classifier(sample, classifier, training)
     return model.classify(dataset.score, (*USER, "label")).selectExpr(*USER, "prediction", "label AS bought")
 
 

@@ -5,7 +5,7 @@ Datasets of different kinds and modes share one folder without meeting: each lie
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Literal
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopsignal.functions.behavior import PAIR, USER
 from shopsignal.operators.activity import daily_runs
 from shopsignal.operators.catalog import catalog_ids, restrict_to_catalog
+from shopsignal.operators.factorization import Factorization
 from shopsignal.operators.features import (
     PAIR_FEATURES,
     USER_FEATURES,
@@ -30,7 +31,7 @@ from shopsignal.operators.joins import union_all
 from shopsignal.operators.sampling import count_classes
 from shopsignal.operators.snapshots import SNAPSHOT_PAIR, SNAPSHOT_USER, Snapshots, with_labels, with_user_labels
 from shopsignal.options import require_choice
-from shopsignal.plans.schedule import LAST_DAY, USER_SNAPSHOTS, Mode, Schedule, schedule_for
+from shopsignal.plans.schedule import LAST_DAY, USER_SNAPSHOTS, Calendar, Mode, Schedule, schedule_for
 from shopsignal.session import run_together, shuffle_width
 from shopsignal.sources.datasets import Dataset, load_dataset, store_dataset
 from shopsignal.sources.schemas import VECTOR
@@ -43,6 +44,18 @@ logger = logging.getLogger(__name__)
 ScoringEvents = Literal["catalog", "all"]
 
 
+@dataclass(frozen=True)
+class FeatureOptions:
+    """Variants of the pair features. ``skip_one_time_purchases`` gives a pair bought exactly once the affinity 0."""
+
+    scoring_events: ScoringEvents = "catalog"
+    skip_one_time_purchases: bool = False
+    factorization: Factorization = Factorization()
+
+    def __post_init__(self) -> None:
+        require_choice("scoring events", self.scoring_events, ScoringEvents)
+
+
 def build_pair_dataset(
     spark: SparkSession,
     source: str,
@@ -52,13 +65,14 @@ def build_pair_dataset(
     rating: Rating = "als",
     last_day: date = LAST_DAY,
     snapshots: int = 1,
-    scoring_events: ScoringEvents = "catalog",
+    calendar: Calendar = Calendar(),
+    features: FeatureOptions = FeatureOptions(),
 ) -> DataFrame:
     """Build and store the dataset for predicting which pairs are bought next, and return its examples.
 
     Rows are marked ``train`` or ``score``; the latter have no label.
     """
-    dataset = pair_dataset(spark, source, schedule_for(mode, last_day, snapshots), rating, scoring_events)
+    dataset = pair_dataset(spark, source, schedule_for(mode, last_day, snapshots, calendar), rating, features)
     stored = load_pair_dataset(spark, store_pair_dataset(dataset, folder, mode, rating), mode, rating)
     return _list_examples(stored, (*SNAPSHOT_PAIR, "label", *PAIR_FEATURES))
 
@@ -71,13 +85,14 @@ def build_user_dataset(
     folder: str | None = None,
     last_day: date = LAST_DAY,
     snapshots: int = USER_SNAPSHOTS,
+    calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """Build and store the dataset for predicting who buys next, and return its examples.
 
     Rows are marked ``train`` or ``score``.
     """
-    dataset = user_dataset(spark, source, schedule_for(mode, last_day, snapshots))
-    stored = load_user_dataset(spark, store_user_dataset(dataset, folder, mode), mode)
+    folder = store_user_dataset(spark, source, schedule_for(mode, last_day, snapshots, calendar), folder, mode)
+    stored = load_user_dataset(spark, folder, mode)
     return _list_examples(stored, (*SNAPSHOT_USER, "label", *USER_FEATURES))
 
 
@@ -102,8 +117,8 @@ def feature_set_round_trip(
         )
 
     return union_all(
-        describe("positive", loaded.training.where("label = 1")),
-        describe("negative", loaded.training.where("label = 0")),
+        describe("positive", with_vector(loaded.training.where("label = 1"), PAIR_FEATURES)),
+        describe("negative", with_vector(loaded.training.where("label = 0"), PAIR_FEATURES)),
         describe("score", loaded.score),
         describe("catalog", loaded.catalog),
         describe("truth", loaded.truth),
@@ -111,29 +126,31 @@ def feature_set_round_trip(
 
 
 def pair_dataset(
-    spark: SparkSession, source: str, schedule: Schedule, rating: Rating, scoring_events: ScoringEvents = "catalog"
+    spark: SparkSession, source: str, schedule: Schedule, rating: Rating, features: FeatureOptions = FeatureOptions()
 ) -> Dataset:
     """Labeled pairs on all items to train on, and pairs on catalog items to score.
 
     Each history is read once, into a summary per pair from which all three feature groups are derived.
     Beside the features, every example keeps its plain ``affinity``.
     """
-    require_choice("scoring events", scoring_events, ScoringEvents)
     events, catalog = usable_events(spark, source), scan_item_catalog(spark, source)
 
+    def rated(summary: DataFrame) -> DataFrame:
+        return with_rating(summary, rating, features.factorization)
+
     def training() -> DataFrame:
-        summary = summarize_pairs(schedule.training.history(events))
+        summary = summarize_pairs(schedule.training.history(events), features.skip_one_time_purchases)
         summary = checkpoint(with_labels(summary, schedule.training.purchases(events), SNAPSHOT_PAIR))
-        return pair_features(summary, with_rating(summary, rating), ("label", "affinity"))
+        return pair_features(summary, rated(summary), ("label", "affinity"))
 
     def scoring() -> DataFrame:
-        summary = summarize_pairs(schedule.scoring.history(events))
-        if scoring_events == "catalog":
+        summary = summarize_pairs(schedule.scoring.history(events), features.skip_one_time_purchases)
+        if features.scoring_events == "catalog":
             summary = checkpoint(restrict_to_catalog(summary, catalog))
-            examples = with_rating(summary, rating)
+            examples = rated(summary)
         else:
             summary = checkpoint(summary)
-            examples = restrict_to_catalog(with_rating(summary, rating), catalog)
+            examples = restrict_to_catalog(rated(summary), catalog)
         return pair_features(summary, examples, ["affinity"])
 
     truth = catalog_purchases(events, catalog, schedule.scoring)
@@ -146,15 +163,14 @@ def user_dataset(spark: SparkSession, source: str, schedule: Schedule) -> Datase
     The log is read once, into daily runs. Even the busiest user has only a few of those per date, so they
     can be gathered by user, and the wide rows of the many snapshots then need no shuffle.
     """
-    events = usable_events(spark, source).where(schedule.period.contains())
+    events = schedule.period.of(usable_events(spark, source))
     runs = checkpoint(daily_runs(events, USER)).repartition(shuffle_width(spark), *USER)
 
     def examples(snapshots: Snapshots) -> DataFrame:
         return with_user_labels(user_features(snapshots.history(runs)), snapshots.purchases(runs))
 
     buyers = schedule.scoring.purchases(runs).select(*USER).distinct()
-    catalog = catalog_ids(scan_item_catalog(spark, source))
-    return Dataset(examples(schedule.training), examples(schedule.scoring), catalog, buyers)
+    return Dataset(examples(schedule.training), examples(schedule.scoring), catalog=None, truth=buyers)
 
 
 def catalog_purchases(events: DataFrame, catalog: DataFrame, snapshots: Snapshots) -> DataFrame:
@@ -164,8 +180,11 @@ def catalog_purchases(events: DataFrame, catalog: DataFrame, snapshots: Snapshot
 
 
 def store_pair_dataset(dataset: Dataset, folder: str | None, mode: Mode, rating: Rating) -> str:
-    """Store a pair dataset with its vectors in ``folder``, or in a scratch folder, and return that folder."""
-    return _store_with_vectors(dataset, PAIR_FEATURES, folder, f"pairs-{rating}/{mode}")
+    """Store a pair dataset in ``folder``, or in a scratch folder, and return that folder.
+
+    Training rows are stored without vectors, as only the few that are sampled will need one.
+    """
+    return _store(replace(dataset, score=with_vector(dataset.score, PAIR_FEATURES)), folder, f"pairs-{rating}/{mode}")
 
 
 def load_pair_dataset(spark: SparkSession, folder: str, mode: Mode, rating: Rating) -> Dataset:
@@ -173,9 +192,11 @@ def load_pair_dataset(spark: SparkSession, folder: str, mode: Mode, rating: Rati
     return load_dataset(spark, f"{folder}/pairs-{rating}/{mode}", PAIR, PAIR_FEATURES)
 
 
-def store_user_dataset(dataset: Dataset, folder: str | None, mode: Mode) -> str:
-    """Store a user dataset with its vectors in ``folder``, or in a scratch folder, and return that folder."""
-    return _store_with_vectors(dataset, USER_FEATURES, folder, f"users/{mode}")
+def store_user_dataset(spark: SparkSession, source: str, schedule: Schedule, folder: str | None, mode: Mode) -> str:
+    """Store the user dataset, its vectors and the catalog in ``folder``, or in a scratch folder, and return that."""
+    dataset, catalog = user_dataset(spark, source, schedule), catalog_ids(scan_item_catalog(spark, source))
+    training, score = (with_vector(examples, USER_FEATURES) for examples in (dataset.training, dataset.score))
+    return _store(Dataset(training, score, catalog, dataset.truth), folder, f"users/{mode}")
 
 
 def load_user_dataset(spark: SparkSession, folder: str, mode: Mode) -> Dataset:
@@ -183,10 +204,9 @@ def load_user_dataset(spark: SparkSession, folder: str, mode: Mode) -> Dataset:
     return load_dataset(spark, f"{folder}/users/{mode}", USER, USER_FEATURES)
 
 
-def _store_with_vectors(dataset: Dataset, features: Sequence[str], folder: str | None, place: str) -> str:
+def _store(dataset: Dataset, folder: str | None, place: str) -> str:
     folder = folder or scratch_folder(dataset.score.sparkSession, "datasets")
-    training, score = with_vector(dataset.training, features), with_vector(dataset.score, features)
-    store_dataset(replace(dataset, training=training, score=score), f"{folder}/{place}")
+    store_dataset(dataset, f"{folder}/{place}")
     return folder
 
 

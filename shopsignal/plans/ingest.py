@@ -6,17 +6,24 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.dates import among_days, distinct_days
 from shopsignal.operators.catalog import restrict_to_catalog, summarize_outlets
 from shopsignal.operators.daily_counts import DAILY_PAIR, add_daily_pairs, count_daily_pairs
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ranking import with_position
-from shopsignal.operators.splits import date_bounds
 from shopsignal.operators.validation import status_report, with_status
 from shopsignal.session import run_together
 from shopsignal.sources.exports import write_log
 from shopsignal.sources.keyed_table import KeyedTable
 from shopsignal.sources.tables import read_table, scan_behavior_log, scan_item_catalog, usable_events
-from shopsignal.sources.text import OK, accepted_events, parse_behavior_lines, read_lines, rejected_lines
+from shopsignal.sources.text import (
+    OK,
+    accepted_events,
+    parse_behavior_lines,
+    read_lines,
+    read_lines_by_path,
+    rejected_lines,
+)
 from shopsignal.workspace import checkpoint, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -76,11 +83,12 @@ def merge_daily_pair_counts(
     The table in ``folder`` starts from the log. Delivered files that it has not yet seen are then merged
     in, in so many ``batches``. The names of the merged files are published together with the counts, so a
     file counts once however often it is offered, and a run that was stopped can simply be repeated.
+    Files at ``deliveries`` are known by their whole paths, so the same name may come again in another folder.
     """
     initial = count_daily_pairs(usable_events(spark, source))
-    lines = delivered_lines(spark, source, deliveries)
+    lines = read_lines_by_path(spark, deliveries) if deliveries else delivered_lines(spark, source)
     folder = folder or scratch_folder(spark, "daily-pairs")
-    table = KeyedTable(spark, folder, initial.schema, DAILY_PAIR, partition_by=["event_date"])
+    table = KeyedTable(spark, folder, initial.schema, DAILY_PAIR, date_column="event_date")
     if not table.exists():
         table.upsert(initial, {_MERGED_FILES: lines.select("file_name").limit(0)})
 
@@ -101,7 +109,7 @@ def _merged_files(table: KeyedTable) -> DataFrame:
 def _merge_files(table: KeyedTable, events: DataFrame, files: DataFrame) -> None:
     """Add the events of these files to the table, reading only the dates that they reach."""
     additions = checkpoint(count_daily_pairs(lookup(events, files, ["file_name"], "left_semi")))
-    stored = table.read().where(F.col("event_date").between(*date_bounds(additions, "event_date")))
+    stored = table.read().where(among_days("event_date", distinct_days(additions, "event_date")))
     table.upsert(add_daily_pairs(stored, additions), {_MERGED_FILES: _merged_files(table).unionByName(files)})
 
 

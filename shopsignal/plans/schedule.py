@@ -20,6 +20,19 @@ TRAINING_RATIO = 0.8
 Mode = Literal["backtest", "submission"]
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """When a model is trained, and how far it looks back.
+
+    ``train_on`` is the first training snapshot, by default ``TRAINING_DAYS`` before the predicted day. Its history
+    has ``training_days``, and that of the prediction ``history_days``.
+    """
+
+    train_on: date | None = None
+    training_days: int | None = None
+    history_days: int = HISTORY_DAYS
+
+
 @dataclass(frozen=True)
 class Schedule:
     """The snapshots that a model learns from, and the one that it predicts."""
@@ -39,13 +52,16 @@ class Schedule:
         return Period(start, self.scoring.label_period.end)
 
 
-def schedule_for(mode: Mode, last_day: date = LAST_DAY, snapshots: int = 1) -> Schedule:
+def schedule_for(
+    mode: Mode, last_day: date = LAST_DAY, snapshots: int = 1, calendar: Calendar = Calendar()
+) -> Schedule:
     """A back-test holds the last day out and predicts it. A submission predicts the day after.
 
-    The submission has one more day of data, which goes into its training histories.
+    The submission has one more day of data, which by default goes into its training histories.
     """
     require_choice("mode", mode, Mode)
     extra_days = int(mode == "submission")
     target = last_day + timedelta(days=extra_days)
-    training = Snapshots(target - timedelta(days=TRAINING_DAYS), TRAINING_DAYS + extra_days, snapshots)
-    return Schedule(training, Snapshots(target, HISTORY_DAYS))
+    train_on = calendar.train_on or target - timedelta(days=TRAINING_DAYS)
+    training_days = TRAINING_DAYS + extra_days if calendar.training_days is None else calendar.training_days
+    return Schedule(Snapshots(train_on, training_days, snapshots), Snapshots(target, calendar.history_days))

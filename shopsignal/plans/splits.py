@@ -1,11 +1,12 @@
 """Jobs that divide the log or the ratings by time."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.functions.dates import Moment
-from shopsignal.operators.splits import profile_split, ratio_cut, tag_periods, tag_sides
+from shopsignal.operators.splits import Period, profile_split, ratio_cut, tag_periods, tag_sides
 from shopsignal.plans.schedule import LAST_DAY, TRAINING_RATIO, schedule_for
 from shopsignal.sources.tables import as_movies, scan_behavior_log, usable_ratings
 
@@ -18,8 +19,19 @@ def split_at_time(spark: SparkSession, source: str, *, cut: Moment = LAST_DAY, i
     return tag_sides(scan_behavior_log(spark, source), cut, include_cut=include_cut)
 
 
-def split_by_ranges(spark: SparkSession, source: str, *, last_day: date = LAST_DAY) -> DataFrame:
-    """Slice the log into the back-test's two histories and two label periods, which overlap."""
+def split_by_ranges(
+    spark: SparkSession,
+    source: str,
+    *,
+    last_day: date = LAST_DAY,
+    starts: Sequence[Moment] = (),
+    ends: Sequence[Moment] = (),
+) -> DataFrame:
+    """Slice the log into the back-test's two histories and two label periods, which overlap.
+
+    With as many ``starts`` as ``ends``, it is sliced into those ranges instead, named ``range_1`` and so on.
+    """
+    chosen = {f"range_{number}": Period(*bounds) for number, bounds in enumerate(zip(starts, ends, strict=True), 1)}
     schedule = schedule_for("backtest", last_day)
     periods = {
         "train_history": schedule.training.history_period,
@@ -27,7 +39,7 @@ def split_by_ranges(spark: SparkSession, source: str, *, last_day: date = LAST_D
         "score_history": schedule.scoring.history_period,
         "holdout": schedule.scoring.label_period,
     }
-    return tag_periods(scan_behavior_log(spark, source), periods)
+    return tag_periods(scan_behavior_log(spark, source), chosen or periods)
 
 
 def split_by_time_ratio(spark: SparkSession, source: str, *, ratio: float = TRAINING_RATIO) -> DataFrame:

@@ -26,11 +26,11 @@ _WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": len(_LABELS) + 1}
 
 @dataclass(frozen=True)
 class Dataset:
-    """The parts of a dataset. One that only serves a rule has no ``training`` examples."""
+    """The parts of a dataset. One for a rule has no ``training``, and only a stored one needs a ``catalog``."""
 
     training: DataFrame | None
     score: DataFrame
-    catalog: DataFrame
+    catalog: DataFrame | None
     truth: DataFrame
 
 
@@ -52,8 +52,8 @@ def load_dataset(
 ) -> Dataset:
     """The folder's newest dataset. Raises ``SchemaError`` if a part is missing or has the wrong layout.
 
-    A model needs vectors of exactly the given features. Without ``for_training`` it is enough that the
-    scoring set has them as columns.
+    Examples have the given features as columns. A model also needs them as the scoring set's vectors, and any
+    stored training vectors must match. Without ``for_training`` the scoring set's columns are enough.
     """
     version = next(published_versions(spark, folder), None)
     if version is None:
@@ -69,7 +69,7 @@ def load_dataset(
 
     def read_examples(part: str) -> DataFrame:
         rows = read(part, id_columns(keys).add("as_of", DateType()))
-        _require_features(part, rows.schema, features, for_training)
+        _require_features(part, rows.schema, features, for_training and (part == "score" or VECTOR in rows.columns))
         return rows.withColumn("label", F.lit(_LABELS[part])) if part in _LABELS else rows
 
     return Dataset(

@@ -3,11 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from shopsignal.functions.dates import among_days, distinct_days
+from shopsignal.sources.files import names_descending
 from shopsignal.sources.versions import new_version, published_versions
 
 WITHDRAWN = "withdrawn"
@@ -19,25 +22,25 @@ _FULL, _CHANGES = "-full", "-changes"
 class KeyedTable:
     """A full copy of the rows, followed by the changes of each later upsert.
 
-    An upsert writes only the rows it is given. After ``max_change_sets`` of them the next one writes a
-    full copy, which bounds what a reader has to merge. Versions before the last full copy are never read.
+    An upsert writes only the rows it is given. After ``max_change_sets`` of them the next one writes a full
+    copy, which bounds what a reader has to merge. If one of the keys is a ``date_column``, which is never null,
+    the rows are partitioned by it, and a full copy is made only of the dates that have changed.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
-    partition_by: Sequence[str] = ()
+    date_column: str | None = None
     max_change_sets: int = 16
 
     def exists(self) -> bool:
         """Whether an upsert has ever been completed."""
-        return bool(self._live_versions())
+        return any(published_versions(self.spark, self.folder))
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later upserts do not change the returned DataFrame."""
-        versions = [self._read_version(path) for path in self._live_versions()]
-        return self._merge(*versions) if versions else self._no_rows()
+        return self._merge(self._full_copy(), self._change_sets()).where(~F.col(WITHDRAWN)).select(*self.schema.names)
 
     def upsert(self, changes: DataFrame, attachments: Mapping[str, DataFrame] | None = None) -> None:
         """Store rows with distinct keys, removing instead those whose ``withdrawn`` column is true.
@@ -47,43 +50,57 @@ class KeyedTable:
         if WITHDRAWN not in changes.columns:
             changes = changes.withColumn(WITHDRAWN, F.lit(False))
         rows = changes.select(*self.schema.names, WITHDRAWN)
-        live = self._live_versions()
-        in_full = not 0 < len(live) <= self.max_change_sets
-        if in_full:
-            rows = self._merge(*map(self._read_version, live), rows).withColumn(WITHDRAWN, F.lit(False))
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        with new_version(self.spark, self.folder, _FULL if in_full else _CHANGES) as path:
-            rows.write.partitionBy(*self.partition_by).parquet(f"{path}/rows")
+        pending = [*self._change_sets(), rows]
+        compacting = len(pending) > self.max_change_sets
+        if compacting:
+            stored = self._full_copy().where(~F.col(WITHDRAWN))
+            if self.date_column:
+                changed = distinct_days(reduce(DataFrame.unionByName, pending), self.date_column)
+                stored = stored.where(among_days(self.date_column, changed))
+            # Newly withdrawn rows stay in this copy, so that a date without other rows still hides its older copy.
+            rows = self._merge(stored, pending)
+        partitions = [self.date_column] if self.date_column else []
+        if partitions:
+            rows = rows.hint("rebalance", *partitions)
+        with new_version(self.spark, self.folder, _FULL if compacting or not self.exists() else _CHANGES) as path:
+            rows.write.partitionBy(*partitions).parquet(f"{path}/rows")
             for name, table in (attachments or {}).items():
                 table.write.parquet(f"{path}/{name}")
 
     def attachment(self, name: str, schema: str) -> DataFrame:
         """A table attached to the latest upsert."""
-        return self.spark.read.schema(schema).parquet(f"{self._live_versions()[-1]}/{name}")
-
-    def _live_versions(self) -> list[str]:
-        live = []
-        for path in published_versions(self.spark, self.folder):
-            live.insert(0, path)
-            if path.endswith(_FULL):
-                break
-        return live
-
-    def _read_version(self, path: str) -> DataFrame:
-        stored = StructType([*self.schema, StructField(WITHDRAWN, BooleanType())])
-        return self.spark.read.schema(stored).parquet(f"{path}/rows")
-
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls)
-
-    def _merge(self, rows: DataFrame, *change_sets: DataFrame) -> DataFrame:
-        if change_sets:
-            keys = list(self.keys)
-            values = F.struct(*(name for name in rows.columns if name not in keys))
-            numbered = [changes.withColumn("version", F.lit(n)) for n, changes in enumerate(change_sets)]
-            changed = reduce(DataFrame.unionByName, numbered)
-            latest = changed.groupBy(keys).agg(F.max_by(values, "version").alias("latest"))
-            rows = rows.join(changed, keys, "left_anti").unionByName(latest.select(*keys, "latest.*"))
-        return rows.where(~F.col(WITHDRAWN)).select(*self.schema.names)
+        return self.spark.read.schema(schema).parquet(f"{next(published_versions(self.spark, self.folder))}/{name}")
+
+    def _change_sets(self) -> list[DataFrame]:
+        """The changes since the last full copy, oldest first."""
+        paths = takewhile(lambda path: path.endswith(_CHANGES), published_versions(self.spark, self.folder))
+        return [self._read_version(path) for path in paths][::-1]
+
+    def _full_copy(self) -> DataFrame:
+        """The newest full copy of the table, or of each of its dates."""
+        copies, seen = [], set()
+        for path in filter(lambda path: path.endswith(_FULL), published_versions(self.spark, self.folder)):
+            if not self.date_column:
+                return self._read_version(path)
+            if dates := {name for name in names_descending(self.spark, f"{path}/rows") if "=" in name} - seen:
+                copies.append(self._read_version(path, *sorted(dates)))
+                seen |= dates
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema()]
+        return reduce(DataFrame.unionByName, copies or [self.spark.range(0).select(*nulls)])
+
+    def _read_version(self, path: str, *partitions: str) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema()).option("basePath", f"{path}/rows")
+        return reader.parquet(*(f"{path}/rows/{name}" for name in partitions or [""]))
+
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, StructField(WITHDRAWN, BooleanType())])
+
+    def _merge(self, rows: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
+        if not change_sets:
+            return rows
+        keys = list(self.keys)
+        values = F.struct(*(name for name in rows.columns if name not in keys))
+        numbered = [changes.withColumn("version", F.lit(n)) for n, changes in enumerate(change_sets)]
+        changed = reduce(DataFrame.unionByName, numbered)
+        latest = changed.groupBy(keys).agg(F.max_by(values, "version").alias("latest"))
+        return rows.join(changed, keys, "left_anti").unionByName(latest.select(*keys, "latest.*"))

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -46,6 +47,8 @@ LINES = columns(line=StringType())
 
 # The column in which a dataset holds each row's features as one vector.
 VECTOR = "features"
+# The column in which events carry their UTC date, if their source declares one.
+PARTITION_DATE = "partition_date"
 
 TABLES = {
     "behavior_log": BEHAVIOR_LOG,
@@ -56,7 +59,14 @@ TABLES = {
     "account_lines": LINES,
 }
 
-_WIDENS_TO = {ByteType: LongType(), ShortType: LongType(), IntegerType: LongType(), FloatType: DoubleType()}
+# A time without a zone is read as UTC.
+_WIDENS_TO = {
+    ByteType: LongType(),
+    ShortType: LongType(),
+    IntegerType: LongType(),
+    FloatType: DoubleType(),
+    TimestampNTZType: TimestampType(),
+}
 
 
 def require_columns(table: str, found: StructType, declared: StructType) -> None:

@@ -2,35 +2,35 @@
 
 A *source* says where the tables are: a folder that holds ``NAME.parquet`` for each (a file or a folder
 of files), or ``database:NAME`` for a database of the session's catalog, such as a Hive metastore.
+If the behavior log is partitioned by the UTC date of ``ts``, add ``?date_column=COLUMN`` to the source. Batch jobs
+then open only the dates that they need.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from shopsignal.sources.files import file_stream, is_folder
-from shopsignal.sources.schemas import TABLES, require_columns
+from shopsignal.sources.schemas import PARTITION_DATE, TABLES, require_columns
 
 _DATABASE = "database:"
+_DATE_COLUMN = "?date_column="
 
 
 def read_table(spark: SparkSession, source: str, name: str, schema: StructType | None = None) -> DataFrame:
     """An input table in its declared schema, or in the given one. Columns bind by name; others are left out."""
-    declared = _checked_schema(spark, source, name, schema or TABLES[name])
-    if database := _database(source):
-        return spark.table(f"{database}.{name}").to(declared)
-    return spark.read.schema(declared).parquet(f"{source}/{name}.parquet").select(*declared.names)
+    return _read(spark, source, name, schema or TABLES[name])
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of its present and future files."""
-    declared = _checked_schema(spark, source, name, TABLES[name])
-    reader = file_stream(spark, files_per_batch)
-    if database := _database(source):
-        return reader.table(f"{database}.{name}").to(declared)
-    path = f"{source}/{name}.parquet"
+    stored, reader = _stored(spark, source, name).schema, file_stream(spark, files_per_batch)
+    columns, place = _declared_columns(name, stored, TABLES[name]), _place(source, name)
+    if str(source).startswith(_DATABASE):
+        return reader.table(place).select(*columns)
     # A stream takes a single file only if its path is written as a pattern.
-    pattern = path if is_folder(spark, path) else f"{source}/{{{name}.parquet}}"
-    return reader.schema(declared).parquet(pattern).select(*declared.names)
+    pattern = place if is_folder(spark, place) else f"{place.rpartition('/')[0]}/{{{name}.parquet}}"
+    return reader.schema(TABLES[name]).parquet(pattern).select(*TABLES[name].names)
 
 
 def scan_behavior_log(spark: SparkSession, source: str) -> DataFrame:
@@ -49,8 +49,10 @@ def scan_ratings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def usable_events(spark: SparkSession, source: str) -> DataFrame:
-    """The log rows that name a user, an item and a time."""
-    return only_usable(scan_behavior_log(spark, source))
+    """The log rows that name a user, an item and a time, with the ``PARTITION_DATE`` if the source declares one."""
+    date_column = str(source).partition(_DATE_COLUMN)[2]
+    dates = [F.col(date_column).cast("date").alias(PARTITION_DATE)] if date_column else []
+    return only_usable(_read(spark, source, "behavior_log", TABLES["behavior_log"], *dates))
 
 
 def stream_usable_events(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
@@ -73,13 +75,35 @@ def only_usable(rows: DataFrame) -> DataFrame:
     return rows.where("user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL")
 
 
-def _database(source: str) -> str | None:
-    return str(source).removeprefix(_DATABASE) if str(source).startswith(_DATABASE) else None
+def _read(spark: SparkSession, source: str, name: str, declared: StructType, *further: Column) -> DataFrame:
+    stored = _stored(spark, source, name)
+    columns = _declared_columns(name, stored.schema, declared)
+    if str(source).startswith(_DATABASE):
+        return stored.select(*columns, *further)
+    # Files are read in the declared types, so that no conversion keeps a filter from reaching them.
+    schema = StructType([*declared, *(field for field in stored.schema if field.name not in declared.names)])
+    return spark.read.schema(schema).parquet(_place(source, name)).select(*declared.names, *further)
 
 
-def _checked_schema(spark: SparkSession, source: str, name: str, declared: StructType) -> StructType:
-    """The declared schema, once the stored one is known to fit. Spark would read a missing column as nulls."""
-    database = _database(source)
-    stored = spark.table(f"{database}.{name}") if database else spark.read.parquet(f"{source}/{name}.parquet")
-    require_columns(name, stored.schema, declared)
-    return declared
+def _place(source: str, name: str) -> str:
+    """A table's name in the catalog, or its path."""
+    location = str(source).partition(_DATE_COLUMN)[0]
+    if location.startswith(_DATABASE):
+        return f"{location.removeprefix(_DATABASE)}.{name}"
+    return f"{location}/{name}.parquet"
+
+
+def _stored(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return (spark.table if str(source).startswith(_DATABASE) else spark.read.parquet)(_place(source, name))
+
+
+def _declared_columns(name: str, stored: StructType, declared: StructType) -> list[Column]:
+    """The stored columns in their declared types, if they fit. Spark would read a missing one as nulls."""
+    require_columns(name, stored, declared)
+    as_utc = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {0})) AS {0}"
+    return [
+        F.expr(as_utc.format(field.name))
+        if stored[field.name].dataType == TimestampNTZType()
+        else F.col(field.name).cast(field.dataType)
+        for field in declared
+    ]

@@ -19,6 +19,11 @@ def read_lines(spark: SparkSession, location: str, line_end: str | None = None)
     return _with_file_name(spark.read.text(str(location), lineSep=line_end))
 
 
+def read_lines_by_path(spark: SparkSession, location: str) -> DataFrame:
+    """``read_lines`` with each file's whole path as its ``file_name``, which tells apart files in different folders."""
+    return spark.read.text(str(location)).selectExpr("_metadata.file_path AS file_name", "value AS line")
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``read_lines`` as a stream of a folder's present and future files."""
     return _with_file_name(file_stream(spark, files_per_batch).text(str(folder)))

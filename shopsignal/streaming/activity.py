@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.behavior import PAIR, PURCHASE, USER, behavior_counts, conversion, has_behavior
 from shopsignal.functions.dates import epoch_day, utc_date
-from shopsignal.operators.catalog import restrict_to_catalog
+from shopsignal.operators.catalog import restrict_stream_to_catalog
 from shopsignal.operators.features import pair_affinity
 from shopsignal.operators.snapshots import Snapshots
 from shopsignal.plans.schedule import HISTORY_DAYS, LAST_DAY
@@ -35,7 +35,7 @@ def stream_item_daily_activity(
         .agg(F.count("*").alias("event_cnt"), *behavior_counts())
         .withColumn("conversion", conversion())
     )
-    table = KeyedTable(spark, f"{folder}/table", days.schema, keys)
+    table = KeyedTable(spark, f"{folder}/table", days.schema, keys, "event_date")
     publish_changes(days, folder, table.upsert, every_seconds)
     return table.read()
 
@@ -82,18 +82,15 @@ def stream_decayed_affinity(
 ) -> DataFrame:
     """Keep the catalog pairs' implicit ratings current for the coming midnight, ``as_of``.
 
-    Ages are measured from that midnight, so each needs a ``folder`` of its own.
+    Ages are measured from that midnight, so each ``as_of`` and ``history_days`` has a subfolder of ``folder`` and
+    reads the log afresh. For the next night, start the job again with the next date.
     """
-    folder = folder or scratch_folder(spark, "affinity")
-    history = Snapshots(as_of, history_days).history(stream_usable_events(spark, source, files_per_batch))
-    ratings = pair_affinity(history).drop("as_of")
-    table = KeyedTable(spark, f"{folder}/table", ratings.schema, PAIR)
+    folder = f"{folder or scratch_folder(spark, 'affinity')}/{history_days}-days-to-{as_of}"
     catalog = scan_item_catalog(spark, source)
-
-    def publish(changed: DataFrame) -> None:
-        table.upsert(restrict_to_catalog(changed, catalog))
-
-    publish_changes(ratings, folder, publish, every_seconds)
+    events = restrict_stream_to_catalog(stream_usable_events(spark, source, files_per_batch), catalog)
+    ratings = pair_affinity(Snapshots(as_of, history_days).history(events)).drop("as_of")
+    table = KeyedTable(spark, f"{folder}/table", ratings.schema, PAIR)
+    publish_changes(ratings, folder, table.upsert, every_seconds)
     return table.read()
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.behavior import CART, PAIR, PURCHASE, USER, has_behavior
-from shopsignal.functions.dates import is_midnight, utc_date
-from shopsignal.operators.catalog import restrict_to_catalog
+from shopsignal.functions.dates import among_days, distinct_days, is_midnight, utc_date
+from shopsignal.operators.catalog import restrict_stream_to_catalog
 from shopsignal.operators.joins import lookup
-from shopsignal.operators.splits import date_bounds
 from shopsignal.plans.schedule import HISTORY_DAYS
 from shopsignal.sources.keyed_table import WITHDRAWN, KeyedTable
 from shopsignal.sources.tables import scan_item_catalog, stream_usable_events
@@ -41,7 +40,7 @@ def stream_cart_labels(
         .where("carted")
         .select(*_CART_KEYS, F.isnotnull("first_purchase_ts").cast("int").alias("label"), "first_purchase_ts")
     )
-    table = KeyedTable(spark, f"{folder}/table", labels.schema, _CART_KEYS)
+    table = KeyedTable(spark, f"{folder}/table", labels.schema, _CART_KEYS, "cart_date")
     publish_changes(labels, folder, table.upsert, every_seconds)
     return table.read()
 
@@ -63,9 +62,9 @@ def stream_abandoned_carts(
     """
     folder = folder or scratch_folder(spark, "abandoned-carts")
     carted, bought = has_behavior(CART), has_behavior(PURCHASE)
+    events = stream_usable_events(spark, source, files_per_batch).where(carted | bought)
     activity = (
-        stream_usable_events(spark, source, files_per_batch)
-        .where(carted | bought)
+        restrict_stream_to_catalog(events, scan_item_catalog(spark, source))
         .withColumn("cart_date", utc_date("ts"))
         .groupBy(*_CART_KEYS)
         .agg(
@@ -74,17 +73,16 @@ def stream_abandoned_carts(
             F.max(F.when(bought, F.col("ts"))).alias("last_purchase_ts"),
         )
     )
-    days = KeyedTable(spark, f"{folder}/days", activity.schema, _CART_KEYS, partition_by=["cart_date"])
-    abandoned = KeyedTable(spark, f"{folder}/table", activity.drop("last_purchase_ts").schema, _CART_KEYS)
-    catalog = scan_item_catalog(spark, source)
+    days = KeyedTable(spark, f"{folder}/days", activity.schema, _CART_KEYS, "cart_date")
+    abandoned = KeyedTable(spark, f"{folder}/table", activity.drop("last_purchase_ts").schema, _CART_KEYS, "cart_date")
 
     def publish(changed: DataFrame) -> None:
-        days.upsert(restrict_to_catalog(changed, catalog))
-        earliest, latest = date_bounds(changed, "cart_date")
-        reach = history_days - 1
-        nearby = days.read().where(F.col("cart_date").between(earliest - reach, latest + reach))
+        days.upsert(changed)
+        affected = {day + later for day in distinct_days(changed, "cart_date") for later in range(history_days)}
+        needed = {day - earlier for day in affected for earlier in range(history_days)}
+        nearby = days.read().where(among_days("cart_date", needed))
         verdicts = mark_withdrawn(lookup(nearby, changed.select(*USER).distinct(), USER, "left_semi"), history_days)
-        abandoned.upsert(verdicts.where(F.col("cart_date") >= earliest))
+        abandoned.upsert(verdicts.where(among_days("cart_date", affected)))
 
     publish_changes(activity, folder, publish, every_seconds)
     return abandoned.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopsignal.operators.catalog import restrict_to_catalog
+from shopsignal.operators.catalog import restrict_stream_to_catalog
 from shopsignal.sources.tables import scan_item_catalog, stream_table
 from shopsignal.sources.text import accepted_events, parse_behavior_lines, rejected_lines, stream_lines
 from shopsignal.streaming.runner import FILES_PER_BATCH, run_streams
@@ -30,7 +30,7 @@ def stream_catalog_events(
     else:
         lines = stream_table(spark, source, "behavior_lines", files_per_batch)
     parsed = parse_behavior_lines(lines)
-    events = restrict_to_catalog(accepted_events(parsed), scan_item_catalog(spark, source))
+    events = restrict_stream_to_catalog(accepted_events(parsed), scan_item_catalog(spark, source))
 
     def append(rows: DataFrame, table: str) -> DataStreamWriter:
         return rows.writeStream.format("parquet").options(

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from shopsignal import cli
-from shopsignal.plans import statistics, statistics_sql
+from shopsignal.plans import purchase_model, statistics, statistics_sql
 from tests.compare import assert_matches_sql
 
 
@@ -26,6 +26,17 @@ def test_arguments_take_the_types_of_the_jobs_parameters():
     }
 
 
+def test_groups_of_settings_are_plain_options(spark, monkeypatch):
+    def stop(spark, source, schedule, rating, features):
+        raise InterruptedError(schedule.training.first, features.factorization.rank)
+
+    monkeypatch.setattr(purchase_model, "pair_dataset", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        cli.run(spark, **parse("purchase-model-backtest tables --train-on 2014-12-16 --rank 4 --max-depth 3"))
+    assert stopped.value.args == (date(2014, 12, 16), 4)
+    assert parse("nearest-users tables --hot-limit none")["hot_limit"] is None
+
+
 def test_an_unknown_choice_is_refused():
     with pytest.raises(SystemExit):
         parse("backtest-stored-pairs datasets --classifier guesswork")

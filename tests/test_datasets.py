@@ -49,19 +49,25 @@ def test_all_pair_features_match_their_sql(pair_examples, awkward_source):
 def test_vectors_are_the_named_features_and_finite(stored_pairs, stored_users):
     for dataset, names in ((stored_pairs, PAIR_FEATURES), (stored_users, USER_FEATURES)):
         for examples in (dataset.training, dataset.score):
-            rows = examples.collect()
+            rows = with_vector(examples, names).collect()
             vectors = np.array([row.features.toArray() for row in rows])
             assert np.isfinite(vectors).all()
             assert np.array_equal(vectors, [[row[name] for name in names] for row in rows])
 
 
+def test_only_training_pairs_are_stored_without_vectors(stored_pairs, stored_users):
+    parts = (stored_pairs.training, stored_pairs.score, stored_users.training, stored_users.score)
+    assert ["features" in part.columns for part in parts] == [False, True, True, True]
+
+
 def test_the_cart_rule_reads_a_full_pair_dataset(spark, awkward_source, folder, stored_pairs):
     metrics = cart_rule.backtest_stored_rule(spark, folder, kind="pairs-affinity")
     assert_matches_sql(metrics, awkward_source, cart_rule_sql.CART_RULE_BACKTEST)
 
 
 def test_scoring_features_can_see_all_events(spark, awkward_source, stored_pairs, stored_users):
-    score = datasets.pair_dataset(spark, awkward_source, schedule_for("backtest"), "affinity", "all").score
+    options = datasets.FeatureOptions(scoring_events="all")
+    score = datasets.pair_dataset(spark, awkward_source, schedule_for("backtest"), "affinity", options).score
     per_pair = ("user_id", "item_id", *PAIR_FEATURES[54:])
     expected = stored_pairs.score.select(*per_pair).join(stored_users.score.select(*USER, *USER_FEATURES), "user_id")
     assert_same_table(score.select(*expected.columns).toArrow(), expected.toArrow())

@@ -8,18 +8,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.operators.classifiers import CLASSIFIERS, draw_training_sample, fit_classifier
-from shopsignal.operators.factorization import als_scores
+from shopsignal.operators.classifiers import CLASSIFIERS, Training, draw_training_sample, fit_classifier
+from shopsignal.operators.factorization import Factorization, als_scores
 from shopsignal.plans import buyer_model, cart_rule_sql, features, features_sql, labels, purchase_model
 from shopsignal.plans.common_sql import CATALOG_TRUTH, dates, history, purchases
+from shopsignal.plans.datasets import FeatureOptions, load_pair_dataset
 from shopsignal.plans.datasets_sql import BUILD_USER_DATASET
 from shopsignal.plans.ingest_sql import DELIVERED_EVENTS
 from shopsignal.plans.labels_sql import SLIDING_PAIR_SNAPSHOTS
 from shopsignal.plans.rankings_sql import CANDIDATE_SCREENS
+from shopsignal.plans.schedule import Calendar
 from shopsignal.sources.exports import read_predictions
 from shopsignal.sources.tables_sql import USABLE_EVENTS
 from shopsignal.streaming.activity_sql import COMING_MIDNIGHT_AFFINITY
 from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.inputs import add_file, awkward_tables
 
 SCORING_PAIRS = f"""
 SELECT user_id, item_id, open_cart, coalesce(bought, 0) AS bought
@@ -55,7 +58,8 @@ def points(spark, label):
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_each_classifier_learns_a_planted_rule(spark, name):
     examples = points(spark, "int(x > 0)")
-    model = fit_classifier(draw_training_sample(examples.where("id < 300"), ["id"], ["x", "y"], rate=1.0), name)
+    sample = draw_training_sample(examples.where("id < 300"), ["id"], ["x", "y"], Training(negative_rate=1.0))
+    model = fit_classifier(sample, name)
     assert model.classify(examples.where("id >= 300"), ["label"]).where("prediction = label").count() >= 95
 
 
@@ -74,7 +78,7 @@ def test_collaborative_scores_follow_the_affinity_without_copying_it(spark, smal
     assert 0 < np.sqrt(((fitted.score - fitted.affinity) ** 2).mean()) <= fitted.affinity.std() / 4
 
 
-def test_split_ids_and_separate_snapshots_are_all_fitted(spark):
+def test_wide_ids_and_separate_snapshots_are_all_fitted(spark):
     days = [date(2014, 12, 1), date(2014, 12, 2)]
     rows = [
         (day, user << 32, item << 32, (1 + (user + shift) % 3) * (1.0 + (item + shift) % 4))
@@ -83,11 +87,57 @@ def test_split_ids_and_separate_snapshots_are_all_fitted(spark):
         for item in range(12)
     ]
     ratings = spark.createDataFrame(rows, "as_of date, user_id long, item_id long, affinity double")
-    scores = als_scores(ratings, rank=2, iterations=8, ratings_per_slot=15)
+    scores = als_scores(ratings, Factorization(rank=2, iterations=8))
     assert rows_of(scores.drop("score")) == sorted(rows)
     assert scores.where("abs(score - affinity) > 0.3").isEmpty()
 
 
+def test_spreading_hot_ids_over_blocks_changes_no_score(spark):
+    ratings = spark.range(60 * 8).selectExpr(
+        "date '2014-12-01' AS as_of", "id DIV 8 AS user_id", "id % 8 AS item_id", "2 + sin(id * id) AS affinity"
+    )
+
+    def matrix(**layout):
+        scores = als_scores(ratings, Factorization(rank=2, iterations=3), **layout)
+        return np.reshape(rows_of(scores, "user_id", "item_id", "score"), (60, 8, 3))[:, :, 2]
+
+    spread = matrix(block_ratings=28)
+    assert np.linalg.matrix_rank(spread, tol=1e-9) == 2
+    np.testing.assert_allclose(spread, matrix(), atol=1e-9)
+
+
+def test_tree_settings_reach_the_model(spark):
+    training = Training(negative_rate=0.5, trees=3, max_depth=2, max_bins=8)
+    sample = draw_training_sample(points(spark, "int(x * y > 0)"), ["id"], ["x", "y"], training)
+    assert 70 < sample.counts.negatives < 130
+    for name in ("boosted_trees", "random_forest"):
+        model = fit_classifier(sample, name, training).model
+        assert (len(model.trees), max(tree.depth for tree in model.trees), model.getMaxBins()) == (3, 2, 8)
+
+
+def test_the_purchase_model_takes_dates_screens_and_settings(spark, small_source, tmp_path):
+    lists = purchase_model.purchase_model_backtest(
+        spark,
+        small_source,
+        folder=str(tmp_path),
+        screens=["open_cart"],
+        calendar=Calendar(train_on=date(2014, 12, 17), training_days=5),
+        features=FeatureOptions(skip_one_time_purchases=True, factorization=Factorization(rank=1, iterations=2)),
+        training=Training(negative_rate=0.0),
+    )
+    # With no negative to learn from, every pair is classified as a purchase and only the screen selects.
+    assert lists.first().candidates == sum(run_sql(small_source, CANDIDATE_SCREENS)["open_cart"].to_pylist())
+    stored = load_pair_dataset(spark, str(tmp_path), "backtest", "als").training.toPandas()
+    assert set(stored.as_of) == {date(2014, 12, 17)} and stored.ui_first_age_days.max() < 5
+    assert set(stored[stored.ui_purchase_cnt_30d == 1].affinity) == {0}
+
+
+def test_the_buyer_model_needs_no_catalog(spark, tmp_path):
+    add_file(tmp_path, "behavior_log", awkward_tables()["behavior_log"])
+    stump = Training(trees=1, max_depth=2)
+    assert buyer_model.predict_buying_users(spark, str(tmp_path), snapshots=2, training=stump).count() > 0
+
+
 @pytest.mark.parametrize(
     ("job", "lift", "recall"),
     [

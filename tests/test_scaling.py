@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignal.functions.dates import utc_date
 from shopsignal.operators.joins import lookup, tiled_join
 from shopsignal.operators.ranking import top_per_group, top_rows, with_position
-from shopsignal.plans import cart_rule, datasets, features, labels, statistics
+from shopsignal.plans import cart_rule, datasets, features, labels, neighbors, statistics
 from shopsignal.plans.schedule import schedule_for
 from shopsignal.session import overridden
-from tests.compare import rows_of
+from shopsignal.sources.tables import scan_behavior_log
+from tests.compare import assert_same_table, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -104,6 +106,22 @@ def test_a_top_list_merged_in_levels(spark, scored):
     assert rows_of(best, "rank", "id") == list(enumerate(BEST_FIRST[:120], 1))
 
 
+def test_a_top_list_of_very_many_tasks_is_not_merged_in_one_step(spark, capsys):
+    rows = spark.range(0, 10**9, 1, 20_000).selectExpr("id", "id * 7919 % 101 AS score")
+    with overridden(spark, {"spark.sql.shuffle.partitions": 200}):
+        plan = plan_of(top_rows(rows, ["score", "id"], 99_999), capsys)
+    assert re.search(r"Exchange hashpartitioning\(.*, 200\)", plan)
+
+
+def test_a_declared_date_column_prunes_partitions(spark, awkward_source, tmp_path, capsys):
+    log = scan_behavior_log(spark, awkward_source).withColumn("day", utc_date("ts"))
+    log.write.partitionBy("day").parquet(f"{tmp_path}/behavior_log.parquet")
+    for job in (features.event_recency_weights, labels.label_pairs, neighbors.bottom_k_sketch):
+        result = job(spark, f"{tmp_path}?date_column=day")
+        assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ <= 2014-12", plan_of(result, capsys))
+        assert_same_table(result.toArrow(), job(spark, awkward_source).toArrow())
+
+
 def test_group_lists_longer_than_sparks_own_cut(scored):
     best = top_per_group(scored, ["side"], [F.desc("score"), "id"], 1200).where("side = 1")
     assert rows_of(best, "rank", "id") == list(enumerate([key for key in BEST_FIRST if key % 2][:1200], 1))

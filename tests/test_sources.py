@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shopsignal.plans import followers, ingest, ingest_sql, labels, walks
-from shopsignal.sources.exports import read_predictions
+from shopsignal.sources.exports import read_predictions, write_log
 from shopsignal.sources.keyed_table import KeyedTable
 from shopsignal.sources.schemas import SchemaError
 from shopsignal.sources.tables import scan_behavior_log, scan_item_catalog
@@ -34,6 +34,16 @@ def test_columns_bind_by_name_and_narrow_integers_widen(spark, tmp_path):
     assert rows_of(catalog) == [(1, "g", 2)]
 
 
+def test_times_without_a_zone_are_utc(spark, tmp_path):
+    source = write_source(tmp_path / "zoned", behavior_log=[event(1, 2, 1, "2014-12-18 23:30:00.000001")])
+    zoned = pq.read_table(f"{source}/behavior_log.parquet")
+    pq.write_table(zoned.set_column(5, "ts", zoned["ts"].cast(pa.timestamp("us"))), tmp_path / "behavior_log.parquet")
+    spark.sql("CREATE DATABASE zoneless")
+    spark.read.parquet(str(tmp_path / "behavior_log.parquet")).write.saveAsTable("zoneless.behavior_log")
+    for zoneless in (str(tmp_path), "database:zoneless"):
+        assert rows_of(scan_behavior_log(spark, zoneless)) == rows_of(scan_behavior_log(spark, source))
+
+
 def test_a_database_can_be_the_source(spark, awkward_source):
     spark.sql("CREATE DATABASE shop")
     scan_item_catalog(spark, awkward_source).write.saveAsTable("shop.item_catalog")
@@ -79,6 +89,12 @@ def test_the_log_export_is_plain_csv_in_utc(spark, tmp_path):
     assert text == "1,2,, G1,,2014-12-18 23:30:00.000001\n"
 
 
+def test_exported_log_files_have_a_bounded_size(spark, awkward_source, tmp_path):
+    log = scan_behavior_log(spark, awkward_source)
+    per_file = write_log(log, str(tmp_path), rows_per_file=500).groupBy("_metadata.file_name").count()
+    assert rows_of(per_file.agg(F.max("count"), F.sum("count"))) == [(500, log.count())]
+
+
 def test_an_edge_file_gives_vertices_and_a_count_of_malformed_lines(spark, tmp_path, caplog):
     # The two malformed lines are made up for this test.
     (tmp_path / "edges.txt").write_text("# a comment\n\n1 2\n2\t3\n4\n5,6\n")
@@ -124,6 +140,29 @@ def test_a_keyed_table_inserts_replaces_withdraws_and_compacts(spark, tmp_path):
     assert all(latest in file for file in table.read().inputFiles())
 
 
+def test_compaction_leaves_unchanged_dates_alone(spark, tmp_path):
+    def changes(rows):
+        listed = spark.sql(f"SELECT * FROM VALUES {rows} AS changes(day, id, withdrawn)")
+        return listed.withColumn("day", F.expr("make_date(2014, 12, day)"))
+
+    schema = changes("(1, 1, false)").drop("withdrawn").schema
+    table = KeyedTable(spark, str(tmp_path), schema, ["day", "id"], "day", max_change_sets=1)
+    for rows in ("(1, 1, false), (2, 2, false), (3, 3, false)", "(1, 1, true)", "(3, 4, false)"):
+        table.upsert(changes(rows))
+    assert rows_of(table.read(), "id") == [(2,), (3,), (4,)]
+    compacted = Path(next(published_versions(spark, str(tmp_path))))
+    assert sorted(path.name for path in compacted.glob("rows/day=*")) == ["day=2014-12-01", "day=2014-12-03"]
+
+
+def test_files_of_one_name_in_different_folders_both_count(spark, empty_source, tmp_path):
+    for day in (19, 20, 20):
+        inbox = tmp_path / f"in{day}"
+        inbox.mkdir(exist_ok=True)
+        (inbox / "hour-08.csv").write_text(f"1,2,4,,,2014-12-{day} 08:15:02\n")
+        merged = ingest.merge_daily_pair_counts(spark, empty_source, folder=f"{tmp_path}/table", deliveries=str(inbox))
+    assert [(day.day, events) for day, events in rows_of(merged, "event_date", "event_cnt")] == [(19, 1), (20, 1)]
+
+
 def test_daily_counts_survive_a_failed_merge_and_repeated_files(spark, tmp_path, monkeypatch):
     tables = awkward_tables()
     delivered = tables["behavior_lines"]

@@ -3,15 +3,17 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shopsignal.operators.catalog import restrict_stream_to_catalog, restrict_to_catalog
 from shopsignal.plans.ingest_sql import LOAD_BEHAVIOR_LINES
 from shopsignal.sources.keyed_table import KeyedTable
-from shopsignal.sources.tables import scan_behavior_log
+from shopsignal.sources.tables import scan_behavior_log, scan_item_catalog
 from shopsignal.streaming import activity, activity_sql, carts, carts_sql, deliveries, deliveries_sql
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_table, rows_of
 from tests.inputs import add_file, awkward_tables, event, write_source
 
 STATEFUL_JOBS = [
@@ -69,6 +71,36 @@ def test_late_purchases_add_and_withdraw_abandoned_carts(spark, tmp_path):
     assert listed_after(event(1, 11, 4, "2014-12-17 08:00")) == [(10,)]
 
 
+def test_the_next_midnight_gets_fresh_ratings_and_state_holds_only_catalog_items(spark, tmp_path):
+    log = [
+        event(1, 10, 1, "2014-12-18 09:00"),
+        event(1, 10, 1, "2014-12-19 09:00"),
+        event(1, 99, 1, "2014-12-18 09:00"),
+    ]
+    source = write_source(tmp_path / "in", behavior_log=log, item_catalog=[(10, None, None)])
+    for day, events in ((19, 1), (20, 2)):
+        ratings = activity.stream_decayed_affinity(spark, source, folder=f"{tmp_path}/state", as_of=date(2014, 12, day))
+        assert rows_of(ratings, "item_id", "event_cnt") == [(10, events)]
+    assert spark.read.format("statestore").load(f"{tmp_path}/state/17-days-to-2014-12-20/progress").count() == 1
+
+
+def test_a_very_late_event_leaves_the_dates_in_between_alone(spark, tmp_path):
+    log = [event(1, 10, 3, "2014-06-15 09:00")]
+    source = write_source(tmp_path / "in", behavior_log=log, item_catalog=[(10, None, None)])
+    carts.stream_abandoned_carts(spark, source, folder=f"{tmp_path}/state")
+    # The file is spoiled on purpose, so that the next batch fails if it reads this date.
+    (unrelated,) = tmp_path.glob("state/days/*/rows/cart_date=2014-06-15/*.parquet")
+    unrelated.write_text("not Parquet")
+    add_file(source, "behavior_log", [event(1, 10, 3, "2014-01-01 09:00"), event(1, 10, 3, "2014-12-18 09:00")])
+    assert carts.stream_abandoned_carts(spark, source, folder=f"{tmp_path}/state").isEmpty()
+
+
+def test_a_catalog_too_large_to_broadcast_filters_alike(spark, awkward_source):
+    log, catalog = scan_behavior_log(spark, awkward_source), scan_item_catalog(spark, awkward_source)
+    salted = restrict_stream_to_catalog(log, catalog, max_broadcast_rows=0)
+    assert_same_table(salted.toArrow(), restrict_to_catalog(log, catalog).toArrow())
+
+
 def test_delivered_lines_are_appended_once_across_restarts(spark, tmp_path):
     tables = awkward_tables()
     lines = tables["behavior_lines"]

@@ -10,14 +10,17 @@ from shopsignal.llm.batches import expand_ranges, mix, plain_words, small_batche
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 DIMENSIONS = 8
+# Pooling keeps so many maxima of each filter, which tells a stray word from a text that is full of them.
+PEAKS = 3
 # A word's embedding sums one row for the word and one for each of these beginnings, in bytes. Inflected forms
 # thereby share what is learned, and a collision in one row does little harm.
 PREFIXES = (4, 5, 6, 7)
 
 _BUCKET_BITS = 19
-# Rows of zeros follow each text, so that no filter sees two texts and even an empty text has a window.
+# Rows of zeros follow each text, so that no filter sees two texts and even an empty text has its peaks.
 _PADDING = 1 << _BUCKET_BITS
-_GAP = max(WIDTHS)
+_OVERHANG = max(WIDTHS) - 1
+_GAP = _OVERHANG + PEAKS
 
 
 class TextCnn(NamedTuple):
@@ -30,8 +33,7 @@ class TextCnn(NamedTuple):
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is of the positive class."""
         rows, bounds = _encode(texts)
-        cuts = np.stack([bounds[:-1], bounds[1:] - _GAP + 1], axis=1).ravel()[:-1]
-        pooled = np.maximum.reduceat(self.convolve(self.embed(rows)), cuts, axis=1)[:, ::2]
+        _, pooled = _pool(self.convolve(self.embed(rows)), bounds)
         return self.classify(pooled)
 
     def embed(self, rows: np.ndarray) -> np.ndarray:
@@ -40,7 +42,7 @@ class TextCnn(NamedTuple):
 
     def convolve(self, vectors: np.ndarray) -> np.ndarray:
         """Each filter's response at each position. It is 0 on padding, so the maximum over a text is rectified."""
-        count = len(vectors) - _GAP + 1
+        count = len(vectors) - _OVERHANG
         return np.concatenate(
             [sum(tap @ vectors[shift : shift + count].T for shift, tap in enumerate(taps)) for taps in self.filters]
         )
@@ -53,7 +55,7 @@ class TextCnn(NamedTuple):
 def train_text_cnn(examples: pa.Table, steps: int = 500, batch: int = 32, seed: int = 0) -> TextCnn:
     """Fit the network to a table of ``text`` and ``label`` (0 or 1), by AdaGrad on batches of both classes alike.
 
-    Under max pooling only one window per filter gets a gradient, so from a random start the network would
+    Under max pooling only a few windows per filter get a gradient, so from a random start the network would
     hardly find one word among thousands. One embedding dimension therefore starts as each bucket's evidence for
     the positive class. With fewer than two classes nothing can be learned, and all texts get the smoothed share
     of positives, which is below a half if there are none.
@@ -61,7 +63,7 @@ def train_text_cnn(examples: pa.Table, steps: int = 500, batch: int = 32, seed:
     random = np.random.default_rng(seed)
     labels = examples["label"].to_numpy()
     filters = [random.normal(0, 0.1, (width, FILTERS_PER_WIDTH, DIMENSIONS)).astype(np.float32) for width in WIDTHS]
-    output = np.zeros(len(WIDTHS) * FILTERS_PER_WIDTH + 1)
+    output = np.zeros(len(WIDTHS) * FILTERS_PER_WIDTH * PEAKS + 1)
     network = TextCnn(np.zeros((_PADDING + 1, DIMENSIONS), np.float32), filters, output)
     if len(set(labels)) < 2:
         output[-1] = np.log((labels.sum() + 0.1) / ((1 - labels).sum() + 0.9))
@@ -73,7 +75,7 @@ def train_text_cnn(examples: pa.Table, steps: int = 500, batch: int = 32, seed:
     for taps in filters:
         taps[:, 0, 0] = 1 / len(taps)
     output[:-1] = random.normal(0, 0.1, len(output) - 1)
-    output[0], output[-1] = 2, -4
+    output[:PEAKS], output[-1] = 1, -4
 
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     squares = [np.full(part.shape, 0.1, np.float32) for part in (network.embeddings, *filters, output)]
@@ -99,6 +101,17 @@ def _encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, bounds
 
 
+def _pool(responses: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each filter peaks, by peak and then by text, and the responses there, as one column per text."""
+    left, filters = responses.copy(), np.arange(len(responses))
+    texts = [left[:, start : end - _OVERHANG] for start, end in zip(bounds, bounds[1:])]
+    peaks = np.empty((len(filters), PEAKS, len(texts)), int)
+    for peak in range(PEAKS):
+        peaks[:, peak] = np.stack([text.argmax(axis=1) for text in texts], axis=1) + bounds[:-1]
+        left[filters[:, None], peaks[:, peak]] = -np.inf
+    return peaks.reshape(len(filters), -1), responses[filters[:, None, None], peaks].reshape(-1, len(texts))
+
+
 def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """The log of how much more often each bucket is in positive texts than their size explains, if it is."""
     counts = np.zeros((2, _PADDING + 1))
@@ -112,11 +125,9 @@ def _gradients(network: TextCnn, texts: list[np.ndarray], labels: np.ndarray) ->
     """The embedding rows that a batch's log loss depends on, and its slopes by those, the filters and the output."""
     rows, bounds = np.concatenate(texts, axis=1), np.cumsum([0, *(text.shape[1] for text in texts)])
     vectors = network.embed(rows)
-    responses = network.convolve(vectors)
-    peaks = np.stack([start + responses[:, start : end - _GAP + 1].argmax(1) for start, end in zip(bounds, bounds[1:])], 1)
-    pooled = np.take_along_axis(responses, peaks, axis=1)
+    peaks, pooled = _pool(network.convolve(vectors), bounds)
     errors = (network.classify(pooled) - labels) / len(labels)
-    by_peak = np.outer(network.output[:-1], errors)
+    by_peak = np.outer(network.output[:-1], errors).reshape(peaks.shape)
 
     by_filters, positions, by_vectors = [], [], []
     for taps, starts, slope in zip(network.filters, np.split(peaks, len(WIDTHS)), np.split(by_peak, len(WIDTHS))):

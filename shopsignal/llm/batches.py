@@ -23,7 +23,10 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """The words of several texts, as byte ranges of ``data``. Text i starts at byte ``offsets[i]`` and word ``first[i]``."""
+    """The words of several texts, as byte ranges of ``data``.
+
+    Text i starts at the byte ``offsets[i]`` and with the word ``first[i]``.
+    """
 
     data: np.ndarray
     offsets: np.ndarray

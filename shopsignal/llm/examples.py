@@ -23,7 +23,8 @@ def sample_examples(documents: DataFrame, labelled: DataFrame, max_texts: int, m
     if classes > MAX_CLASSES:
         raise ValueError(f"the labels have {classes} classes; at most {MAX_CLASSES} can be learned")
     class_bytes = max_bytes // classes
-    first = top_per_group(candidates.where(F.col("bytes") <= class_bytes), ["label"], ["text_hash"], max_texts // classes)
+    fitting = candidates.where(F.col("bytes") <= class_bytes)
+    first = top_per_group(fitting, ["label"], ["text_hash"], max_texts // classes)
     filled = F.sum("bytes").over(Window.partitionBy("label").orderBy("rank"))
     chosen = first.withColumn("filled", filled).where(F.col("filled") <= class_bytes).select("text_hash", "label")
     texts = keyed(documents, whole_text().alias("text")).join(F.broadcast(chosen), "text_hash")

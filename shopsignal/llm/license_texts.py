@@ -85,7 +85,8 @@ SENTENCES = (
     ("AsIs", r"\b(?:provided|distributed) (?:\w+ ){0,12}as is\b"),
     ("NoLiability", r"\bin no event (?:shall|will) "),
     ("HopeOfUse", r"distributed in the hope that it will be useful"),
-    ("WhereToRead", r"you may obtain a copy of the license|you should have received a copy of the|see the (?:gnu )?(?:license|[al]?gpl) for"),
+    ("WhereToRead", r"you may obtain a copy of the license|you should have received a copy of the"),
+    ("SeeLicense", r"see the (?:gnu )?(?:license|[al]?gpl) for"),
     ("AllRightsReserved", r"\ball rights reserved\b"),
     ("Copyright", r"\bcopyright (?:c )?[0-9]{4}\b"),
 )

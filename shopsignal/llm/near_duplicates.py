@@ -14,7 +14,7 @@ Comparisons run in tiles of bounded size, and a tile returns only enough links t
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.numbers import bucket
@@ -145,7 +145,9 @@ def _within_reach(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> Da
     return counted.where(100 * most_shared >= min_percent * least_union).drop("private", "fewest")
 
 
-def _confirm(roles: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int, link_by: str = "node") -> DataFrame:
+def _confirm(
+    roles: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int, link_by: str = "node"
+) -> DataFrame:
     """Compare, within each ``group``, every node that ``probes`` with every one that does not.
 
     Both sides are hashed into blocks, and each pair of blocks is a tile. The links name their ends by ``link_by``.
@@ -160,12 +162,12 @@ def _confirm(roles: DataFrame, sets: DataFrame, min_percent: int, tile_shingles:
         ends = spanning_links(100 * shared >= min_percent * union)
         return pa.table([side["name"].take(end) for side, end in zip(sides, ends, strict=True)], ["one", "other"])
 
-    def blocks(side: str) -> str:
-        return f"int(ceil(sum(greatest(n_shingles, 256)) FILTER (WHERE {side}) / {tile_shingles}))"
+    def blocks(side: str) -> Column:
+        return F.expr(f"int(ceil(sum(greatest(n_shingles, 256)) FILTER (WHERE {side}) / {tile_shingles}))")
 
-    grids = roles.groupBy("group").agg(F.expr(f"{blocks('probes')} AS down"), F.expr(f"{blocks('NOT probes')} AS across"))
+    grids = roles.groupBy("group").agg(blocks("probes").alias("down"), blocks("NOT probes").alias("across"))
     gridded = lookup(roles, grids.where("down > 0 AND across > 0"), ["group"])
-    own = bucket(F.expr("if(probes, down, across)"), "node").cast("int")
+    own = bucket(F.expr("if(probes, down, across)"), "node")
     copied = gridded.withColumns({"own": own, "facing": F.expr("explode(sequence(0, if(probes, across, down) - 1))")})
     tile = "if(probes, array(own, facing), array(facing, own)) AS tile"
     tiles = lookup(copied.selectExpr("group", tile, "probes", "node", f"{link_by} AS name"), sets, ["node"])

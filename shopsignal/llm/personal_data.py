@@ -106,8 +106,8 @@ def term_disclosures(documents: DataFrame, min_texts: int, context: int) -> Data
     pairs = keyed(documents, F.explode(let(_identifiers(), lambda found: _entity_terms(found, context))).alias("pair"))
     pairs = pairs.groupBy("pair").agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
     parts = F.split("pair", " ")
-    pairs = pairs.where(F.col("texts") >= min_texts).select(parts[0].alias("entity"), parts[1].alias("term"), "together")
-    pairs = materialize(pairs)
+    supported = pairs.where(F.col("texts") >= min_texts)
+    pairs = materialize(supported.select(parts[0].alias("entity"), parts[1].alias("term"), "together"))
 
     entities = pairs.where("term = ''").selectExpr("entity", "together AS with_entity")
     terms = documents.select(F.explode(_terms_and_stems(whole_text(), TERM)).alias("term"))

@@ -82,14 +82,16 @@ def apply_quality_rules(
     )
     depleted = F.col("n_removed_words") > max_loss * F.col("n_words")
     clean_text = _without_lines(F.col("text"), F.col("removed_lines"))
-    return judged.withColumns({"clean_text": clean_text, "depleted": depleted, "kept": ~F.col("base_failed") & ~depleted})
+    kept = ~F.col("base_failed") & ~depleted
+    return judged.withColumns({"clean_text": clean_text, "depleted": depleted, "kept": kept})
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
     """Sorting the hashed three-word windows puts equal ones side by side, so no text needs a shuffle."""
 
     def window(start: Column) -> Column:
-        return F.struct(F.xxhash64(words[start], words[start + 1], words[start + 2]).alias("hash"), start.alias("start"))
+        three_words = F.xxhash64(words[start], words[start + 1], words[start + 2])
+        return F.struct(three_words.alias("hash"), start.alias("start"))
 
     def covered(ordered: Column) -> Column:
         def repeats(one: Column, at: Column) -> Column:

@@ -20,7 +20,13 @@ from shopsignal.llm.quality import apply_quality_rules
 from shopsignal.llm.repeats import remove_repeats
 from shopsignal.llm.secret_scan import SHAPES, scan_secrets
 from shopsignal.llm.spans import Pattern, describe_spans
-from shopsignal.llm.toxicity import DEFAULT_THRESHOLD, calibrate_thresholds, fit_toxicity_model, flag_toxic, score_toxicity
+from shopsignal.llm.toxicity import (
+    DEFAULT_THRESHOLD,
+    calibrate_thresholds,
+    fit_toxicity_model,
+    flag_toxic,
+    score_toxicity,
+)
 from shopsignal.workspace import materialize
 
 
@@ -135,3 +141,17 @@ def _span_report(patterns: Sequence[Pattern]) -> list[Column]:
         F.sha2(describe_spans(of_kind(*kinds)), 256).alias("base_sha256"),
         describe_spans(F.col("spans")).alias("spans"),
     ]
+
+
+JOBS = (
+    toxicity_scores,
+    personal_data_spans,
+    language_predictions,
+    benchmark_contamination,
+    secret_spans,
+    repeated_strings,
+    quality_verdicts,
+    license_findings,
+    near_duplicate_groups,
+    source_mix,
+)

@@ -19,12 +19,13 @@ WITH texts AS MATERIALIZED (
     FROM (SELECT id, source, md5(body) AS digest, unnest(string_split(body, chr(10))) AS line FROM texts)
 ), judged AS (
     SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, plain) AS holders,
-        count(DISTINCT digest) FILTER (plain != '') OVER (PARTITION BY source) AS host_texts
+        count(DISTINCT digest) FILTER (plain != '') OVER (PARTITION BY source) AS host_texts,
+        plain != '' AND (holders > 20 OR holders >= 3 AND holders > 0.3 * host_texts) AS removed
     FROM lines
 ), line_totals AS (
     SELECT id, count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) AS n_dup_lines,
         count(*) FILTER (removed) AS n_removed_lines, sum(if(removed, line_words, 0))::BIGINT AS n_removed_words
-    FROM (SELECT *, plain != '' AND (holders > 20 OR holders >= 3 AND holders > 0.3 * host_texts) AS removed FROM judged)
+    FROM judged
     GROUP BY id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -88,7 +88,8 @@ def secret_literals(text: str, min_score: float) -> list[tuple[int, int, str, fl
 def score_assignment(assignment: Assignment) -> float:
     """From 0 to 1: the name's sensitivity, times a half for a trivial value and up to 1 for one of 64 bits."""
     value = assignment.value
-    if len(value) < 6 or _PLACEHOLDER.fullmatch(value) or (not assignment.quoted and _WORD_OR_VARIABLE.fullmatch(value)):
+    is_value = assignment.quoted or not _WORD_OR_VARIABLE.fullmatch(value)
+    if len(value) < 6 or not is_value or _PLACEHOLDER.fullmatch(value):
         return 0.0
     name = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[.-]", "_", assignment.name).lower()
     sensitivity = next((weight for pattern, weight in SENSITIVE_NAMES if re.search(pattern, name)), 0.0)

@@ -95,4 +95,7 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
         stride = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(totals, lambda own, at: combine(F.coalesce(F.get(totals, at - stride), F.lit(0)), own))
 
-    return let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start)).cast("int")), start, widen))
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start)).cast("int")), start, widen)
+
+    return let(numbers, scan)

@@ -86,6 +86,9 @@ def secret_shape_spans(text):
 
 def _spans(text, **kinds):
     found = [
-        (kind, *match.span()) for kind, (regex, valid) in kinds.items() for match in re.finditer(regex, text or "") if valid(match)
+        (kind, *match.span())
+        for kind, (regex, valid) in kinds.items()
+        for match in re.finditer(regex, text or "")
+        if valid(match)
     ]
     return sorted(found, key=lambda span: span[1])

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from shopsignal.llm.documents import DOCUMENTS
 
 # Syllables of invented languages.
@@ -47,7 +49,9 @@ def by_id(result):
 
 
 # Names that the operators use for columns of their own along the way.
-WORKING_NAMES = ("text_hash", "matched_doc_id", "doc_id_", "result", "row", "place", "count", "size", "host", "node", "a.b")
+WORKING_NAMES = (
+    "text_hash", "matched_doc_id", "doc_id_", "result", "row", "place", "count", "size", "host", "node", "a.b",
+)
 
 
 def awkward_corpus(spark):

@@ -7,8 +7,10 @@ BSD_GRANT = """Redistribution and use in source and binary forms, with or withou
  * modification, are permitted provided that the following conditions are met:"""
 BSD_SOURCE = "1. Redistributions of source code must retain the above copyright notice."
 BSD_BINARY = "2. Redistributions in binary form must reproduce the above copyright notice."
-BSD_NAMES = "3. Neither the name of Example Inc. nor any other may be used to endorse or promote products derived from this software."
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software, to use it."
+BSD_NAMES = """3. Neither the name of Example Inc. nor any other may be used to endorse
+ * or promote products derived from this software."""
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software, to use it."""
 MIT_CONDITION = "The above copyright notice and this permission notice shall be included in all copies."
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 
@@ -22,8 +24,9 @@ CASES = [
     ("a | b |\nLicensed under the Apache Licence, Version 2.0 (the “License”).", ["Apache-2.0"]),
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
     (
-        "You can redistribute it and/or modify\n// it under the terms of the GNU Lesser General Public License as published"
-        " by\n// the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "You can redistribute it and/or modify\n// it under the terms of the GNU Lesser General Public License"
+        " as published by\n// the Free Software Foundation; either version 2.1 of the License,"
+        " or (at your option) any later version.",
         ["LGPL-2.1-or-later"],
     ),
     ("Distributed under GPLv2.", ["GPL-2.0-only"]),
@@ -31,8 +34,14 @@ CASES = [
     ("LICENSED UNDER CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
     ("Available under a Creative Commons Attribution-ShareAlike 3.0 license.", ["CC-BY-SA-3.0"]),
     ("// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint x;", ["MIT OR Apache-2.0"]),
-    (f"All rights reserved. {prose(0, 30)}. Released under the MIT License.", ["LicenseRef-All-Rights-Reserved", "MIT"]),
-    (comment("Copyright (c) 2020 Example.", "All rights reserved.", BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_NAMES), ["BSD-3-Clause"]),
+    (
+        f"All rights reserved. {prose(0, 30)}. Released under the MIT License.",
+        ["LicenseRef-All-Rights-Reserved", "MIT"],
+    ),
+    (
+        comment("Copyright (c) 2020 Example.", "All rights reserved.", BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_NAMES),
+        ["BSD-3-Clause"],
+    ),
     (comment(BSD_GRANT, BSD_SOURCE, BSD_BINARY, AS_IS), ["BSD-2-Clause"]),
     (comment(BSD_GRANT, BSD_BINARY, BSD_SOURCE), []),
     (comment(MIT_GRANT, MIT_CONDITION, AS_IS), ["MIT"]),

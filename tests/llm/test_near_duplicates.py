@@ -18,7 +18,8 @@ def assert_exact(documents, **options):
     rows = find_near_duplicates(documents, **options).collect()
     expected = duplicate_components({row.doc_id: row.text for row in rows})
     assert {row.doc_id: row.component_id for row in rows} == expected
-    assert all(row.n_shingles == len(shingles(row.text)) and row.kept == (row.doc_id == row.component_id) for row in rows)
+    assert all(row.n_shingles == len(shingles(row.text)) for row in rows)
+    assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
     return expected
 
 
@@ -46,7 +47,17 @@ def test_crowded_buckets_chains_and_the_threshold_match_brute_force(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other, third, fourth = (prose(seed, 100) for seed in range(4))
-    rows = [(5, one), (5, one), (7, edited(one, 0, 1)), (None, one), (None, other), (None, other), (8, third), (8, fourth), (9, None)]
+    rows = [
+        (5, one),
+        (5, one),
+        (7, edited(one, 0, 1)),
+        (None, one),
+        (None, other),
+        (None, other),
+        (8, third),
+        (8, fourth),
+        (9, None),
+    ]
     kept = rows_of(drop_near_duplicates(corpus(spark, rows)), "doc_id", "text")
     assert kept == [(5, one), *sorted([(8, third), (8, fourth)]), (9, None), (None, other)]
 

@@ -21,7 +21,23 @@ def documents(spark):
 
 def test_identifiers_match_the_plain_expressions(spark):
     chance = random.Random(0)
-    parts = ["a", "é😀", "@", ".", "-", "+", " ", "(", "1", "25", "256", "x@y.z", "1.2.3.4", "4111 1111 1111 1111", "555-0100"]
+    parts = [
+        "a",
+        "é😀",
+        "@",
+        ".",
+        "-",
+        "+",
+        " ",
+        "(",
+        "1",
+        "25",
+        "256",
+        "x@y.z",
+        "1.2.3.4",
+        "4111 1111 1111 1111",
+        "555-0100",
+    ]
     texts = ["".join(chance.choices(parts, k=length % 40)) for length in range(1500)]
     texts += ["a@b.c_d@e.f", "0" * 30 + "1.2.3.4", "9" * 30 + ".2.3.4", "4111111111111111@bank.example", None]
     rows = sanitize(corpus(spark, texts), max_disclosure=2).collect()

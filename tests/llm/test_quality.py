@@ -27,7 +27,8 @@ def test_measures_match_brute_force(spark):
     texts += [None, "a a a a", prose(1, 49), prose(1, 50), prose(2, 50) + " x" * 50, prose(2, 50) + " x" * 51]
     rows = by_id(measure_texts(corpus(spark, texts)))
     for row in rows.values():
-        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == text_measures(row.text)
+        measures = row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words
+        assert measures == text_measures(row.text)
     assert [rows[number].base_failed for number in range(200, 206)] == [True, True, True, False, False, True]
 
 

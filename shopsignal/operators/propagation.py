@@ -84,7 +84,8 @@ def spread(graph: Graph, start: DataFrame, damping: float, max_steps: int, toler
     job, whose receipts are checkpointed.
     """
     owner = [*start.drop("amount", *graph.vertices.columns).columns, "vertex"]
-    receipts = [moved(start, graph.routes.sparkSession).selectExpr(*owner, "shards", "amount AS total", "amount AS last")]
+    given = start.selectExpr(*owner, "shards", "amount AS total", "amount AS last")
+    receipts = [moved(given, graph.routes.sparkSession)]
     sending, settled = F.col("last") > tolerance, False
     for done in range(0, max_steps, _STEPS_PER_JOB):
         steps = receipts[-1:]

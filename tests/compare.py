@@ -6,15 +6,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from shopsignal.sources.schemas import TABLES
-
 
 def run_sql(source, statement):
     """The result of a DuckDB statement over the tables of a source, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(source) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(source).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

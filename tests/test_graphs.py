@@ -83,7 +83,8 @@ def test_a_walk_from_a_chosen_user(spark, tmp_path):
 def test_top_movies_have_the_scores_of_the_full_walk(spark, awkward_source, steps):
     full = walks.personal_rank_scores(spark, awkward_source, steps=steps).where("kind = 'movie'")
     expected = dict(rows_of(full, "entity_id", "score"))
-    listed = walks.personal_rank_top_movies(spark, awkward_source, steps=steps).where("candidates = 'unrated'").collect()
+    lists = walks.personal_rank_top_movies(spark, awkward_source, steps=steps)
+    listed = lists.where("candidates = 'unrated'").collect()
     assert listed and [row.score for row in listed] == pytest.approx([expected[row.movie_id] for row in listed])
 
 

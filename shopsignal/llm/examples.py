@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.llm.documents import keyed, whole_text
-from shopsignal.operators.ranking import top_per_group
 from shopsignal.workspace import materialize
 
 MAX_CLASSES = 1000
@@ -19,14 +18,17 @@ def sample_examples(documents: DataFrame, labelled: DataFrame, max_texts: int, m
     copies count once and the sample depends on neither ids nor layout. Only the chosen texts are shuffled.
     """
     candidates = materialize(labelled.where("label IS NOT NULL").select("text_hash", "label", "bytes").distinct())
-    classes = max(1, candidates.select("label").distinct().count())
+    counts = candidates.groupBy("label").count()
+    classes = max(1, counts.count())
     if classes > MAX_CLASSES:
         raise ValueError(f"the labels have {classes} classes; at most {MAX_CLASSES} can be learned")
-    class_bytes = max_bytes // classes
-    fitting = candidates.where(F.col("bytes") <= class_bytes)
-    first = top_per_group(fitting, ["label"], ["text_hash"], max_texts // classes)
-    filled = F.sum("bytes").over(Window.partitionBy("label").orderBy("rank"))
-    chosen = first.withColumn("filled", filled).where(F.col("filled") <= class_bytes).select("text_hash", "label")
+    class_texts, class_bytes = max_texts // classes, max_bytes // classes
+    # Only the lowest hashes can be taken, so a class brings about twice its part to the window however large it is.
+    is_low = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("count") <= 2 * class_texts + 100
+    low = candidates.join(F.broadcast(counts), "label").where(is_low & (F.col("bytes") <= class_bytes))
+    so_far = Window.partitionBy("label").orderBy("text_hash")
+    fits = (F.count("*").over(so_far) <= class_texts) & (F.sum("bytes").over(so_far) <= class_bytes)
+    chosen = low.withColumn("fits", fits).where("fits").select("text_hash", "label")
     texts = keyed(documents, whole_text().alias("text")).join(F.broadcast(chosen), "text_hash")
     sample = texts.select("text_hash", "label", "text").distinct().toArrow()
     return sample.sort_by([("text_hash", "ascending"), ("label", "ascending")]).select(["label", "text"])

@@ -22,10 +22,12 @@ from shopsignal.plans import (
     ingest,
     labels,
     neighbors,
+    nightly,
     purchase_model,
     rankings,
     splits,
     statistics,
+    tuning,
     walks,
 )
 from shopsignal.session import build_session
@@ -44,6 +46,8 @@ JOB_MODULES = (
     cart_rule,
     rankings,
     purchase_model,
+    tuning,
+    nightly,
     buyer_model,
     neighbors,
     clusters,

@@ -73,9 +73,10 @@ def pair_affinity(history: DataFrame, skip_one_time_purchases: bool = False) ->
 
 
 def summarize_pairs(history: DataFrame, skip_one_time_purchases: bool = False) -> DataFrame:
-    """All that ``pair_features`` needs to know of a history, and the ``affinity``, in one row per pair."""
+    """All that ``pair_features`` needs to know of a history, with ``event_cnt`` and ``affinity``, per pair."""
     windows = sorted({*USER_WINDOWS, *ITEM_WINDOWS, *PAIR_WINDOWS})
-    return activity.summarize(with_recency(history), PAIR, windows, affinity(skip_one_time_purchases))
+    overall = F.count("*").alias("event_cnt"), affinity(skip_one_time_purchases)
+    return activity.summarize(with_recency(history), PAIR, windows, *overall)
 
 
 def with_rating(pairs: DataFrame, rating: Rating, factorization: Factorization = Factorization()) -> DataFrame:

@@ -134,27 +134,37 @@ def pair_dataset(
     Beside the features, every example keeps its plain ``affinity``.
     """
     events, catalog = usable_events(spark, source), scan_item_catalog(spark, source)
+    training, score = run_together(
+        spark,
+        lambda: training_pairs(events, schedule.training, rating, features),
+        lambda: scoring_pairs(events, catalog, schedule.scoring, rating, features),
+    )
+    return Dataset(training, score, catalog_ids(catalog), catalog_purchases(events, catalog, schedule.scoring))
+
+
+def training_pairs(
+    events: DataFrame, snapshots: Snapshots, rating: Rating, features: FeatureOptions = FeatureOptions()
+) -> DataFrame:
+    """The features, ``label`` and ``affinity`` of every pair in each snapshot's history."""
+    summary = summarize_pairs(snapshots.history(events), features.skip_one_time_purchases)
+    summary = checkpoint(with_labels(summary, snapshots.purchases(events), SNAPSHOT_PAIR))
+    return pair_features(summary, with_rating(summary, rating, features.factorization), ("label", "affinity"))
 
-    def rated(summary: DataFrame) -> DataFrame:
-        return with_rating(summary, rating, features.factorization)
-
-    def training() -> DataFrame:
-        summary = summarize_pairs(schedule.training.history(events), features.skip_one_time_purchases)
-        summary = checkpoint(with_labels(summary, schedule.training.purchases(events), SNAPSHOT_PAIR))
-        return pair_features(summary, rated(summary), ("label", "affinity"))
-
-    def scoring() -> DataFrame:
-        summary = summarize_pairs(schedule.scoring.history(events), features.skip_one_time_purchases)
-        if features.scoring_events == "catalog":
-            summary = checkpoint(restrict_to_catalog(summary, catalog))
-            examples = rated(summary)
-        else:
-            summary = checkpoint(summary)
-            examples = restrict_to_catalog(rated(summary), catalog)
-        return pair_features(summary, examples, ["affinity"])
-
-    truth = catalog_purchases(events, catalog, schedule.scoring)
-    return Dataset(*run_together(spark, training, scoring), catalog_ids(catalog), truth)
+
+def scoring_pairs(
+    events: DataFrame,
+    catalog: DataFrame,
+    snapshots: Snapshots,
+    rating: Rating,
+    features: FeatureOptions = FeatureOptions(),
+    keep: Sequence[str] = ("affinity",),
+) -> DataFrame:
+    """The features of the catalog pairs in each snapshot's history, and the columns of their summary in ``keep``."""
+    summary = summarize_pairs(snapshots.history(events), features.skip_one_time_purchases)
+    sees_all = features.scoring_events == "all"
+    summary = checkpoint(summary if sees_all else restrict_to_catalog(summary, catalog))
+    examples = with_rating(summary, rating, features.factorization)
+    return pair_features(summary, restrict_to_catalog(examples, catalog) if sees_all else examples, keep)
 
 
 def user_dataset(spark: SparkSession, source: str, schedule: Schedule) -> Dataset:

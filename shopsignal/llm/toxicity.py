@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyarrow import array, float64
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ def score_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:
 
     Ids and repeated rows do not matter. Clashing columns and empty tables are treated as everywhere in the package.
     """
-    score = map_texts(lambda texts: array(model.scores(texts)), float64(), F.col("text"))
+    score = map_texts(lambda texts: pa.array(model.scores(texts)), pa.float64(), F.col("text"))
     return documents.withColumn("score", F.round(score, 6))
 
 

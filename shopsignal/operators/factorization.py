@@ -90,7 +90,7 @@ def fit_factors(ratings: DataFrame, settings: Factorization, seed: int, block_ra
     """For ``user`` and ``item``, a table of ``as_of``, the id and its ``factors``."""
     spark = ratings.sparkSession
     count, snapshots = ratings.agg(F.count("*"), F.size(F.collect_set("as_of"))).first()
-    tasks = partitions_for(spark, count, smallest=min(60_000, block_ratings), largest=block_ratings)
+    tasks = partitions_for(spark, count, smallest=min(25_000, block_ratings), largest=block_ratings)
     placed = checkpoint(_place(ratings, math.ceil(tasks / max(1, snapshots)), max(1, block_ratings // 4)))
     any_spread = count > block_ratings // 4 and not placed.where("user_spread OR item_spread").isEmpty()
 

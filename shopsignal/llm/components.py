@@ -11,14 +11,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From links given as two columns of ids: each ``node`` with the smallest id that it reaches, its ``component``.
 
     The smallest node of a component has no row. The steps needed grow with the logarithm of a component's size.
-    They only take minima and join, so a hub's links are never gathered, and each step's result is stored.
+    They only take minima and join, so a hub's links are never gathered, and each pair of steps is stored.
     """
     ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
     edges = materialize(ordered.where("node != component").distinct())
     while not _are_stars(edges):
         parents = _smallest_neighbors(edges).withColumnRenamed("node", "component")
         lifted = lookup(edges, parents, ["component"], "left")
-        lifted = materialize(lifted.selectExpr("node", "coalesce(smallest, component) AS component"))
+        lifted = lifted.selectExpr("node", "coalesce(smallest, component) AS component")
         gathered = lookup(lifted, _smallest_neighbors(lifted), ["node"])
         gathered = gathered.selectExpr("if(component = smallest, node, component) AS node", "smallest AS component")
         edges = materialize(gathered.distinct())

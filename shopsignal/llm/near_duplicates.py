@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopsignal.functions.numbers import bucket
 from shopsignal.llm.batches import map_texts
 from shopsignal.llm.components import connected_components
-from shopsignal.llm.documents import KEY, attach, distinct_documents, keyed
+from shopsignal.llm.documents import KEY, attach, distinct_documents, keyed, repeated_keys
 from shopsignal.llm.minhash import band_buckets, circulant_signature, intersection_sizes, shingle_sets, spanning_links
 from shopsignal.operators.joins import lookup, union_all
 from shopsignal.session import shuffle_width
@@ -41,7 +41,8 @@ def find_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
     then. Repeated rows all get the same result. Clashing columns and empty tables are treated as everywhere in
     the package.
     """
-    groups = duplicate_groups(documents, **options).select(*KEY, "n_shingles", "component_id")
+    texts = distinct_documents(documents.select("doc_id", "text"), repeated_keys(documents))
+    groups = duplicate_groups(texts, **options).drop("leads")
     return attach(documents, groups).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -51,9 +52,9 @@ def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
     Null ids come last, and a tie between texts of one id goes by their hashes. Of repeated rows one stays. A
     text without words is a group of its own.
     """
-    groups = materialize(duplicate_groups(documents, **options))
-    staying = attach(documents, groups.where("NOT leads").select(*KEY), "left_anti")
-    return distinct_documents(staying, materialize(groups.where("leads AND copies > 1").select(*KEY)))
+    documents = distinct_documents(documents, repeated_keys(documents))
+    followers = duplicate_groups(documents, **options).where("NOT leads").select(*KEY)
+    return attach(documents, materialize(followers), "left_anti")
 
 
 def duplicate_groups(
@@ -64,7 +65,7 @@ def duplicate_groups(
     band_rows: int = 4,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """For each document's key: its ``copies``, ``n_shingles``, ``component_id`` and whether it ``leads`` its group.
+    """For ``distinct_documents``: each key, ``n_shingles``, ``component_id`` and whether it ``leads`` its group.
 
     A text's set is its distinct runs of ``shingle_words`` words, split at ASCII white space and with A to Z in
     lower case. A shorter text is one run; a null text or one without words has an empty set and no links. Two
@@ -91,16 +92,15 @@ def duplicate_groups(
     candidates = nodes.join(members.select("node").distinct(), "node").select("node", *KEY)
     texts = attach(documents.select("doc_id", "text"), candidates, "inner")
     sets = texts.select("node", map_texts(shingles, _HASHES, F.col("text")).alias("shingles"))
-    components = _connect(members, materialize(sets.dropDuplicates(["node"])), min_percent, tile_shingles)
+    components = _connect(members, materialize(sets), min_percent, tile_shingles)
 
-    rows = sketches.groupBy(*KEY, "digest", "n_shingles").agg(F.count("*").alias("copies"), F.min("node").alias("own"))
+    rows = sketches.withColumnRenamed("node", "own")
     placed = nodes.select("digest", "node").join(components, "node", "left")
     rows = lookup(rows, placed, ["digest"], "left").withColumn("component", F.coalesce("component", "node", "own"))
-    rows = materialize(rows.select(*KEY, "copies", "n_shingles", "component"))
     standing = F.struct(F.isnull("doc_id").alias("unnamed"), *KEY)
     rows = lookup(rows, rows.groupBy("component").agg(F.min(standing).alias("leader")), ["component"])
     leads = (standing == F.col("leader")).alias("leads")
-    return rows.select(*KEY, "copies", "n_shingles", F.col("leader.doc_id").alias("component_id"), leads)
+    return rows.select(*KEY, "n_shingles", F.col("leader.doc_id").alias("component_id"), leads)
 
 
 def _connect(members: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
@@ -109,7 +109,7 @@ def _connect(members: DataFrame, sets: DataFrame, min_percent: int, tile_shingle
     components = connected_components(_confirm(stars, sets, min_percent, tile_shingles))
 
     others = lookup(members.where("node != pivot"), components, ["node"], "left")
-    others = materialize(others.withColumn("component", F.coalesce("component", "node")).drop("pivot"))
+    others = others.withColumn("component", F.coalesce("component", "node")).drop("pivot")
     parts = others.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("n_shingles").alias("fewest"))
     divided = parts.groupBy("bucket").agg(
         F.min_by("component", F.struct(-F.col("size"), "component")).alias("group"),

@@ -66,7 +66,7 @@ def plan_mix(
     sized = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("copies")))
     sizes = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size"))
     targets = source_targets(sizes, weights, budget, max_epochs)
-    streams = materialize(lookup(_shuffled_streams(sized, seed), targets, ["source"]))
+    streams = lookup(_shuffled_streams(sized, seed), targets, ["source"])
 
     blocks = targets.select("source", F.ceil(F.round("target") / block_words).alias("blocks"))
     pieces = lookup(_cut_into_blocks(streams, block_words), schedule(blocks), ["source", "block"])

@@ -17,6 +17,7 @@ from shopsignal.plans import (
     cart_rule,
     clusters,
     datasets,
+    factors,
     features,
     followers,
     ingest,
@@ -51,6 +52,7 @@ JOB_MODULES = (
     buyer_model,
     neighbors,
     clusters,
+    factors,
     followers,
     walks,
     deliveries,

@@ -38,7 +38,8 @@ _LAYOUT = {
     "route_blocks": np.int32,
 }
 _BLOCKS = f"as_of date, block int, {', '.join(f'{name} binary' for name in _LAYOUT)}"
-# A message takes the factors of some ids to a block. One without a block is a part of a spread id's equations.
+# A message takes the factors of some ids to a block. One without a block is a part of a spread id's equations,
+# and one without ids is a part of the Gram matrix of all factors of a side.
 _MESSAGE = pa.schema(
     {
         "day": pa.date32(),
@@ -53,6 +54,7 @@ _MESSAGES = from_arrow_schema(_MESSAGE)
 _RESULT = -1
 _ITERATIONS_PER_JOB = 5
 _RATINGS_AT_ONCE = 1 << 15
+_BLOCK_RATINGS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def als_scores(
     ratings: DataFrame,
     settings: Factorization = Factorization(),
     seed: int = DEFAULT_SEED,
-    block_ratings: int = 1_000_000,
+    block_ratings: int = _BLOCK_RATINGS,
 ) -> DataFrame:
     """Fit each pair's ``affinity`` as an explicit rating, and add the dot product of its factors as ``score``.
 
@@ -86,12 +88,24 @@ def als_scores(
     return scored.select(*ratings.columns, score.alias("score"))
 
 
-def fit_factors(ratings: DataFrame, settings: Factorization, seed: int, block_ratings: int) -> dict[str, DataFrame]:
-    """For ``user`` and ``item``, a table of ``as_of``, the id and its ``factors``."""
+def fit_factors(
+    ratings: DataFrame,
+    settings: Factorization,
+    seed: int = DEFAULT_SEED,
+    block_ratings: int = _BLOCK_RATINGS,
+    implicit: bool = False,
+) -> dict[str, DataFrame]:
+    """For ``user`` and ``item``, a table of ``as_of``, the id and its ``factors``.
+
+    With ``implicit`` feedback (Hu, Koren and Volinsky), a given pair is fitted to 1 with the weight 1 + ``affinity``
+    and every other pair to 0 with the weight 1. Those others are never listed: they enter through one Gram matrix.
+    """
     spark = ratings.sparkSession
     count, snapshots = ratings.agg(F.count("*"), F.size(F.collect_set("as_of"))).first()
     tasks = partitions_for(spark, count, smallest=min(25_000, block_ratings), largest=block_ratings)
-    placed = checkpoint(_place(ratings, math.ceil(tasks / max(1, snapshots)), max(1, block_ratings // 4)))
+    block_count = math.ceil(tasks / max(1, snapshots))
+    gram_blocks = range(block_count if implicit else 0)
+    placed = checkpoint(_place(ratings, block_count, max(1, block_ratings // 4)))
     any_spread = count > block_ratings // 4 and not placed.where("user_spread OR item_spread").isEmpty()
 
     placed = moved(placed, iterating(spark, tasks))
@@ -101,13 +115,13 @@ def fit_factors(ratings: DataFrame, settings: Factorization, seed: int, block_ra
         last = iteration == settings.iterations
         for side in ("item", "user"):
             inbox = messages.where(F.col("to_block") != _RESULT).groupBy("day", "to_block")
-            solve = partial(_solve_block, settings, last)
+            solve = partial(_solve_block, settings, gram_blocks, last)
             messages = blocks[side].groupBy("as_of", "block").cogroup(inbox).applyInArrow(solve, _MESSAGES)
             if any_spread or last or (side == "user" and iteration % _ITERATIONS_PER_JOB == 0):
                 messages = checkpoint(messages)
             if any_spread:
                 parts = messages.where("to_block IS NULL").groupBy("day", "ids")
-                completed = parts.applyInArrow(lambda rows: _solve_parts(settings.rank, rows), _MESSAGES)
+                completed = parts.applyInArrow(lambda rows: _solve_parts(settings.rank, gram_blocks, rows), _MESSAGES)
                 messages = messages.where("to_block IS NOT NULL").union(completed)
             if last:
                 factors[side] = moved(_unpack(messages.where(F.col("to_block") == _RESULT), side, settings.rank), spark)
@@ -158,8 +172,13 @@ def _unpack(messages: DataFrame, side: str, rank: int) -> DataFrame:
     return messages.selectExpr("day AS as_of", f"inline(transform(ids, (id, n) -> {each}))")
 
 
-def _solve_block(settings: Factorization, last: bool, block: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Solve a block's ids against the factors in its inbox, and address the results to the blocks that need them."""
+def _solve_block(settings: Factorization, gram_blocks: range, last: bool, block: pa.Table, inbox: pa.Table) -> pa.Table:
+    """Solve a block's ids against the factors in its inbox, and address the results to the blocks that need them.
+
+    ``gram_blocks`` are those that need the Gram matrix: all for implicit feedback, and none for explicit ratings.
+    """
+    if not block.num_rows:
+        return _MESSAGE.empty_table()
     own, counts, spread, other_slots, ratings, route_slots, route_blocks = (
         np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in _LAYOUT.items()
     )
@@ -167,7 +186,9 @@ def _solve_block(settings: Factorization, last: bool, block: pa.Table, inbox: pa
         route_slots = np.append(np.arange(len(own)), route_slots)
         route_blocks = np.append(np.full(len(own), _RESULT), route_blocks)
     rank = settings.rank
-    given = _flat(inbox["numbers"]).reshape(-1, rank)[np.argsort(_flat(inbox["ids"]))]
+    ids, numbers = inbox["ids"], inbox["numbers"]
+    given = _flat(numbers.filter(ids.is_valid())).reshape(-1, rank)[np.argsort(_flat(ids))]
+    gram = np.pad(_flat(numbers.filter(ids.is_null())).reshape(-1, rank, rank).sum(axis=0), ((0, 0), (0, 1)))
     firsts, factors, messages = np.cumsum(counts) - counts, np.empty((len(own), rank)), []
 
     # Ids with about as many ratings are padded to one length, which makes their equations one batched product.
@@ -177,24 +198,33 @@ def _solve_block(settings: Factorization, last: bool, block: pa.Table, inbox: pa
         for slots in np.array_split(alike, min(len(alike), len(alike) * length // _RATINGS_AT_ONCE + 1)):
             places = np.minimum(firsts[slots, None] + np.arange(length), len(ratings) - 1)
             vectors = given[other_slots[places]] * (np.arange(length) < counts[slots, None])[:, :, None]
-            equations = vectors.transpose(0, 2, 1) @ np.concatenate([vectors, ratings[places, None]], axis=2)
+            values = ratings[places, None]
+            terms = (values * vectors, 1 + values) if gram_blocks else (vectors, values)
+            equations = vectors.transpose(0, 2, 1) @ np.concatenate(terms, axis=2)
             equations[:, range(rank), range(rank)] += settings.regularization * counts[slots, None]
-            factors[slots] = _solve(equations)
+            factors[slots] = _solve(equations + gram)
             for slot, part in zip(slots[spread[slots]], equations[spread[slots]], strict=True):
-                messages.append((None, own[[slot]], part.ravel(), route_blocks[route_slots == slot]))
+                messages.append((None, own[[slot]], np.append(part, gram), route_blocks[route_slots == slot]))
 
     whole = ~spread[route_slots]
     targets, starts = np.unique(route_blocks[whole], return_index=True)
     for target, slots in zip(targets.tolist(), np.split(route_slots[whole], starts[1:])):
         messages.append((target, own[slots], factors[slots].ravel(), None))
-    return _messages(block["as_of"][0], messages)
+    return _messages(block["as_of"][0], messages + _gram_parts(factors[~spread], gram_blocks))
 
 
-def _solve_parts(rank: int, parts: pa.Table) -> pa.Table:
+def _solve_parts(rank: int, gram_blocks: range, parts: pa.Table) -> pa.Table:
     """Add up the parts of one id's equations, solve them, and send the factors wherever any part is needed."""
-    factors = _solve(_flat(parts["numbers"]).reshape(-1, rank, rank + 1).sum(axis=0))
+    equations, grams = _flat(parts["numbers"]).reshape(-1, 2, rank, rank + 1).swapaxes(0, 1)
+    factors = _solve(equations.sum(axis=0) + grams[0])
     targets = np.unique(_flat(parts["routes"])).tolist()
-    return _messages(parts["day"][0], [(target, _flat(parts["ids"])[:1], factors, None) for target in targets])
+    messages = [(target, _flat(parts["ids"])[:1], factors, None) for target in targets]
+    return _messages(parts["day"][0], messages + _gram_parts(factors[None], gram_blocks))
+
+
+def _gram_parts(factors: np.ndarray, targets: range) -> list[tuple]:
+    part = (factors.T @ factors).ravel()
+    return [(target, None, part, None) for target in targets]
 
 
 def _solve(equations: np.ndarray) -> np.ndarray:

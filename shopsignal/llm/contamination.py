@@ -59,7 +59,10 @@ def find_contamination(
     ``shingle_words``, have no shingles and match nothing. Repeated items count once. Null ids, repeated rows,
     clashing columns and empty tables are treated as everywhere in the package.
     """
-    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
+    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
+    (n_chars,) = items.agg(F.sum(F.length("text") + 1)).first()
+    # Fetching takes a job for each partition, so there are no more partitions than blocks.
+    items = items.distinct().coalesce((n_chars or 0) // block_chars + 1)
     word_weights = _word_weights(items)
 
     def search(rows: list[Row]) -> Column:

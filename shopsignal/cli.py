@@ -109,9 +109,13 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
 
 
 def _flat_parameters(function: Callable) -> Iterator[inspect.Parameter]:
-    """A job's parameters, with each group of settings replaced by its fields."""
+    """A job's parameters, with each group of settings replaced by its fields and the job's defaults for them."""
     for parameter in inspect.signature(function).parameters.values():
-        yield from _flat_parameters(parameter.annotation) if is_dataclass(parameter.annotation) else [parameter]
+        if not is_dataclass(parameter.annotation):
+            yield parameter
+            continue
+        for field in _flat_parameters(parameter.annotation):
+            yield field.replace(default=getattr(parameter.default, field.name, field.default))
 
 
 def _call(function: Callable, flat: dict[str, Any]) -> Any:

@@ -37,6 +37,11 @@ def test_groups_of_settings_are_plain_options(spark, monkeypatch):
     assert parse("nearest-users tables --hot-limit none")["hot_limit"] is None
 
 
+def test_a_group_of_settings_keeps_each_jobs_own_defaults():
+    assert parse("factor-recommendations tables")["regularization"] == 0.5
+    assert parse("als-pair-scores tables")["regularization"] == 0.01
+
+
 def test_an_unknown_choice_is_refused():
     with pytest.raises(SystemExit):
         parse("backtest-stored-pairs datasets --classifier guesswork")

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.documents import KEY, attach, keyed, whole_text
 from shopsignal.llm.spans import Pattern, excerpt, find_matches, find_spans, in_text_order, let, replace_spans, span
-from shopsignal.operators.joins import lookup
+from shopsignal.operators.joins import lookup, tiled_join
 from shopsignal.workspace import materialize
 
 TERM = r"[\p{L}\p{M}]++"
-# A term that is not cut off by the edge of an excerpt.
-_WHOLE_TERM = rf"(?<=[^\p{{L}}\p{{M}}]){TERM}(?!\z)"
 # A term is generalized to so many of its first letters.
 STEM_LETTERS = 3
 
@@ -56,7 +54,7 @@ IDENTIFIERS = (
 )
 
 
-def sanitize(documents: DataFrame, max_disclosure: float = 0.9, min_texts: int = 3, context: int = 300) -> DataFrame:
+def sanitize(documents: DataFrame, max_disclosure: float = 0.9, min_texts: int = 3) -> DataFrame:
     """Mask the ``IDENTIFIERS`` in each text, and generalize or remove the terms that would give them away.
 
     The terms are those of ``revealing_terms``. They are rewritten anywhere in a document that holds an
@@ -67,7 +65,7 @@ def sanitize(documents: DataFrame, max_disclosure: float = 0.9, min_texts: int =
     count in the probabilities. Null ids, clashing columns and empty tables are treated as everywhere in the
     package.
     """
-    revealing = materialize(revealing_terms(documents, max_disclosure, min_texts, context))
+    revealing = materialize(revealing_terms(documents, max_disclosure, min_texts))
     words = keyed(documents, F.inline(let(_identifiers(), _terms_outside))).withColumn("term", F.lower("value"))
     rewritten = span(F.col("kind"), F.col("start"), F.col("end"), F.col("replacement"))
     hits = lookup(words, revealing, ["term"]).groupBy(*KEY).agg(F.collect_set(rewritten).alias("term_spans"))
@@ -78,13 +76,13 @@ def sanitize(documents: DataFrame, max_disclosure: float = 0.9, min_texts: int =
     return marked.withColumn("sanitized_text", replace_spans(F.col("text"), F.col("spans")))
 
 
-def revealing_terms(documents: DataFrame, max_disclosure: float, min_texts: int, context: int) -> DataFrame:
+def revealing_terms(documents: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
     """The lower-case terms that disclose more than ``max_disclosure`` of some entity, and what to put instead.
 
     A term is ``generalized`` to its first letters and a star if that, measured in the same way, discloses
     little enough. Otherwise it is ``removed``. Returns ``term``, ``disclosure``, ``kind`` and ``replacement``.
     """
-    risky = materialize(term_disclosures(documents, min_texts, context).where(F.col("disclosure") > max_disclosure))
+    risky = materialize(term_disclosures(documents, min_texts).where(F.col("disclosure") > max_disclosure))
     terms = risky.where(~F.col("term").endswith("*")).withColumn("stem", _stem(F.col("term")))
     terms = lookup(terms, risky.selectExpr("term AS stem", "true AS stem_reveals"), ["stem"], "left")
     vague_enough = F.isnull("stem_reveals") & (F.length("term") > STEM_LETTERS)
@@ -96,23 +94,30 @@ def revealing_terms(documents: DataFrame, max_disclosure: float, min_texts: int,
     )
 
 
-def term_disclosures(documents: DataFrame, min_texts: int, context: int) -> DataFrame:
+def term_disclosures(documents: DataFrame, min_texts: int) -> DataFrame:
     """Each term's and each stem's largest ``disclosure`` of any entity.
 
-    A term occurs with an entity in a document if it stands within ``context`` characters of a mention, so the
-    pairs grow with the mentions and not with mentions times words. A pair needs the evidence of ``min_texts``
-    different texts: seen once, every rare word would look like a perfect clue.
+    A term occurs with an entity in every document that holds both, however far apart. A pair needs the evidence
+    of ``min_texts`` different texts: seen once, every rare word would look like a perfect clue. An entity in
+    fewer texts cannot have such a pair, so only the others are paired with their texts' terms, in bounded tiles.
     """
-    pairs = keyed(documents, F.explode(let(_identifiers(), lambda found: _entity_terms(found, context))).alias("pair"))
-    pairs = pairs.groupBy("pair").agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
-    parts = F.split("pair", " ")
-    supported = pairs.where(F.col("texts") >= min_texts)
-    pairs = materialize(supported.select(parts[0].alias("entity"), parts[1].alias("term"), "together"))
-
-    entities = pairs.where("term = ''").selectExpr("entity", "together AS with_entity")
-    terms = documents.select(F.explode(_terms_and_stems(whole_text(), TERM)).alias("term"))
+    holders = materialize(keyed(documents, F.inline(let(_identifiers(), _entities_and_terms))).drop("doc_id"))
+    mentions = holders.select("text_hash", F.explode("entities").alias("entity"))
+    mentions = mentions.groupBy("text_hash", "entity").agg(F.count("*").alias("copies"))
+
+    def supported(rows: DataFrame, keys: list[str], total: str) -> DataFrame:
+        counts = rows.groupBy(*keys).agg(F.sum("copies").alias(total), F.count("*").alias("texts"))
+        return materialize(counts.where(F.col("texts") >= min_texts).drop("texts"))
+
+    entities = supported(mentions, ["entity"], "with_entity")
+    mentions = materialize(lookup(mentions, entities, ["entity"], "left_semi"))
+    words = lookup(holders, mentions.select("text_hash").distinct(), ["text_hash"], "left_semi")
+    words = materialize(words.select("text_hash", F.explode("terms").alias("term")).distinct())
+    pairs = supported(tiled_join(mentions, words, ["text_hash"]), ["entity", "term"], "together")
+
+    terms = documents.select(F.explode(_terms_and_stems()).alias("term"))
     terms = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    counted = lookup(lookup(pairs.where("term != ''"), entities, ["entity"]), terms, ["term"])
+    counted = lookup(lookup(pairs, entities, ["entity"]), terms, ["term"])
 
     information = F.log(documents.count() / F.col("with_entity"))
     mutual_information = F.log(F.col("together") / F.col("with_term")) + information
@@ -129,28 +134,25 @@ def _stem(term: Column) -> Column:
     return F.concat(F.substring(term, 1, STEM_LETTERS), F.lit("*"))
 
 
-def _terms_and_stems(text: Column, regex: str) -> Column:
-    terms = F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(regex), 0)), lambda term: F.lower(term))
+def _terms_and_stems() -> Column:
+    written = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(TERM), 0))
+    terms = F.transform(written, lambda term: F.lower(term))
     return let(terms, lambda found: F.array_union(found, F.transform(found, _stem)))
 
 
-def _entity_terms(mentions: Column, context: int) -> Column:
-    """A text's distinct strings ``ENTITY TERM``. The empty term stands for the entity alone."""
+def _entities_and_terms(mentions: Column) -> Column:
+    """One row with the distinct ``entities`` and ``terms`` of a text with identifiers, and none for other texts."""
 
-    def pairs(characters: Column) -> Column:
-        def around(mention: Column) -> Column:
-            start, end = mention["start"] + 1, mention["end"] + 1
-            value = excerpt(characters, start, end)
+    def entities(characters: Column) -> Column:
+        def entity(mention: Column) -> Column:
+            value = excerpt(characters, mention["start"], mention["end"])
             value = F.when(mention["kind"].isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-            nearby = excerpt(characters, F.greatest(start - context - 1, F.lit(0)), end + context + 1)
-            terms = F.array_append(_terms_and_stems(nearby, _WHOLE_TERM), "")
-            entity = F.hex(F.xxhash64(mention["kind"], value))
-            return let(entity, lambda name: F.transform(terms, lambda term: F.concat_ws(" ", name, term)))
+            return F.xxhash64(mention["kind"], value)
 
-        return F.array_distinct(F.flatten(F.transform(mentions, around)))
+        return F.array_distinct(F.transform(mentions, entity))
 
-    padded = F.concat(F.lit(" "), whole_text(), F.lit(" "))
-    return F.when(F.size(mentions) > 0, let(F.split(padded, ""), pairs))
+    row = F.struct(let(F.split(whole_text(), ""), entities).alias("entities"), _terms_and_stems().alias("terms"))
+    return F.when(F.size(mentions) > 0, F.array(row))
 
 
 def _terms_outside(mentions: Column) -> Column:

@@ -2,13 +2,15 @@
 
 import math
 import random
+import re
+from collections import Counter
 
 import pytest
 
 from shopsignal.llm.personal_data import sanitize, term_disclosures
 from tests.compare import rows_of
 from tests.llm.brute_force import identifier_spans
-from tests.llm.corpora import by_id, corpus
+from tests.llm.corpora import by_id, corpus, prose
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +49,7 @@ def test_identifiers_match_the_plain_expressions(spark):
 
 
 def test_disclosure_is_mutual_information_over_the_entitys_own(documents):
-    disclosures = dict(rows_of(term_disclosures(documents, min_texts=3, context=300)))
+    disclosures = dict(rows_of(term_disclosures(documents, min_texts=3)))
     information = math.log(100 / 3)
     assert disclosures["quillfeather"] == pytest.approx(1)
     assert disclosures["zedborough"] == pytest.approx((math.log(3 / 4) + information) / information)
@@ -63,6 +65,31 @@ def test_revealing_terms_are_generalized_or_removed_beside_their_entity(document
     assert all(rows[number].sanitized_text == rows[number].text for number in range(8, 100))
 
 
+def test_a_term_reveals_an_entity_thousands_of_characters_away(spark):
+    body = "The goods are on their way. " * 200
+    letters = [f"Quillfeather {number}. {body}+1 202 555 0100" for number in range(3)]
+    others = [f"Quick {number}. {body}" for number in range(20)]
+    rows = by_id(sanitize(corpus(spark, letters + others)))
+    assert [rows[number].sanitized_text for number in range(3)] == [f"qui* {n}. {body}[PHONE]" for n in range(3)]
+
+
+def test_disclosures_match_a_plain_count_over_whole_texts(spark):
+    addresses = {"192.0.2.1": range(4), "192.0.2.2": range(2, 8), "192.0.2.3": range(2)}
+    footers = [", ".join(address for address, held in addresses.items() if number in held) for number in range(12)]
+    texts = [f"{footer} {prose(number, 3000)} {footer}" for number, footer in enumerate(footers)]
+    texts += texts[:1] * 2
+    terms = {text: {form for term in re.findall("[a-z]+", text) for form in (term, f"{term[:3]}*")} for text in texts}
+    with_term, expected = Counter(term for text in texts for term in terms[text]), {}
+    for address in addresses:
+        holders = [text for text in texts if address in text]
+        for term, total in with_term.items():
+            both = [text for text in holders if term in terms[text]]
+            if len(set(both)) >= 3:
+                disclosure = 1 + math.log(len(both) / total) / math.log(len(texts) / len(holders))
+                expected[term] = max(disclosure, expected.get(term, disclosure))
+    assert dict(term_disclosures(corpus(spark, texts), min_texts=3).collect()) == pytest.approx(expected)
+
+
 def test_overlapping_spans_and_long_runs(spark):
     texts = ["😀 +4111 1111 1111 14 end", "1" * 200_000 + " " + "a" * 200_000 + "@", "x@y.z " * 5000]
     rows = by_id(sanitize(corpus(spark, texts)))

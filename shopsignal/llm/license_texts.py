@@ -1,6 +1,6 @@
 """What the license scan knows: telling phrases of the public license texts, and the order they come in."""
 
-# A text without any of these is not split into sentences at all.
+# A sentence with one of these sounds legal, and is counted as unknown if no pattern finds it.
 LEGAL_WORDS = (
     "licen",
     "copyright",

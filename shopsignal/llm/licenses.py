@@ -5,6 +5,7 @@ and the sequence of identifiers is matched against ordered rules. It all happens
 one pass and without a shuffle.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.documents import whole_text, with_fields
 from shopsignal.llm.license_texts import EQUIVALENT_WORDS, LEGAL_WORDS, RULES, SENTENCES
+from shopsignal.llm.required_words import required_words
 from shopsignal.llm.spans import let
 
 # A sentence ends with its punctuation or at a line without words. Other line breaks are only wrapping.
@@ -37,9 +39,7 @@ def scan_licenses(
     person's look). A null or empty text has none of either. Each row is judged alone, so ids and repeated rows
     do not matter. Clashing columns and empty tables are treated as everywhere in the package.
     """
-
-    def sounds_legal(text: Column) -> Column:
-        return let(F.lower(text), lambda lower: F.exists(F.lit(list(legal_words)), lambda word: lower.contains(word)))
+    telling = telling_words(sentences, legal_words)
 
     def identify(sentence: Column) -> Column:
         def known(plain: Column) -> Column:
@@ -47,7 +47,8 @@ def scan_licenses(
                 F.when(plain.rlike(regex), F.regexp_replace(plain, f"^.*?(?:{regex}).*$", name))
                 for name, regex in sentences
             )
-            return F.coalesce(*named, F.when(sounds_legal(sentence), UNKNOWN), F.when(plain.rlike(r"\p{L}{2}"), PROSE))
+            legal = F.coalesce(*named, F.when(_holds_any(sentence, legal_words), UNKNOWN))
+            return F.coalesce(F.when(_holds_any(sentence, telling), legal), F.when(plain.rlike(r"\p{L}{2}"), PROSE))
 
         tags = F.regexp_extract_all(sentence, F.lit(_SPDX_TAG), 1)
         tags = F.array_join(F.transform(tags, lambda tag: F.concat(F.lit("Tag:"), F.translate(tag, " ()", "_"))), " ")
@@ -63,7 +64,19 @@ def scan_licenses(
 
     text = whole_text()
     sequence = F.array_join(F.transform(F.split(text, _SENTENCE_END), identify), " ")
-    return with_fields(documents, let(F.when(sounds_legal(text), sequence).otherwise(""), conclude))
+    return with_fields(documents, let(F.when(_holds_any(text, telling), sequence).otherwise(""), conclude))
+
+
+def telling_words(sentences: Sequence[tuple[str, str]], legal_words: Sequence[str]) -> list[str]:
+    """Lower-case words of which every known, tagged or legal-sounding sentence holds one. All others are prose.
+
+    A word that a pattern requires is either written in the sentence or made by a change of spelling, which
+    requires a word in its turn. A change that only drops whole words makes none.
+    """
+    spellings = [old for old, new in EQUIVALENT_WORDS if re.search("[a-z]", new) or not old.startswith(r"\b")]
+    patterns = [*(regex for _, regex in sentences), *spellings]
+    words = {"spdx-license-identifier", *legal_words}.union(*map(required_words, patterns))
+    return sorted(word for word in words if not any(other in word for other in words - {word}))
 
 
 def normalize_sentence(sentence: Column) -> Column:
@@ -77,3 +90,7 @@ def match_rules(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Column
     for name, sequence in rules:
         identifiers = F.regexp_replace(identifiers, rf"(?<!\S)(?:{sequence})(?!\S)", f"<{name}>")
     return F.array_distinct(F.regexp_extract_all(F.translate(identifiers, "_", " "), F.lit("<([^>]+)>"), 1))
+
+
+def _holds_any(text: Column, words: Sequence[str]) -> Column:
+    return let(F.lower(text), lambda lower: F.exists(F.lit(list(words)), lambda word: lower.contains(word)))

@@ -1,5 +1,7 @@
 """License statements, quoted from the public license texts with made-up owners."""
 
+import pytest
+
 from shopsignal.llm.licenses import scan_licenses
 from tests.llm.corpora import by_id, corpus, prose
 
@@ -65,3 +67,25 @@ def test_other_sentences_and_rules_can_be_given(spark):
     tables = [("Share", "share freely"), ("Credit", "give credit")], [("House", "Share Credit")], ["share"]
     rows = by_id(scan_licenses(corpus(spark, ["Share freely. Give credit!", "Give credit. Share freely."]), *tables))
     assert (rows[0].licenses, rows[1].licenses) == (["House"], [])
+
+
+def test_known_sentences_need_no_legal_word(spark):
+    cases = [
+        ("Distributed under Apache 2.0.", ["Apache-2.0"], ["Notice:Apache-2.0"]),
+        ("Available under MIT.", ["MIT"], ["Notice:MIT"]),
+        ("Published under the MPL 2.0.", ["MPL-2.0"], ["Notice:MPL-2.0"]),
+        (f"{prose(2, 50)}. GOVERNED\n * BY the EPL v2.", ["EPL-2.0"], ["Notice:EPL-2.0"]),
+        ("Covered by CC Zero.", ["CC0-1.0"], ["Notice:CC0-1.0"]),
+        ("It is provided as is.", [], ["AsIs"]),
+        ("In no event shall we pay.", [], ["NoLiability"]),
+        (BSD_NAMES, [], ["BsdEndorsement"]),
+    ]
+    rows = by_id(scan_licenses(corpus(spark, [text for text, *_ in cases])))
+    assert [(row.text, row.licenses, row.sentence_ids) for _, row in sorted(rows.items())] == cases
+
+
+@pytest.mark.parametrize("regex", ["free to use", r"\p{L}+ to use", "use nc", "nc$"])
+def test_given_sentences_and_tags_need_no_legal_word(spark, regex):
+    documents = corpus(spark, ["Free to use, non-commercial.", "SPDX-License-Identifier: MIT"])
+    rows = by_id(scan_licenses(documents, [("Free", regex)], [("House", "Free"), ("$1", r"Tag:(\S+)")], ["lawyer"]))
+    assert (rows[0].licenses, rows[1].licenses) == (["House"], ["MIT"])

@@ -87,6 +87,20 @@ def plain_words(texts: pa.Array) -> Words:
     return _runs(data, offsets, _between(data, "a", "z") | _between(data, "0", "9") | (data > 127))
 
 
+def split_ideographs(words: Words) -> Words:
+    """The ``plain_words`` with each Chinese or Japanese character as a word, since these scripts use no spaces."""
+    data = words.data
+    leads = np.flatnonzero(data >= 0xE3)
+    # In UTF-8, U+3000 to U+9FFF start with E3 to E9, and the two planes of rare ideographs with F0 A0 to F0 BF.
+    leads = leads[(data[leads] <= 0xE9) | (data[leads] == 0xF0) & (data[leads + 1] >= 0xA0)]
+    if not len(leads):
+        return words
+    edges = np.concatenate([leads, leads + 3 + (data[leads] == 0xF0)])
+    cuts = np.setdiff1d(edges, np.concatenate([words.starts, words.ends]))
+    starts, ends = np.union1d(words.starts, cuts), np.union1d(words.ends, cuts)
+    return Words(data, words.offsets, starts, ends, np.searchsorted(starts, words.offsets))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the constants of the SplitMix64 generator."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shopsignal.llm.batches import expand_ranges, hash_windows, map_texts, plain_words
+from shopsignal.llm.batches import Words, expand_ranges, hash_windows, map_texts, plain_words, split_ideographs
 from shopsignal.llm.documents import KEY, attach, keyed
 from shopsignal.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, build_index, running_votes, window_fingerprints
 from shopsignal.operators.joins import union_all
@@ -47,17 +47,19 @@ def find_contamination(
 ) -> DataFrame:
     """Find the ``benchmark`` items (``item_id``, ``text``) that each document contains.
 
-    Words are runs of letters and digits in lower case. A word weighs more the fewer items have it, so the
-    wording that a benchmark's items share counts little, and a shingle weighs as much as its words. Verbatim
-    copies are always found; edited ones if one of their windows stays within ``radius`` of 64 bits.
+    Words are runs of letters and digits in lower case, or single Chinese or Japanese characters. A word weighs
+    more the fewer items have it, so the wording that a benchmark's items share counts little, and a shingle weighs
+    as much as its words. An item with fewer than ``shingle_words`` is one shingle, which matches wherever all its
+    words stand in a row. Word-for-word copies are always found; edited ones if one of their windows stays within
+    ``radius`` of 64 bits.
 
     The corpus is not shuffled for the search. The items go to it in blocks of at most ``block_chars`` (or of one
     longer item), at the cost of one pass each, and the result does not depend on where the blocks end.
 
     Adds ``matches`` (``start`` and ``end`` in code points, ``item_id`` and ``similarity`` of each item's best
-    match, the earliest if tied) and ``contaminated``. Null texts, and texts and items with fewer than
-    ``shingle_words``, have no shingles and match nothing. Repeated items count once. Null ids, repeated rows,
-    clashing columns and empty tables are treated as everywhere in the package.
+    match, the earliest if tied) and ``contaminated``. Null texts, and texts and items without a word, match
+    nothing. Repeated items count once. Null ids, repeated rows, clashing columns and empty tables are treated as
+    everywhere in the package.
     """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     (n_chars,) = items.agg(F.sum(F.length("text") + 1)).first()
@@ -89,18 +91,23 @@ def window_size(item_words: int, smallest: int) -> int:
     """The size of an item's windows: the longest in a ladder of 25% steps that is at most 7/8 of the item.
 
     Sharing sizes keeps the fingerprints per word few, and the slack lets a slightly clipped copy match exactly.
+    An item with fewer words than the ``smallest`` size is a single window.
     """
-    size = smallest
+    size = max(1, min(smallest, item_words))
     while (longer := size + max(1, size // 4)) <= min(item_words * 7 // 8, MAX_WINDOW):
         size = longer
     return size
 
 
+def _words(texts: pa.Array) -> Words:
+    return split_ideographs(plain_words(texts))
+
+
 def _word_weights(items: DataFrame) -> np.ndarray:
     """Inverse item frequency in whole bits, as a table of fixed size over the leading bits of a word's hash."""
 
     def slots(texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
+        words = _words(texts)
         return pa.ListArray.from_arrays(words.first.astype(np.int32), _slots(words.hashes()))
 
     slot = F.explode(F.array_distinct(map_texts(slots, pa.list_(pa.int64()), F.col("text"))))
@@ -115,7 +122,7 @@ def _slots(words: np.ndarray) -> np.ndarray:
 
 
 def _index_items(rows: list[Row], word_weights: np.ndarray, shingle_words: int, radius: int) -> _ItemBlock:
-    parsed = plain_words(pa.array([row.text for row in rows], pa.string()))
+    parsed = _words(pa.array([row.text for row in rows], pa.string()))
     words, lengths = parsed.hashes(), np.diff(parsed.first)
     votes = running_votes(words, word_weights[_slots(words)])
     sizes = np.array([window_size(length, shingle_words) for length in lengths.tolist()], int)
@@ -128,18 +135,19 @@ def _index_items(rows: list[Row], word_weights: np.ndarray, shingle_words: int,
 
 
 def _match(texts: pa.Array, block: _ItemBlock, shingle_words: int, min_similarity: float) -> pa.Array:
-    parsed = plain_words(texts)
+    parsed = _words(texts)
     words, first = parsed.hashes(), parsed.first
 
-    def shingles(run: np.ndarray) -> dict[int, int]:
-        weights = np.convolve(block.word_weights[_slots(run)], np.ones(shingle_words, int), "valid")
-        return dict(zip(hash_windows(run, shingle_words).tolist(), weights.tolist(), strict=True))
+    def shingles(run: np.ndarray, width: int) -> dict[int, int]:
+        weights = np.convolve(block.word_weights[_slots(run)], np.ones(width, int), "valid")
+        return dict(zip(hash_windows(run, width).tolist(), weights.tolist(), strict=True))
 
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
     for text, item, origin in sorted(set(_alignments(words, first, block))):
         item_words = block.words[block.first[item] : block.first[item + 1]]
         start, end = max(origin, first[text]), min(origin + len(item_words), first[text + 1])
-        found, wanted = shingles(words[start:end]), shingles(item_words)
+        width = min(shingle_words, len(item_words))
+        found, wanted = shingles(words[start:end], width), shingles(item_words, width)
         similarity = sum(found[shingle] for shingle in found.keys() & wanted.keys()) / sum((found | wanted).values())
         if similarity >= min_similarity and similarity > best.get((text, item), (0,))[0]:
             best[text, item] = similarity, parsed.starts[start], parsed.ends[end - 1]

@@ -5,18 +5,36 @@ each item window within a Hamming radius, which says where the item would lie in
 then compared with the item by the exact weighted Jaccard similarity of their shingles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-
-from shopsignal.llm.batches import Words, expand_ranges, hash_windows, map_texts, plain_words, split_ideographs
-from shopsignal.llm.documents import KEY, attach, keyed
-from shopsignal.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, build_index, running_votes, window_fingerprints
-from shopsignal.operators.joins import union_all
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from shopsignal.llm.batches import (
+    Words,
+    expand_ranges,
+    hash_windows,
+    map_texts,
+    plain_words,
+    small_slices,
+    split_ideographs,
+)
+from shopsignal.llm.documents import KEY, attach, keyed, whole_text, with_fields
+from shopsignal.llm.simhash import (
+    MAX_WEIGHT,
+    MAX_WINDOW,
+    HammingIndex,
+    build_index,
+    index_keys,
+    running_votes,
+    window_fingerprints,
+)
+from shopsignal.operators.joins import lookup, union_all
 from shopsignal.workspace import materialize
 
 _WORD_BITS = 20
@@ -25,6 +43,15 @@ _STRIDE = 8192
 _MATCHES = pa.list_(
     pa.struct({"start": pa.int32(), "end": pa.int32(), "item_id": pa.int64(), "similarity": pa.float64()})
 )
+_FOUND = pa.schema({"text_hash": pa.int64(), "match": _MATCHES.value_type})
+_ITEM = pa.struct({"words": pa.list_(pa.int64()), "size": pa.int32(), "fingerprints": pa.list_(pa.int64())})
+
+
+class _Settings(NamedTuple):
+    word_weights: np.ndarray
+    shingle_words: int
+    min_similarity: float
+    radius: int
 
 
 class _ItemBlock(NamedTuple):
@@ -33,7 +60,6 @@ class _ItemBlock(NamedTuple):
     item_ids: list[int | None]
     words: np.ndarray
     first: np.ndarray
-    word_weights: np.ndarray
     windows: dict[int, tuple[HammingIndex, np.ndarray]]
 
 
@@ -44,6 +70,7 @@ def find_contamination(
     shingle_words: int = 5,
     radius: int = 7,
     block_chars: int = 2_000_000,
+    max_broadcast_chars: int = 32_000_000,
 ) -> DataFrame:
     """Find the ``benchmark`` items (``item_id``, ``text``) that each document contains.
 
@@ -53,8 +80,10 @@ def find_contamination(
     words stand in a row. Word-for-word copies are always found; edited ones if one of their windows stays within
     ``radius`` of 64 bits.
 
-    The corpus is not shuffled for the search. The items go to it in blocks of at most ``block_chars`` (or of one
-    longer item), at the cost of one pass each, and the result does not depend on where the blocks end.
+    Tasks fingerprint the items. A benchmark of up to ``max_broadcast_chars`` then goes to the corpus in blocks of
+    at most ``block_chars`` (or of one longer item), at the cost of one pass each and no shuffle. A larger one stays
+    on the executors and is joined to the corpus's windows, which shuffles four rows for each word and window size.
+    The result depends on neither bound.
 
     Adds ``matches`` (``start`` and ``end`` in code points, ``item_id`` and ``similarity`` of each item's best
     match, the earliest if tied) and ``contaminated``. Null texts, and texts and items without a word, match
@@ -65,21 +94,25 @@ def find_contamination(
     (n_chars,) = items.agg(F.sum(F.length("text") + 1)).first()
     # Fetching takes a job for each partition, so there are no more partitions than blocks.
     items = items.distinct().coalesce((n_chars or 0) // block_chars + 1)
-    word_weights = _word_weights(items)
+    settings = _Settings(_word_weights(items), shingle_words, min_similarity, radius)
+    items = with_fields(items, map_texts(lambda texts: _fingerprint_items(texts, settings), _ITEM, F.col("text")))
 
     def search(rows: list[Row]) -> Column:
-        block = _index_items(rows, word_weights, shingle_words, radius)
-        return map_texts(lambda texts: _match(texts, block, shingle_words, min_similarity), _MATCHES, F.col("text"))
-
-    earlier, rows, filled = [], [], 0
-    for row in items.toLocalIterator():
-        if rows and filled + len(row.text) > block_chars:
-            earlier.append(materialize(keyed(documents, F.explode(search(rows)).alias("match"))))
-            rows, filled = [], 0
-        rows.append(row)
-        filled += len(row.text) + 1
-
-    matches = search(rows)
+        block = _index_items(rows, radius)
+        return map_texts(lambda texts: _match(texts, block, settings), _MATCHES, F.col("text"))
+
+    if (n_chars or 0) > max_broadcast_chars:
+        earlier, matches = [materialize(_joined_matches(documents, items, settings))], F.array()
+    else:
+        earlier, rows, filled = [], [], 0
+        for row in items.withColumn("n_chars", F.length("text")).drop("text").toLocalIterator():
+            if rows and filled + row.n_chars > block_chars:
+                earlier.append(materialize(keyed(documents, F.explode(search(rows)).alias("match"))))
+                rows, filled = [], 0
+            rows.append(row)
+            filled += row.n_chars + 1
+        matches = search(rows)
+
     if earlier:
         documents = attach(documents, union_all(*earlier).groupBy(*KEY).agg(F.collect_set("match").alias("matches")))
         matches = F.concat(F.coalesce("matches", F.array()), matches)
@@ -121,54 +154,134 @@ def _slots(words: np.ndarray) -> np.ndarray:
     return (words >> (64 - _WORD_BITS)).astype(np.int64)
 
 
-def _index_items(rows: list[Row], word_weights: np.ndarray, shingle_words: int, radius: int) -> _ItemBlock:
-    parsed = _words(pa.array([row.text for row in rows], pa.string()))
-    words, lengths = parsed.hashes(), np.diff(parsed.first)
-    votes = running_votes(words, word_weights[_slots(words)])
-    sizes = np.array([window_size(length, shingle_words) for length in lengths.tolist()], int)
-    windows = {}
-    for size in np.unique(sizes[lengths >= sizes]).tolist():
-        chosen = (sizes == size) & (lengths >= size)
-        starts = expand_ranges(parsed.first[:-1][chosen], lengths[chosen] - size + 1)
-        windows[size] = build_index(window_fingerprints(votes, size)[starts], radius), starts
-    return _ItemBlock([row.item_id for row in rows], words, parsed.first, word_weights, windows)
+def _fingerprint_items(texts: pa.Array, settings: _Settings) -> pa.Array:
+    parsed = _words(texts)
+    words = parsed.hashes()
+    votes = running_votes(words, settings.word_weights[_slots(words)])
+    items = []
+    for start, end in pairwise(parsed.first.tolist()):
+        size = window_size(end - start, settings.shingle_words)
+        fingerprints = window_fingerprints(votes[start : end + 1], size)
+        items.append((words[start:end].view(np.int64), size, fingerprints.view(np.int64)))
+    return pa.array(items, _ITEM)
+
+
+def _index_items(rows: list[Row], radius: int) -> _ItemBlock:
+    first, sizes = np.cumsum([0, *(len(row.words) for row in rows)]), np.array([row.size for row in rows], int)
+    lengths, windows = np.diff(first), {}
+    for size in np.unique(sizes[lengths > 0]).tolist():
+        chosen = np.flatnonzero((sizes == size) & (lengths > 0))
+        fingerprints = _unsigned(value for item in chosen for value in rows[item].fingerprints)
+        windows[size] = build_index(fingerprints, radius), expand_ranges(first[chosen], lengths[chosen] - size + 1)
+    words = _unsigned(word for row in rows for word in row.words)
+    return _ItemBlock([row.item_id for row in rows], words, first, windows)
+
 
+def _unsigned(hashes: Iterable[int]) -> np.ndarray:
+    return np.fromiter(hashes, np.int64).view(np.uint64)
 
-def _match(texts: pa.Array, block: _ItemBlock, shingle_words: int, min_similarity: float) -> pa.Array:
+
+def _match(texts: pa.Array, block: _ItemBlock, settings: _Settings) -> pa.Array:
     parsed = _words(texts)
-    words, first = parsed.hashes(), parsed.first
+    words, matches = parsed.hashes(), [[] for _ in range(len(texts))]
+    alignments = sorted(set(_alignments(words, parsed.first, block, settings)))
+    for (text, item), aligned in groupby(alignments, lambda alignment: alignment[:2]):
+        item_words = block.words[block.first[item] : block.first[item + 1]]
+        if match := _best_match(parsed, words, text, item_words, [origin for *_, origin in aligned], settings):
+            matches[text].append({**match, "item_id": block.item_ids[item]})
+    return pa.array(matches, _MATCHES)
 
-    def shingles(run: np.ndarray, width: int) -> dict[int, int]:
-        weights = np.convolve(block.word_weights[_slots(run)], np.ones(width, int), "valid")
+
+def _best_match(
+    parsed: Words, words: np.ndarray, text: int, item_words: np.ndarray, origins: Iterable[int], settings: _Settings
+) -> dict[str, float] | None:
+    """The first of the most similar stretches of a text that start at the ``origins``, if it is similar enough."""
+    width = min(settings.shingle_words, len(item_words))
+
+    def shingles(run: np.ndarray) -> dict[int, int]:
+        weights = np.convolve(settings.word_weights[_slots(run)], np.ones(width, int), "valid")
         return dict(zip(hash_windows(run, width).tolist(), weights.tolist(), strict=True))
 
-    best: dict[tuple[int, int], tuple[float, int, int]] = {}
-    for text, item, origin in sorted(set(_alignments(words, first, block))):
-        item_words = block.words[block.first[item] : block.first[item + 1]]
-        start, end = max(origin, first[text]), min(origin + len(item_words), first[text + 1])
-        width = min(shingle_words, len(item_words))
-        found, wanted = shingles(words[start:end], width), shingles(item_words, width)
+    wanted, best, span = shingles(item_words), 0, None
+    for origin in origins:
+        start, end = max(origin, parsed.first[text]), min(origin + len(item_words), parsed.first[text + 1])
+        found = shingles(words[start:end])
         similarity = sum(found[shingle] for shingle in found.keys() & wanted.keys()) / sum((found | wanted).values())
-        if similarity >= min_similarity and similarity > best.get((text, item), (0,))[0]:
-            best[text, item] = similarity, parsed.starts[start], parsed.ends[end - 1]
-
-    matches = [[] for _ in range(len(texts))]
-    for (text, item), (similarity, start, end) in best.items():
-        span = parsed.code_points(text, start), parsed.code_points(text, end)
-        matches[text].append((*span, block.item_ids[item], similarity))
-    return pa.array(matches, _MATCHES)
+        if similarity >= settings.min_similarity and similarity > best:
+            best, span = similarity, (parsed.starts[start], parsed.ends[end - 1])
+    if span is None:
+        return None
+    return {"start": parsed.code_points(text, span[0]), "end": parsed.code_points(text, span[1]), "similarity": best}
 
 
-def _alignments(words: np.ndarray, first: np.ndarray, block: _ItemBlock) -> Iterator[tuple[int, int, int]]:
-    """A text, an item and the word at which the item would start, for each pair of windows within the radius."""
-    weights, reach = block.word_weights[_slots(words)], _STRIDE + max(block.windows, default=0)
+def _windows(words: np.ndarray, sizes: list[int], settings: _Settings) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Stride by stride, a window size, the word at which the stride starts, and its windows' fingerprints."""
+    weights, reach = settings.word_weights[_slots(words)], _STRIDE + max(sizes, default=0)
     for offset in range(0, len(words), _STRIDE):
         votes = running_votes(words[offset : offset + reach], weights[offset : offset + reach])
-        for size, (index, item_starts) in block.windows.items():
-            for asked, found in index.search(window_fingerprints(votes[: _STRIDE + size], size)):
-                if len(asked):
-                    starts, in_items = asked + offset, item_starts[found]
-                    texts = np.searchsorted(first, starts, "right") - 1
-                    items = np.searchsorted(block.first, in_items, "right") - 1
-                    aligned = np.stack([texts, items, starts - (in_items - block.first[items])], axis=1)
-                    yield from map(tuple, aligned[starts + size <= first[texts + 1]].tolist())
+        for size in sizes:
+            yield size, offset, window_fingerprints(votes[: _STRIDE + size], size)
+
+
+def _alignments(
+    words: np.ndarray, first: np.ndarray, block: _ItemBlock, settings: _Settings
+) -> Iterator[tuple[int, int, int]]:
+    """A text, an item and the word at which the item would start, for each pair of windows within the radius."""
+    for size, offset, fingerprints in _windows(words, list(block.windows), settings):
+        index, item_starts = block.windows[size]
+        for asked, found in index.search(fingerprints):
+            if len(asked):
+                starts, in_items = asked + offset, item_starts[found]
+                texts = np.searchsorted(first, starts, "right") - 1
+                items = np.searchsorted(block.first, in_items, "right") - 1
+                aligned = np.stack([texts, items, starts - (in_items - block.first[items])], axis=1)
+                yield from map(tuple, aligned[starts + size <= first[texts + 1]].tolist())
+
+
+def _joined_matches(documents: DataFrame, items: DataFrame, settings: _Settings) -> DataFrame:
+    """Each ``match`` with its document's ``KEY``, from joining windows on their size, Hamming block and value."""
+    items = materialize(items.withColumn("item", F.xxhash64("item_id", "text")).drop("text"))
+    texts = keyed(documents, F.make_valid_utf8(whole_text()).alias("text"))
+    texts = materialize(texts.drop("doc_id").distinct())
+    sizes = [row.size for row in items.where("size(words) > 0").select("size").distinct().collect()]
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_small_slices(batches):
+            parsed = _words(batch["text"])
+            for size, offset, fingerprints in _windows(parsed.hashes(), sizes, settings):
+                starts = offset + np.arange(len(fingerprints))
+                owners = np.searchsorted(parsed.first, starts, "right") - 1
+                windows = {
+                    "text_hash": batch["text_hash"].take(owners),
+                    "size": np.full(len(starts), size, np.int32),
+                    "start": starts - parsed.first[owners],
+                    "asked": fingerprints.view(np.int64),
+                }
+                yield pa.record_batch(windows).filter(starts + size <= parsed.first[owners + 1])
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_small_slices(batches):
+            distinct = batch["text"].dictionary_encode()
+            parsed = _words(distinct.dictionary)
+            words, found = parsed.hashes(), []
+            for text, row in zip(distinct.indices.to_pylist(), batch.drop_columns("text").to_pylist(), strict=True):
+                origins = parsed.first[text] + np.sort(row["origins"])
+                if match := _best_match(parsed, words, text, _unsigned(row["words"]), origins, settings):
+                    found.append({"text_hash": row["text_hash"], "match": {**match, "item_id": row["item_id"]}})
+            yield pa.RecordBatch.from_pylist(found, _FOUND)
+
+    asked = texts.mapInArrow(fingerprint, "text_hash long, size int, start long, asked long")
+    asked = asked.withColumn("key", F.explode(index_keys(F.col("asked"))))
+    filed = items.select("item", "size", F.posexplode("fingerprints").alias("in_item", "filed"))
+    filed = filed.withColumn("key", F.explode(index_keys(F.col("filed"), settings.radius)))
+    # Both sides are far larger than the tables that the planner estimates them from, so neither may be broadcast.
+    close = lookup(asked, filed.hint("merge"), ["size", "key"])
+    close = close.where(F.bit_count(F.col("asked").bitwiseXOR(F.col("filed"))) <= settings.radius)
+    origins = F.collect_set(F.col("start") - F.col("in_item")).alias("origins")
+    candidates = materialize(close.groupBy("text_hash", "item").agg(origins))
+    candidates = lookup(lookup(candidates, items.select("item", "item_id", "words"), ["item"]), texts, ["text_hash"])
+    return lookup(keyed(documents), candidates.mapInArrow(verify, from_arrow_schema(_FOUND)), ["text_hash"])
+
+
+def _in_small_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in small_slices(batch["text"]))

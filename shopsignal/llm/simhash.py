@@ -4,6 +4,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from shopsignal.llm.batches import expand_ranges
 
@@ -41,13 +43,24 @@ class HammingIndex(NamedTuple):
 
 def build_index(fingerprints: np.ndarray, radius: int) -> HammingIndex:
     """Index 64-bit fingerprints for searches within ``radius`` bits."""
-    flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
+    flips = _flips(radius)
     filed = (_blocks(fingerprints)[:, :, None] ^ flips).reshape(_BLOCKS, -1)
     bounds = [np.cumsum(np.bincount(values + 1, minlength=_BLOCK_VALUES + 1)) for values in filed]
     entries = np.argsort(filed, axis=1) // len(flips)
     return HammingIndex(fingerprints, radius, np.array(bounds, np.int32), entries.astype(np.int32))
 
 
+def index_keys(fingerprint: Column, radius: int = 0) -> Column:
+    """Each block and value that a ``HammingIndex`` would file a fingerprint under, as one number to join on.
+
+    Any fingerprint within ``radius`` has one of these among its own keys for the radius 0.
+    """
+    values = [F.shiftrightunsigned(fingerprint, 16 * block).bitwiseAND(_BLOCK_VALUES - 1) for block in range(_BLOCKS)]
+    keys = F.array(*((value + block * _BLOCK_VALUES).cast("int") for block, value in enumerate(values)))
+    flips = F.lit(_flips(radius).tolist())
+    return F.flatten(F.transform(keys, lambda key: F.transform(flips, lambda flip: key.bitwiseXOR(flip))))
+
+
 def running_votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Row i holds the votes of the first i words for each of the 64 bits, as 16-bit counters packed in fours.
 
@@ -66,6 +79,10 @@ def window_fingerprints(votes: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(counters.ravel() > size * MAX_WEIGHT, bitorder="little").view(np.uint64)
 
 
+def _flips(radius: int) -> np.ndarray:
+    return np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T.astype(np.intp, order="C")
 

@@ -53,9 +53,9 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result: pa.DataType, tex
     return F.arrow_udf(apply, from_arrow_type(result))(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
-def small_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices that hold about ``BATCH_BYTES`` each. A longer text stays whole."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy() + 16) // BATCH_BYTES
+def small_slices(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
+    """Consecutive slices that hold about ``size`` bytes each. A longer text stays whole."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy() + 16) // size
     cuts = [*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 
@@ -115,7 +115,7 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty byte range, taken eight bytes at a time. Rare long ones go one by one."""
+    """A 64-bit hash of each byte range, 0 if it is empty, taken eight bytes at a time. Long ones go one by one."""
     chunks, lengths, longest = eight_bytes(data), ends - starts, 128
     hashes = mix(chunks[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
     unfinished, done = np.flatnonzero((lengths > 8) & (lengths <= longest)), 8

@@ -1,7 +1,8 @@
-"""Each operator applied to a whole corpus with its production settings, as a report with one row per document.
+"""Each operator applied to a whole corpus with its production settings, as a report.
 
 A query takes a session and a source that holds ``documents`` and, where it needs them, ``labels`` or
-``benchmark``. The reports carry counts, offsets and digests instead of texts, so they are small and safe to share.
+``benchmark``. The reports on documents carry counts, offsets and digests instead of texts, so they are small and
+safe to share.
 """
 
 from collections.abc import Sequence
@@ -9,10 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.llm.collocations import mine_collocations
 from shopsignal.llm.contamination import find_contamination
 from shopsignal.llm.documents import read_benchmark, read_documents, read_labels, whole_text
+from shopsignal.llm.fingerprints import add_fingerprints, compare_versions
 from shopsignal.llm.language import fit_language_model, identify_languages
 from shopsignal.llm.licenses import scan_licenses
+from shopsignal.llm.manifest import build_manifest, load_manifest, store_manifest, verify_documents
 from shopsignal.llm.mixing import SOURCE_WEIGHTS, cycled_weights, plan_mix
 from shopsignal.llm.near_duplicates import find_near_duplicates
 from shopsignal.llm.personal_data import IDENTIFIERS, sanitize
@@ -27,6 +31,7 @@ from shopsignal.llm.toxicity import (
     flag_toxic,
     score_toxicity,
 )
+from shopsignal.operators.joins import lookup
 from shopsignal.workspace import materialize
 
 
@@ -124,6 +129,32 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def top_collocations(spark: SparkSession, source: str, *, length: int = 2000, min_count: int = 30) -> DataFrame:
+    """List each language's firmest phrases of two to four words, with the counts behind their scores."""
+    return mine_collocations(read_documents(spark, source), length, min_count=min_count)
+
+
+def publish_manifest(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Store the corpus's Merkle manifest in ``folder``, and list each source's size and subroot beside the root."""
+    store_manifest(build_manifest(read_documents(spark, source)), folder)
+    return load_manifest(spark, folder).subroots().select("source", "documents", "subroot", "root")
+
+
+def audit_documents(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Say whether each document is ``intact``, ``changed``, ``unlisted`` or ``missing``, by the stored manifest."""
+    documents, manifest = read_documents(spark, source), load_manifest(spark, folder)
+    status = F.when(F.col("verified"), "intact").when(F.isnull("leaf"), "unlisted").otherwise("changed")
+    missing = lookup(manifest.documents.level(0), documents.select("doc_id").distinct(), ["doc_id"], "left_anti")
+    present = verify_documents(documents, manifest).select("doc_id", status.alias("status"))
+    return present.union(missing.select("doc_id", F.lit("missing")))
+
+
+def document_fingerprints(spark: SparkSession, source: str, *, earlier: str | None = None) -> DataFrame:
+    """Fingerprint each document. Given the folder of an ``earlier`` such report, add the ``likeness`` to it."""
+    report = add_fingerprints(read_documents(spark, source)).select("doc_id", "fingerprint")
+    return compare_versions(spark.read.parquet(earlier), report) if earlier else report
+
+
 def _fold(folds: int) -> Column:
     """The fold of a row's id, from 0. A null id is in none."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))
@@ -154,4 +185,8 @@ JOBS = (
     license_findings,
     near_duplicate_groups,
     source_mix,
+    top_collocations,
+    publish_manifest,
+    audit_documents,
+    document_fingerprints,
 )

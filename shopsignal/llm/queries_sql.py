@@ -35,3 +35,36 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
     NOT base_failed AND 2 * n_removed_words <= n_words AS kept, n_removed_lines, n_removed_words
 FROM texts JOIN line_totals USING (id) LEFT JOIN repeats USING (id)
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), occurrences AS (
+    SELECT lang, unnest(list_transform(range(1, len(words) - size + 2), lambda n: words[n : n + size - 1])) AS words
+    FROM pieces, range(1, 5) AS sizes(size)
+), counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 30
+), contained AS (
+    SELECT lang, words[start : start + size - 1] AS part, max(f) AS longer
+    FROM counts, range(1, 4) AS starts(start), range(2, 4) AS sizes(size)
+    WHERE size < len(words) AND start + size - 1 <= len(words)
+    GROUP BY ALL
+), scored AS (
+    SELECT whole.lang, whole.words, whole.f AS a, head.f AS l, tail.f AS r,
+        (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM counts) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[:cut]
+    JOIN counts AS tail ON tail.lang = whole.lang AND tail.words = whole.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, cut) = 1
+), kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase
+    FROM scored ANTI JOIN contained ON contained.lang = scored.lang AND part = words AND 100 * longer >= 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM kept JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.contamination import find_contamination
 from shopsignal.llm.documents import BENCHMARK, DOCUMENTS
+from shopsignal.llm.fingerprints import add_fingerprints
 from shopsignal.llm.language import fit_language_model, identify_languages
 from shopsignal.llm.licenses import scan_licenses
 from shopsignal.llm.near_duplicates import find_near_duplicates
@@ -42,6 +43,7 @@ OPERATORS = [
     (apply_quality_rules, "kept", False),
     (scan_licenses, "licenses", []),
     (find_near_duplicates, "component_id", 1),
+    (add_fingerprints, "fingerprint", "0" * 134),
 ]
 
 

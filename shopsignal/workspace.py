@@ -3,9 +3,11 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shopsignal.sources.files import hadoop_path
 
@@ -57,6 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def measured(store: Callable[[DataFrame], DataFrame], rows: DataFrame, *totals: Column) -> tuple[DataFrame, list[Any]]:
+    """``store(rows)``, and the values of some aggregates of the rows, which the same job computes on the way."""
+    observation, names = Observation(), [f"total_{place}" for place in range(len(totals))]
+    stored = store(rows.observe(observation, *(total.alias(name) for total, name in zip(totals, names, strict=True))))
+    values = observation.get
+    return stored, [values[name] for name in names]
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the files that ``materialize`` wrote for these of its results. Any other DataFrame is left alone."""
     for table in tables:

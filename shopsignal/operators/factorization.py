@@ -2,16 +2,19 @@
 
 Spark ML's solver gathers all ratings of an id in one task, which a best-seller outgrows. Here such an id is
 spread over several blocks. Its normal equations are sums, so each block contributes its part and they are added
-up before one solve. The model therefore does not depend on the blocks, the cores or the layout of the input.
+up before one solve. Factors reach the blocks of the other side through a ``Grid``. The model does not depend on the
+blocks, the grid, the cores or the layout of the input.
 """
 
 import math
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopsignal.functions.behavior import PAIR
 from shopsignal.functions.numbers import DEFAULT_SEED, bucket, uniform
+from shopsignal.operators.factor_routing import MESSAGE, Grid, Parcel, pack, unpack
 from shopsignal.operators.joins import lookup
 from shopsignal.session import iterating, moved, partitions_for, run_together
-from shopsignal.workspace import checkpoint
+from shopsignal.workspace import checkpoint, measured
 
 # Tasks carry this module's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,23 +42,13 @@ _LAYOUT = {
     "route_blocks": np.int32,
 }
 _BLOCKS = f"as_of date, block int, {', '.join(f'{name} binary' for name in _LAYOUT)}"
-# A message takes the factors of some ids to a block. One without a block is a part of a spread id's equations,
-# and one without ids is a part of the Gram matrix of all factors of a side.
-_MESSAGE = pa.schema(
-    {
-        "day": pa.date32(),
-        "to_block": pa.int32(),
-        "ids": pa.list_(pa.int64()),
-        "numbers": pa.list_(pa.float64()),
-        "routes": pa.list_(pa.int32()),
-    }
-)
-_MESSAGES = from_arrow_schema(_MESSAGE)
+_MESSAGES = from_arrow_schema(MESSAGE)
 # The block to which every factor vector goes once, at the end.
 _RESULT = -1
 _ITERATIONS_PER_JOB = 5
 _RATINGS_AT_ONCE = 1 << 15
 _BLOCK_RATINGS = 1_000_000
+_FAN_OUT = 256
 
 
 @dataclass(frozen=True)
@@ -94,40 +88,46 @@ def fit_factors(
     seed: int = DEFAULT_SEED,
     block_ratings: int = _BLOCK_RATINGS,
     implicit: bool = False,
+    fan_out: int = _FAN_OUT,
 ) -> dict[str, DataFrame]:
     """For ``user`` and ``item``, a table of ``as_of``, the id and its ``factors``.
 
     With ``implicit`` feedback (Hu, Koren and Volinsky), a given pair is fitted to 1 with the weight 1 + ``affinity``
     and every other pair to 0 with the weight 1. Those others are never listed: they enter through one Gram matrix.
+
+    No block writes to more than ``fan_out`` others. Each further power of it among the blocks costs one more shuffle.
     """
     spark = ratings.sparkSession
     count, snapshots = ratings.agg(F.count("*"), F.size(F.collect_set("as_of"))).first()
     tasks = partitions_for(spark, count, smallest=min(25_000, block_ratings), largest=block_ratings)
-    block_count = math.ceil(tasks / max(1, snapshots))
-    gram_blocks = range(block_count if implicit else 0)
-    placed = checkpoint(_place(ratings, block_count, max(1, block_ratings // 4)))
-    any_spread = count > block_ratings // 4 and not placed.where("user_spread OR item_spread").isEmpty()
+    grid = Grid(math.ceil(tasks / max(1, snapshots)), fan_out)
+    placed = _place(ratings, grid.blocks, max(1, block_ratings // 4))
+    placed, (spread_ratings,) = measured(checkpoint, placed, F.expr("count_if(user_spread OR item_spread)"))
 
     placed = moved(placed, iterating(spark, tasks))
     blocks = dict(zip(_OTHER, run_together(spark, *(partial(_lay_out, placed, side) for side in _OTHER)), strict=True))
     messages, factors = _first_messages(placed, settings.rank, seed), {}
     for iteration in range(1, settings.iterations + 1):
-        last = iteration == settings.iterations
+        step = _HalfStep(settings, grid, implicit, gathering=spread_ratings > 0, last=iteration == settings.iterations)
         for side in ("item", "user"):
-            inbox = messages.where(F.col("to_block") != _RESULT).groupBy("day", "to_block")
-            solve = partial(_solve_block, settings, gram_blocks, last)
+            inbox, solve = messages.groupBy("day", "to_block"), partial(_HalfStep.solve, step)
             messages = blocks[side].groupBy("as_of", "block").cogroup(inbox).applyInArrow(solve, _MESSAGES)
-            if any_spread or last or (side == "user" and iteration % _ITERATIONS_PER_JOB == 0):
-                messages = checkpoint(messages)
-            if any_spread:
-                parts = messages.where("to_block IS NULL").groupBy("day", "ids")
-                completed = parts.applyInArrow(lambda rows: _solve_parts(settings.rank, gram_blocks, rows), _MESSAGES)
-                messages = messages.where("to_block IS NOT NULL").union(completed)
-            if last:
-                factors[side] = moved(_unpack(messages.where(F.col("to_block") == _RESULT), side, settings.rank), spark)
+            if step.gathering:
+                messages = _at_nodes(messages, step.gather)
+            if step.last or (side == "user" and iteration % _ITERATIONS_PER_JOB == 0):
+                messages = checkpoint(messages.where(f"to_block = {_RESULT} OR {not step.last or side == 'item'}"))
+            if step.last:
+                factors[side] = moved(_results(messages.where(f"to_block = {_RESULT}"), side, settings.rank), spark)
+                messages = messages.where(f"to_block != {_RESULT}")
+            for hop in range(1, grid.hops):
+                messages = _at_nodes(messages, partial(grid.relay, hop, settings.rank))
     return factors
 
 
+def _at_nodes(messages: DataFrame, handle: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return messages.groupBy("day", "to_block").applyInArrow(lambda inbox: handle(inbox), _MESSAGES)
+
+
 def _place(ratings: DataFrame, blocks: int, part_ratings: int) -> DataFrame:
     """Give each rating its block on either side. An id with more than ``part_ratings`` is ``spread`` over several."""
     placed = ratings
@@ -144,7 +144,7 @@ def _place(ratings: DataFrame, blocks: int, part_ratings: int) -> DataFrame:
 def _lay_out(placed: DataFrame, side: str) -> DataFrame:
     """One row per block of a side. Its routes say which blocks of the other side need each own id's factors."""
 
-    def pack(rows: pa.Table) -> pa.Table:
+    def to_arrays(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("own", "ascending"), ("other", "ascending")])
         own, firsts, counts = np.unique(rows["own"], return_index=True, return_counts=True)
         routes = np.unique(rows["to_block"].to_numpy().astype(np.int64) << 32 | np.repeat(np.arange(len(own)), counts))
@@ -157,83 +157,83 @@ def _lay_out(placed: DataFrame, side: str) -> DataFrame:
     own = f"{side}_block AS block", f"{side}_id AS own", f"{side}_spread AS spread"
     other = f"{_OTHER[side]}_id AS other", f"{_OTHER[side]}_block AS to_block"
     rows = placed.selectExpr("as_of", *own, *other, "affinity")
-    return checkpoint(rows.groupBy("as_of", "block").applyInArrow(pack, _BLOCKS).repartition("as_of", "block"))
+    return checkpoint(rows.groupBy("as_of", "block").applyInArrow(to_arrays, _BLOCKS).repartition("as_of", "block"))
 
 
 def _first_messages(placed: DataFrame, rank: int, seed: int) -> DataFrame:
     """Random user factors, drawn from the ids."""
     start = F.array(*(uniform("user_id", F.lit(place), seed=seed) for place in range(rank)))
     needed = placed.selectExpr("as_of AS day", "item_block AS to_block", "user_id").distinct()
-    return needed.select("day", "to_block", F.array("user_id").alias("ids"), start.alias("numbers"))
+    return needed.select("day", "to_block", F.array("user_id").alias("ids"), start.alias("numbers")).to(_MESSAGES)
 
 
-def _unpack(messages: DataFrame, side: str, rank: int) -> DataFrame:
+def _results(messages: DataFrame, side: str, rank: int) -> DataFrame:
     each = f"struct(id AS {side}_id, slice(numbers, n * {rank} + 1, {rank}) AS factors)"
     return messages.selectExpr("day AS as_of", f"inline(transform(ids, (id, n) -> {each}))")
 
 
-def _solve_block(settings: Factorization, gram_blocks: range, last: bool, block: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Solve a block's ids against the factors in its inbox, and address the results to the blocks that need them.
-
-    ``gram_blocks`` are those that need the Gram matrix: all for implicit feedback, and none for explicit ratings.
-    """
-    if not block.num_rows:
-        return _MESSAGE.empty_table()
-    own, counts, spread, other_slots, ratings, route_slots, route_blocks = (
-        np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in _LAYOUT.items()
-    )
-    if last:
-        route_slots = np.append(np.arange(len(own)), route_slots)
-        route_blocks = np.append(np.full(len(own), _RESULT), route_blocks)
-    rank = settings.rank
-    ids, numbers = inbox["ids"], inbox["numbers"]
-    given = _flat(numbers.filter(ids.is_valid())).reshape(-1, rank)[np.argsort(_flat(ids))]
-    gram = np.pad(_flat(numbers.filter(ids.is_null())).reshape(-1, rank, rank).sum(axis=0), ((0, 0), (0, 1)))
-    firsts, factors, messages = np.cumsum(counts) - counts, np.empty((len(own), rank)), []
-
-    # Ids with about as many ratings are padded to one length, which makes their equations one batched product.
-    lengths = 2 ** np.ceil(np.log2(counts)).astype(int)
-    for length in np.unique(lengths):
-        alike = np.flatnonzero(lengths == length)
-        for slots in np.array_split(alike, min(len(alike), len(alike) * length // _RATINGS_AT_ONCE + 1)):
-            places = np.minimum(firsts[slots, None] + np.arange(length), len(ratings) - 1)
-            vectors = given[other_slots[places]] * (np.arange(length) < counts[slots, None])[:, :, None]
-            values = ratings[places, None]
-            terms = (values * vectors, 1 + values) if gram_blocks else (vectors, values)
-            equations = vectors.transpose(0, 2, 1) @ np.concatenate(terms, axis=2)
-            equations[:, range(rank), range(rank)] += settings.regularization * counts[slots, None]
-            factors[slots] = _solve(equations + gram)
-            for slot, part in zip(slots[spread[slots]], equations[spread[slots]], strict=True):
-                messages.append((None, own[[slot]], np.append(part, gram), route_blocks[route_slots == slot]))
-
-    whole = ~spread[route_slots]
-    targets, starts = np.unique(route_blocks[whole], return_index=True)
-    for target, slots in zip(targets.tolist(), np.split(route_slots[whole], starts[1:])):
-        messages.append((target, own[slots], factors[slots].ravel(), None))
-    return _messages(block["as_of"][0], messages + _gram_parts(factors[~spread], gram_blocks))
-
-
-def _solve_parts(rank: int, gram_blocks: range, parts: pa.Table) -> pa.Table:
-    """Add up the parts of one id's equations, solve them, and send the factors wherever any part is needed."""
-    equations, grams = _flat(parts["numbers"]).reshape(-1, 2, rank, rank + 1).swapaxes(0, 1)
-    factors = _solve(equations.sum(axis=0) + grams[0])
-    targets = np.unique(_flat(parts["routes"])).tolist()
-    messages = [(target, _flat(parts["ids"])[:1], factors, None) for target in targets]
-    return _messages(parts["day"][0], messages + _gram_parts(factors[None], gram_blocks))
-
-
-def _gram_parts(factors: np.ndarray, targets: range) -> list[tuple]:
-    part = (factors.T @ factors).ravel()
-    return [(target, None, part, None) for target in targets]
-
-
-def _solve(equations: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(equations[..., :-1], equations[..., -1:])[..., 0]
-
-
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
-
-
-def _messages(day: pa.Scalar, rows: list[tuple]) -> pa.Table:
-    return pa.table([pa.repeat(day, len(rows)), *map(pa.array, zip(*rows), _MESSAGE.types[1:])], schema=_MESSAGE)
+@dataclass(frozen=True)
+class _HalfStep:
+    """What the tasks do to solve one side. If any id is spread, a shuffle for ``gathering`` its parts follows."""
+
+    settings: Factorization
+    grid: Grid
+    implicit: bool
+    gathering: bool
+    last: bool
+
+    def solve(self, block: pa.Table, inbox: pa.Table) -> pa.Table:
+        """Solve a block's ids against the factors in its inbox. Of a spread id it has only a part of the equations."""
+        if not block.num_rows:
+            return MESSAGE.empty_table()
+        own, counts, spread, other_slots, ratings, route_slots, route_blocks = (
+            np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in _LAYOUT.items()
+        )
+        rank, day, node = self.settings.rank, block["as_of"][0], block["block"][0].as_py()
+        received = unpack(inbox, rank)
+        given, firsts = received.numbers[np.argsort(received.ids)], np.cumsum(counts) - counts
+        solved, parts = Parcel(own, np.empty((len(own), rank)), route_slots, route_blocks, np.empty(0)), []
+
+        # Ids with about as many ratings are padded to one length, which makes their equations one batched product.
+        lengths = 2 ** np.ceil(np.log2(counts)).astype(int)
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            for slots in np.array_split(alike, min(len(alike), len(alike) * length // _RATINGS_AT_ONCE + 1)):
+                places = np.minimum(firsts[slots, None] + np.arange(length), len(ratings) - 1)
+                vectors = given[other_slots[places]] * (np.arange(length) < counts[slots, None])[:, :, None]
+                values = ratings[places, None]
+                terms = (values * vectors, 1 + values) if self.implicit else (vectors, values)
+                equations = vectors.transpose(0, 2, 1) @ np.concatenate(terms, axis=2)
+                equations[:, range(rank), range(rank)] += self.settings.regularization * counts[slots, None]
+                solved.numbers[slots] = _solve(equations, received.gram)
+                for slot, part in zip(slots[spread[slots]], equations[spread[slots]], strict=True):
+                    targets = route_blocks[route_slots == slot]
+                    parcel = Parcel(own[[slot]], part[None], np.zeros_like(targets), targets, received.gram)
+                    parts.append(pack(day, own[slot] % self.grid.blocks, parcel))
+        if self.gathering:
+            return pa.concat_tables([pack(day, node, solved.only(~spread)), *parts])
+        return self._dispatch(day, node, solved)
+
+    def gather(self, inbox: pa.Table) -> pa.Table:
+        """Add up and solve the parts of each spread id at its home node, and send them off with the node's own ids."""
+        rank, day, node = self.settings.rank, inbox["day"][0], inbox["to_block"][0].as_py()
+        is_part = pc.list_value_length(pc.field("numbers")) > pc.list_value_length(pc.field("ids")) * rank
+        parts, solved = inbox.filter(is_part), [inbox.filter(~is_part).cast(MESSAGE)]
+        owners = pc.list_flatten(parts["ids"]).to_numpy()
+        for owner in np.unique(owners):
+            own = unpack(parts.filter(owners == owner), rank * (rank + 1))
+            factors = _solve(own.numbers.sum(axis=0).reshape(1, rank, -1), own.gram / len(own.ids))
+            targets = np.unique(own.targets)
+            solved.append(pack(day, node, Parcel(own.ids[:1], factors, np.zeros_like(targets), targets, np.empty(0))))
+        return self._dispatch(day, node, unpack(pa.concat_tables(solved), rank))
+
+    def _dispatch(self, day: pa.Scalar, node: int, solved: Parcel) -> pa.Table:
+        gram = (solved.numbers.T @ solved.numbers).ravel() if self.implicit else np.empty(0)
+        messages = self.grid.send(day, node, 0, solved._replace(gram=gram))
+        return pa.concat_tables([messages, pack(day, _RESULT, solved)]) if self.last else messages
+
+
+def _solve(equations: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    matrices = equations[..., :-1]
+    matrices = matrices + gram.reshape(matrices.shape[1:]) if len(gram) else matrices
+    return np.linalg.solve(matrices, equations[..., -1:])[..., 0]

@@ -3,8 +3,10 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shopsignal.operators.factor_routing import Grid, Parcel, unpack
 from shopsignal.operators.factorization import Factorization, fit_factors
 from shopsignal.operators.products import best_products
 from shopsignal.operators.splits import after, before, ratio_cut
@@ -14,12 +16,35 @@ from shopsignal.workspace import materialize
 from tests.compare import rows_of
 
 
-def test_implicit_factors_solve_the_dense_equations_when_ids_are_spread(spark):
+def test_a_grid_delivers_every_vector_once_and_sums_the_grams_with_few_messages():
+    grid, day, everyone = Grid(blocks=60, fan_out=4), pa.scalar(0, pa.date32()), np.arange(60)
+
+    def inboxes(messages):
+        nodes = messages["to_block"].to_numpy()
+        return {node: messages.filter(nodes == node) for node in np.unique(nodes)}
+
+    def parcel(block):
+        """One id that every block needs, and one that only the next block does."""
+        ids, targets = np.array([block, 100 + block]), np.append(everyone, (block + 1) % 60)
+        return Parcel(ids, ids[:, None] / 2, np.append(0 * everyone, 1), targets, ids * 1.0)
+
+    sent = [pa.concat_tables(grid.send(day, block, 0, parcel(block)) for block in everyone)]
+    for hop in range(1, grid.hops):
+        sent.append(pa.concat_tables(grid.relay(hop, 1, inbox) for inbox in inboxes(sent[-1]).values()))
+    assert sum(map(len, sent)) <= 3 * 4 * 64
+    for block, inbox in list(inboxes(sent[-1]).items())[:60]:
+        received = unpack(inbox, 1)
+        assert sorted(received.ids) == [*everyone, 100 + (block - 1) % 60]
+        assert (received.numbers[:, 0] == received.ids / 2).all() and received.gram.tolist() == [1770, 7770]
+
+
+@pytest.mark.parametrize(("block_ratings", "fan_out"), [(40, 256), (24, 2), (10_000, 256)])
+def test_implicit_factors_solve_the_dense_equations_in_any_layout(spark, block_ratings, fan_out):
     pairs = spark.range(30 * 12).selectExpr(
         "date '2014-12-01' AS as_of", "id DIV 12 AS user_id", "id % 12 AS item_id", "4D AS affinity"
     )
     pairs = pairs.where("user_id = 0 OR item_id = 0 OR (user_id * 7 + item_id * item_id) % 5 = 0")
-    fitted = fit_factors(pairs, Factorization(3, 2, 0.1), block_ratings=40, implicit=True)
+    fitted = fit_factors(pairs, Factorization(3, 2, 0.1), block_ratings=block_ratings, implicit=True, fan_out=fan_out)
     users, items = (np.array([row[2] for row in rows_of(fitted[side])]) for side in ("user", "item"))
     held = np.zeros((30, 12))
     held[tuple(zip(*rows_of(pairs, "user_id", "item_id")))] = 1

@@ -1,5 +1,6 @@
 """Spreading score along the edges of a graph, which is the core of PageRank and of personal rank."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,35 +8,57 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.numbers import bucket
 from shopsignal.operators.joins import lookup, union_all
-from shopsignal.session import iterating, moved, partitions_for
-from shopsignal.workspace import checkpoint
+from shopsignal.session import SHUFFLE_PARTITIONS, iterating, moved, overridden, partitions_for
+from shopsignal.workspace import checkpoint, measured
 
-_STEPS_PER_JOB = 5
+logger = logging.getLogger(__name__)
+
+_STEPS_PER_JOB = 10
+# The senders get a bucket of their own once they are at most this share of the vertices whose routes are read.
+_ACTIVE_SHARE = 1 / 8
+_EDGES_PER_TASK = {"smallest": 20_000, "largest": 5_000_000}
+
+
+@dataclass(frozen=True)
+class Routes:
+    """The ``targets`` of so many ``vertices``, in so many partitions that are hashed and sorted by ``keys``.
+
+    Each vertex has a row, or one per shard. A null among the targets of its first row stands for the vertex itself.
+    """
+
+    rows: DataFrame
+    keys: list[str]
+    partitions: int
+    vertices: int
+    edges: int
 
 
 @dataclass(frozen=True)
 class Graph:
-    """A graph laid out for ``spread``: each ``vertex``, and its routes, partitioned and sorted by ``keys``.
+    """A graph laid out for ``spread``: each ``vertex`` with its number of ``shards``, and the routes of all.
 
     The routes belong to a session of their own, whose settings for loops touch no other query.
     """
 
     vertices: DataFrame
-    routes: DataFrame
-    keys: list[str]
+    routes: Routes
 
 
 @dataclass(frozen=True)
 class Spread:
-    """Per reached ``vertex``, the ``total`` of its start and all that it received, and the ``last`` receipt."""
+    """Per reached ``vertex``, the ``total`` of its start and all that it received, and the ``last`` receipt.
+
+    ``edges_read`` has the number of edges that each step read, repeated steps included.
+    """
 
     scores: DataFrame
     settled: bool
+    edges_read: list[int]
 
 
 def transition_weights(edges: DataFrame) -> DataFrame:
     """Per distinct ``src`` and ``dst``: its ``edge_cnt``, the ``out_degree`` and one edge's ``weight``."""
-    distinct = edges.groupBy("src", "dst").agg(F.count("*").alias("edge_cnt"))
+    distinct = _count_parallel(edges)
     degrees = distinct.groupBy("src").agg(F.sum("edge_cnt").alias("out_degree"))
     return lookup(distinct, degrees, ["src"]).withColumn("weight", 1 / F.col("out_degree"))
 
@@ -45,31 +68,35 @@ def endpoints(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("vertex_id")).distinct()
 
 
-def lay_out(edges: DataFrame, edges_per_shard: int = 250_000) -> Graph:
-    """Partition and sort the edges once, so that a step has to shuffle only its messages.
+def lay_out(edges: DataFrame, edges_per_shard: int = 50_000) -> Graph:
+    """Gather, partition and sort the edges by their source once, so that a step has to shuffle only its messages.
 
-    The edges out of a hub are split into shards. Each route knows into how many those of its end are.
+    The edges out of a hub are split into shards. Each target says into how many its own are.
     """
     spark = edges.sparkSession
-    weights = checkpoint(transition_weights(edges))
-    edge_count, max_degree = weights.agg(F.count("*"), F.max("out_degree")).first()
-    partitions = partitions_for(spark, edge_count, smallest=20_000, largest=5_000_000)
-    keys = ["vertex", "shard"] if (max_degree or 0) > edges_per_shard else ["vertex"]
-
-    shards = F.ceil(F.col("out_degree") / edges_per_shard).cast("int")
-    ends = weights.select(F.stack(F.lit(2), "src", shards, "dst", F.lit(1)).alias("vertex", "shards"))
-    vertices = checkpoint(ends.groupBy("vertex").agg(F.max("shards").alias("shards")))
-    routes = weights.select(
-        F.col("src").alias("vertex"),
-        bucket(shards, "dst").alias("shard"),
-        "dst",
-        (F.col("edge_cnt") / F.col("out_degree")).alias("share"),
+    distinct, (edge_count,) = measured(checkpoint, _count_parallel(edges), F.count("*"))
+    ends = distinct.selectExpr("stack(2, src, dst, edge_cnt, dst, NULL, 0L) AS (vertex, dst, edge_cnt)")
+    shards = F.greatest(F.ceil(F.count("dst") / edges_per_shard), F.lit(1)).cast("int").alias("shards")
+    vertices = ends.groupBy("vertex").agg(shards, F.sum("edge_cnt").alias("out_degree"))
+    vertices, (hubs,) = measured(checkpoint, vertices, F.count_if(F.col("shards") > 1))
+
+    outgoing = distinct.selectExpr("src AS vertex", "0 AS shard", "dst", "edge_cnt", "1 AS dst_shards")
+    if hubs:
+        sharded = vertices.where("shards > 1")
+        outgoing = lookup(outgoing.drop("dst_shards"), sharded.select("vertex", "shards"), ["vertex"], "left")
+        outgoing = lookup(outgoing, sharded.selectExpr("vertex AS dst", "shards AS dst_shards"), ["dst"], "left")
+        outgoing = outgoing.fillna(1, ["shards", "dst_shards"]).withColumn("shard", bucket(F.col("shards"), "dst"))
+        # Adaptive execution has to split the hubs in those joins, and the loop's session runs without it.
+        outgoing = checkpoint(outgoing)
+    parts = union_all(
+        outgoing.selectExpr("vertex", "shard", "struct(dst, edge_cnt, dst_shards) AS target"),
+        vertices.selectExpr("vertex", "out_degree", "explode(sequence(0, shards - 1)) AS shard"),
     )
-    hubs = vertices.where("shards > 1").selectExpr("vertex AS dst", "shards AS dst_shards")
-    routes = lookup(routes, hubs, ["dst"], "left") if "shard" in keys else routes.withColumn("dst_shards", F.lit(1))
-    # Adaptive execution has to split the hubs in that join, and the loop's session runs without it.
-    routes = moved(checkpoint(routes) if "shard" in keys else routes, iterating(spark, partitions))
-    return Graph(vertices, checkpoint(routes.repartition(*keys).sortWithinPartitions(*keys)).hint("merge"), keys)
+    keys, partitions = ["vertex", "shard"] if hubs else ["vertex"], partitions_for(spark, edge_count, **_EDGES_PER_TASK)
+    targets = "concat(collect_list(target), array_repeat(NULL, int(max(shard) = 0))) AS targets"
+    rows = moved(parts, iterating(spark, partitions)).repartition(*keys).groupBy(*keys)
+    rows = rows.agg(F.max("out_degree").alias("out_degree"), F.expr(targets))
+    return Graph(vertices.drop("out_degree"), _store_routes(rows, keys, partitions))
 
 
 def spread(graph: Graph, start: DataFrame, damping: float, max_steps: int, tolerance: float = 0.0) -> Spread:
@@ -78,36 +105,86 @@ def spread(graph: Graph, start: DataFrame, damping: float, max_steps: int, toler
     ``start`` is some or all of the graph's vertices, each with an ``amount``. Any further columns tell
     separate spreads apart, which then run together.
 
-    A vertex passes on what it received in the step before, if that exceeds ``tolerance``. Only those senders
-    are joined to the routes, and only receipts are shuffled; the totals are added up once, at the end. The spread
-    ends after ``max_steps``, or is ``settled`` earlier when nothing is left to pass on. A few steps run as one
-    job, whose receipts are checkpointed.
+    A vertex passes on what it received in the step before, if that exceeds ``tolerance``. The spread ends after
+    ``max_steps``, or is ``settled`` earlier when nothing is left to pass on. Several steps run as one job, which
+    checkpoints its receipts and counts the remaining senders as it does so.
+
+    Once the senders have dwindled, their routes are copied into a bucket of their own, and later steps read nothing
+    else. Should a *stray* outside that bucket come to send, its routes are added and the job is repeated, so the
+    bucket never changes a score.
     """
-    owner = [*start.drop("amount", *graph.vertices.columns).columns, "vertex"]
-    given = start.selectExpr(*owner, "shards", "amount AS total", "amount AS last")
-    receipts = [moved(given, graph.routes.sparkSession)]
-    sending, settled = F.col("last") > tolerance, False
+    owner = start.drop("amount", *graph.vertices.columns).columns
+    given = start.selectExpr(*owner, "vertex", "shards", "amount AS total", "amount AS last")
+    receipts, routes, edges_read = [moved(given, graph.routes.rows.sparkSession)], graph.routes, []
+    sending = F.col("last") > tolerance
+    active, were_active, settled = sending | F.col("sent"), 0, False
     for done in range(0, max_steps, _STEPS_PER_JOB):
-        steps = receipts[-1:]
-        for _ in range(min(_STEPS_PER_JOB, max_steps - done)):
-            steps.append(_step(graph, steps[-1].where(sending), owner, damping))
-        numbered = (step.withColumn("is_last", F.lit(step is steps[-1])) for step in steps[1:])
-        sums = "max(shards) AS shards", "sum(last) AS total", "sum(if(is_last, last, 0D)) AS last"
-        receipts.append(checkpoint(union_all(*numbered).groupBy(*owner).agg(*map(F.expr, sums))))
-        if settled := receipts[-1].where(sending).isEmpty():
+        steps = min(_STEPS_PER_JOB, max_steps - done)
+        while True:
+            with overridden(routes.rows.sparkSession, {SHUFFLE_PARTITIONS: routes.partitions}):
+                reached = _steps(routes, receipts[-1].where(sending), owner, steps, damping, tolerance)
+                counts = map(F.count_if, (sending, active, F.col("stray")))
+                reached, (senders, are_active, strays) = measured(checkpoint, reached, *counts)
+            edges_read += [routes.edges] * steps
+            if not strays:
+                break
+            routes = _bucket_of(union_all(routes.rows, reached.where("stray")), graph.routes, routes.vertices + strays)
+        receipts.append(reached)
+        if settled := not senders:
             break
+        if done + steps < max_steps and are_active <= min(were_active, _ACTIVE_SHARE * routes.vertices):
+            routes = _bucket_of(reached.where(active), graph.routes, are_active)
+        were_active = are_active
+    logger.info("%d steps read %d edges, of %d in the graph", len(edges_read), sum(edges_read), graph.routes.edges)
+
     earlier = (part.withColumn("last", F.lit(0.0)) for part in receipts[:-1])
-    scores = moved(union_all(*earlier, receipts[-1]), start.sparkSession).groupBy(*owner)
-    return Spread(scores.agg(F.sum("total").alias("total"), F.sum("last").alias("last")), settled)
-
-
-def _step(graph: Graph, senders: DataFrame, owner: list[str], damping: float) -> DataFrame:
-    """What each vertex receives from the senders, as ``last``."""
-    shards = F.lit(1)
-    if "shard" in graph.keys:
-        senders = senders.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        shards = F.coalesce(F.max("dst_shards"), shards)
-    # The next join infers this filter. Stating it makes a step the same plan wherever it is used, so it runs once.
-    messages = senders.join(graph.routes.where("dst IS NOT NULL"), graph.keys).withColumn("vertex", F.col("dst"))
-    passed_on = F.sum(damping * F.col("last") * F.col("share"))
-    return messages.groupBy(*owner).agg(passed_on.alias("last"), shards.alias("shards"))
+    scores = moved(union_all(*earlier, receipts[-1]), start.sparkSession).groupBy(*owner, "vertex")
+    return Spread(scores.agg(F.sum("total").alias("total"), F.sum("last").alias("last")), settled, edges_read)
+
+
+def _count_parallel(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("src", "dst").agg(F.count("*").alias("edge_cnt"))
+
+
+def _store_routes(rows: DataFrame, keys: list[str], partitions: int) -> Routes:
+    counts = "count_if(shard = 0)" if "shard" in keys else "count(*)", "nvl(sum(size(targets)), 0)"
+    rows, (vertices, targets) = measured(checkpoint, rows.sortWithinPartitions(*keys), *map(F.expr, counts))
+    return Routes(rows, keys, partitions, vertices, targets - vertices)
+
+
+def _bucket_of(vertices: DataFrame, routes: Routes, expected: int) -> Routes:
+    """The routes of about so many of the vertices, in as many partitions as their share of the edges needs."""
+    partitions = partitions_for(vertices.sparkSession, routes.edges * expected // routes.vertices, **_EDGES_PER_TASK)
+    chosen = vertices.select("vertex").distinct().hint("merge")
+    if "shard" in routes.keys:
+        chosen = routes.rows.select(*routes.keys).join(chosen, "vertex", "left_semi").hint("merge")
+    rows = routes.rows.join(chosen, routes.keys, "left_semi").repartition(partitions, *routes.keys)
+    return _store_routes(rows, routes.keys, partitions)
+
+
+def _steps(
+    routes: Routes, senders: DataFrame, owner: list[str], steps: int, damping: float, tolerance: float
+) -> DataFrame:
+    """Each vertex's ``total`` and ``last`` receipt in so many steps, and whether it ``sent`` last or was a ``stray``.
+
+    The steps are one SQL statement, which is analyzed once instead of after every operation.
+    """
+    owners, sends = "".join(f"`{name}`, " for name in owner), f"last > {tolerance}D"
+    shard = f"explode(sequence(0, if({sends}, shards - 1, 0)))" if "shard" in routes.keys else "0"
+    matches = " AND ".join(f"own.{key} = route.{key}" for key in routes.keys)
+    amount = f"{damping}D * last * (target.edge_cnt / out_degree)"
+    statement = f"SELECT {owners}vertex, shards, 0D AS total, last, false AS stray FROM {{senders}}"
+    for _ in range(steps):
+        statement = f"""
+            SELECT {owners}coalesce(target.dst, own.vertex) AS vertex,
+                max(coalesce(target.dst_shards, shards)) AS shards,
+                sum(coalesce({amount}, total)) AS total,
+                sum(coalesce({amount}, 0D)) AS last,
+                max(target IS NULL AND {sends}) AS sent,
+                max(target IS NULL AND (stray OR {sends} AND out_degree IS NULL)) AS stray
+            FROM (SELECT *, {shard} AS shard FROM ({statement})) AS own
+            LEFT JOIN {{routes}} AS route ON {matches} AND {sends}
+            LATERAL VIEW OUTER explode(targets) each AS target
+            WHERE target IS NOT NULL OR own.shard = 0
+            GROUP BY ALL"""
+    return senders.sparkSession.sql(statement, senders=senders, routes=routes.rows.hint("merge"))

@@ -1,5 +1,7 @@
 """PageRank and personal rank on graphs small enough to follow by hand, and the walk from all users."""
 
+import logging
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,12 +65,37 @@ def test_other_queries_keep_adaptive_execution_during_a_loop(spark, edges, monke
 
 def test_sharding_the_hubs_changes_no_score(spark, awkward_source):
     graph = lay_out(followers.read_edge_list(spark, awkward_source), edges_per_shard=2)
-    assert "shard" in graph.keys
+    assert "shard" in graph.routes.keys
     start = graph.vertices.withColumn("amount", F.lit(0.15))
     ranks = spread(graph, start, 0.85, 10).scores.selectExpr("vertex AS vertex_id", "total AS score")
     assert_matches_sql(ranks, awkward_source, followers_sql.PAGERANK_FIXED)
 
 
+def plain_spread(edges, amounts, damping, tolerance):
+    totals = dict(amounts)
+    while senders := {vertex: amount for vertex, amount in amounts.items() if amount > tolerance}:
+        amounts = {}
+        for vertex, amount in senders.items():
+            targets = [dst for src, dst in edges if src == vertex]
+            for target in targets:
+                amounts[target] = amounts.get(target, 0) + damping * amount / len(targets)
+        totals |= {vertex: totals[vertex] + amount for vertex, amount in amounts.items()}
+    return totals
+
+
+@pytest.mark.parametrize("edges_per_shard", [1000, 1])
+def test_late_steps_read_few_edges_and_a_stray_sender_changes_no_score(spark, edges_per_shard):
+    """Most vertices fall silent at once and a ring goes on, while a pulse runs down a chain that has long been idle."""
+    chain, ring = [(n, n + 1) for n in range(22)], [(50, 51), (51, 50), (51, 52), (52, 50)]
+    edges = [*chain, *ring, *((n, 99) for n in range(100, 400))]
+    amounts = {vertex: float(vertex == 0 or vertex >= 50) for edge in edges for vertex in edge}
+    graph = lay_out(spark.createDataFrame(edges, "src long, dst long"), edges_per_shard)
+    start = graph.vertices.selectExpr("*", "double(vertex = 0 OR vertex >= 50) AS amount")
+    result = spread(graph, start, 0.9, 100, tolerance=0.07)
+    assert dict(rows_of(result.scores, "vertex", "total")) == pytest.approx(plain_spread(edges, amounts, 0.9, 0.07))
+    assert result.settled and result.edges_read[::10] == [326, 326, 6, 7, 7]
+
+
 def test_a_walk_from_a_chosen_user(spark, tmp_path):
     ratings = [(user, movie, 3.0, at("2010-01-01")) for user in (1, 2, 3) for movie in range(user, user + 3)]
     source = write_source(tmp_path, movie_ratings=[*ratings, (9, 9, 1.0, at("2014-01-01"))])
@@ -117,6 +144,15 @@ def test_users_spread_over_blocks_and_stripes_get_exact_scores(spark, awkward_so
     assert_best_within(1e-12, as_movies(lists), awkward_source)
 
 
+def test_skipping_stripes_loses_no_item(spark, small_source, caplog):
+    graph = count_edges(training_ratings(spark, small_source, 0.8))
+    with caplog.at_level(logging.INFO, "shopsignal.operators.short_walks"):
+        lists = three_step_recommendations(graph, 10, 0.5, items_per_stripe=20)
+    visited, skipped = caplog.records[-1].args
+    assert skipped > visited > 0
+    assert_best_within(1e-12, as_movies(lists), small_source)
+
+
 def test_users_who_meet_only_at_a_hub_still_get_full_lists(spark):
     graph = spark.range(5000).selectExpr("id AS user_id", "explode(array(-1, id)) AS item_id", "1 AS edge_cnt")
     lists = three_step_recommendations(graph, 10, 0.5, tolerance=0.00005)

@@ -16,10 +16,12 @@ def feature_anova(training: DataFrame, score: DataFrame, features: Sequence[str]
     """
     values = F.array(*(F.col(name).cast("double") for name in features))
     examples = union_all(training.select("label", values.alias("values")), score.select(values.alias("values")))
+    # Merging partial variances leaves rounding dust, which must not pass for the spread of a constant.
+    variance = F.when(F.min("value") < F.max("value"), F.var_pop("value")).otherwise(0.0)
     moments = (
         examples.select("label", F.posexplode("values").alias("place", "value"))
         .groupBy("place", "label")
-        .agg(F.count("*").alias("size"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+        .agg(F.count("*").alias("size"), F.avg("value").alias("mean"), variance.alias("variance"))
     )
     names = training.sparkSession.range(1).select(F.posexplode(F.lit(list(features))).alias("place", "feature"))
 

@@ -44,6 +44,11 @@ def history(events: str, snapshots: str, days: int) -> str:
     """
 
 
+def on_catalog_items(events: str) -> str:
+    """The events whose item is in the catalog."""
+    return f"SELECT * FROM ({events}) WHERE item_id IN (SELECT item_id FROM item_catalog)"
+
+
 def purchases(events: str, snapshots: str) -> str:
     """The purchases on the day after each snapshot."""
     return f"""

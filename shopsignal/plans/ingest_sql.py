@@ -42,6 +42,7 @@ SELECT file_name, line, status, unnest(CASE WHEN status = 'ok' THEN e END) FROM
 """
 
 DELIVERED_EVENTS = f"SELECT * EXCLUDE (line, status) FROM ({LOAD_BEHAVIOR_LINES}) WHERE status = 'ok'"
+LOGGED_AND_DELIVERED_EVENTS = f"({USABLE_EVENTS}) UNION ALL BY NAME ({DELIVERED_EVENTS})"
 
 CATALOG_ITEM_LIST = """
 SELECT item_id, count(*) AS catalog_rows, count(DISTINCT nullif(item_geohash, '')) AS geohashes,
@@ -59,6 +60,6 @@ WHERE item_id IN (SELECT item_id FROM item_catalog)
 
 MERGE_DAILY_PAIR_COUNTS = f"""
 SELECT ts::DATE AS event_date, user_id, item_id, count(*) AS event_cnt, {BEHAVIOR_COUNTS}, max(ts) AS last_ts
-FROM (({USABLE_EVENTS}) UNION ALL BY NAME ({DELIVERED_EVENTS}))
+FROM ({LOGGED_AND_DELIVERED_EVENTS})
 GROUP BY ALL
 """

@@ -5,28 +5,39 @@ Its ``rating`` is the plain affinity, which unlike a fitted score means the same
 
 from dataclasses import asdict
 from datetime import date, timedelta
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.behavior import PAIR
 from shopsignal.operators.classifiers import (
     DEFAULT_CLASSIFIER,
+    Classifier,
     ClassifierName,
     Training,
     draw_training_sample,
     fit_classifier,
 )
 from shopsignal.operators.features import PAIR_FEATURES
+from shopsignal.operators.joins import union_all
+from shopsignal.operators.ranking import rank_pairs
+from shopsignal.operators.rules import TRIM_SHARES
 from shopsignal.operators.snapshots import SNAPSHOT_PAIR, Snapshots
 from shopsignal.operators.stored_models import load_classifier, store_classifier
-from shopsignal.plans.datasets import scoring_pairs, training_pairs
+from shopsignal.plans.datasets import training_pairs
 from shopsignal.plans.ingest import delivered_lines
+from shopsignal.plans.purchase_model import SUBMISSION_LENGTH
 from shopsignal.plans.schedule import HISTORY_DAYS, LAST_DAY, TRAINING_DAYS
+from shopsignal.plans.tuning import RATING_DECIMALS, TuningScreen, screened_pairs, tune_purchase_model
+from shopsignal.session import run_together
+from shopsignal.sources.exports import read_predictions, write_predictions
 from shopsignal.sources.files import names_descending
+from shopsignal.sources.schemas import SchemaError
 from shopsignal.sources.tables import scan_item_catalog, usable_events
 from shopsignal.sources.text import accepted_events, parse_behavior_lines, rejected_lines
 from shopsignal.sources.versions import new_version, published_versions
-from shopsignal.workspace import materialize, scratch_folder
+from shopsignal.workspace import checkpoint, materialize, measured, scratch_folder
 
 
 def nightly_purchase_scoring(
@@ -75,22 +86,120 @@ def score_purchases(
 
     The CSV files at ``deliveries``, or with ``with_lines`` the table ``behavior_lines``, add to the log, and their
     malformed lines go to the night's ``quarantine``. Nothing is fitted, and a rerun replaces only its own night.
+    If the model was tuned behind a screen, the pairs that fail it are predicted 0.
     """
-    model, _ = load_classifier(spark, f"{folder}/model", PAIR_FEATURES)
-    snapshot = Snapshots(as_of, HISTORY_DAYS)
-    events = snapshot.history_period.of(usable_events(spark, source))
+    model, facts = _load_model(spark, folder)
     with new_version(spark, f"{folder}/nights/{as_of}") as night:
-        if with_lines or deliveries:
-            parsed = materialize(parse_behavior_lines(delivered_lines(spark, source, deliveries)))
-            rejected_lines(parsed).write.parquet(f"{night}/quarantine")
-            delivered = accepted_events(parsed).drop("file_name")
-            events = events.select(*delivered.columns).union(delivered)
-        pairs = scoring_pairs(events, scan_item_catalog(spark, source), snapshot, "affinity", keep=["event_cnt"])
-        model.classify(pairs, (*SNAPSHOT_PAIR, "event_cnt", "rating")).write.parquet(f"{night}/scores")
+        lines = delivered_lines(spark, source, deliveries) if with_lines or deliveries else None
+        _classify(spark, source, as_of, lines, night, model, facts).drop("passes").write.parquet(f"{night}/scores")
 
     nights = (f"{folder}/nights/{name}" for name in names_descending(spark, f"{folder}/nights"))
     newest = filter(None, (next(published_versions(spark, night), None) for night in nights))
     return spark.read.parquet(*(f"{night}/scores" for night in newest))
 
 
-JOBS = (nightly_purchase_scoring, train_purchase_model, score_purchases)
+def nightly_purchase_submission(
+    spark: SparkSession,
+    source: str,
+    *,
+    folder: str | None = None,
+    output: str | None = None,
+    last_day: date = LAST_DAY,
+    length: int = SUBMISSION_LENGTH,
+) -> DataFrame:
+    """Tune and store the model, then export the next night from the log and the one after with the deliveries."""
+    folder, output = folder or scratch_folder(spark, "tuned"), output or scratch_folder(spark, "submissions")
+    train_on, validate_on, first, second = (last_day + timedelta(days=days) for days in (-2, -1, 1, 2))
+    tune_purchase_model(
+        spark, source, folder=folder, train_on=train_on, validate_on=validate_on, hold_out=last_day, length=length
+    )
+    nights = run_together(
+        spark,
+        lambda: submit_purchases(spark, source, folder, output, as_of=first, length=length),
+        lambda: submit_purchases(spark, source, folder, output, as_of=second, length=length, with_lines=True),
+    )
+    return union_all(*nights)
+
+
+def submit_purchases(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    output: str,
+    *,
+    as_of: date = LAST_DAY + timedelta(days=1),
+    length: int = SUBMISSION_LENGTH,
+    with_lines: bool = False,
+    deliveries: str | None = None,
+) -> DataFrame:
+    """Export the best-rated pairs that the model in ``folder`` expects to be bought on ``as_of``, behind its screen.
+
+    They are published in rank order, as CSV, in a new version of ``output/AS_OF``, so a rerun replaces only its own
+    night. Each row names the model's settings, and counts the pairs that were ``screened`` in and the ``candidates``
+    among them. Nothing is fitted. Deliveries are treated as in ``score_purchases``.
+    """
+    model, facts = _load_model(spark, folder)
+    with new_version(spark, f"{output}/{as_of}") as night:
+        lines = delivered_lines(spark, source, deliveries) if with_lines or deliveries else None
+        screened = _classify(spark, source, as_of, lines, night, model, facts).where("passes")
+        screened, counts = measured(checkpoint, screened, F.count("*"), F.count_if(F.col("prediction") == 1))
+        ranked = checkpoint(rank_pairs(screened.where("prediction = 1"), "rating", length, RATING_DECIMALS))
+        write_predictions(ranked, f"{night}/pairs")
+    described = {
+        "negative_pct": F.round(100 * F.lit(facts.get("negative_rate"))).cast("int"),
+        "max_depth": F.lit(facts.get("max_depth")).cast("int"),
+        "screen": F.lit(facts["screen"]),
+        **{name: F.lit(count).cast("long") for name, count in zip(("screened", "candidates"), counts, strict=True)},
+    }
+    return ranked.select("as_of", "rank", *PAIR, "rating").withColumns(described)
+
+
+def read_submission(spark: SparkSession, output: str, *, as_of: date = LAST_DAY + timedelta(days=1)) -> DataFrame:
+    """Read the pairs that ``submit_purchases`` last exported to ``output`` for the day ``as_of``."""
+    night = next(published_versions(spark, f"{output}/{as_of}"), None)
+    if night is None:
+        raise SchemaError(f"{output} holds no export for {as_of}")
+    return read_predictions(spark, f"{night}/pairs")
+
+
+def _load_model(spark: SparkSession, folder: str) -> tuple[Classifier, dict[str, Any]]:
+    """The stored model and its facts, which always name a known ``screen`` and its ``shares``."""
+    model, facts = load_classifier(spark, f"{folder}/model", PAIR_FEATURES)
+    facts = {"screen": "none", "shares": TRIM_SHARES, **facts}
+    if facts["screen"] not in get_args(TuningScreen):
+        raise SchemaError(f"the model in {folder} was tuned behind the unknown screen {facts['screen']!r}")
+    return model, facts
+
+
+def _classify(
+    spark: SparkSession,
+    source: str,
+    as_of: date,
+    lines: DataFrame | None,
+    night: str,
+    model: Classifier,
+    facts: dict[str, Any],
+) -> DataFrame:
+    """Whether each catalog pair ``passes`` the screen, and its ``prediction``. Bad lines go to the folder ``night``."""
+    snapshot, screen = Snapshots(as_of, HISTORY_DAYS), facts["screen"]
+    events = snapshot.history_period.of(usable_events(spark, source))
+    if lines is not None:
+        parsed = materialize(parse_behavior_lines(lines))
+        rejected_lines(parsed).write.parquet(f"{night}/quarantine")
+        delivered = accepted_events(parsed).drop("file_name")
+        events = events.select(*delivered.columns).union(delivered)
+    shares = facts["shares"] if screen == "trimmed_users" else None
+    pairs = screened_pairs(events, scan_item_catalog(spark, source), snapshot, shares)
+    kept = (*SNAPSHOT_PAIR, "event_cnt", "rating", "passes")
+    classified = model.classify(pairs.withColumn("passes", F.col(screen)), kept)
+    return classified.withColumn("prediction", F.expr("if(passes, prediction, 0)"))
+
+
+JOBS = (
+    nightly_purchase_scoring,
+    train_purchase_model,
+    score_purchases,
+    nightly_purchase_submission,
+    submit_purchases,
+    read_submission,
+)

@@ -39,8 +39,9 @@ from shopsignal.workspace import checkpoint, materialize, scratch_folder
 
 TuningScreen = Literal["none", Screen, "trimmed_users"]
 
+RATING_DECIMALS = 9
+
 _TRIAL = ("negative_pct", "max_depth", "screen")
-_RATING_DECIMALS = 9
 
 
 def pair_feature_anova(
@@ -76,7 +77,7 @@ def tune_purchase_model(
 
     Each boosted model is trained once and scored behind every screen on both days. The best validation F1 is
     ``chosen``, ties going to the smallest settings. That model is stored in ``folder`` with its screen, where
-    ``score_purchases`` can load it. ``shares`` are those of the screen ``trimmed_users``.
+    the nightly jobs can load it. ``shares`` are those of the screen ``trimmed_users``.
     """
     if not train_on < validate_on < hold_out:
         raise ValueError(f"the days {train_on}, {validate_on} and {hold_out} overlap or are out of order")
@@ -93,7 +94,7 @@ def tune_purchase_model(
 
     def stage(name: str, day: date) -> DataFrame:
         snapshot = Snapshots(day, HISTORY_DAYS)
-        pairs = _screened_pairs(events, catalog, snapshot, shares if "trimmed_users" in screens else None)
+        pairs = screened_pairs(events, catalog, snapshot, shares if "trimmed_users" in screens else None)
         truth = checkpoint(catalog_purchases(events, catalog, snapshot))
         return _score_trials(pairs, truth, models, sorted(set(screens)), length).select(F.lit(name).alias("stage"), "*")
 
@@ -101,22 +102,24 @@ def tune_purchase_model(
     stages = run_together(spark, partial(stage, "validation", validate_on), partial(stage, "holdout", hold_out))
     trials = materialize(union_all(*stages))
     pct, depth, screen = trials.where("stage = 'validation'").orderBy(F.desc("f1"), *_TRIAL).select(*_TRIAL).first()
-    facts = {"trained_on": train_on, "kind": "boosted_trees", "screen": screen, **asdict(grid[pct, depth])}
+    facts = {"trained_on": train_on, "kind": "boosted_trees", "screen": screen, "shares": list(shares)}
+    facts |= asdict(grid[pct, depth])
     store_classifier(spark, models[pct, depth], f"{folder or scratch_folder(spark, 'tuned')}/model", **facts)
     chosen = (F.col("negative_pct") == pct) & (F.col("max_depth") == depth) & (F.col("screen") == screen)
     return trials.withColumn("chosen", chosen)
 
 
-def _screened_pairs(
+def screened_pairs(
     events: DataFrame, catalog: DataFrame, snapshot: Snapshots, shares: Sequence[float] | None
 ) -> DataFrame:
-    """A day's pairs to score, with a flag for each screen. Users are trimmed only if ``shares`` are given."""
+    """A day's pairs to score, with ``event_cnt`` and a flag per screen. Users are trimmed only by given ``shares``."""
     flags = {"none": F.lit(True), **{screen: passes_screens([screen]) for screen in SCREENS}}
-    pairs = scoring_pairs(events, catalog, snapshot, "affinity").withColumns(flags)
+    pairs = scoring_pairs(events, catalog, snapshot, "affinity", keep=["event_cnt"]).withColumns(flags)
     if shares is None:
         return pairs
     likely_buyers = trim_users(buying_measures(snapshot.history(events)), shares=shares)
-    return lookup(pairs, likely_buyers.selectExpr(*USER, "true AS trimmed_users"), USER, "left")
+    flagged = lookup(pairs, likely_buyers.selectExpr(*USER, "true AS trimmed_users"), USER, "left")
+    return flagged.fillna(False, ["trimmed_users"])
 
 
 def _score_trials(
@@ -139,7 +142,7 @@ def _score_trials(
     padded = union_all(classified, pairs.sparkSession.range(1))
     entries = padded.selectExpr(*PAIR, "rating", "label", f"inline(array({', '.join(trials)}))")
 
-    best_first = [F.round("rating", _RATING_DECIMALS).desc(), *PAIR]
+    best_first = [F.round("rating", RATING_DECIMALS).desc(), *PAIR]
     listed = top_per_group(entries.where("is_candidate"), _TRIAL, best_first, length)
     listed = listed.selectExpr(*_TRIAL, "label AS hit")
     counts = "count(user_id) AS scored", "count_if(passes) AS screened", "count_if(is_candidate) AS candidates"

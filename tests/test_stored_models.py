@@ -4,11 +4,13 @@ from datetime import date
 
 import pytest
 
+from shopsignal.operators.anova import feature_anova
 from shopsignal.operators.classifiers import Classifier, Training
 from shopsignal.operators.features import PAIR_FEATURES
 from shopsignal.operators.stored_models import load_classifier, store_classifier
 from shopsignal.plans import nightly, tuning
 from shopsignal.plans.ingest_sql import DELIVERED_EVENTS, LOAD_BEHAVIOR_LINES
+from shopsignal.plans.nightly_sql import BEST_NEVER_BOUGHT_PAIRS
 from shopsignal.plans.rankings_sql import SCREENED_RANKING_BACKTEST
 from shopsignal.sources.schemas import SchemaError
 from shopsignal.sources.tables_sql import USABLE_EVENTS
@@ -45,6 +47,38 @@ def test_a_missing_model_or_one_with_other_features_is_refused(spark, empty_sour
         nightly.score_purchases(spark, empty_source, str(tmp_path))
 
 
+def test_a_model_behind_an_unknown_screen_is_refused(spark, empty_source, tmp_path):
+    store_classifier(spark, Classifier(1, PAIR_FEATURES), f"{tmp_path}/model", screen="left_handed")
+    with pytest.raises(SchemaError, match="unknown screen"):
+        nightly.submit_purchases(spark, empty_source, str(tmp_path), f"{tmp_path}/lists")
+
+
+def test_a_stored_screen_decides_the_scores_and_the_export(spark, small_source, tmp_path):
+    facts = {"screen": "never_bought", "negative_rate": 0.2, "max_depth": 4}
+    store_classifier(spark, Classifier(1, PAIR_FEATURES), f"{tmp_path}/model", **facts)
+    night, output = {"as_of": date(2014, 12, 20), "with_lines": True}, f"{tmp_path}/lists"
+    listed = nightly.submit_purchases(spark, small_source, str(tmp_path), output, **night)
+    settings = ("negative_pct", "max_depth", "screen")
+    assert_matches_sql(listed.drop(*settings), small_source, BEST_NEVER_BOUGHT_PAIRS)
+    assert set(rows_of(listed, *settings)) == {(20, 4, "never_bought")}
+    [export] = tmp_path.glob("lists/2014-12-20/*/pairs/*.csv")
+    lines = [f"{user},{item}" for _, user, item in rows_of(listed, "rank", "user_id", "item_id")]
+    assert export.read_text().splitlines() == ["user_id,item_id", *lines]
+    assert not spark.read.parquet(f"{export.parents[1]}/quarantine").isEmpty()
+
+    scores = nightly.score_purchases(spark, small_source, str(tmp_path), **night)
+    assert scores.count() > scores.where("prediction = 1").count() == listed.first().screened
+    nightly.submit_purchases(spark, small_source, str(tmp_path), output, length=3, **night)
+    replaced = nightly.read_submission(spark, output, as_of=night["as_of"])
+    assert [f"{user},{item}" for user, item in replaced.collect()] == lines[:3]
+
+
+def test_a_feature_that_varies_within_no_class_has_no_f_value(spark):
+    rows = spark.range(0, 392, 1, 4).selectExpr("int(id % 2) AS label", "1D AS one", "0.1D + label AS step", "id")
+    f_values = dict(rows_of(feature_anova(rows, rows, ["one", "step", "id"]), "feature", "f_value"))
+    assert f_values["one"] is None and f_values["step"] is None and f_values["id"] > 0
+
+
 def test_tuning_chooses_on_the_validation_day_and_stores_its_choice(spark, small_source, tmp_path):
     screens = ["none", "open_cart", "trimmed_users"]
     grid = {"negative_pcts": [0, 20], "max_depths": [3], "trees": 2, "screens": screens, "length": 100}

@@ -31,17 +31,17 @@ class Period:
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The rows inside the period."""
-        return _on_dates(rows, self.start, self.end).where(self.contains())
+        return rows.where(_among_dates(rows, self.start, self.end) & self.contains())
 
 
 def before(rows: DataFrame, cut: Moment) -> DataFrame:
     """The rows strictly before the cut."""
-    return _on_dates(rows, None, cut).where(F.col("ts") < instant(cut))
+    return rows.where(_among_dates(rows, None, cut) & (F.col("ts") < instant(cut)))
 
 
 def after(rows: DataFrame, cut: Moment) -> DataFrame:
     """The rows strictly after the cut."""
-    return _on_dates(rows, cut, None).where(F.col("ts") > instant(cut))
+    return rows.where(_among_dates(rows, cut, None) & (F.col("ts") > instant(cut)))
 
 
 def tag_sides(
@@ -57,7 +57,8 @@ def tag_periods(rows: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     """One row per input row and period that contains it, named in ``range_name``, in one scan."""
     inside = {name: period.contains() for name, period in periods.items()}
     names = F.array(*(F.when(condition, name) for name, condition in inside.items()))
-    tagged = rows.where(reduce(operator.or_, inside.values())).select(F.explode(names).alias("range_name"), "*")
+    dates = reduce(operator.or_, (_among_dates(rows, period.start, period.end) for period in periods.values()))
+    tagged = rows.where(dates & reduce(operator.or_, inside.values())).select(F.explode(names).alias("range_name"), "*")
     return tagged.where(F.isnotnull("range_name"))
 
 
@@ -91,9 +92,10 @@ def profile_split(rows: DataFrame, cut: Moment) -> DataFrame:
     )
 
 
-def _on_dates(rows: DataFrame, first: Moment | None, last: Moment | None) -> DataFrame:
-    """Where the source declares a date column, leave out other dates, whose files are then not even opened."""
+def _among_dates(rows: DataFrame, first: Moment | None, last: Moment | None) -> Column:
+    """Where the source declares a date column, a condition on it that keeps the files of other dates unopened."""
+    condition = F.lit(True)
     for bound, within in ((first, operator.ge), (last, operator.le)):
         if bound and PARTITION_DATE in rows.columns:
-            rows = rows.where(within(F.col(PARTITION_DATE), F.lit(as_utc(bound).date())))
-    return rows
+            condition &= within(F.col(PARTITION_DATE), F.lit(as_utc(bound).date()))
+    return condition

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignal.functions.dates import Moment
 from shopsignal.operators.splits import Period, profile_split, ratio_cut, tag_periods, tag_sides
 from shopsignal.plans.schedule import LAST_DAY, TRAINING_RATIO, schedule_for
-from shopsignal.sources.tables import as_movies, scan_behavior_log, usable_ratings
+from shopsignal.sources.schemas import PARTITION_DATE
+from shopsignal.sources.tables import as_movies, dated_log, scan_behavior_log, usable_ratings
 
 
 def split_at_time(spark: SparkSession, source: str, *, cut: Moment = LAST_DAY, include_cut: bool = False) -> DataFrame:
@@ -39,7 +40,7 @@ def split_by_ranges(
         "score_history": schedule.scoring.history_period,
         "holdout": schedule.scoring.label_period,
     }
-    return tag_periods(scan_behavior_log(spark, source), chosen or periods)
+    return tag_periods(dated_log(spark, source), chosen or periods).drop(PARTITION_DATE)
 
 
 def split_by_time_ratio(spark: SparkSession, source: str, *, ratio: float = TRAINING_RATIO) -> DataFrame:

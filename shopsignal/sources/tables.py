@@ -48,11 +48,16 @@ def scan_ratings(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "movie_ratings")
 
 
-def usable_events(spark: SparkSession, source: str) -> DataFrame:
-    """The log rows that name a user, an item and a time, with the ``PARTITION_DATE`` if the source declares one."""
+def dated_log(spark: SparkSession, source: str) -> DataFrame:
+    """Every row of the behavior log, with the ``PARTITION_DATE`` if the source declares one."""
     date_column = str(source).partition(_DATE_COLUMN)[2]
     dates = [F.col(date_column).cast("date").alias(PARTITION_DATE)] if date_column else []
-    return only_usable(_read(spark, source, "behavior_log", TABLES["behavior_log"], *dates))
+    return _read(spark, source, "behavior_log", TABLES["behavior_log"], *dates)
+
+
+def usable_events(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of the ``dated_log`` that name a user, an item and a time."""
+    return only_usable(dated_log(spark, source))
 
 
 def stream_usable_events(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:

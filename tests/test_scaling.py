@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopsignal.functions.dates import utc_date
 from shopsignal.operators.joins import lookup, tiled_join
 from shopsignal.operators.ranking import top_per_group, top_rows, with_position
-from shopsignal.plans import cart_rule, datasets, features, labels, neighbors, statistics
+from shopsignal.plans import cart_rule, datasets, features, labels, neighbors, splits, statistics
 from shopsignal.plans.schedule import schedule_for
 from shopsignal.session import overridden
 from shopsignal.sources.tables import scan_behavior_log
@@ -116,7 +116,7 @@ def test_a_top_list_of_very_many_tasks_is_not_merged_in_one_step(spark, capsys):
 def test_a_declared_date_column_prunes_partitions(spark, awkward_source, tmp_path, capsys):
     log = scan_behavior_log(spark, awkward_source).withColumn("day", utc_date("ts"))
     log.write.partitionBy("day").parquet(f"{tmp_path}/behavior_log.parquet")
-    for job in (features.event_recency_weights, labels.label_pairs, neighbors.bottom_k_sketch):
+    for job in (features.event_recency_weights, labels.label_pairs, neighbors.bottom_k_sketch, splits.split_by_ranges):
         result = job(spark, f"{tmp_path}?date_column=day")
         assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ <= 2014-12", plan_of(result, capsys))
         assert_same_table(result.toArrow(), job(spark, awkward_source).toArrow())

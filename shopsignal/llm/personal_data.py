@@ -57,8 +57,8 @@ IDENTIFIERS = (
 def sanitize(documents: DataFrame, max_disclosure: float = 0.9, min_texts: int = 3) -> DataFrame:
     """Mask the ``IDENTIFIERS`` in each text, and generalize or remove the terms that would give them away.
 
-    The terms are those of ``revealing_terms``. They are rewritten anywhere in a document that holds an
-    identifier, and documents without one are left alone.
+    The terms are those of ``revealing_terms``. They are rewritten in every document, as they give an entity away
+    just as well where it is not named. Offsets are worked out only for the texts that hold such a term.
 
     Adds ``term_spans`` (of the kinds ``generalized`` and ``removed``), ``spans`` (those and the identifiers, in
     text order) and ``sanitized_text``. A null or empty text has no spans and stays as it is. Repeated rows all
@@ -66,7 +66,9 @@ def sanitize(documents: DataFrame, max_disclosure: float = 0.9, min_texts: int =
     package.
     """
     revealing = materialize(revealing_terms(documents, max_disclosure, min_texts))
-    words = keyed(documents, F.inline(let(_identifiers(), _terms_outside))).withColumn("term", F.lower("value"))
+    held = lookup(keyed(documents, F.explode(_terms()).alias("term")), revealing.select("term"), ["term"], "left_semi")
+    holders = attach(documents.select("doc_id", "text"), materialize(held.select(*KEY).distinct()), "left_semi")
+    words = keyed(holders, F.inline(let(_identifiers(), _terms_outside))).withColumn("term", F.lower("value"))
     rewritten = span(F.col("kind"), F.col("start"), F.col("end"), F.col("replacement"))
     hits = lookup(words, revealing, ["term"]).groupBy(*KEY).agg(F.collect_set(rewritten).alias("term_spans"))
 
@@ -134,10 +136,12 @@ def _stem(term: Column) -> Column:
     return F.concat(F.substring(term, 1, STEM_LETTERS), F.lit("*"))
 
 
+def _terms() -> Column:
+    return F.transform(F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(TERM), 0)), lambda term: F.lower(term))
+
+
 def _terms_and_stems() -> Column:
-    written = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(TERM), 0))
-    terms = F.transform(written, lambda term: F.lower(term))
-    return let(terms, lambda found: F.array_union(found, F.transform(found, _stem)))
+    return let(_terms(), lambda found: F.array_union(found, F.transform(found, _stem)))
 
 
 def _entities_and_terms(mentions: Column) -> Column:
@@ -156,11 +160,11 @@ def _entities_and_terms(mentions: Column) -> Column:
 
 
 def _terms_outside(mentions: Column) -> Column:
-    """The terms of a text with identifiers, but for those that are part of an e-mail address."""
+    """The terms of a text, but for those that are part of an e-mail address."""
     email = IDENTIFIERS[0]
     blanks = F.transform(
         F.filter(mentions, lambda one: one["kind"] == email.kind),
         lambda one: one.withField("replacement", F.repeat(F.lit(" "), one["end"] - one["start"])),
     )
     blanked = let(blanks, lambda spans: replace_spans(whole_text(), spans))
-    return F.when(F.size(mentions) > 0, let(blanked, lambda text: find_matches(text, TERM)))
+    return let(blanked, lambda text: find_matches(text, TERM))

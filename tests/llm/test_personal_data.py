@@ -57,12 +57,14 @@ def test_disclosure_is_mutual_information_over_the_entitys_own(documents):
     assert "moonwhistle" not in disclosures
 
 
-def test_revealing_terms_are_generalized_or_removed_beside_their_entity(documents):
+def test_revealing_terms_are_generalized_or_removed_in_every_document(documents):
     rows = by_id(sanitize(documents))
     assert rows[0].sanitized_text == "Ask qui* of [REMOVED], the keeper, at [EMAIL] on day 0."
     assert [span.kind for span in rows[0].spans] == ["generalized", "removed", "email"]
     assert rows[3].sanitized_text == "Write to Moonwhistle at [EMAIL]."
-    assert all(rows[number].sanitized_text == rows[number].text for number in range(8, 100))
+    unnamed = [rows[number] for number in range(8, 100)]
+    assert [row.sanitized_text for row in unnamed] == [row.text.replace("Zedborough", "[REMOVED]") for row in unnamed]
+    assert [span.kind for row in unnamed for span in row.spans] == ["removed"]
 
 
 def test_a_term_reveals_an_entity_thousands_of_characters_away(spark):

@@ -1,4 +1,8 @@
-"""A small lexer for the assignments that source code and configuration files have in common."""
+"""A small lexer for the assignments that source code and configuration files have in common.
+
+It takes time in proportion to a text's length. Values are never written out, as a few assignments can double one
+without end: an assignment only names its own literals and the earlier assignments that it reads.
+"""
 
 import re
 from collections.abc import Iterator
@@ -6,92 +10,137 @@ from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TYPE = r"(?:&?(?i:str|string|bytes|any)|(?:Final|Optional)(?:\[\w++\])?)\??"
-# `name = `, `name := `, `name => `, `"name": `, `table["name"] = `, `name: str = `, `#define name ` or `<name>`.
+# `name = `, `name := `, `name => `, `"name": `, `table["name"] = `, `name[] = `, `name: str = `, `name string = `,
+# `#define name `, `ENV name `, `<name>` or `call("name", `.
 _TARGET = re.compile(
-    rf"""(?<![\w.-])-{{0,2}}(?P<name>{_NAME})["']?\]?[ \t]*+
-        (?::[ \t]*+{_TYPE}[ \t]*+=|:=|=>|=(?!=)|:(?!:|//))[ \t]*+
-    | \#define[ \t]++(?P<macro>\w++)[ \t]++
-    | <(?P<tag>{_NAME})>(?=[^<\n]++</)""",
-    re.VERBOSE | re.ASCII,
+    rf"""(?<![\w.-])-{{0,2}}(?P<name>{_NAME})["']?(?:\[\w*+\]|\])?[ \t]*+
+        (?::?[ \t]*+{_TYPE}[ \t]*+=(?!=)|:=|=>|=(?!=)|:(?!:|//))[ \t]*+
+    | (?:\#define|^ENV)[ \t]++(?P<macro>\w++)[ \t]++
+    | <(?P<tag>{_NAME})>(?=[^<\n]++</)
+    | \(["'](?P<key>{_NAME})["'],\s*+(?=["'])""",
+    re.VERBOSE | re.ASCII | re.MULTILINE,
 )
-_OPERAND = re.compile(
-    r"""[bfru]?(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
-    | (?P<bare>(?:\$\{[\w.-]++\}|[^\s"'`,;&<>(){}\[\]])++)(?P<call>[(\[])?""",
-    re.VERBOSE | re.ASCII,
+# What leads to a value in parentheses or on the next line: there, a string or a lone indented word.
+_CONTINUATION = re.compile(r"""\(\s*+(?=["'])|\\?\r?\n(?:[ \t]*+(?=["'])|[ \t]++(?=[^\s:=]++=*+[ \t]*+\r?$))""", re.M)
+# A YAML block: its header, and all lines that are indented like the first.
+_BLOCK = re.compile(r"[|>][+-]?[ \t]*+\r?\n(?P<lines>(?P<indent>[ \t]++).*+(?:\n(?P=indent).*+)*+)")
+_BLOCK_LINE = re.compile(r"\S(?:.*\S)?")
+
+_OPENING = re.compile(r"""[bfru]?("{3}|'{3}|["'`])""")
+_INSIDE = {quote: re.compile(rf"(?:\\.|[^\\\n{quote}])*+") for quote in "\"'`"}
+_INSIDE |= {3 * quote: re.compile(rf"(?s:\\.|(?!{3 * quote})[^\\])*+") for quote in "\"'"}
+_PLAIN = r"""[^\s"'`,;&<>(){}\[\]]"""
+# `&` and `;` end a bare word only where no more of it follows, or where the next setting of a list does.
+_BARE = re.compile(
+    rf"(?P<word>(?:\$\{{[\w.-]++\}}|{_PLAIN}|[&;](?={_PLAIN})(?![\w .-]++=))++)(?P<call>[(\[])?", re.ASCII
 )
-_JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?(?=[ \t"'$])|(?=["']))[ \t]*+""")
+_JOINER = re.compile(r"""[ \t]*+(?:\+\s*+|\.\.?(?=[ \t"'$])[ \t]*+|(?=["']))""")
+_JOINER_IN_PARENTHESES = re.compile(r"""\s*+(?:\+\s*+|(?=["']))""")
 _REFERENCE = re.compile(r"\$?\{([\w.-]++)\}|\$(\w++)|%\((\w++)\)s", re.ASCII)
 
-# Of a propagated value only so many characters are kept, as a few assignments can double it without end.
-_SAMPLE = 256
+Span = tuple[int, int]
 
 
 class Assignment(NamedTuple):
-    """A name and its constant value. ``spans`` are its own literals, and ``uses`` the assignments it reads."""
+    """A name and what its value is made of: the ``spans`` of its own literals, and the assignments that it ``uses``."""
 
     name: str
-    value: str
     quoted: bool
-    spans: list[tuple[int, int]]
+    spans: list[Span]
     uses: list[int]
 
 
+class _Operand(NamedTuple):
+    span: Span
+    end: int
+    quoted: bool = False
+    call: bool = False
+
+
 def read_assignments(text: str) -> list[Assignment]:
     """The assignments of constants in a text, in order.
 
     A value is one or more joined operands: strings, bare words and names that were assigned before. Those
     names, and ``$name``, ``${name}``, ``{name}`` or ``%(name)s`` within an operand, stand for their latest value.
+    In ``name = getenv("KEY", "default")`` the default is assigned to the key, and through it to the name.
     """
     found: list[Assignment] = []
     latest: dict[str, int] = {}
-    position = 0
+    scanned: dict[str, int] = {}
+    position, caller = 0, None
+
+    def assign(assignment: Assignment) -> None:
+        latest.pop(assignment.name, None)
+        if assignment.spans or assignment.uses:
+            latest[assignment.name] = len(found)
+            found.append(assignment)
+
     while target := _TARGET.search(text, position):
-        name, position = target[target.lastgroup], target.end()
-        if _starts_another(text, target):
+        receiver = caller if target["key"] and target.start() == position else None
+        name, position, caller = target[target.lastgroup], target.end(), None
+        if lead := _CONTINUATION.match(text, position):
+            position = lead.end()
+        if _starts_another(text, position):
             continue
-        parts, spans, uses, quoted = [], [], [], False
-        for operand in _operands(text, position):
-            position = operand.end()
-            if operand["call"]:
+        pieces, quoted = [], False
+        for operand in _operands(text, position, bool(lead and lead[0].startswith("(")), scanned):
+            position, quoted = operand.end, quoted or operand.quoted
+            if operand.call:
+                caller = name
                 break
-            quoted |= bool(operand["quote"])
-            for piece in _pieces(operand, latest):
-                if isinstance(piece, int):
-                    uses.append(piece)
-                    parts.append(found[piece].value)
-                    quoted |= found[piece].quoted
-                else:
-                    spans.append(piece)
-                    parts.append(text[slice(*piece)])
-        latest.pop(name, None)
-        if parts:
-            latest[name] = len(found)
-            found.append(Assignment(name, "".join(parts)[:_SAMPLE], quoted, spans, uses))
+            pieces += _pieces(text, operand, latest)
+        uses = [piece for piece in pieces if isinstance(piece, int)]
+        assign(Assignment(name, quoted, [piece for piece in pieces if isinstance(piece, tuple)], uses))
+        if receiver and pieces:
+            assign(Assignment(receiver, False, [], [len(found) - 1]))
     return found
 
 
-def _starts_another(text: str, target: re.Match) -> bool:
-    """Whether the target is only a label or an outer name, as in ``note: key = 1`` or ``a = b = 1``."""
-    inner = _TARGET.match(text, target.end())
-    return bool(inner and target[0][-1].isspace() and text[inner.end() : inner.end() + 1].strip())
+def _starts_another(text: str, position: int) -> bool:
+    """Whether what came before is only a label or an outer name, as in ``note: key = 1`` or ``a = b = 1``."""
+    is_quoted = text.startswith(('"', "'"), position)
+    inner = _TARGET.match(text, position + is_quoted)
+    if not inner or is_quoted and text[position] not in inner[0]:
+        return False
+    return bool(text[position - 1].isspace() and text[inner.end() : inner.end() + 1].strip())
 
 
-def _operands(text: str, position: int) -> Iterator[re.Match]:
-    while operand := _OPERAND.match(text, position):
+def _operands(text: str, position: int, in_parentheses: bool, scanned: dict[str, int]) -> Iterator[_Operand]:
+    if position >= scanned.get("|", 0) and (block := _BLOCK.match(text, position)):
+        # The block may hold assignments of its own, so reading goes on at its start. Blocks in it are not read again.
+        scanned["|"] = block.end()
+        yield from (_Operand(line.span(), position, True) for line in _BLOCK_LINE.finditer(text, *block.span("lines")))
+        return
+    while operand := _operand(text, position, scanned):
         yield operand
-        joiner = _JOINER.match(text, operand.end())
+        joiner = (_JOINER_IN_PARENTHESES if in_parentheses else _JOINER).match(text, operand.end)
         if not joiner:
             return
         position = joiner.end()
 
 
-def _pieces(operand: re.Match, latest: dict[str, int]) -> Iterator[int | tuple[int, int]]:
+def _operand(text: str, position: int, scanned: dict[str, int]) -> _Operand | None:
+    """The string or bare word at a position. ``scanned`` remembers up to where a quote is known not to close."""
+    if opening := _OPENING.match(text, position):
+        quote = opening[1]
+        if position < scanned.get(quote, 0):
+            return None
+        inside = _INSIDE[quote].match(text, opening.end())
+        if text.startswith(quote, inside.end()):
+            return _Operand(inside.span(), inside.end() + len(quote), quoted=True)
+        scanned[quote] = inside.end()
+        return None
+    bare = _BARE.match(text, position)
+    return bare and _Operand(bare.span("word"), bare.end("word"), call=bool(bare["call"]))
+
+
+def _pieces(text: str, operand: _Operand, latest: dict[str, int]) -> Iterator[int | Span]:
     """An operand as the numbers of the assignments that it reads and the spans of the literal text between."""
-    if operand["bare"] in latest:
-        yield latest[operand["bare"]]
+    start, end = operand.span
+    if not operand.quoted and text[start:end] in latest:
+        yield latest[text[start:end]]
         return
-    start, end = operand.span("quoted" if operand["quote"] else "bare")
-    for reference in _REFERENCE.finditer(operand.string, start, end):
+    for reference in _REFERENCE.finditer(text, start, end):
         if reference[reference.lastindex] in latest:
             if reference.start() > start:
                 yield start, reference.start()

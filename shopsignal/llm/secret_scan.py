@@ -3,12 +3,14 @@
 import math
 import re
 from collections import Counter
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.llm.assignments import Assignment, read_assignments
+from shopsignal.llm.assignments import read_assignments
 from shopsignal.llm.batches import map_texts
 from shopsignal.llm.documents import whole_text
 from shopsignal.llm.spans import Pattern, find_spans, in_text_order, replace_spans, span
@@ -32,25 +34,34 @@ SENSITIVE_NAMES = (
     (r"token(?!i[sz])|credential|(^|_)(pass|pwd|bearer|authorization)(_|$)", 0.9),
     (r"(^|_)(key|auth|salt|signature|cookie|dsn)(_|$)", 0.6),
 )
-# Values that stand in for a secret: references, templates, masks and words of advice.
+# Values that stand in for a secret: references, templates and words of advice.
 _PLACEHOLDER = re.compile(
-    r"\$\w+|.*(\$\{|\{\{|%\().*|[<\[{].*[>\]}]|(.)\2*|(your|my|example|sample|dummy|insert|enter)[ _-].*"
+    r"\$\w+|.*(\$\{|\{\{|%\().*|[<\[{].*[>\]}]|(your|my|example|sample|dummy|insert|enter)[ _-].*"
     r"|change_?me|placeholder|redacted|undefined|required|optional|pass(word|wd)|secret|string",
-    re.IGNORECASE,
+    re.IGNORECASE | re.DOTALL,
 )
 # Without quotes, these are more likely prose or code than a value.
 _WORD_OR_VARIABLE = re.compile(r"[^\W\d]+([.-][^\W\d]+)*[.!?:]*")
+# A value with this much entropy gets its name's full score. Counts beyond 2 to this power change nothing.
+_FULL_BITS = 64
 
 _LITERALS = pa.list_(
     pa.struct({"start": pa.int32(), "end": pa.int32(), "target": pa.string(), "score": pa.float64()})
 )
 
 
+class _Value(NamedTuple):
+    """How often each of a constant's ``characters`` occurs, and whether any of its literals is ``plausible``."""
+
+    characters: Counter[str]
+    plausible: bool
+
+
 def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Find the secrets in each text, and redact them.
 
     Besides the ``SHAPES``, texts are lexed into names and the constants assigned to them. A literal gets the
-    best ``score_assignment`` of any name that its value flows into, so ``a = "x9T..."`` is found when
+    best score of any name that its value flows into, so ``a = "x9T..."`` is found when
     ``db_password = a + b`` follows. Only texts with a sign of assignment are handed to Python for that.
 
     Adds ``literals`` (``start``, ``end``, ``target`` and ``score`` of those that reach ``min_score``), ``spans``
@@ -73,7 +84,11 @@ def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
 def secret_literals(text: str, min_score: float) -> list[tuple[int, int, str, float]]:
     """The literals of a text that flow into a sensitive name, as start, end, that name and its score."""
     assignments = read_assignments(text)
-    verdicts = [(score_assignment(one), one.name) for one in assignments]
+    values: list[_Value] = []
+    for one in assignments:
+        literals = (_literal(text[start:end], one.quoted) for start, end in one.spans)
+        values.append(_joined([*literals, *(values[used] for used in one.uses)]))
+    verdicts = [(_score(one.name, value), one.name) for one, value in zip(assignments, values, strict=True)]
     for number in reversed(range(len(assignments))):
         for used in assignments[number].uses:
             verdicts[used] = max(verdicts[used], verdicts[number])
@@ -85,15 +100,31 @@ def secret_literals(text: str, min_score: float) -> list[tuple[int, int, str, fl
     ]
 
 
-def score_assignment(assignment: Assignment) -> float:
-    """From 0 to 1: the name's sensitivity, times a half for a trivial value and up to 1 for one of 64 bits."""
-    value = assignment.value
-    is_value = assignment.quoted or not _WORD_OR_VARIABLE.fullmatch(value)
-    if len(value) < 6 or not is_value or _PLACEHOLDER.fullmatch(value):
+def _literal(literal: str, quoted: bool) -> _Value:
+    is_value = quoted or not _WORD_OR_VARIABLE.fullmatch(literal)
+    return _Value(Counter(literal), is_value and not _PLACEHOLDER.fullmatch(literal))
+
+
+def _joined(parts: Sequence[_Value]) -> _Value:
+    if len(parts) == 1:
+        return parts[0]
+    characters: Counter[str] = Counter()
+    for part in parts:
+        characters.update(part.characters)
+    bounded = Counter({character: min(count, 1 << _FULL_BITS) for character, count in characters.items()})
+    return _Value(bounded, any(part.plausible for part in parts))
+
+
+def _score(name: str, value: _Value) -> float:
+    """From 0 to 1: the name's sensitivity, times a half for a trivial value and up to 1 for one of 64 bits.
+
+    A value of fewer than six characters, or a mask of one repeated character, scores 0.
+    """
+    if not value.plausible or len(value.characters) < 2:
         return 0.0
-    name = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[.-]", "_", assignment.name).lower()
+    name = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[.-]", "_", name).lower()
     sensitivity = next((weight for pattern, weight in SENSITIVE_NAMES if re.search(pattern, name)), 0.0)
-    if not sensitivity:
+    if not sensitivity or (length := value.characters.total()) < 6:
         return 0.0
-    bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
-    return sensitivity * (1 + min(bits / 64, 1)) / 2
+    bits = sum(count * math.log2(length / count) for count in value.characters.values())
+    return sensitivity * (1 + min(bits / _FULL_BITS, 1)) / 2

@@ -1,6 +1,7 @@
 """Secrets by shape and by assignment. Every credential here is made up for the test."""
 
 import random
+import time
 
 import pytest
 
@@ -29,6 +30,18 @@ def found(text):
         "run --db-password=Zx9!qT4#mL now",
         "Server=db;Pwd=Zx9!qT4#mL;Timeout=30",
         "Note: secret = Zx9!qT4#mL",
+        'var dbPass string = "Zx9!qT4#mL"',
+        'char db_pass[] = "Zx9!qT4#mL";',
+        "FROM base\nENV DB_PASS Zx9!qT4#mL",
+        'connect(os.getenv("DB_PASSWORD", "Zx9!qT4#mL"))',
+        'password = os.getenv("X", "Zx9!qT4#mL")',
+        "password: |-\n  Zx9!qT4#mL\nuser: me",
+        "script: |\n  export DB_PASS=Zx9!qT4#mL\n  run",
+        "password:\n  Zx9!qT4#mL\n",
+        'password =\n    "Zx9!qT4#mL"',
+        '"login":\n  "password": "Zx9!qT4#mL"',
+        'secret = """Zx9!qT4#mL"""',
+        "GET /?pwd=Zx9!qT4#mL&user=me",
     ],
 )
 def test_each_syntax_gives_its_literal(line):
@@ -41,6 +54,7 @@ def test_each_syntax_gives_its_literal(line):
         ('a = "Zx9q"\nb = "T4mL"\nc = a + b\nunused = "K7vw22"\npassword = c', ["Zx9q", "T4mL"]),
         ('PART=Zx9qT4\nTOKEN="${PART}mL"', ["Zx9qT4", "mL"]),
         ('a = "Old5tuff"\na = "N3wStuff"\nsecret = f"{a}"', ["N3wStuff"]),
+        ('secret = (\n    "Zx9q"\n    "T4mL"\n)', ["Zx9q", "T4mL"]),
         ('a = "Old5tuff"\na = read()\nsecret = a', []),
         ('a = "Zx9qT4"\n' + "a = a + a\n" * 5000 + "secret = a", ["Zx9qT4"]),
     ],
@@ -69,6 +83,19 @@ def test_harmless_lines_are_left_alone(line):
     assert found(line) == []
 
 
+def test_a_long_value_is_judged_whole():
+    value = "A" * 300 + "Zx9qT4mL"
+    assert found(f'db_pass = "{value}"') == [value]
+    assert found(f'a = "{value[:300]}"\ndb_pass = a + "{value[300:]}"') == [value[:300], value[300:]]
+
+
+@pytest.mark.parametrize("piece", ['a=\\" ', "a=''' \\'", "a=x&", "a: |\n ", "<a>", "a=(", "a[b"])
+def test_a_very_long_line_of_open_ends_takes_seconds(piece):
+    start = time.process_time()
+    assert found(piece * (400_000 // len(piece)) + '\nsecret = "Zx9!qT4#mL"') == ["Zx9!qT4#mL"]
+    assert time.process_time() - start < 15
+
+
 def test_shapes_match_the_plain_expressions(spark):
     chance = random.Random(0)
     parts = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "😀", "ab", "x/y.", "AKIA", "ABCD1234", "0123456789ab"]
@@ -83,3 +110,4 @@ def test_redaction_covers_shapes_and_propagated_literals(spark):
     row = scan_secrets(corpus(spark, [f'é x = "Zx9!qT4"; db_pass = x; token = "{"ab12" * 8}"'])).first()
     assert row.redacted_text == 'é x = "[SECRET]"; db_pass = x; [ASSIGN]"'
     assert [literal.target for literal in row.literals] == ["db_pass", "token"]
+    assert scan_secrets(corpus(spark, ["use password=Zx9qT4&mL77 here"])).first().redacted_text == "use [ASSIGN] here"

@@ -1,66 +1,57 @@
 """Benchmark decontamination: finding evaluation items inside documents, verbatim or lightly edited.
 
-Every window of a document that is about as long as some item gets a SimHash fingerprint. A multi-index yields
-each item window within a Hamming radius, which says where the item would lie in the document. That stretch is
-then compared with the item by the exact weighted Jaccard similarity of their shingles.
+The windows of a document that are about as long as some item get a SimHash fingerprint. A join with the items'
+multi-index yields each item window within a Hamming radius, which says where the item would lie in the document. That
+stretch is then compared with the item by the exact weighted Jaccard similarity of their shingles.
+
+Before the shuffle, a bitmap of bounded size drops the windows around which too few of the items' shingles can lie
+for that comparison to succeed. It loses no match, and a benchmark that fills it only makes it drop fewer.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopsignal.llm.batches import (
-    Words,
-    expand_ranges,
-    hash_windows,
-    map_texts,
-    plain_words,
-    small_slices,
-    split_ideographs,
-)
+from shopsignal.llm.batches import Words, hash_windows, map_texts, plain_words, small_slices, split_ideographs
 from shopsignal.llm.documents import KEY, attach, keyed, whole_text, with_fields
-from shopsignal.llm.simhash import (
-    MAX_WEIGHT,
-    MAX_WINDOW,
-    HammingIndex,
-    build_index,
-    index_keys,
-    running_votes,
-    window_fingerprints,
-)
-from shopsignal.operators.joins import lookup, union_all
-from shopsignal.workspace import materialize
+from shopsignal.llm.simhash import MAX_WEIGHT, MAX_WINDOW, index_keys, running_votes, window_fingerprints
+from shopsignal.operators.joins import lookup
+from shopsignal.workspace import discard, materialize
+
+# The shingle filter has up to 32 bits for each of the benchmark's words, but no more than these, which are 32 MB.
+MAX_FILTER_BITS = 1 << 28
 
 _WORD_BITS = 20
 # So many windows are fingerprinted at a time, which keeps their votes in cache.
 _STRIDE = 8192
-_MATCHES = pa.list_(
-    pa.struct({"start": pa.int32(), "end": pa.int32(), "item_id": pa.int64(), "similarity": pa.float64()})
+_HASHES = pa.list_(pa.int64())
+_ITEM = pa.struct(
+    {"words": _HASHES, "shingles": _HASHES, "weight": pa.int64(), "size": pa.int64(), "fingerprints": _HASHES}
 )
-_FOUND = pa.schema({"text_hash": pa.int64(), "match": _MATCHES.value_type})
-_ITEM = pa.struct({"words": pa.list_(pa.int64()), "size": pa.int32(), "fingerprints": pa.list_(pa.int64())})
+_WINDOW = pa.struct({"size": pa.int64(), "start": pa.int64(), "asked": pa.int64()})
+_SUSPECT = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "text": pa.string(), "windows": pa.list_(_WINDOW)})
+_MATCH = pa.struct({"start": pa.int32(), "end": pa.int32(), "item_id": pa.int64(), "similarity": pa.float64()})
+_FOUND = pa.schema({"text_hash": pa.int64(), "match": _MATCH})
 
 
 class _Settings(NamedTuple):
     word_weights: np.ndarray
     shingle_words: int
     min_similarity: float
-    radius: int
 
 
-class _ItemBlock(NamedTuple):
-    """Items whose ``words`` are bounded by ``first``. ``windows`` has, by size, an index and its windows' starts."""
+class _Filter(NamedTuple):
+    """A bit for each item shingle, and per window size the most words and the least weight of its items."""
 
-    item_ids: list[int | None]
-    words: np.ndarray
-    first: np.ndarray
-    windows: dict[int, tuple[HammingIndex, np.ndarray]]
+    bitmap: np.ndarray
+    sizes: list[tuple[int, int, int]]
 
 
 def find_contamination(
@@ -69,8 +60,7 @@ def find_contamination(
     min_similarity: float = 0.75,
     shingle_words: int = 5,
     radius: int = 7,
-    block_chars: int = 2_000_000,
-    max_broadcast_chars: int = 32_000_000,
+    max_filter_bits: int = MAX_FILTER_BITS,
 ) -> DataFrame:
     """Find the ``benchmark`` items (``item_id``, ``text``) that each document contains.
 
@@ -80,44 +70,31 @@ def find_contamination(
     words stand in a row. Word-for-word copies are always found; edited ones if one of their windows stays within
     ``radius`` of 64 bits.
 
-    Tasks fingerprint the items. A benchmark of up to ``max_broadcast_chars`` then goes to the corpus in blocks of
-    at most ``block_chars`` (or of one longer item), at the cost of one pass each and no shuffle. A larger one stays
-    on the executors and is joined to the corpus's windows, which shuffles four rows for each word and window size.
-    The result depends on neither bound.
+    The corpus is searched in one pass whatever the benchmark's size, and the items stay on the executors. Only the
+    word weights and the filter, of at most ``max_filter_bits``, go to every task. No result depends on that bound.
 
     Adds ``matches`` (``start`` and ``end`` in code points, ``item_id`` and ``similarity`` of each item's best
     match, the earliest if tied) and ``contaminated``. Null texts, and texts and items without a word, match
     nothing. Repeated items count once. Null ids, repeated rows, clashing columns and empty tables are treated as
     everywhere in the package.
     """
-    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
-    (n_chars,) = items.agg(F.sum(F.length("text") + 1)).first()
-    # Fetching takes a job for each partition, so there are no more partitions than blocks.
-    items = items.distinct().coalesce((n_chars or 0) // block_chars + 1)
-    settings = _Settings(_word_weights(items), shingle_words, min_similarity, radius)
+    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
+    settings = _Settings(_word_weights(items), shingle_words, min_similarity)
     items = with_fields(items, map_texts(lambda texts: _fingerprint_items(texts, settings), _ITEM, F.col("text")))
+    items = materialize(items.withColumn("item", F.xxhash64("item_id", "text")).drop("text"))
+
+    search = partial(_find_suspects, _shingle_filter(items, max_filter_bits), settings)
+    texts = keyed(documents, F.make_valid_utf8(whole_text()).alias("text"))
+    suspects = materialize(texts.mapInArrow(search, from_arrow_schema(_SUSPECT)))
+    texts = suspects.drop("doc_id").dropDuplicates(["text_hash"])
 
-    def search(rows: list[Row]) -> Column:
-        block = _index_items(rows, radius)
-        return map_texts(lambda texts: _match(texts, block, settings), _MATCHES, F.col("text"))
-
-    if (n_chars or 0) > max_broadcast_chars:
-        earlier, matches = [materialize(_joined_matches(documents, items, settings))], F.array()
-    else:
-        earlier, rows, filled = [], [], 0
-        for row in items.withColumn("n_chars", F.length("text")).drop("text").toLocalIterator():
-            if rows and filled + row.n_chars > block_chars:
-                earlier.append(materialize(keyed(documents, F.explode(search(rows)).alias("match"))))
-                rows, filled = [], 0
-            rows.append(row)
-            filled += row.n_chars + 1
-        matches = search(rows)
-
-    if earlier:
-        documents = attach(documents, union_all(*earlier).groupBy(*KEY).agg(F.collect_set("match").alias("matches")))
-        matches = F.concat(F.coalesce("matches", F.array()), matches)
-    found = documents.withColumn("matches", F.sort_array(F.array_distinct(matches)))
-    return found.withColumn("contaminated", F.size("matches") > 0)
+    candidates = lookup(_align(texts, items, radius), items.select("item", "item_id", "words"), ["item"])
+    candidates = lookup(candidates, texts.drop("windows"), ["text_hash"])
+    found = candidates.mapInArrow(partial(_verify, settings), from_arrow_schema(_FOUND))
+    found = found.groupBy("text_hash").agg(F.sort_array(F.collect_set("match")).alias("matches"))
+    marked = attach(documents, materialize(lookup(suspects.select(*KEY).distinct(), found, ["text_hash"])))
+    discard(items, suspects)
+    return marked.withColumns({"matches": F.coalesce("matches", F.array()), "contaminated": F.isnotnull("matches")})
 
 
 def window_size(item_words: int, smallest: int) -> int:
@@ -154,42 +131,106 @@ def _slots(words: np.ndarray) -> np.ndarray:
     return (words >> (64 - _WORD_BITS)).astype(np.int64)
 
 
-def _fingerprint_items(texts: pa.Array, settings: _Settings) -> pa.Array:
-    parsed = _words(texts)
-    words = parsed.hashes()
-    votes = running_votes(words, settings.word_weights[_slots(words)])
-    items = []
-    for start, end in pairwise(parsed.first.tolist()):
-        size = window_size(end - start, settings.shingle_words)
-        fingerprints = window_fingerprints(votes[start : end + 1], size)
-        items.append((words[start:end].view(np.int64), size, fingerprints.view(np.int64)))
-    return pa.array(items, _ITEM)
+def _shingles(words: np.ndarray, width: int, settings: _Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the weight of every run of so many words."""
+    totals = np.append(0, np.cumsum(settings.word_weights[_slots(words)], dtype=np.int64))
+    return hash_windows(words, width), totals[width:] - totals[:-width]
+
+
+def _shingle_set(words: np.ndarray, width: int, settings: _Settings) -> dict[int, int]:
+    hashes, weights = _shingles(words, width, settings)
+    return dict(zip(hashes.view(np.int64).tolist(), weights.tolist(), strict=True))
 
 
-def _index_items(rows: list[Row], radius: int) -> _ItemBlock:
-    first, sizes = np.cumsum([0, *(len(row.words) for row in rows)]), np.array([row.size for row in rows], int)
-    lengths, windows = np.diff(first), {}
-    for size in np.unique(sizes[lengths > 0]).tolist():
-        chosen = np.flatnonzero((sizes == size) & (lengths > 0))
-        fingerprints = _unsigned(value for item in chosen for value in rows[item].fingerprints)
-        windows[size] = build_index(fingerprints, radius), expand_ranges(first[chosen], lengths[chosen] - size + 1)
-    words = _unsigned(word for row in rows for word in row.words)
-    return _ItemBlock([row.item_id for row in rows], words, first, windows)
+def _fingerprints(words: np.ndarray, size: int, settings: _Settings) -> np.ndarray:
+    """The SimHash of every window of so many words."""
+    weights, parts = settings.word_weights[_slots(words)], [np.empty(0, np.uint64)]
+    for stride in (slice(start, start + _STRIDE + size - 1) for start in range(0, len(words), _STRIDE)):
+        parts.append(window_fingerprints(running_votes(words[stride], weights[stride]), size))
+    return np.concatenate(parts).view(np.int64)
+
+
+def _fingerprint_items(texts: pa.Array, settings: _Settings) -> pa.Array:
+    parsed, items = _words(texts), []
+    for words in np.split(parsed.hashes(), parsed.first[1:-1]):
+        size = window_size(len(words), settings.shingle_words)
+        shingles = _shingle_set(words, min(size, settings.shingle_words), settings)
+        weight = sum(shingles.values())
+        items.append((words.view(np.int64), list(shingles), weight, size, _fingerprints(words, size, settings)))
+    return pa.array(items, _ITEM)
 
 
-def _unsigned(hashes: Iterable[int]) -> np.ndarray:
-    return np.fromiter(hashes, np.int64).view(np.uint64)
+def _shingle_filter(items: DataFrame, max_bits: int) -> _Filter:
+    """Tasks set the bits and merge them. The ladder has a few dozen window sizes at most."""
+    extents = F.max(F.size("words")), F.min("weight"), F.sum(F.size("words"))
+    sizes = items.where("weight > 0").groupBy("size").agg(*extents).collect()
+    wanted = min(max_bits, 32 * sum(words for *_, words in sizes))
+    bitmap = np.zeros(1 << (wanted // 128).bit_length(), np.int64)
+    bits = items.selectExpr("explode(shingles) AS bit").groupBy(F.expr(f"shiftright(bit, 6) & {len(bitmap) - 1}"))
+    places, words = bits.agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))")).toArrow().columns
+    bitmap[places.to_numpy()] = words.to_numpy()
+    return _Filter(bitmap, [tuple(row[:3]) for row in sizes])
+
+
+def _find_suspects(gate: _Filter, settings: _Settings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts in which windows pass the filter, each with those windows and their fingerprints."""
+    for batch in _in_small_slices(batches):
+        parsed = _words(batch["text"])
+        words, windows = parsed.hashes(), [np.empty((3, 0), np.int64)]
+        for size, starts in _open_windows(words, parsed.first, gate, settings):
+            for first, end in pairwise([*np.flatnonzero(np.diff(starts, prepend=-2) > 1), len(starts)]):
+                fingerprints = _fingerprints(words[starts[first] : starts[end - 1] + size], size, settings)
+                windows.append(np.stack([np.full(end - first, size), starts[first:end], fingerprints]))
+        windows = np.hstack(windows)
+        sizes, starts, fingerprints = windows.take(np.argsort(windows[1]), axis=1)
+        owners = np.searchsorted(parsed.first, starts, "right") - 1
+        listed = pa.StructArray.from_arrays([sizes, starts - parsed.first[owners], fingerprints], fields=list(_WINDOW))
+        listed = pa.ListArray.from_arrays(np.searchsorted(starts, parsed.first), listed)
+        yield batch.append_column("windows", listed).take(np.unique(owners))
+
+
+def _open_windows(
+    words: np.ndarray, first: np.ndarray, gate: _Filter, settings: _Settings
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Per size, the starts of the windows that lie within one text and may belong to a match.
+
+    A match shares at least ``min_similarity`` of its item's weight, and lies within an item's length of the window.
+    """
+    totals = {}
+    for width in {min(size, settings.shingle_words) for size, *_ in gate.sizes}:
+        hashes, weights = _shingles(words, width, settings)
+        hashes = hashes.view(np.int64)
+        known = gate.bitmap[hashes >> 6 & len(gate.bitmap) - 1] >> (hashes & 63) & 1
+        totals[width] = np.append(0, np.cumsum(weights * known))
+    for size, longest, lightest in gate.sizes:
+        count, reach = max(0, len(words) - size + 1), 2 * longest - size
+        padded = np.pad(totals[min(size, settings.shingle_words)], (longest - size, longest), "edge")
+        nearby = padded[reach : reach + count] - padded[:count]
+        starts = np.flatnonzero(nearby >= max(1, int(settings.min_similarity * lightest)))
+        yield size, starts[starts + size <= first[np.searchsorted(first, starts, "right")]]
+
+
+def _align(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """For a text and an item, the ``origins`` at which pairs of their windows within the radius would put the item."""
+    asked = texts.select("text_hash", F.inline("windows")).withColumn("key", F.explode(index_keys(F.col("asked"))))
+    filed = items.select("item", "size", F.posexplode("fingerprints").alias("in_item", "filed"))
+    filed = filed.withColumn("key", F.explode(index_keys(F.col("filed"), radius)))
+    # Both sides are far larger than the tables that the planner estimates them from, so neither may be broadcast.
+    close = lookup(asked, filed.hint("merge"), ["size", "key"])
+    close = close.where(F.bit_count(F.col("asked").bitwiseXOR(F.col("filed"))) <= radius)
+    return close.groupBy("text_hash", "item").agg(F.collect_set(F.col("start") - F.col("in_item")).alias("origins"))
 
 
-def _match(texts: pa.Array, block: _ItemBlock, settings: _Settings) -> pa.Array:
-    parsed = _words(texts)
-    words, matches = parsed.hashes(), [[] for _ in range(len(texts))]
-    alignments = sorted(set(_alignments(words, parsed.first, block, settings)))
-    for (text, item), aligned in groupby(alignments, lambda alignment: alignment[:2]):
-        item_words = block.words[block.first[item] : block.first[item + 1]]
-        if match := _best_match(parsed, words, text, item_words, [origin for *_, origin in aligned], settings):
-            matches[text].append({**match, "item_id": block.item_ids[item]})
-    return pa.array(matches, _MATCHES)
+def _verify(settings: _Settings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _in_small_slices(batches):
+        distinct = batch["text"].dictionary_encode()
+        parsed = _words(distinct.dictionary)
+        words, found = parsed.hashes(), []
+        for text, row in zip(distinct.indices.to_pylist(), batch.drop_columns("text").to_pylist(), strict=True):
+            item_words, origins = np.array(row["words"]).view(np.uint64), parsed.first[text] + np.sort(row["origins"])
+            if match := _best_match(parsed, words, text, item_words, origins, settings):
+                found.append({"text_hash": row["text_hash"], "match": {**match, "item_id": row["item_id"]}})
+        yield pa.RecordBatch.from_pylist(found, _FOUND)
 
 
 def _best_match(
@@ -197,15 +238,10 @@ def _best_match(
 ) -> dict[str, float] | None:
     """The first of the most similar stretches of a text that start at the ``origins``, if it is similar enough."""
     width = min(settings.shingle_words, len(item_words))
-
-    def shingles(run: np.ndarray) -> dict[int, int]:
-        weights = np.convolve(settings.word_weights[_slots(run)], np.ones(width, int), "valid")
-        return dict(zip(hash_windows(run, width).tolist(), weights.tolist(), strict=True))
-
-    wanted, best, span = shingles(item_words), 0, None
+    wanted, best, span = _shingle_set(item_words, width, settings), 0, None
     for origin in origins:
         start, end = max(origin, parsed.first[text]), min(origin + len(item_words), parsed.first[text + 1])
-        found = shingles(words[start:end])
+        found = _shingle_set(words[start:end], width, settings)
         similarity = sum(found[shingle] for shingle in found.keys() & wanted.keys()) / sum((found | wanted).values())
         if similarity >= settings.min_similarity and similarity > best:
             best, span = similarity, (parsed.starts[start], parsed.ends[end - 1])
@@ -214,74 +250,5 @@ def _best_match(
     return {"start": parsed.code_points(text, span[0]), "end": parsed.code_points(text, span[1]), "similarity": best}
 
 
-def _windows(words: np.ndarray, sizes: list[int], settings: _Settings) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Stride by stride, a window size, the word at which the stride starts, and its windows' fingerprints."""
-    weights, reach = settings.word_weights[_slots(words)], _STRIDE + max(sizes, default=0)
-    for offset in range(0, len(words), _STRIDE):
-        votes = running_votes(words[offset : offset + reach], weights[offset : offset + reach])
-        for size in sizes:
-            yield size, offset, window_fingerprints(votes[: _STRIDE + size], size)
-
-
-def _alignments(
-    words: np.ndarray, first: np.ndarray, block: _ItemBlock, settings: _Settings
-) -> Iterator[tuple[int, int, int]]:
-    """A text, an item and the word at which the item would start, for each pair of windows within the radius."""
-    for size, offset, fingerprints in _windows(words, list(block.windows), settings):
-        index, item_starts = block.windows[size]
-        for asked, found in index.search(fingerprints):
-            if len(asked):
-                starts, in_items = asked + offset, item_starts[found]
-                texts = np.searchsorted(first, starts, "right") - 1
-                items = np.searchsorted(block.first, in_items, "right") - 1
-                aligned = np.stack([texts, items, starts - (in_items - block.first[items])], axis=1)
-                yield from map(tuple, aligned[starts + size <= first[texts + 1]].tolist())
-
-
-def _joined_matches(documents: DataFrame, items: DataFrame, settings: _Settings) -> DataFrame:
-    """Each ``match`` with its document's ``KEY``, from joining windows on their size, Hamming block and value."""
-    items = materialize(items.withColumn("item", F.xxhash64("item_id", "text")).drop("text"))
-    texts = keyed(documents, F.make_valid_utf8(whole_text()).alias("text"))
-    texts = materialize(texts.drop("doc_id").distinct())
-    sizes = [row.size for row in items.where("size(words) > 0").select("size").distinct().collect()]
-
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_small_slices(batches):
-            parsed = _words(batch["text"])
-            for size, offset, fingerprints in _windows(parsed.hashes(), sizes, settings):
-                starts = offset + np.arange(len(fingerprints))
-                owners = np.searchsorted(parsed.first, starts, "right") - 1
-                windows = {
-                    "text_hash": batch["text_hash"].take(owners),
-                    "size": np.full(len(starts), size, np.int32),
-                    "start": starts - parsed.first[owners],
-                    "asked": fingerprints.view(np.int64),
-                }
-                yield pa.record_batch(windows).filter(starts + size <= parsed.first[owners + 1])
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_small_slices(batches):
-            distinct = batch["text"].dictionary_encode()
-            parsed = _words(distinct.dictionary)
-            words, found = parsed.hashes(), []
-            for text, row in zip(distinct.indices.to_pylist(), batch.drop_columns("text").to_pylist(), strict=True):
-                origins = parsed.first[text] + np.sort(row["origins"])
-                if match := _best_match(parsed, words, text, _unsigned(row["words"]), origins, settings):
-                    found.append({"text_hash": row["text_hash"], "match": {**match, "item_id": row["item_id"]}})
-            yield pa.RecordBatch.from_pylist(found, _FOUND)
-
-    asked = texts.mapInArrow(fingerprint, "text_hash long, size int, start long, asked long")
-    asked = asked.withColumn("key", F.explode(index_keys(F.col("asked"))))
-    filed = items.select("item", "size", F.posexplode("fingerprints").alias("in_item", "filed"))
-    filed = filed.withColumn("key", F.explode(index_keys(F.col("filed"), settings.radius)))
-    # Both sides are far larger than the tables that the planner estimates them from, so neither may be broadcast.
-    close = lookup(asked, filed.hint("merge"), ["size", "key"])
-    close = close.where(F.bit_count(F.col("asked").bitwiseXOR(F.col("filed"))) <= settings.radius)
-    origins = F.collect_set(F.col("start") - F.col("in_item")).alias("origins")
-    candidates = materialize(close.groupBy("text_hash", "item").agg(origins))
-    candidates = lookup(lookup(candidates, items.select("item", "item_id", "words"), ["item"]), texts, ["text_hash"])
-    return lookup(keyed(documents), candidates.mapInArrow(verify, from_arrow_schema(_FOUND)), ["text_hash"])
-
-
-def _in_small_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_small_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in small_slices(batch["text"]))

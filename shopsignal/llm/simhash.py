@@ -1,14 +1,9 @@
 """SimHash fingerprints of sliding word windows, and a multi-index that finds all those within a Hamming radius."""
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopsignal.llm.batches import expand_ranges
-
 MAX_WEIGHT = 15
 # The votes of a longer window would not fit their 16-bit counters.
 MAX_WINDOW = 0xFFFF // (2 * MAX_WEIGHT)
@@ -17,43 +12,11 @@ _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 
 
-class HammingIndex(NamedTuple):
-    """Fingerprints filed under each of their four 16-bit blocks (Norouzi, Punjani and Fleet's multi-index hashing).
-
-    Two fingerprints within ``radius`` differ by at most ``radius // 4`` bits in one of the blocks. Each is filed
-    under every value that close to its own, so four exact look-ups find all of them. ``entries[b]`` lists the
-    fingerprints by value of block b, and ``bounds[b]`` says where each value starts.
-    """
-
-    fingerprints: np.ndarray
-    radius: int
-    bounds: np.ndarray
-    entries: np.ndarray
-
-    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Block by block, the numbers of queries and of fingerprints that are within the radius of each other."""
-        for values, bounds, entries in zip(_blocks(queries), self.bounds, self.entries, strict=True):
-            starts = bounds.take(values)
-            counts = bounds[1:].take(values) - starts
-            hit = np.flatnonzero(counts > 0)
-            asked, found = np.repeat(hit, counts[hit]), entries[expand_ranges(starts[hit], counts[hit])]
-            close = np.bitwise_count(queries[asked] ^ self.fingerprints[found]) <= self.radius
-            yield asked[close], found[close]
-
-
-def build_index(fingerprints: np.ndarray, radius: int) -> HammingIndex:
-    """Index 64-bit fingerprints for searches within ``radius`` bits."""
-    flips = _flips(radius)
-    filed = (_blocks(fingerprints)[:, :, None] ^ flips).reshape(_BLOCKS, -1)
-    bounds = [np.cumsum(np.bincount(values + 1, minlength=_BLOCK_VALUES + 1)) for values in filed]
-    entries = np.argsort(filed, axis=1) // len(flips)
-    return HammingIndex(fingerprints, radius, np.array(bounds, np.int32), entries.astype(np.int32))
-
-
 def index_keys(fingerprint: Column, radius: int = 0) -> Column:
-    """Each block and value that a ``HammingIndex`` would file a fingerprint under, as one number to join on.
+    """A fingerprint's keys in a multi-index of four 16-bit blocks (Norouzi, Punjani and Fleet), to join on.
 
-    Any fingerprint within ``radius`` has one of these among its own keys for the radius 0.
+    Two fingerprints within ``radius`` differ by at most ``radius // 4`` bits in one of the blocks. One side is filed
+    under every value that close to its own, so the other's four keys for the radius 0 find it.
     """
     values = [F.shiftrightunsigned(fingerprint, 16 * block).bitwiseAND(_BLOCK_VALUES - 1) for block in range(_BLOCKS)]
     keys = F.array(*((value + block * _BLOCK_VALUES).cast("int") for block, value in enumerate(values)))
@@ -83,10 +46,6 @@ def _flips(radius: int) -> np.ndarray:
     return np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
 
 
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T.astype(np.intp, order="C")
-
-
 def _vote_table() -> np.ndarray:
     """The eight votes of each byte at each weight."""
     signs = 2 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1

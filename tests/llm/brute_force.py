@@ -1,5 +1,6 @@
 """The operators' definitions in plain Python, with no regard for speed."""
 
+import math
 import re
 from collections import Counter
 from itertools import combinations
@@ -45,6 +46,23 @@ def duplicate_components(texts):
     return components((pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair))), sets)
 
 
+def contained_items(texts, items):
+    """Each text and item for which a stretch of the item's length has three quarters of their weighted shingles."""
+    holders = Counter(word for item in items for word in set(item.split()))
+
+    def weight(some):
+        return sum(min(15, round(1 + math.log2(len(items) / holders.get(word, 1)))) for run in some for word in run)
+
+    def contains(text, item):
+        words, length, wanted = text.split(), len(item.split()), shingles(item)
+        stretches = (shingles(" ".join(words[max(0, at) : at + length])) for at in range(5 - length, len(words)))
+        return any(4 * weight(stretch & wanted) >= 3 * weight(stretch | wanted) for stretch in stretches)
+
+    sets = {text: shingles(text) for text in texts + items}
+    related = ((t, i) for t, text in enumerate(texts) for i, item in enumerate(items) if sets[text] & sets[item])
+    return {(t, i) for t, i in related if contains(texts[t], items[i])}
+
+
 def text_measures(text):
     text = text or ""
     found = re.findall(WORD, text)

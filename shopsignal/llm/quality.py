@@ -51,7 +51,8 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Remove the lines that a host repeats across documents, and reject the documents that this depletes.
 
-    Lines are compared by a hash of their letters and digits, in lower case and with all numbers alike. A line
+    Lines are compared by a hash of their runs of letters and digits, in lower case. In a line with a letter all
+    numbers are alike, as in page counters and dates; lines of numbers alone are data, and keep them. A line
     is boilerplate on a ``host`` if it is in more than ``max_documents`` of the host's documents, or in more
     than ``max_host_share`` of them and in at least ``min_documents``. Copies of one text count once, so a
     page does not turn into boilerplate by being crawled often. Null hosts form one host, and lines without a
@@ -107,7 +108,8 @@ def _hashed_lines(text: Column) -> Column:
     """The ``number``, normalized hash and ``words`` of each line with a letter or digit."""
 
     def describe(line: Column, number: Column) -> Column:
-        plain = F.regexp_replace(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", ""), r"\p{N}+", "0")
+        words = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+        plain = F.when(line.rlike(r"\p{L}"), F.regexp_replace(words, r"\p{N}+", "0")).otherwise(words)
         facts = F.struct(number.alias("number"), F.xxhash64(plain).alias("line"), word_count(line).alias("words"))
         return F.when(line.rlike(r"[\p{L}\p{N}]"), facts)
 

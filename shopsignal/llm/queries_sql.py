@@ -15,7 +15,8 @@ WITH texts AS MATERIALIZED (
     GROUP BY id
 ), lines AS (
     SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
-        regexp_replace(regexp_replace(lower(line), '[^\p{L}\p{M}\p{N}]+', '', 'g'), '\p{N}+', '0', 'g') AS plain
+        trim(regexp_replace(lower(line), '[^\p{L}\p{M}\p{N}]+', ' ', 'g')) AS spaced,
+        if(regexp_matches(line, '\p{L}'), regexp_replace(spaced, '\p{N}+', '0', 'g'), spaced) AS plain
     FROM (SELECT id, source, md5(body) AS digest, unnest(string_split(body, chr(10))) AS line FROM texts)
 ), judged AS (
     SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, plain) AS holders,

@@ -55,3 +55,9 @@ def test_lines_go_where_their_host_repeats_them(spark):
     assert rows[0].clean_text == prose(0, 60) + "\n***\nHome"
     assert (rows[202].n_removed_words, rows[202].depleted, rows[202].kept) == (70, True, False)
     assert all(rows[number].kept and rows[number].clean_text == rows[number].text for number in (50, 100, 300))
+
+
+def test_different_tables_of_numbers_are_no_boilerplate(spark):
+    tables = ["\n".join(f"{page} | {row} | {page * row}.5" for row in range(10)) for page in range(21)]
+    judged = apply_quality_rules(corpus(spark, [f"{prose(table, 60)}\n{table}" for table in tables]))
+    assert all(row.kept and not row.removed_lines for row in judged.collect())

@@ -22,6 +22,8 @@ EQUIVALENT_WORDS = (
     (r"licenc", "licens"),
     (r"\b(?:v|ver|version) (?=[0-9])", ""),
     (r"gplv\b", "gpl"),
+    (r"\b(?:is|are)(?! not | never | no )((?: [a-z0-9.]+){1,5}) licensed\b(?! under)", "licensed under$1"),
+    (r"\bfree documentation license\b", "gfdl"),
     (r"\b(?:lesser|library) general public license\b", "lgpl"),
     (r"\baffero general public license\b", "agpl"),
     (r"\bgeneral public license\b", "gpl"),
@@ -42,12 +44,17 @@ _UNDER = (
     r"\b(?<!not )(?<!never )(?<!no longer )"
     r"(?:(?:licensed|released|distributed|available|published|provided|modify it) under"
     r"|subject to|governed by|covered by|^license)"
-    r"(?: the terms(?: and conditions)? of)?(?: the| an?)?(?: gnu)?"
+    r"(?: either(?: of)?)?(?: the terms(?: and conditions)? of)?(?: the| an?)?(?: gnu)?"
 )
 _VERSION = r"([0-9]\.[0-9])"
-_GNU = ("AGPL", "LGPL", "GPL")
+_GNU = ("AGPL", "LGPL", "GPL", "GFDL")
 _VERSIONED = (*_GNU, "Apache", "MPL", "EPL", "CC-BY-NC-SA", "CC-BY-NC-ND", "CC-BY-NC", "CC-BY-SA", "CC-BY-ND", "CC-BY")
 _UNVERSIONED = ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "BSD", "Zlib", "Unlicense")
+_NAMES = "|".join(name.lower().replace("-", " ") for name in (*_VERSIONED, *_UNVERSIONED))
+
+# In a sentence with the ``GRANT`` of a license, each ``ALTERNATIVE`` starts the name of one more.
+GRANT = _UNDER
+ALTERNATIVE = rf" (?:or|and)(?: at your option)?(?: under)?(?=(?: the| an?)?(?: gnu)? (?:{_NAMES})\b)"
 
 
 def _notice(name: str) -> str:
@@ -72,6 +79,22 @@ SENTENCES = (
     ("ZlibOrigin", r"the origin of this software must not be misrepresented"),
     ("Unencumbered", r"this is free and unencumbered software released into the public domain"),
     ("AnyoneIsFree", r"anyone is free to copy modify publish use compile sell or distribute this software"),
+    *((f"Title:{name}-$1-only", rf"\bgnu {name.lower()} {_VERSION} (?:[0-9]+ )?[a-z]+ [0-9]{{4}}\b") for name in _GNU),
+    ("Title:Apache-$1", rf"^apache {_VERSION} [a-z]+ [0-9]{{4}}\b"),
+    *((f"Title:{name}-$1", rf"^{name.lower()} {_VERSION}$") for name in ("MPL", "EPL")),
+    ("Title:Artistic-1.0-Perl", r"^the artistic license$"),
+    ("Title:CC0-1.0", r"\bcc 0 1\.0 universal$"),
+    ("Opening", r"everyone is permitted to copy and distribute verbatim copies of this license document"),
+    ("Opening", r"terms and conditions for use reproduction and distribution"),
+    ("Opening", r"contributor means each (?:individual or legal )?entity that creates"),
+    ("Opening", r"the accompanying program is provided under the terms of this epl"),
+    ("Opening", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("Opening", r"the laws of most jurisdictions throughout the world automatically confer"),
+    ("Closing", r"use the gnu lgpl instead of this license"),
+    ("Closing", r"how to apply and follow the gnu agpl"),
+    ("Closing", r"ty coon president of vice|moe ghoul president of vice"),
+    ("Closing", r"permanent authorization for you to choose that version for the library"),
+    ("Closing", r"such as the gnu gpl to permit their use in free software"),
     *(
         (f"Notice:{name}-$1-or-later", rf"{_notice(name)} {_VERSION}(?: of the license)? or (?:\w+ ){{0,4}}later")
         for name in _GNU
@@ -95,9 +118,12 @@ SENTENCES = (
 _HEADER = "(?:AllRightsReserved (?:Copyright |AllRightsReserved ){0,20})?"
 _BSD = f"{_HEADER}BsdGrant BsdSource BsdBinary"
 _ASIDE = "(?:Prose |Unknown ){0,3}"
+# A license's own text: its title, its opening and, where its closing follows, all the notices that it quotes.
+_WHOLE_TEXT = r"Title:(\S+) +(?:\S+ +){0,12}?Opening(?:(?:(?!Title:).)*? Closing)?"
 
 # A license, and the sequence of sentence identifiers that states it. Earlier rules take their sentences first.
 RULES = (
+    ("$1", _WHOLE_TEXT),
     ("BSD-4-Clause", f"{_BSD} BsdAdvertising {_ASIDE}BsdEndorsement"),
     ("BSD-3-Clause", f"{_BSD} {_ASIDE}BsdEndorsement"),
     ("BSD-2-Clause", _BSD),
@@ -108,7 +134,7 @@ RULES = (
     ("0BSD", f"{_HEADER}FreeGrant AsIs"),
     ("Zlib", f"{_HEADER}(?:AsIs NoLiability )?ZlibGrant ZlibOrigin"),
     ("Unlicense", "Unencumbered AnyoneIsFree"),
-    ("$1-only", rf"{_HEADER}Notice:([AL]?GPL-[0-9.]+)"),
+    ("$1-only", rf"{_HEADER}Notice:((?:[AL]?GPL|GFDL)-[0-9.]+)"),
     ("$1", rf"{_HEADER}(?:Notice|Tag):(\S+)"),
     ("LicenseRef-Public-Domain", "Dedication|Unencumbered"),
     ("LicenseRef-All-Rights-Reserved", "AllRightsReserved"),

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.documents import whole_text, with_fields
-from shopsignal.llm.license_texts import EQUIVALENT_WORDS, LEGAL_WORDS, RULES, SENTENCES
+from shopsignal.llm.license_texts import ALTERNATIVE, EQUIVALENT_WORDS, GRANT, LEGAL_WORDS, RULES, SENTENCES
 from shopsignal.llm.required_words import required_words
 from shopsignal.llm.spans import let
 
-# A sentence ends with its punctuation or at a line without words. Other line breaks are only wrapping.
-_SENTENCE_END = r"(?<=[.!?:])(?<!(?i:identifier:| v\.))[\"')]*+\s|\n[^\p{L}\p{N}\n]*+\n"
+# A sentence ends with its punctuation, at a line without words or before a field `License:`. Other line breaks are only
+# wrapping.
+_SENTENCE_END = (
+    r"(?<=[.!?:])(?<!(?i:identifier:|licen[cs]e:| v\.))[\"')]*+\s|\n[^\p{L}\p{N}\n]*+(?:\n|(?=(?i:licen[cs]e:)))"
+)
 _SPDX_NAME = r"[A-Za-z0-9]++(?:[.-][A-Za-z0-9]++)*+\+?"
 _SPDX_TAG = rf"(?i:SPDX-License-Identifier):[ \t(]*+({_SPDX_NAME}(?:\)* (?:OR|AND|WITH) \(*{_SPDX_NAME})*+)"
 
@@ -47,12 +50,16 @@ def scan_licenses(
                 F.when(plain.rlike(regex), F.regexp_replace(plain, f"^.*?(?:{regex}).*$", name))
                 for name, regex in sentences
             )
-            legal = F.coalesce(*named, F.when(_holds_any(sentence, legal_words), UNKNOWN))
+            return F.coalesce(*named, F.lit(None))
+
+        def classify(plain: Column) -> Column:
+            found = F.array_join(F.transform(_statements(plain), known), " ")
+            legal = F.coalesce(let(found, _unless_empty), F.when(_holds_any(sentence, legal_words), UNKNOWN))
             return F.coalesce(F.when(_holds_any(sentence, telling), legal), F.when(plain.rlike(r"\p{L}{2}"), PROSE))
 
         tags = F.regexp_extract_all(sentence, F.lit(_SPDX_TAG), 1)
         tags = F.array_join(F.transform(tags, lambda tag: F.concat(F.lit("Tag:"), F.translate(tag, " ()", "_"))), " ")
-        return F.when(sentence.rlike(_SPDX_TAG), tags).otherwise(let(normalize_sentence(sentence), known))
+        return F.when(sentence.rlike(_SPDX_TAG), tags).otherwise(let(normalize_sentence(sentence), classify))
 
     def conclude(identifiers: Column) -> Column:
         each = F.filter(F.split(identifiers, " "), lambda name: ~name.isin("", PROSE))
@@ -92,5 +99,15 @@ def match_rules(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Column
     return F.array_distinct(F.regexp_extract_all(F.translate(identifiers, "_", " "), F.lit("<([^>]+)>"), 1))
 
 
+def _statements(plain: Column) -> Column:
+    """A normalized sentence, or one for each license if it offers a choice of several."""
+    divided = F.split(F.regexp_replace(plain, ALTERNATIVE, "\nlicense"), "\n")
+    return F.when(plain.rlike(ALTERNATIVE) & plain.rlike(GRANT), divided).otherwise(F.array(plain))
+
+
+def _unless_empty(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
 def _holds_any(text: Column, words: Sequence[str]) -> Column:
     return let(F.lower(text), lambda lower: F.exists(F.lit(list(words)), lambda word: lower.contains(word)))

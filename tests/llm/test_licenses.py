@@ -63,6 +63,34 @@ def test_statements_are_recognized_by_their_sentences_and_order(spark):
     assert (rows[13].n_unknown_sentences, rows[16].n_unknown_sentences) == (0, 1)
 
 
+def whole_text(title, *sentences):
+    verbatim = "Everyone is permitted to copy and distribute verbatim copies\nof this license document."
+    return "\n\n".join([title, "Copyright (C) 1991 Example, Inc.", verbatim, *["The terms follow."] * 900, *sentences])
+
+
+def test_fields_choices_and_whole_texts(spark):
+    quoted = [
+        "(Some other software is covered by the GNU Lesser General Public License instead.)",
+        "You can modify it under the terms of the GNU General Public License, version 2 or any later version.",
+        "If this is what you want to do, use the GNU Lesser General Public License instead of this License.",
+    ]
+    general = whole_text("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991", *quoted)
+    lesser = whole_text("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007")
+    cases = [
+        ("License: MIT", ["MIT"]),
+        ("Author: Someone\nLicence: GPL-3\nStatus: stable", ["GPL-3.0-only"]),
+        ("This is MIT licensed.", ["MIT"]),
+        ("This is not MIT licensed.", []),
+        ("Dual licensed under the MIT or Apache 2.0 license", ["MIT", "Apache-2.0"]),
+        ("We like MIT and Apache.", []),
+        (f"{general} The icons are available under CC BY 4.0.", ["GPL-2.0-only", "CC-BY-4.0"]),
+        (f"{lesser}\n\n{general}", ["LGPL-3.0-only", "GPL-2.0-only"]),
+        (whole_text("GNU Free Documentation License\n Version 1.3, 3 November 2008"), ["GFDL-1.3-only"]),
+    ]
+    rows = by_id(scan_licenses(corpus(spark, [text for text, _ in cases])))
+    assert [rows[number].licenses for number in range(len(cases))] == [licenses for _, licenses in cases]
+
+
 def test_other_sentences_and_rules_can_be_given(spark):
     tables = [("Share", "share freely"), ("Credit", "give credit")], [("House", "Share Credit")], ["share"]
     rows = by_id(scan_licenses(corpus(spark, ["Share freely. Give credit!", "Give credit. Share freely."]), *tables))

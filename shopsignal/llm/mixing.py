@@ -29,8 +29,9 @@ class Mix(NamedTuple):
     """A planned mix.
 
     ``documents`` has a row for each input row: its key, ``source``, ``size`` in words, ``source_size``, the
-    source's ``target``, and the words ``taken`` from it, repeats counted. ``pieces`` says what fills each
-    ``slot``: at ``place`` stand the ``n_words`` of a document from ``first_word`` on, in its pass ``epoch``.
+    source's ``target``, the words ``taken`` from it, repeats counted, and the ``n_slots`` that they go to from
+    its ``first_slot`` on (null for none). ``pieces`` says what fills each ``slot``: at ``place`` stand the
+    ``n_words`` of a document from ``first_word`` on, in its pass ``epoch``.
     """
 
     documents: DataFrame
@@ -70,10 +71,11 @@ def plan_mix(
 
     blocks = targets.select("source", F.ceil(F.round("target") / block_words).alias("blocks"))
     pieces = lookup(_cut_into_blocks(streams, block_words), schedule(blocks), ["source", "block"])
-    taken = pieces.groupBy("source", "offset", "size").agg(F.sum("n_words").alias("taken"))
-    accounted = lookup(streams, taken, ["source", "offset", "size"], "left").fillna({"taken": 0})
+    shares = "sum(n_words) AS taken", "min(slot) AS first_slot", "bigint(size(collect_set(slot))) AS n_slots"
+    taken = pieces.groupBy("source", "offset", "size").agg(*map(F.expr, shares))
+    accounted = lookup(streams, taken, ["source", "offset", "size"], "left").fillna(0, ["taken", "n_slots"])
     return Mix(
-        accounted.select(*KEY, "source", "size", "source_size", "target", "taken"),
+        accounted.select(*KEY, "source", "size", "source_size", "target", "taken", "first_slot", "n_slots"),
         pieces.select("slot", "place", "source", *KEY, "offset", "epoch", "first_word", "n_words"),
     )
 
@@ -82,6 +84,7 @@ def mixed_texts(documents: DataFrame, mix: Mix) -> DataFrame:
     """The pieces of a mix with their ``text``. Sorted by ``slot`` and ``place``, they are the training stream.
 
     A word keeps the white space that follows it. Each text crosses the network once, however often it is used.
+    Null and empty texts have no piece, a very long one has a piece per block, and an empty mix gives no rows.
     """
     fields = ["slot", "place", "epoch", "first_word", "n_words"]
     uses = mix.pieces.groupBy(*KEY, "source", "offset").agg(F.collect_list(F.struct(*fields)).alias("pieces"))

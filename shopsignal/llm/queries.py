@@ -123,10 +123,10 @@ def license_findings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Say how many words of each document go into a mix of the corpus's size with the ``SOURCE_WEIGHTS``."""
+    """Say how many words of each document go where in a mix of the corpus's size with the ``SOURCE_WEIGHTS``."""
     documents = read_documents(spark, source)
     mix = plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS))
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot", "n_slots")
 
 
 def top_collocations(spark: SparkSession, source: str, *, length: int = 2000, min_count: int = 30) -> DataFrame:

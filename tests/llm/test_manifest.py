@@ -55,7 +55,7 @@ def test_an_audit_against_the_stored_manifest_names_every_change(spark, tmp_path
     published = publish_manifest(spark, f"{tmp_path}/first", f"{tmp_path}/manifest")
     root = merkle.manifest(corpus(spark, rows).collect())[0][5]
     assert rows_of(published, "source", "documents", "root") == [("host0", 20, root), ("host1", 20, root)]
-    expected = [(0, "missing"), (1, "changed"), (2, "changed"), *((n, "intact") for n in range(3, 40)), (99, "unlisted")]
+    expected = [*enumerate(["missing", "changed", "changed", *["intact"] * 37]), (99, "unlisted")]
     assert rows_of(audit_documents(spark, f"{tmp_path}/later", f"{tmp_path}/manifest")) == expected
 
 

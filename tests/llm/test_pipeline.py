@@ -41,6 +41,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sum(piece.n_words for piece in documents.collect()) == sum(len(row.text.split()) for row in given.collect())
 
 
+def test_two_spellings_of_a_language_make_no_text_ambiguous(spark):
+    tags = ["dd", "DD", " dd-GB", "cc", "CC_x"]
+    documents = corpus(spark, [(n, prose(n, 60, tags[n % 5].strip()[:2].lower()), tags[n % 5]) for n in range(50)])
+    assert rows_of(corpus_pipeline.keep_identified_languages(spark, documents, "")) == rows_of(documents)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(tmp_path, corpus(spark, []))).collect() == []
 

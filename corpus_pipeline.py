@@ -1,9 +1,12 @@
 """From a raw corpus to a training mix: language, near duplicates, benchmark items, secrets, source weights.
 
 Each stage takes a session, the documents that the stage before it kept, and the source that holds the other
-tables. All but the last return the columns that they were given, whatever those are called.
+tables. All but the last return the columns that they were given, whatever those are called. Every stage reads
+texts whole, however long they are, and turns an empty table into an empty one.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +16,20 @@ from shopsignal.llm.language import fit_language_model, identify_languages
 from shopsignal.llm.mixing import SOURCE_WEIGHTS, cycled_weights, mixed_texts, plan_mix
 from shopsignal.llm.near_duplicates import drop_near_duplicates
 from shopsignal.llm.secret_scan import scan_secrets
-from shopsignal.workspace import materialize
+from shopsignal.workspace import discard, materialize
+
+logger = logging.getLogger("shopsignal.corpus_pipeline")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are ambiguous between the corpus's stated languages.
 
-    A null or wrong ``lang`` is no reason to drop a row, and repeated rows stay or go together.
+    Tags that differ only in case, padding or region, such as ``en``, ``EN`` and ``en-GB``, state one language. A null
+    or wrong ``lang`` is no reason to drop a row, and repeated rows stay or go together.
     """
-    return identify_languages(_packed(docs), fit_language_model(docs)).where("NOT rejected").select("row.*")
+    language = F.nullif(F.regexp_extract(F.lower("lang"), r"^\s*([^\s_-]*)", 1), F.lit(""))
+    model = fit_language_model(docs.withColumn("lang", language))
+    return identify_languages(_packed(docs), model).where("NOT rejected").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +43,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the secrets in each text and bring its ``n_chars`` up to date. Every row stays."""
+    """Replace the secrets in each text and bring its ``n_chars`` up to date.
+
+    Every row stays, repeated ones too, and a null or empty text stays as it is.
+    """
     n_chars = F.when(F.size("spans") > 0, F.length("redacted_text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("redacted_text")).withField("n_chars", n_chars)
     return scan_secrets(_packed(docs)).select(row.alias("row")).select("row.*")
@@ -45,6 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix as many words as came in by the ``SOURCE_WEIGHTS``, as pieces of text ordered by ``slot`` and ``place``.
 
     A null source counts as the last source, repeated rows each count, and texts without words give no piece.
+    Documents are ordered by a hash of their id and text, so only identical ones can tie.
     """
     return mixed_texts(docs, plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
 
@@ -62,11 +74,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the source's ``documents``. An empty corpus gives an empty mix.
 
     Each stage's result is written to the shared folder as Parquet and read again, so a lost executor repeats
-    only part of one stage.
+    only part of one stage. It is freed once the next one is written.
     """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        logger.info("%s took %d rows and gave %d", name, given.count(), docs.count())
+        discard(given)
     return docs
 
 

@@ -32,7 +32,7 @@ from shopsignal.plans import (
     walks,
 )
 from shopsignal.session import build_session
-from shopsignal.streaming import activity, carts, deliveries
+from shopsignal.streaming import activity, carts, deliveries, summaries
 from shopsignal.workspace import clear_scratch
 
 Job = Callable[..., DataFrame]
@@ -58,6 +58,7 @@ JOB_MODULES = (
     deliveries,
     activity,
     carts,
+    summaries,
 )
 
 

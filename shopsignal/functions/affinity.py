@@ -17,18 +17,18 @@ def decay(age_days: Column) -> Column:
     return 1 / (DECAY_PER_DAY * age_days + 1)
 
 
-def affinity(skip_one_time_purchases: bool = False) -> Column:
+def affinity(skip_one_time_purchases: bool = False, events: str = "1L") -> Column:
     """Aggregate over one pair's events, which need the columns ``behavior_type`` and ``decay``.
 
     Each kind of event adds its weight times its summed decay, divided by the square root of its count
     so that idle clicking does not outweigh a purchase. ``skip_one_time_purchases`` rates a pair 0 if it
-    was bought exactly once, on the view that the need has been met.
+    was bought exactly once, on the view that the need has been met. A row may stand for several ``events``.
     """
     total = " + ".join(
         f"{weight}D * sum(if(behavior_type = {code}, decay, 0D))"
-        f" / sqrt(least(greatest(count_if(behavior_type = {code}), 1), {DAMPING_LIMIT}))"
+        f" / sqrt(least(greatest(sum(if(behavior_type = {code}, {events}, 0L)), 1), {DAMPING_LIMIT}))"
         for code, weight in WEIGHTS.items()
     )
     if skip_one_time_purchases:
-        total = f"if(count_if(behavior_type = {PURCHASE}) = 1, 0D, {total})"
+        total = f"if(sum(if(behavior_type = {PURCHASE}, {events}, 0L)) = 1, 0D, {total})"
     return F.expr(total).alias("affinity")

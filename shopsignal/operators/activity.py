@@ -15,12 +15,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.behavior import BEHAVIORS, has_behavior
+from shopsignal.functions.behavior import BEHAVIORS, PAIR, has_behavior
 from shopsignal.functions.dates import DAY_MS, epoch_day, is_midnight
 
 # SQL expressions by the name of the column that they fill.
 Measures = dict[str, str]
 
+TIMED_RUNS = (
+    "user_id long, item_id long, behavior_type long, ts timestamp, last_ts timestamp, events long,"
+    " moments array<struct<offset_ms: int, events: long>>"
+)
+
+_HOUR_MS = 3_600_000
 _KINDS = {name: f"behavior_type = {code}" for name, code in BEHAVIORS.items()} | {"active": "true"}
 _WORD_BITS = 64
 
@@ -44,11 +50,26 @@ def daily_runs(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     Runs can stand in for events in snapshots and summaries, and are far fewer to copy into overlapping
     snapshots. Events exactly on midnight form their own run, since periods exclude their start.
     """
-    known_kind = F.when(has_behavior(*BEHAVIORS.values()), F.col("behavior_type"))
-    runs = events.groupBy(
-        *keys, known_kind.alias("behavior_type"), epoch_day("ts").alias("day"), is_midnight("ts").alias("at_midnight")
-    ).agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"), F.count("*").alias("events"))
-    return runs.drop("day", "at_midnight")
+    return _runs(events, keys, epoch_day("ts")).drop("period", "at_midnight")
+
+
+def timed_runs(events: DataFrame) -> DataFrame:
+    """Runs of pairs that also keep their ``moments``: how many events fell on each millisecond after their first.
+
+    An event's decay depends on its exact age, so these runs can stand in for events in the affinity too. They end
+    on the hour, which bounds a row however busy its pair is.
+    """
+    moments = _runs(events, PAIR, F.unix_millis("ts"))
+    hours = moments.groupBy(*PAIR, "behavior_type", "at_midnight", F.floor(F.col("period") / _HOUR_MS))
+    totals = "min(ts) AS ts", "max(last_ts) AS last_ts", "sum(events) AS events"
+    runs = hours.agg(*map(F.expr, totals), F.collect_list(F.struct("period", "events")).alias("times"))
+    offsets = "transform(times, one -> (int(one.period - unix_millis(ts)) AS offset_ms, one.events AS events))"
+    return runs.selectExpr(*PAIR, "behavior_type", "ts", "last_ts", "events", f"{offsets} AS moments")
+
+
+def events_per_row(rows: DataFrame) -> str:
+    """The number of events for which a row stands, in a table of runs or of single events."""
+    return "events" if "events" in rows.columns else "1L"
 
 
 def summarize(history: DataFrame, keys: Sequence[str], windows: Sequence[int], *extra: Column) -> DataFrame:
@@ -167,6 +188,13 @@ def row_per_window(
     return select_measures(totals, (*keys, "window_days"), kind.measures({name: name for name in names}))
 
 
+def _runs(events: DataFrame, keys: Sequence[str], period: Column) -> DataFrame:
+    known_kind = F.when(has_behavior(*BEHAVIORS.values()), F.col("behavior_type"))
+    return events.groupBy(
+        *keys, known_kind.alias("behavior_type"), period.alias("period"), is_midnight("ts").alias("at_midnight")
+    ).agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"), F.count("*").alias("events"))
+
+
 def _parts(windows: Sequence[int]) -> Iterator[_Part]:
     if any(days < 1 for days in windows):
         raise ValueError(f"windows must be at least one day long: {windows}")

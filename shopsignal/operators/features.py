@@ -73,9 +73,10 @@ def pair_affinity(history: DataFrame, skip_one_time_purchases: bool = False) ->
 
 
 def summarize_pairs(history: DataFrame, skip_one_time_purchases: bool = False) -> DataFrame:
-    """All that ``pair_features`` needs to know of a history, with ``event_cnt`` and ``affinity``, per pair."""
+    """Per pair, all that ``pair_features`` needs of events or timed runs, with ``event_cnt`` and ``affinity``."""
     windows = sorted({*USER_WINDOWS, *ITEM_WINDOWS, *PAIR_WINDOWS})
-    overall = F.count("*").alias("event_cnt"), affinity(skip_one_time_purchases)
+    events = activity.events_per_row(history)
+    overall = F.expr(f"sum({events}) AS event_cnt"), affinity(skip_one_time_purchases, events)
     return activity.summarize(with_recency(history), PAIR, windows, *overall)
 
 

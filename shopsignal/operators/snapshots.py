@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.affinity import decay
@@ -78,9 +78,18 @@ class Snapshots:
 
 
 def with_recency(history: DataFrame) -> DataFrame:
-    """Add each history event's ``age_days`` at its snapshot, and the ``decay`` of that age."""
+    """Add each history event's ``age_days`` at its snapshot, and the ``decay`` of that age.
+
+    A timed run has the age of its first event, and the summed decay of all.
+    """
+
+    def add_moment(total: Column, moment: Column) -> Column:
+        happened = F.timestamp_millis(F.unix_millis("ts") + moment.offset_ms)
+        return total + moment.events * decay(days_between(happened, midnight("as_of")))
+
     aged = history.withColumn("age_days", days_between("ts", midnight("as_of")))
-    return aged.withColumn("decay", decay(F.col("age_days")))
+    in_runs = "moments" in history.columns
+    return aged.withColumn("decay", F.aggregate("moments", F.lit(0.0), add_moment) if in_runs else decay(aged.age_days))
 
 
 def with_labels(examples: DataFrame, purchases: DataFrame, keys: Sequence[str], name: str = "label") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.behavior import PAIR, USER
-from shopsignal.operators.activity import daily_runs
+from shopsignal.operators.activity import daily_runs, events_per_row
 from shopsignal.operators.catalog import catalog_ids, restrict_to_catalog
 from shopsignal.operators.factorization import Factorization
 from shopsignal.operators.features import (
@@ -73,8 +73,7 @@ def build_pair_dataset(
     Rows are marked ``train`` or ``score``; the latter have no label.
     """
     dataset = pair_dataset(spark, source, schedule_for(mode, last_day, snapshots, calendar), rating, features)
-    stored = load_pair_dataset(spark, store_pair_dataset(dataset, folder, mode, rating), mode, rating)
-    return _list_examples(stored, (*SNAPSHOT_PAIR, "label", *PAIR_FEATURES))
+    return publish_pair_dataset(dataset, folder, mode, rating)
 
 
 def build_user_dataset(
@@ -128,14 +127,20 @@ def feature_set_round_trip(
 def pair_dataset(
     spark: SparkSession, source: str, schedule: Schedule, rating: Rating, features: FeatureOptions = FeatureOptions()
 ) -> Dataset:
-    """Labeled pairs on all items to train on, and pairs on catalog items to score.
+    """``pairs_from_events`` for a source's log and catalog."""
+    return pairs_from_events(usable_events(spark, source), scan_item_catalog(spark, source), schedule, rating, features)
+
+
+def pairs_from_events(
+    events: DataFrame, catalog: DataFrame, schedule: Schedule, rating: Rating, features: FeatureOptions
+) -> Dataset:
+    """Labeled pairs on all items to train on, and pairs on catalog items to score, from events or timed runs.
 
     Each history is read once, into a summary per pair from which all three feature groups are derived.
     Beside the features, every example keeps its plain ``affinity``.
     """
-    events, catalog = usable_events(spark, source), scan_item_catalog(spark, source)
     training, score = run_together(
-        spark,
+        events.sparkSession,
         lambda: training_pairs(events, schedule.training, rating, features),
         lambda: scoring_pairs(events, catalog, schedule.scoring, rating, features),
     )
@@ -185,8 +190,15 @@ def user_dataset(spark: SparkSession, source: str, schedule: Schedule) -> Datase
 
 def catalog_purchases(events: DataFrame, catalog: DataFrame, snapshots: Snapshots) -> DataFrame:
     """The truth for pair predictions: each snapshot's bought catalog pairs, with their ``purchases``."""
-    pairs = snapshots.purchases(events).groupBy(*SNAPSHOT_PAIR).agg(F.count("*").alias("purchases"))
-    return restrict_to_catalog(pairs, catalog)
+    purchases = F.expr(f"sum({events_per_row(events)}) AS purchases")
+    return restrict_to_catalog(snapshots.purchases(events).groupBy(*SNAPSHOT_PAIR).agg(purchases), catalog)
+
+
+def publish_pair_dataset(dataset: Dataset, folder: str | None, mode: Mode, rating: Rating) -> DataFrame:
+    """Store a pair dataset, and return its examples as they are read back."""
+    folder = store_pair_dataset(dataset, folder, mode, rating)
+    stored = load_pair_dataset(dataset.score.sparkSession, folder, mode, rating)
+    return _list_examples(stored, (*SNAPSHOT_PAIR, "label", *PAIR_FEATURES))
 
 
 def store_pair_dataset(dataset: Dataset, folder: str | None, mode: Mode, rating: Rating) -> str:

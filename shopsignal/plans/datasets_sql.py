@@ -1,6 +1,14 @@
 """The results of the jobs in ``datasets``, in DuckDB SQL."""
 
-from shopsignal.plans.common_sql import CATALOG_HISTORY, CATALOG_TRUTH, HELD_OUT_DAY, dates, history, purchases
+from shopsignal.plans.common_sql import (
+    CATALOG_HISTORY,
+    CATALOG_TRUTH,
+    HELD_OUT_DAY,
+    dates,
+    history,
+    on_catalog_items,
+    purchases,
+)
 from shopsignal.plans.features_sql import pair_features, user_features
 from shopsignal.sources.tables_sql import USABLE_EVENTS
 
@@ -25,15 +33,21 @@ _TRAINING_LABELS = f"""
 SELECT DISTINCT user_id, item_id, 1 AS bought FROM ({purchases(USABLE_EVENTS, dates("2014-12-03"))})
 """
 
-# What ``build_pair_dataset`` returns with the plain affinity as its rating.
-AFFINITY_PAIR_DATASET = f"""
-SELECT 'train' AS dataset, as_of, user_id, item_id, coalesce(bought, 0) AS label,
-    * EXCLUDE (as_of, user_id, item_id, bought)
-FROM ({pair_features(_TRAINING_HISTORY)}) LEFT JOIN ({_TRAINING_LABELS}) USING (user_id, item_id)
-UNION ALL
-SELECT 'score', as_of, user_id, item_id, NULL, * EXCLUDE (as_of, user_id, item_id)
-FROM ({pair_features(CATALOG_HISTORY)})
-"""
+
+def affinity_pair_dataset(events: str, train_on: str, score_on: str) -> str:
+    """What ``build_pair_dataset`` returns for these events and dates, with the plain affinity as its rating."""
+    labels = f"SELECT DISTINCT user_id, item_id, 1 AS bought FROM ({purchases(events, dates(train_on))})"
+    return f"""
+    SELECT 'train' AS dataset, as_of, user_id, item_id, coalesce(bought, 0) AS label,
+        * EXCLUDE (as_of, user_id, item_id, bought)
+    FROM ({pair_features(history(events, dates(train_on), 15))}) LEFT JOIN ({labels}) USING (user_id, item_id)
+    UNION ALL
+    SELECT 'score', as_of, user_id, item_id, NULL, * EXCLUDE (as_of, user_id, item_id)
+    FROM ({pair_features(history(on_catalog_items(events), dates(score_on), 17))})
+    """
+
+
+AFFINITY_PAIR_DATASET = affinity_pair_dataset(USABLE_EVENTS, "2014-12-03", "2014-12-18")
 
 FEATURE_SET_ROUND_TRIP = f"""
 WITH examples AS (

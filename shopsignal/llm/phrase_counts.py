@@ -63,6 +63,8 @@ def count_phrases(
     crowded = _crowded(texts, max_words, min(MAX_PARTITIONS, max(needed, shuffle_width(documents.sparkSession))))
 
     runs = texts.mapInArrow(partial(_spill_tries, crowded, paths_at_once), from_arrow_schema(RUN))
+    # Partitions are dealt to the tasks in turn. Hashing them would give some tasks several times as many as others.
+    runs = runs.repartitionById(shuffle_width(documents.sparkSession), "partition")
     tallies = runs.groupBy("partition").applyInArrow(lambda own: merge_runs(own, min_count), from_arrow_schema(TALLY))
     totals = tallies.groupBy("label", "phrase", "n_words").agg(F.sum("count").alias("count"))
     frequent = totals.where((F.col("count") >= min_count) | (F.col("n_words") == 0))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 END = 0
 
-RUN = pa.schema({"partition": pa.int64(), "words": pa.binary(), "entries": pa.binary()})
+RUN = pa.schema({"partition": pa.int32(), "words": pa.binary(), "entries": pa.binary()})
 TALLY = pa.schema({"label": pa.string(), "phrase": pa.string(), "n_words": pa.int32(), "count": pa.int64()})
 
 # Of a path's ``length`` places, the first ``shared`` equal those of the path before. Its first ``depth`` words

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.phrase_counts import count_phrases
 from shopsignal.operators.joins import lookup
-from shopsignal.operators.ranking import top_per_group
-from shopsignal.workspace import materialize
+from shopsignal.operators.ranking import with_position
+from shopsignal.workspace import discard, materialize
 
 # Scores are Dice coefficients in millionths, rounded down.
 FULL_SCORE = 1_000_000
@@ -26,9 +26,14 @@ def mine_collocations(
     Equal scores go to the more frequent phrase, and then to the one that is first in UTF-8 order. Words and the
     treatment of nulls, long texts, repeated rows, other columns and empty tables are those of ``count_phrases``.
     """
-    scored = score_collocations(materialize(count_phrases(documents, max_words, min_count)), fragment_percent)
-    best = top_per_group(scored, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], length)
-    return best.select("lang", F.col("rank").cast("long"), *scored.drop("lang").columns)
+    counts = materialize(count_phrases(documents, max_words, min_count))
+    scored = materialize(score_collocations(counts, fragment_percent))
+    # One language may have most phrases, so ranks come from a range-partitioned sort and not from a window.
+    placed, _ = with_position(scored, ["lang", F.desc("score"), F.desc("a"), "phrase"])
+    discard(counts, scored)
+    placed = lookup(placed, placed.groupBy("lang").agg(F.min("position").alias("start")), ["lang"])
+    ranked = placed.selectExpr("lang", "position - start + 1 AS rank", "* EXCEPT (lang, position, start)")
+    return ranked.where(F.col("rank") <= length)
 
 
 def score_collocations(counts: DataFrame, fragment_percent: int = 80) -> DataFrame:

@@ -4,8 +4,8 @@ The windows of a document that are about as long as some item get a SimHash fing
 multi-index yields each item window within a Hamming radius, which says where the item would lie in the document. That
 stretch is then compared with the item by the exact weighted Jaccard similarity of their shingles.
 
-Before the shuffle, a bitmap of bounded size drops the windows around which too few of the items' shingles can lie
-for that comparison to succeed. It loses no match, and a benchmark that fills it only makes it drop fewer.
+Before the shuffle, a filter of bounded size drops the windows around which too little of any item can lie for that
+comparison to succeed. It loses no match, and a benchmark that fills it only makes it drop fewer.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,22 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopsignal.llm.batches import Words, hash_windows, map_texts, plain_words, small_slices, split_ideographs
+from shopsignal.llm.batches import Words, hash_windows, map_texts, mix, plain_words, small_slices, split_ideographs
 from shopsignal.llm.documents import KEY, attach, keyed, whole_text, with_fields
 from shopsignal.llm.simhash import MAX_WEIGHT, MAX_WINDOW, index_keys, running_votes, window_fingerprints
 from shopsignal.operators.joins import lookup
-from shopsignal.workspace import discard, materialize
+from shopsignal.workspace import discard, materialize, measured
 
-# The shingle filter has up to 32 bits for each of the benchmark's words, but no more than these, which are 32 MB.
-MAX_FILTER_BITS = 1 << 28
+# The shingle filter has up to 128 bytes for each of the benchmark's words, but no more than these 32 MB.
+MAX_FILTER_BYTES = 1 << 25
 
+_FILTER_PAGE = 1 << 16
+_WHOLE_ITEM = 255
 _WORD_BITS = 20
 # So many windows are fingerprinted at a time, which keeps their votes in cache.
 _STRIDE = 8192
 _HASHES = pa.list_(pa.int64())
-_ITEM = pa.struct(
-    {"words": _HASHES, "shingles": _HASHES, "weight": pa.int64(), "size": pa.int64(), "fingerprints": _HASHES}
-)
+_ITEM = pa.struct({"words": _HASHES, "size": pa.int64(), "fingerprints": _HASHES, "keys": _HASHES, "shares": _HASHES})
 _WINDOW = pa.struct({"size": pa.int64(), "start": pa.int64(), "asked": pa.int64()})
 _SUSPECT = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "text": pa.string(), "windows": pa.list_(_WINDOW)})
 _MATCH = pa.struct({"start": pa.int32(), "end": pa.int32(), "item_id": pa.int64(), "similarity": pa.float64()})
@@ -48,10 +48,17 @@ class _Settings(NamedTuple):
 
 
 class _Filter(NamedTuple):
-    """A bit for each item shingle, and per window size the most words and the least weight of its items."""
+    """A hash table of ``shares``, and per window size the words of its ``longest`` item.
 
-    bitmap: np.ndarray
-    sizes: list[tuple[int, int, int]]
+    A shingle is filed once by itself and once with its item's window size. A slot holds, in 255ths and rounded up, the
+    largest share of an item's weight among the shingles filed there, so it never understates one.
+    """
+
+    shares: np.ndarray
+    longest: dict[int, int]
+
+    def shares_of(self, keys: np.ndarray) -> np.ndarray:
+        return self.shares[keys.view(np.int64) & len(self.shares) - 1]
 
 
 def find_contamination(
@@ -60,7 +67,7 @@ def find_contamination(
     min_similarity: float = 0.75,
     shingle_words: int = 5,
     radius: int = 7,
-    max_filter_bits: int = MAX_FILTER_BITS,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Find the ``benchmark`` items (``item_id``, ``text``) that each document contains.
 
@@ -71,7 +78,7 @@ def find_contamination(
     ``radius`` of 64 bits.
 
     The corpus is searched in one pass whatever the benchmark's size, and the items stay on the executors. Only the
-    word weights and the filter, of at most ``max_filter_bits``, go to every task. No result depends on that bound.
+    word weights and the filter, of at most ``max_filter_bytes``, go to every task. No result depends on that bound.
 
     Adds ``matches`` (``start`` and ``end`` in code points, ``item_id`` and ``similarity`` of each item's best
     match, the earliest if tied) and ``contaminated``. Null texts, and texts and items without a word, match
@@ -81,14 +88,17 @@ def find_contamination(
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
     settings = _Settings(_word_weights(items), shingle_words, min_similarity)
     items = with_fields(items, map_texts(lambda texts: _fingerprint_items(texts, settings), _ITEM, F.col("text")))
-    items = materialize(items.withColumn("item", F.xxhash64("item_id", "text")).drop("text"))
+    items = items.withColumn("item", F.xxhash64("item_id", "text")).drop("text")
+    items, (filed,) = measured(materialize, items, F.expr("nvl(sum(size(fingerprints)), 0)"))
 
-    search = partial(_find_suspects, _shingle_filter(items, max_filter_bits), settings)
+    search = partial(_find_suspects, _shingle_filter(items, max_filter_bytes), settings)
     texts = keyed(documents, F.make_valid_utf8(whole_text()).alias("text"))
-    suspects = materialize(texts.mapInArrow(search, from_arrow_schema(_SUSPECT)))
+    suspects = texts.mapInArrow(search, from_arrow_schema(_SUSPECT))
+    suspects, (asked,) = measured(materialize, suspects, F.expr("nvl(sum(size(windows)), 0)"))
     texts = suspects.drop("doc_id").dropDuplicates(["text_hash"])
 
-    candidates = lookup(_align(texts, items, radius), items.select("item", "item_id", "words"), ["item"])
+    candidates = _align(texts, items, radius, vary_items=filed <= asked)
+    candidates = lookup(candidates, items.select("item", "item_id", "words"), ["item"])
     candidates = lookup(candidates, texts.drop("windows"), ["text_hash"])
     found = candidates.mapInArrow(partial(_verify, settings), from_arrow_schema(_FOUND))
     found = found.groupBy("text_hash").agg(F.sort_array(F.collect_set("match")).alias("matches"))
@@ -155,21 +165,34 @@ def _fingerprint_items(texts: pa.Array, settings: _Settings) -> pa.Array:
     for words in np.split(parsed.hashes(), parsed.first[1:-1]):
         size = window_size(len(words), settings.shingle_words)
         shingles = _shingle_set(words, min(size, settings.shingle_words), settings)
-        weight = sum(shingles.values())
-        items.append((words.view(np.int64), list(shingles), weight, size, _fingerprints(words, size, settings)))
+        hashes, weights = np.array(list(shingles.items()), np.int64).reshape(-1, 2).T
+        keys = np.append(hashes, _sized(hashes.astype(np.uint64), size).view(np.int64))
+        shares = np.tile(-(-_WHOLE_ITEM * weights // max(1, weights.sum())), 2)
+        items.append((words.view(np.int64), size, _fingerprints(words, size, settings), keys, shares))
     return pa.array(items, _ITEM)
 
 
-def _shingle_filter(items: DataFrame, max_bits: int) -> _Filter:
-    """Tasks set the bits and merge them. The ladder has a few dozen window sizes at most."""
-    extents = F.max(F.size("words")), F.min("weight"), F.sum(F.size("words"))
-    sizes = items.where("weight > 0").groupBy("size").agg(*extents).collect()
-    wanted = min(max_bits, 32 * sum(words for *_, words in sizes))
-    bitmap = np.zeros(1 << (wanted // 128).bit_length(), np.int64)
-    bits = items.selectExpr("explode(shingles) AS bit").groupBy(F.expr(f"shiftright(bit, 6) & {len(bitmap) - 1}"))
-    places, words = bits.agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))")).toArrow().columns
-    bitmap[places.to_numpy()] = words.to_numpy()
-    return _Filter(bitmap, [tuple(row[:3]) for row in sizes])
+def _sized(shingles: np.ndarray, size: int) -> np.ndarray:
+    return mix(shingles + np.uint64(size))
+
+
+def _shingle_filter(items: DataFrame, max_bytes: int) -> _Filter:
+    """Tasks fill the table page by page. The ladder has a few dozen window sizes at most."""
+    sizes = items.where("size(words) > 0").groupBy("size").agg(F.max(F.size("words")), F.sum(F.size("words"))).collect()
+    slots = 1 << (min(max_bytes, 128 * sum(words for *_, words in sizes)) // 2).bit_length()
+    page_slots = min(slots, _FILTER_PAGE)
+
+    def fill(entries: pa.Table) -> pa.Table:
+        shares = np.zeros(page_slots, np.uint8)
+        shares[entries["slot"].to_numpy() % page_slots] = entries["share"].to_numpy()
+        return pa.table({"page": entries["page"][:1], "shares": [shares.tobytes()]})
+
+    entries = items.selectExpr("inline(arrays_zip(keys, shares))").groupBy(F.expr(f"keys & {slots - 1} AS slot"))
+    entries = entries.agg(F.max("shares").alias("share")).selectExpr("*", f"slot DIV {page_slots} AS page")
+    table = np.zeros((slots // page_slots, page_slots), np.uint8)
+    for page, shares in entries.groupBy("page").applyInArrow(fill, "page long, shares binary").collect():
+        table[page] = np.frombuffer(shares, np.uint8)
+    return _Filter(table.ravel(), {size: longest for size, longest, _ in sizes})
 
 
 def _find_suspects(gate: _Filter, settings: _Settings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,25 +219,32 @@ def _open_windows(
 
     A match shares at least ``min_similarity`` of its item's weight, and lies within an item's length of the window.
     """
-    totals = {}
-    for width in {min(size, settings.shingle_words) for size, *_ in gate.sizes}:
-        hashes, weights = _shingles(words, width, settings)
-        hashes = hashes.view(np.int64)
-        known = gate.bitmap[hashes >> 6 & len(gate.bitmap) - 1] >> (hashes & 63) & 1
-        totals[width] = np.append(0, np.cumsum(weights * known))
-    for size, longest, lightest in gate.sizes:
+    hits = {}
+    for width in {min(size, settings.shingle_words) for size in gate.longest}:
+        shingles = hash_windows(words, width)
+        places = np.flatnonzero(gate.shares_of(shingles) > 0)
+        hits[width] = places, shingles[places]
+    needed = max(1, int(settings.min_similarity * _WHOLE_ITEM))
+    for size, longest in gate.longest.items():
+        places, shingles = hits[min(size, settings.shingle_words)]
+        shares = gate.shares_of(_sized(shingles, size))
+        if shares.sum() < needed:
+            continue
         count, reach = max(0, len(words) - size + 1), 2 * longest - size
-        padded = np.pad(totals[min(size, settings.shingle_words)], (longest - size, longest), "edge")
-        nearby = padded[reach : reach + count] - padded[:count]
-        starts = np.flatnonzero(nearby >= max(1, int(settings.min_similarity * lightest)))
+        totals = np.cumsum(np.bincount(places + longest - size + 1, shares, count + reach))
+        starts = np.flatnonzero(totals[reach : reach + count] - totals[:count] >= needed)
         yield size, starts[starts + size <= first[np.searchsorted(first, starts, "right")]]
 
 
-def _align(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """For a text and an item, the ``origins`` at which pairs of their windows within the radius would put the item."""
-    asked = texts.select("text_hash", F.inline("windows")).withColumn("key", F.explode(index_keys(F.col("asked"))))
+def _align(texts: DataFrame, items: DataFrame, radius: int, vary_items: bool) -> DataFrame:
+    """For a text and an item, the ``origins`` at which pairs of their windows within the radius would put the item.
+
+    One side is filed under all nearby keys. Either finds the same pairs, and the one with fewer windows is cheaper.
+    """
+    asked = texts.select("text_hash", F.inline("windows"))
+    asked = asked.withColumn("key", F.explode(index_keys(F.col("asked"), 0 if vary_items else radius)))
     filed = items.select("item", "size", F.posexplode("fingerprints").alias("in_item", "filed"))
-    filed = filed.withColumn("key", F.explode(index_keys(F.col("filed"), radius)))
+    filed = filed.withColumn("key", F.explode(index_keys(F.col("filed"), radius if vary_items else 0)))
     # Both sides are far larger than the tables that the planner estimates them from, so neither may be broadcast.
     close = lookup(asked, filed.hint("merge"), ["size", "key"])
     close = close.where(F.bit_count(F.col("asked").bitwiseXOR(F.col("filed"))) <= radius)
@@ -245,6 +275,8 @@ def _best_match(
         similarity = sum(found[shingle] for shingle in found.keys() & wanted.keys()) / sum((found | wanted).values())
         if similarity >= settings.min_similarity and similarity > best:
             best, span = similarity, (parsed.starts[start], parsed.ends[end - 1])
+        if best == 1:
+            break
     if span is None:
         return None
     return {"start": parsed.code_points(text, span[0]), "end": parsed.code_points(text, span[1]), "similarity": best}

@@ -66,14 +66,12 @@ def sanitize(documents: DataFrame, max_disclosure: float = 0.9, min_texts: int =
     package.
     """
     revealing = materialize(revealing_terms(documents, max_disclosure, min_texts))
-    held = lookup(keyed(documents, F.explode(_terms()).alias("term")), revealing.select("term"), ["term"], "left_semi")
-    holders = attach(documents.select("doc_id", "text"), materialize(held.select(*KEY).distinct()), "left_semi")
-    words = keyed(holders, F.inline(let(_identifiers(), _terms_outside))).withColumn("term", F.lower("value"))
-    rewritten = span(F.col("kind"), F.col("start"), F.col("end"), F.col("replacement"))
-    hits = lookup(words, revealing, ["term"]).groupBy(*KEY).agg(F.collect_set(rewritten).alias("term_spans"))
-
-    marked = attach(documents.withColumn("spans", _identifiers()), materialize(hits))
-    marked = marked.withColumn("term_spans", in_text_order(F.coalesce("term_spans", F.array())))
+    held = lookup(keyed(documents, F.explode(_terms()).alias("term")), revealing, ["term"]).groupBy(*KEY)
+    held = held.agg(F.sort_array(F.collect_set(F.struct("term", "kind", "replacement"))).alias("term_spans"))
+
+    marked = attach(documents.withColumn("spans", _identifiers()), materialize(held))
+    located = _locate(F.col("term_spans"), _terms_outside(F.col("spans")))
+    marked = marked.withColumn("term_spans", F.when(F.isnotnull("term_spans"), located).otherwise(F.array()))
     marked = marked.withColumn("spans", in_text_order(F.col("spans"), F.col("term_spans")))
     return marked.withColumn("sanitized_text", replace_spans(F.col("text"), F.col("spans")))
 
@@ -168,3 +166,23 @@ def _terms_outside(mentions: Column) -> Column:
     )
     blanked = let(blanks, lambda spans: replace_spans(whole_text(), spans))
     return let(blanked, lambda text: find_matches(text, TERM))
+
+
+def _locate(rewrites: Column, words: Column) -> Column:
+    """A span for each of a text's words that is among its sorted ``rewrites``. They are found by bisection."""
+
+    def nearest(term: Column) -> Column:
+        def advance(at: Column, power: Column) -> Column:
+            further = at + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.get(rewrites, further)["term"] <= term, further).otherwise(at)
+
+        powers = F.sequence(F.log2(F.size(rewrites)).cast("int"), F.lit(0))
+        return F.aggregate(powers, F.lit(0), advance, lambda at: F.when(rewrites[at]["term"] == term, rewrites[at]))
+
+    def rewritten(word: Column) -> Column:
+        def place(found: Column) -> Column:
+            return F.when(found.isNotNull(), span(found["kind"], word["start"], word["end"], found["replacement"]))
+
+        return let(let(F.lower(word["value"]), nearest), place)
+
+    return F.array_compact(F.transform(words, rewritten))

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from shopsignal.llm.personal_data import sanitize, term_disclosures
+from shopsignal.llm.personal_data import revealing_terms, sanitize, term_disclosures
 from tests.compare import rows_of
 from tests.llm.brute_force import identifier_spans
 from tests.llm.corpora import by_id, corpus, prose
@@ -97,3 +97,16 @@ def test_overlapping_spans_and_long_runs(spark):
     rows = by_id(sanitize(corpus(spark, texts)))
     assert [span.kind for span in rows[0].spans] == ["phone", "card"]
     assert [rows[number].sanitized_text for number in range(3)] == ["😀 [PHONE] end", texts[1], "[EMAIL] " * 5000]
+
+
+def test_the_spans_of_many_revealing_terms_match_a_plain_search(spark):
+    names = prose("names", 40, "cc")
+    letters = [f"{number} 😀 {names.title()}, {prose(number, 30)} 192.0.2.1" for number in range(12)]
+    texts = [*letters, f"{prose('other', 30)} {names[::-1]} {names[:90]}", *(prose(n, 30) for n in range(100, 200))]
+    documents = corpus(spark, texts)
+    kinds = dict(rows_of(revealing_terms(documents, 0.9, 3), "term", "kind"))
+    rows = by_id(sanitize(documents))
+    assert len(kinds) > 30 and rows[12].term_spans
+    for row in rows.values():
+        words = [(kinds.get(word[0].lower()), *word.span()) for word in re.finditer(r"[^\W\d]+", row.text)]
+        assert [span[:3] for span in row.term_spans] == [word for word in words if word[0]]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import lookup
-from shopsignal.workspace import materialize
+from shopsignal.workspace import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         lifted = lifted.selectExpr("node", "coalesce(smallest, component) AS component")
         gathered = lookup(lifted, _smallest_neighbors(lifted), ["node"])
         gathered = gathered.selectExpr("if(component = smallest, node, component) AS node", "smallest AS component")
-        edges = materialize(gathered.distinct())
+        earlier, edges = edges, materialize(gathered.distinct())
+        discard(earlier)
     return edges
 
 

@@ -5,9 +5,9 @@ import pyarrow as pa
 
 from shopsignal.llm.batches import hash_windows, mix, spaced_words
 
-# So many shingles are permuted at a time, and so many multiplied at a time. Both only bound memory.
+# So many shingles are permuted at a time, and so many compared at a time. Both only bound memory.
 _SIGNATURE_STRIDE = 256
-_PRODUCT_STRIDE = 4096
+_BITMAP_STRIDE = 1 << 16
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -48,24 +48,16 @@ def band_buckets(signatures: np.ndarray, bands: int) -> np.ndarray:
     return buckets.view(np.int64)
 
 
-def intersection_sizes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """The matrix of how many elements each left set shares with each right set."""
-    elements = [sets.flatten().to_numpy() for sets in (left, right)]
-    common = np.intersect1d(*elements)
-    shared = np.zeros((len(left), len(right)), np.int64)
-    if not len(common):
-        return shared
-    sides = []
-    for sets, values in zip((left, right), elements, strict=True):
-        columns = np.searchsorted(common, values)
-        present = common.take(columns, mode="clip") == values
-        rows = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
-        sides.append((len(sets), rows[present], *np.divmod(columns[present], _PRODUCT_STRIDE)))
-    for stripe in range(-(-len(common) // _PRODUCT_STRIDE)):
-        dense = [np.zeros((count, min(len(common), _PRODUCT_STRIDE)), np.float32) for count, *_ in sides]
-        for matrix, (_, rows, stripes, columns) in zip(dense, sides, strict=True):
-            matrix[rows[stripes == stripe], columns[stripes == stripe]] = 1
-        shared += (dense[0] @ dense[1].T).astype(np.int64)
+def intersection_sizes(left: pa.ListArray, right: pa.ListArray, wanted: np.ndarray) -> np.ndarray:
+    """The matrix of how many elements each left set shares with each right set. Only ``wanted`` pairs are counted."""
+    shared = np.zeros(wanted.shape, np.int64)
+    asking = np.flatnonzero(wanted.any(axis=1))
+    known = np.unique(left.take(asking).flatten().to_numpy())
+    for start in range(0, len(known), _BITMAP_STRIDE):
+        lefts, rights = (_bitmaps(sets, known[start : start + _BITMAP_STRIDE]) for sets in (left, right))
+        for row in asking:
+            partners = np.flatnonzero(wanted[row])
+            shared[row, partners] += np.bitwise_count(rights[partners] & lefts[row]).sum(axis=1, dtype=np.int64)
     return shared
 
 
@@ -82,6 +74,17 @@ def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows, int), np.array(columns, int)
 
 
+def _bitmaps(sets: pa.ListArray, known: np.ndarray) -> np.ndarray:
+    """For each set, a row of 64-bit words that says which of some sorted elements it has."""
+    elements, words = sets.flatten().to_numpy(), -(-len(known) // 64)
+    places = np.searchsorted(known, elements)
+    present = known.take(places, mode="clip") == elements
+    rows, places = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())[present], places[present]
+    bitmaps = np.zeros(len(sets) * words, np.uint64)
+    np.add.at(bitmaps, rows * words + places // 64, np.uint64(1) << (places % 64).astype(np.uint64))
+    return bitmaps.reshape(len(sets), words)
+
+
 def _permute_ring(values: np.ndarray) -> np.ndarray:
     """Scramble 32-bit integers one to one and in place, with the constants of MurmurHash3's finalizer."""
     values *= np.uint32(0x85EBCA6B)

@@ -4,17 +4,22 @@ A bucket may hold a third of the corpus, so its pairs are never listed, and yet
 
 1. Documents with the same shingle set become one *node*.
 2. Every node is compared with the smallest node, the *pivot*, of each of its buckets. That connects most.
-3. Where a bucket still has several components, the nodes outside the largest are compared with all the others.
-   Those with too many shingles of their own to reach the threshold, such as pages that only share a footer,
-   are ruled out first.
+3. Where a bucket still has several components, its nodes are unsettled. Those with too many shingles of their own to
+   reach the threshold, such as pages that only share a footer, are ruled out.
+4. Two of the rest can only be linked if they share one of their rarest shingles (the prefix filter of Chaudhuri et
+   al.), so pages of one template meet by what sets them apart. Among the holders of such a shingle, the nodes outside
+   the largest component are compared with the others, and no pair twice.
 
 Comparisons run in tiles of bounded size, and a tile returns only enough links to connect what it found.
 """
 
+import logging
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.numbers import bucket
@@ -24,10 +29,14 @@ from shopsignal.llm.documents import KEY, attach, distinct_documents, keyed, rep
 from shopsignal.llm.minhash import band_buckets, circulant_signature, intersection_sizes, shingle_sets, spanning_links
 from shopsignal.operators.joins import lookup, union_all
 from shopsignal.session import shuffle_width
-from shopsignal.workspace import materialize
+from shopsignal.workspace import discard, materialize, measured
+
+logger = logging.getLogger(__name__)
 
 # Each side of a tile holds about so many shingles. A set counts as 256 at least, which bounds the sets as well.
 TILE_SHINGLES = 250_000
+# While tasks would be idle, a tile's sides shrink down to so many sets.
+_FEWEST_TILE_SETS = 32
 
 _HASHES = pa.list_(pa.int64())
 _SKETCH = pa.struct({"digest": pa.binary(), "n_shingles": pa.int64(), "buckets": _HASHES})
@@ -91,8 +100,9 @@ def duplicate_groups(
     members = materialize(lookup(filed, pivots.where("size > 1").drop("size"), ["bucket"]))
     candidates = nodes.join(members.select("node").distinct(), "node").select("node", *KEY)
     texts = attach(documents.select("doc_id", "text"), candidates, "inner")
-    sets = texts.select("node", map_texts(shingles, _HASHES, F.col("text")).alias("shingles"))
-    components = _connect(members, materialize(sets), min_percent, tile_shingles)
+    sets = materialize(texts.select("node", map_texts(shingles, _HASHES, F.col("text")).alias("shingles")))
+    components = _connect(members, sets, min_percent, tile_shingles)
+    discard(members, sets)
 
     rows = sketches.withColumnRenamed("node", "own")
     placed = nodes.select("digest", "node").join(components, "node", "left")
@@ -106,71 +116,123 @@ def duplicate_groups(
 def _connect(members: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
     """The components of all confirmed links between nodes that share a bucket."""
     stars = members.selectExpr("pivot AS group", "node", "n_shingles", "node = pivot AS probes").distinct()
-    components = connected_components(_confirm(stars, sets, min_percent, tile_shingles))
+    unfiltered = "false AS outsider", "array(0L) AS traits", "cast(array() AS array<long>) AS earlier_groups"
+    stars = stars.selectExpr("*", "node AS name", *unfiltered)
+    components = _confirm(stars, sets, min_percent, tile_shingles)
 
     others = lookup(members.where("node != pivot"), components, ["node"], "left")
     others = others.withColumn("component", F.coalesce("component", "node")).drop("pivot")
-    parts = others.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("n_shingles").alias("fewest"))
-    divided = parts.groupBy("bucket").agg(
-        F.min_by("component", F.struct(-F.col("size"), "component")).alias("group"),
-        F.min("fewest").alias("fewest"),
-        F.count("*").alias("components"),
-    )
-    # Buckets with the same largest component are mostly the same nodes in another band, and are done together.
-    unsettled = lookup(others, divided.where("components > 1"), ["bucket"])
-    unsettled = unsettled.groupBy("group", "node", "component", "n_shingles").agg(F.min("fewest").alias("fewest"))
-    hopeful = materialize(_within_reach(materialize(unsettled), sets, min_percent))
-    outsiders = hopeful.where("component != group")
-    if outsiders.isEmpty():
-        return components
-    roles = union_all(outsiders.withColumn("probes", F.lit(True)), hopeful.withColumn("probes", F.lit(False)))
-    links = _confirm(roles, sets, min_percent, tile_shingles, link_by="component")
-
-    merged = connected_components(links)
-    moved = lookup(components, merged.toDF("component", "merged"), ["component"], "left")
-    return moved.selectExpr("node", "coalesce(merged, component) AS component").union(merged)
+    divided = others.groupBy("bucket").agg(F.min("n_shingles").alias("fewest"), _is_divided().alias("divided"))
+    unsettled = lookup(others, divided.where("divided"), ["bucket"])
+    unsettled = materialize(unsettled.groupBy("node", "component", "n_shingles").agg(F.min("fewest").alias("fewest")))
+    hopeful, (is_open,) = measured(materialize, _within_reach(unsettled, sets, min_percent), _is_divided())
+    if is_open:
+        # Those that were ruled out may have been all that divided a bucket.
+        left = others.join(hopeful, "node", "left_semi")
+        divided = left.groupBy("bucket").agg(_is_divided().alias("divided")).where("divided")
+        contested = hopeful.join(lookup(left, divided, ["bucket"]).select("node").distinct(), "node")
+        placed = _group_by_rare_shingles(contested, sets, min_percent)
+        roles = union_all(placed.where("outsider").withColumn("probes", F.lit(True)), placed).fillna({"probes": False})
+        merged = _confirm(roles.withColumnRenamed("component", "name"), sets, min_percent, tile_shingles)
+        moved = lookup(components, merged.toDF("component", "merged"), ["component"], "left")
+        components = moved.selectExpr("node", "coalesce(merged, component) AS component").union(merged)
+        discard(placed)
+    discard(unsettled, hopeful)
+    return components
+
+
+def _is_divided() -> Column:
+    return F.min("component") != F.max("component")
+
+
+def _can_reach(most_shared: Column, min_percent: int) -> Column:
+    """Whether sharing so many of ``n_shingles`` could be enough for a partner of at least ``fewest`` shingles."""
+    least_union = F.col("n_shingles") - most_shared + F.greatest("fewest", most_shared)
+    return 100 * most_shared >= min_percent * least_union
 
 
 def _within_reach(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The nodes that could reach the threshold with a partner of at least ``fewest`` shingles.
-
-    A shingle that no other unsettled node has is in no intersection, but in every union.
-    """
-    held = sets.join(unsettled.select("node").distinct(), "node").select("node", F.explode("shingles").alias("shingle"))
+    """The nodes that could reach the threshold, as a shingle that no other one has is in no intersection."""
+    held = sets.join(unsettled.select("node"), "node").select("node", F.explode("shingles").alias("shingle"))
     owners = held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     private = owners.where("holders = 1").groupBy("node").agg(F.count("*").alias("private"))
-    counted = lookup(unsettled, private, ["node"], "left").fillna({"private": 0})
-    most_shared = F.col("n_shingles") - F.col("private")
-    least_union = F.col("private") + F.greatest("fewest", most_shared)
-    return counted.where(100 * most_shared >= min_percent * least_union).drop("private", "fewest")
+    counted = lookup(unsettled, private, ["node"], "left")
+    return counted.where(_can_reach(F.expr("n_shingles - nvl(private, 0)"), min_percent)).drop("private")
 
 
-def _confirm(
-    roles: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int, link_by: str = "node"
-) -> DataFrame:
-    """Compare, within each ``group``, every node that ``probes`` with every one that does not.
+def _group_by_rare_shingles(nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Each node in each ``group`` where it may find a link, with its ``earlier_groups``.
 
-    Both sides are hashed into blocks, and each pair of blocks is a tile. The links name their ends by ``link_by``.
+    With all sets ordered by rarity, two linked ones share nothing before their first common shingle, so enough must
+    follow it in both. The shingles whose holders have the same largest component form one group, named after that
+    component, and whoever is not part of it is an ``outsider``. A node's ``traits`` are its rare shingles, where those
+    with the same holders, such as the shingles of one paragraph, count as one.
+    """
+    held = sets.join(nodes, "node").select(*nodes.columns, F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), _is_divided().alias("divided"))
+    ranked = lookup(held, holders.where("divided"), ["shingle"])
+    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("long")
+    rare = ranked.withColumn("remaining", remaining).where(_can_reach(F.col("remaining"), min_percent))
+    rare = materialize(rare.select("shingle", "node", "component", "n_shingles"))
+
+    largest = F.min_by("component", F.struct(-F.col("count"), "component")).alias("group")
+    parts = rare.groupBy("shingle", "component").agg(*map(F.expr, ("count(*) count", "bit_xor(xxhash64(node)) id")))
+    groups = parts.groupBy("shingle").agg(largest, F.bit_xor("id").alias("trait"), _is_divided().alias("divided"))
+    placed = lookup(rare, groups.where("divided"), ["shingle"]).groupBy("node", "component", "n_shingles")
+    placed = placed.agg(F.expr("sort_array(collect_set(group)) AS groups"), F.collect_set("trait").alias("traits"))
+    placed = placed.selectExpr("*", "posexplode(groups) AS (place, group)").selectExpr(
+        "* EXCEPT (groups, place)", "component != group AS outsider", "slice(groups, 1, place) AS earlier_groups"
+    )
+    placed = materialize(placed)
+    discard(rare)
+    return placed
+
+
+def _confirm(roles: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
+    """Compare, within each ``group``, the nodes that ``probes`` marks with the rest, and connect their ``name``s.
+
+    Both sides are hashed into blocks, and each pair of blocks is a tile. A pair is skipped if it has one name, if its
+    sizes are too unequal, if it shares none of its ``traits``, or if it met in one of its ``earlier_groups``. An
+    ``outsider`` stands on both sides, so two of those meet in one direction only.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
         probes = tile["probes"].to_numpy()
         sides = tile.filter(probes), tile.filter(~probes)
-        left, right = (side["shingles"].combine_chunks() for side in sides)
-        shared = intersection_sizes(left, right)
-        union = np.add.outer(left.value_lengths().to_numpy(), right.value_lengths().to_numpy()) - shared
-        ends = spanning_links(100 * shared >= min_percent * union)
-        return pa.table([side["name"].take(end) for side, end in zip(sides, ends, strict=True)], ["one", "other"])
-
-    def blocks(side: str) -> Column:
-        return F.expr(f"int(ceil(sum(greatest(n_shingles, 256)) FILTER (WHERE {side}) / {tile_shingles}))")
+        names, outsiders = ([side[column].to_numpy() for side in sides] for column in ("name", "outsider"))
+        lists = "shingles", "traits", "earlier_groups"
+        shingles, traits, met = ([side[column].combine_chunks() for side in sides] for column in lists)
+        sizes = [side.value_lengths().to_numpy().astype(np.int64) for side in shingles]
+        wanted = np.where(outsiders[1], np.less.outer(*names), np.not_equal.outer(*names))
+        wanted &= 100 * np.minimum.outer(*sizes) >= min_percent * np.maximum.outer(*sizes)
+        wanted &= intersection_sizes(*traits, wanted) > 0
+        wanted &= intersection_sizes(*met, wanted) == 0
+        shared = intersection_sizes(*shingles, wanted)
+        ends = spanning_links(wanted & (100 * shared >= min_percent * (np.add.outer(*sizes) - shared)))
+        return pa.table({"one": [names[0][ends[0]]], "other": [names[1][ends[1]]], "pairs": [wanted.sum()]})
+
+    def loads(side: str, condition: str) -> list[Column]:
+        totals = {"sets": "count(*)", "load": "sum(greatest(n_shingles, 256))"}
+        return [F.expr(f"{total} FILTER (WHERE {condition}) AS {side}_{name}") for name, total in totals.items()]
+
+    tasks = shuffle_width(roles.sparkSession)
+    groups = roles.groupBy("group").agg(*loads("down", "probes"), *loads("across", "NOT probes"))
+    work = (F.expr(f"nvl(sum(double(down_sets) {operator} across_sets), 0) / {tasks}") for operator in "*+")
+    groups, (task_pairs, task_sets) = measured(materialize, groups.where("least(down_sets, across_sets) > 0"), *work)
+    tile_sets = math.ceil(max(_FEWEST_TILE_SETS, math.sqrt(task_pairs), task_sets))
+    blocks = "int(ceil(greatest({0}_load / {1}, {0}_sets / {2}))) AS {0}"
+    grids = groups.selectExpr("group", *(blocks.format(side, tile_shingles, tile_sets) for side in ("down", "across")))
 
-    grids = roles.groupBy("group").agg(blocks("probes").alias("down"), blocks("NOT probes").alias("across"))
-    gridded = lookup(roles, grids.where("down > 0 AND across > 0"), ["group"])
     own = bucket(F.expr("if(probes, down, across)"), "node")
-    copied = gridded.withColumns({"own": own, "facing": F.expr("explode(sequence(0, if(probes, across, down) - 1))")})
+    facing = F.expr("explode(sequence(0, if(probes, across, down) - 1))")
+    copied = lookup(roles, grids, ["group"]).withColumns({"own": own, "facing": facing})
     tile = "if(probes, array(own, facing), array(facing, own)) AS tile"
-    tiles = lookup(copied.selectExpr("group", tile, "probes", "node", f"{link_by} AS name"), sets, ["node"])
+    tiles = copied.selectExpr("group", tile, "probes", "node", "name", "outsider", "traits", "earlier_groups")
     # A fixed count keeps Spark from merging partitions that are small in bytes but large in work.
-    tiles = tiles.repartition(shuffle_width(roles.sparkSession), "group", "tile")
-    return tiles.groupBy("group", "tile").applyInArrow(compare, "one long, other long")
+    tiles = lookup(tiles, sets, ["node"]).repartition(tasks, "group", "tile").groupBy("group", "tile")
+    found = tiles.applyInArrow(compare, "one array<long>, other array<long>, pairs long")
+    found, (pairs,) = measured(materialize, found, F.expr("nvl(sum(pairs), 0)"))
+    logger.info("compared %d pairs of shingle sets", pairs)
+    components = connected_components(found.selectExpr("inline(arrays_zip(one, other))"))
+    discard(groups, found)
+    return components

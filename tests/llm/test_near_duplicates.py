@@ -1,13 +1,15 @@
 """Groups of near duplicates equal those from comparing all pairs."""
 
+import logging
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopsignal.llm.components import connected_components
 from shopsignal.llm.documents import read_documents
-from shopsignal.llm.minhash import circulant_signature, spanning_links
+from shopsignal.llm.minhash import circulant_signature, intersection_sizes, spanning_links
 from shopsignal.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.compare import rows_of
 from tests.llm.brute_force import components, duplicate_components, shingles
@@ -45,6 +47,24 @@ def test_crowded_buckets_chains_and_the_threshold_match_brute_force(spark):
     assert (found[1], found[2]) == (0, 2)
 
 
+@pytest.mark.parametrize("body_words", [150, 300])
+def test_pages_of_one_template_need_few_comparisons(spark, caplog, body_words):
+    chance, paragraphs = random.Random(0), [prose(f"paragraph{n}", 30) for n in range(60)]
+    pages = [" ".join([prose("body", body_words), *chance.sample(paragraphs, 4)]) for _ in range(400)]
+    with caplog.at_level(logging.INFO, "shopsignal.llm.near_duplicates"):
+        found = assert_exact(corpus(spark, pages))
+    assert len(set(found.values())) < 400
+    assert sum(record.args[0] for record in caplog.records) < 400 * 399 / 2 / 4
+
+
+def test_only_wanted_intersections_are_counted():
+    chance = np.random.default_rng(0)
+    left, right = ([chance.choice(200_000, size, replace=False) for size in (0, 1, 70, 150_000)] for _ in range(2))
+    wanted = ~np.eye(4, k=1, dtype=bool)
+    expected = np.array([[len(np.intersect1d(one, other)) for other in right] for one in left])
+    assert (intersection_sizes(pa.array(left), pa.array(right), wanted) == expected * wanted).all()
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other, third, fourth = (prose(seed, 100) for seed in range(4))
     rows = [

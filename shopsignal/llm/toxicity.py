@@ -66,7 +66,11 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
 
 
 def flag_toxic(scored: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
-    """Add the ``threshold`` of each row's ``lang``, or the default, and whether the score reaches it as ``flagged``."""
+    """Add the ``threshold`` of each row's ``lang``, or the default, and whether the score reaches it as ``flagged``.
+
+    A null language takes the default, and a null score gives a null flag. Repeated rows all stay, clashing columns
+    are replaced, and an empty table gives an empty one.
+    """
     table = F.map_from_arrays(
         F.lit(list(thresholds)).cast("array<string>"), F.lit(list(thresholds.values())).cast("array<double>")
     )

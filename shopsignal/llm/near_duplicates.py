@@ -99,12 +99,11 @@ def duplicate_groups(
     filed = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     pivots = filed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     members = materialize(lookup(filed, pivots.where("size > 1").drop("size"), ["bucket"]))
-    # What is joined to texts or sets is stored first. Seeing its size, the planner shuffles them only if it must.
-    candidates = materialize(nodes.join(members.select("node").distinct(), "node").select("node", *KEY))
+    candidates = nodes.join(members.select("node").distinct(), "node").select("node", *KEY)
     texts = attach(documents.select("doc_id", "text"), candidates, "inner")
     sets = materialize(texts.select("node", map_texts(shingles, _HASHES, F.col("text")).alias("shingles")))
     components = _connect(members, sets, min_percent, tile_shingles)
-    discard(members, candidates, sets)
+    discard(members, sets)
 
     rows = sketches.withColumnRenamed("node", "own")
     placed = nodes.select("digest", "node").join(components, "node", "left")
@@ -133,12 +132,13 @@ def _connect(members: DataFrame, sets: DataFrame, min_percent: int, tile_shingle
         left = others.join(hopeful, "node", "left_semi")
         divided = left.groupBy("bucket").agg(_is_divided().alias("divided")).where("divided")
         contested = materialize(hopeful.join(lookup(left, divided, ["bucket"]).select("node").distinct(), "node"))
+        sets = materialize(sets.join(contested.select("node"), "node"))
         placed = _group_by_rare_shingles(contested, sets, min_percent)
         roles = union_all(placed.where("outsider").withColumn("probes", F.lit(True)), placed).fillna({"probes": False})
         merged = _confirm(roles.withColumnRenamed("component", "name"), sets, min_percent, tile_shingles)
         moved = lookup(components, merged.toDF("component", "merged"), ["component"], "left")
         components = moved.selectExpr("node", "coalesce(merged, component) AS component").union(merged)
-        discard(contested, placed)
+        discard(contested, sets, placed)
     discard(unsettled, hopeful)
     return components
 
@@ -229,12 +229,12 @@ def _confirm(roles: DataFrame, sets: DataFrame, min_percent: int, tile_shingles:
     facing = F.expr("explode(sequence(0, if(probes, across, down) - 1))")
     copied = lookup(roles, grids, ["group"]).withColumns({"own": own, "facing": facing})
     tile = "if(probes, array(own, facing), array(facing, own)) AS tile"
-    seats = materialize(copied.selectExpr("group", tile, "probes", "node", "name", "outsider", *_FILTER_LISTS))
+    seats = copied.selectExpr("group", tile, "probes", "node", "name", "outsider", *_FILTER_LISTS)
     # A fixed count keeps Spark from merging partitions that are small in bytes but large in work.
     tiles = lookup(seats, sets, ["node"]).repartition(tasks, "group", "tile").groupBy("group", "tile")
     found = tiles.applyInArrow(compare, "one array<long>, other array<long>, pairs long")
     found, (pairs,) = measured(materialize, found, F.expr("nvl(sum(pairs), 0)"))
     logger.info("compared %d pairs of shingle sets", pairs)
     components = connected_components(found.selectExpr("inline(arrays_zip(one, other))"))
-    discard(groups, seats, found)
+    discard(groups, found)
     return components

@@ -11,7 +11,7 @@ MAX_CLASSES = 1000
 
 
 def sample_examples(documents: DataFrame, labelled: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
-    """At most ``max_texts`` whole texts of ``max_bytes`` in all, as a table of ``label`` and ``text``.
+    """At most ``max_texts`` whole texts of ``max_bytes`` in all, as a table of ``text_hash``, ``label`` and ``text``.
 
     ``labelled`` names the candidates by ``text_hash``, ``label`` and size in ``bytes``; null labels are skipped.
     Each class gets an equal part of both bounds. Its distinct texts are taken in the order of their hashes, so
@@ -31,4 +31,4 @@ def sample_examples(documents: DataFrame, labelled: DataFrame, max_texts: int, m
     chosen = low.withColumn("fits", fits).where("fits").select("text_hash", "label")
     texts = keyed(documents, whole_text().alias("text")).join(F.broadcast(chosen), "text_hash")
     sample = texts.select("text_hash", "label", "text").distinct().toArrow()
-    return sample.sort_by([("text_hash", "ascending"), ("label", "ascending")]).select(["label", "text"])
+    return sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])

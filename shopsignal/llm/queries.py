@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.collocations import mine_collocations
 from shopsignal.llm.contamination import find_contamination
-from shopsignal.llm.documents import read_benchmark, read_documents, read_labels, whole_text
+from shopsignal.llm.documents import keyed, read_benchmark, read_documents, read_labels, whole_text
 from shopsignal.llm.fingerprints import add_fingerprints, compare_versions
 from shopsignal.llm.language import fit_language_model, identify_languages
 from shopsignal.llm.licenses import scan_licenses
@@ -24,12 +24,14 @@ from shopsignal.llm.quality import apply_quality_rules
 from shopsignal.llm.repeats import remove_repeats
 from shopsignal.llm.secret_scan import SHAPES, scan_secrets
 from shopsignal.llm.spans import Pattern, describe_spans
+from shopsignal.llm.text_cnn import train_text_cnn
 from shopsignal.llm.toxicity import (
     DEFAULT_THRESHOLD,
     calibrate_thresholds,
-    fit_toxicity_model,
+    cross_fit_scores,
     flag_toxic,
     score_toxicity,
+    toxicity_examples,
 )
 from shopsignal.operators.joins import lookup
 from shopsignal.workspace import materialize
@@ -38,14 +40,15 @@ from shopsignal.workspace import materialize
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score each document's toxicity. A fifth are ``held_out`` of all learning, so that accuracy can be measured.
 
-    ``predicted`` applies the default threshold, and ``flagged`` the one calibrated for the document's language.
+    ``predicted`` applies the default threshold, and ``flagged`` the one calibrated for the document's language. The
+    calibration uses all other labels, each with the score of a network that was not fitted to its text.
     """
     held_out = _fold(5) == 0
     documents, labels = read_documents(spark, source), read_labels(spark, source).where(~held_out)
-    scored = score_toxicity(documents, fit_toxicity_model(documents, labels))
-    scored = materialize(scored.select("doc_id", "lang", "score"))
+    examples = toxicity_examples(documents, labels)
+    scored = materialize(keyed(score_toxicity(documents, train_text_cnn(examples)), "lang", "score"))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
-    flagged = flag_toxic(scored, calibrate_thresholds(scored, labels))
+    flagged = flag_toxic(scored, calibrate_thresholds(cross_fit_scores(scored, examples), labels))
     return flagged.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
 
 

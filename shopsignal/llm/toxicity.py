@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignal.llm.batches import map_texts
-from shopsignal.llm.documents import keyed, whole_text
+from shopsignal.llm.batches import map_texts, small_batches
+from shopsignal.llm.documents import keyed, unused_name, whole_text
 from shopsignal.llm.examples import MAX_CLASSES, sample_examples
 from shopsignal.llm.text_cnn import TextCnn, train_text_cnn
 from shopsignal.operators.joins import lookup
@@ -18,16 +19,20 @@ DEFAULT_THRESHOLD = 0.5
 _STEPS = 1024
 
 
-def fit_toxicity_model(
+def toxicity_examples(
     documents: DataFrame, labels: DataFrame, max_texts: int = 20_000, max_bytes: int = 32 << 20
-) -> TextCnn:
-    """Learn ``toxic`` (0 or 1, by ``doc_id``) from a sample of at most ``max_texts`` and ``max_bytes``.
+) -> pa.Table:
+    """A sample of at most ``max_texts`` and ``max_bytes``, labelled by ``toxic`` (0 or 1, by ``doc_id``).
 
-    Labels with a null id or another value are skipped, and an id with both labels counts as toxic. Without any
-    label, every text scores 0.1.
+    Labels with a null id or another value are skipped, and an id with both labels counts as toxic.
     """
     sized = keyed(documents, F.octet_length(whole_text()).alias("bytes"))
-    return train_text_cnn(sample_examples(documents, _with_labels(sized, labels), max_texts, max_bytes))
+    return sample_examples(documents, _with_labels(sized, labels), max_texts, max_bytes)
+
+
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, **bounds: int) -> TextCnn:
+    """Learn from the ``toxicity_examples`` with these ``bounds``. Without any label, every text scores 0.1."""
+    return train_text_cnn(toxicity_examples(documents, labels, **bounds))
 
 
 def score_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:
@@ -39,6 +44,26 @@ def score_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:
     return documents.withColumn("score", F.round(score, 6))
 
 
+def cross_fit_scores(scored: DataFrame, examples: pa.Table, folds: int = 3) -> DataFrame:
+    """Give the rows whose ``text_hash`` is among the ``examples`` the ``score`` of a network that never saw them.
+
+    A network is too sure of the texts it learned from, so thresholds chosen on those scores would not suit new texts.
+    The examples are divided into ``folds``, copies together, and each fold is scored by a network fitted to the
+    others. All other rows, those with a null hash too, keep their score. No row is added or lost.
+    """
+    if folds < 2:
+        raise ValueError(f"cross-fitting needs at least 2 folds, not {folds}")
+    hashes, scores = examples["text_hash"].to_numpy(), np.zeros(len(examples))
+    for fold in np.unique(hashes % folds):
+        aside = hashes % folds == fold
+        network, texts = train_text_cnn(examples.filter(~aside)), examples.filter(aside)["text"].combine_chunks()
+        scores[aside] = np.concatenate([network.scores(batch) for batch in small_batches(texts)])
+    name, (hashes, firsts) = unused_name("unseen", scored), np.unique(hashes, return_index=True)
+    unseen = scored.sparkSession.createDataFrame(pa.table({"text_hash": hashes, name: scores[firsts]}))
+    rescored = scored.join(F.broadcast(unseen), "text_hash", "left")
+    return rescored.withColumn("score", F.coalesce(name, "score")).drop(name)
+
+
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int = 10) -> dict[str, float]:
     """For each ``lang``, the threshold on ``score`` with the best F1 over all its labelled documents.
 

@@ -12,7 +12,7 @@ from shopsignal.llm.examples import sample_examples
 from shopsignal.llm.language import design_codewords, fit_language_model, identify_languages, train_language_model
 from shopsignal.llm.queries import language_predictions, toxicity_scores
 from shopsignal.llm.text_cnn import train_text_cnn
-from shopsignal.llm.toxicity import calibrate_thresholds, flag_toxic
+from shopsignal.llm.toxicity import calibrate_thresholds, cross_fit_scores, flag_toxic
 from tests.compare import rows_of
 from tests.llm.corpora import SYLLABLES, by_id, corpus, prose
 
@@ -109,3 +109,21 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     assert thresholds == pytest.approx({"aa": 0.2, "bb": 0.8}, abs=0.002)
     flagged = flag_toxic(scored, thresholds).where("flagged")
     assert rows_of(flagged.select("lang", "score").distinct()) == [("aa", 0.3), ("bb", 0.9)]
+
+
+def test_cross_fitting_does_not_reward_memorized_labels(spark):
+    """Each text is a word of its own, so its label can be memorized but never predicted."""
+    labels = np.arange(60) // 2 % 2
+    sample = examples((label, f"{number:03d}x " * 5) for number, label in enumerate(labels))
+    sample = sample.append_column("text_hash", pa.array(range(-30, 30)))
+    memorized = train_text_cnn(sample).scores(sample["text"].combine_chunks())
+    rows = [*zip(range(-30, 30), memorized.tolist(), range(60)), (99, 0.25, 60), (None, None, 61)]
+    scored = spark.createDataFrame(rows, "text_hash long, score double, unseen long")
+
+    def scores(fitted_to):
+        return [score for _, score in rows_of(cross_fit_scores(scored, fitted_to, folds=2), "unseen", "score")]
+
+    unseen = scores(pa.concat_tables([sample, sample[:3]]))
+    assert ((memorized >= 0.5) == labels).mean() >= 0.95
+    assert ((np.array(unseen[:60]) >= 0.5) == labels).mean() <= 0.65 and unseen[60:] == [0.25, None]
+    assert scores(sample[:0]) == [score for _, score, _ in rows]

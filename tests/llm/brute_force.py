@@ -74,6 +74,25 @@ def text_measures(text):
     return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def boilerplate_lines(pages):
+    """For each text and host, the lines that too many of the host's different texts have."""
+
+    def lines(text):
+        return [line for line in (text or "").split("\n") if any(map(str.isalnum, line))]
+
+    def plain(line):
+        words = " ".join(re.findall(r"[^\W_]+", line.lower()))
+        return re.sub(r"\d+", "0", words) if any(map(str.isalpha, line)) else words
+
+    def is_frequent(line, host):
+        holders = spread[plain(line), host]
+        return holders > 20 or holders >= 3 and holders > 0.3 * hosted[host]
+
+    hosted = Counter(host for text, host in set(pages) if lines(text))
+    spread = Counter((line, host) for text, host in set(pages) for line in set(map(plain, lines(text))))
+    return [[line for line in lines(text) if is_frequent(line, host)] for text, host in pages]
+
+
 def identifier_spans(text):
     def digits(match):
         return [int(digit) for digit in re.sub("[^0-9]", "", match[0])]

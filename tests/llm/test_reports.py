@@ -2,13 +2,18 @@
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 from itertools import cycle
 
+import pyarrow as pa
 import pytest
+import xxhash
 
 from shopsignal.llm import queries
-from shopsignal.llm.documents import read_documents
+from shopsignal.llm.documents import read_benchmark, read_documents, read_labels
+from shopsignal.llm.language import train_language_model
+from shopsignal.llm.text_cnn import train_text_cnn
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, corpus, edited, prose
 
@@ -21,7 +26,16 @@ ODD_TEXTS = [
     f"😀 Token: 'q8Zr2mXw' AKIA{'Q7' * 8} {'c0ffee' * 4}",
     prose("copy", 120),
     edited(prose("copy", 120), 0, 1),
+    *(f"{prose(page, 15 * page)}\nPage {page}: {prose('footer', 50)}" for page in range(1, 6)),
 ]
+# The license statements of the sample corpus.
+NOTICES = {
+    "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "Released under the MIT License.": "MIT",
+    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+}
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +43,7 @@ def source(spark, tiny_source, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     odd = corpus(spark, [(-1 - place, text, None, None) for place, text in enumerate(ODD_TEXTS)])
     read_documents(spark, tiny_source).union(odd).write.parquet(f"{folder}/documents.parquet")
+    read_benchmark(spark, tiny_source).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -41,6 +56,88 @@ def values(report, *columns):
     return {doc_id: tuple(row[name] for name in columns) for doc_id, row in by_id(report).items()}
 
 
+def fold(doc_id, folds):
+    return zlib.crc32(str(doc_id).encode()) % folds
+
+
+def as_examples(pairs):
+    """Distinct pairs of label and text, in the order of the texts' hashes."""
+
+    def place(pair):
+        return int.from_bytes(xxhash.xxh64_digest(pair[1].encode(), 42), signed=True), pair[0]
+
+    return pa.table(list(zip(*sorted(set(pairs), key=place))), ["label", "text"])
+
+
+def test_toxicity_scores_ignore_held_out_labels(spark, tiny_source, source, texts, tmp_path):
+    labels = read_labels(spark, tiny_source)
+    inverted = labels.selectExpr("doc_id", "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic")
+    inverted.write.parquet(f"{tmp_path}/labels.parquet")
+    read_documents(spark, source).write.parquet(f"{tmp_path}/documents.parquet")
+    network = train_text_cnn(as_examples((toxic, texts[n]) for n, toxic in labels.collect() if fold(n, 5) != 0))
+
+    def report(doc_id, text):
+        (score,) = network.scores(pa.array([text or ""]))
+        return fold(doc_id, 5) == 0, pytest.approx(score, abs=1e-5), int(score >= 0.5)
+
+    found = values(queries.toxicity_scores(spark, str(tmp_path)), "held_out", "score", "predicted")
+    assert found == {doc_id: report(doc_id, text) for doc_id, text in texts.items()}
+
+
+def test_language_predictions_ignore_held_out_languages(spark, source, texts, tmp_path):
+    documents = read_documents(spark, source)
+    misstated = documents.selectExpr("* EXCEPT (lang)", "if(crc32(string(doc_id)) % 4 = 2, 'xx', lang) AS lang")
+    misstated.write.parquet(f"{tmp_path}/documents.parquet")
+    readable = {row.doc_id: row.lang for row in documents.collect() if any(map(str.isalpha, row.text or ""))}
+    taught = ((lang, texts[n]) for n, lang in readable.items() if lang is not None and fold(n, 4) != 2)
+    model = train_language_model(as_examples(taught))
+
+    def verdict(text):
+        (chances,) = model.probabilities(pa.array([text]))
+        return model.languages[chances.argmax()], pytest.approx(chances.max(), abs=1e-4)
+
+    expected = {n: (fold(n, 4) == 2, *(verdict(text) if n in readable else ("und", 0))) for n, text in texts.items()}
+    assert values(queries.language_predictions(spark, str(tmp_path)), "held_out", "lang_pred", "score") == expected
+
+
+def test_benchmark_contamination(spark, source, texts):
+    def plain(text):
+        return " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
+
+    doc_ids, (item_ids, items) = list(texts), zip(*read_benchmark(spark, source).collect())
+    contained = brute_force.contained_items(list(map(plain, texts.values())), list(map(plain, items)))
+    rows = by_id(queries.benchmark_contamination(spark, source))
+    listed = {doc_id: re.findall(r"(\d+):\d+:\d+", row.matches) for doc_id, row in rows.items()}
+    found = {(doc_id, int(item_id)) for doc_id, matches in listed.items() for item_id in matches}
+    assert found == {(doc_ids[text], item_ids[item]) for text, item in contained} != set()
+    assert all((rows[n].contaminated, rows[n].n_matches) == (bool(listed[n]), len(listed[n])) for n in texts)
+
+
+def test_quality_verdicts(spark, source):
+    def report(text, removed):
+        measures, lost = brute_force.text_measures(text), len(re.findall(brute_force.WORD, " ".join(removed)))
+        failed = measures[0] < 50 or 100 * measures[-1] > 50 * measures[0]
+        return *measures, failed, not failed and 2 * lost <= measures[0], len(removed), lost
+
+    pages = read_documents(spark, source).collect()
+    removals = brute_force.boilerplate_lines([(page.text, page.source) for page in pages])
+    rows = by_id(queries.quality_verdicts(spark, source))
+    expected = {page.doc_id: report(page.text, removed) for page, removed in zip(pages, removals)}
+    assert {doc_id: row[1:] for doc_id, row in rows.items()} == expected
+    assert {row.kept for row in rows.values() if row.n_removed_lines and not row.base_failed} == {True, False}
+
+
+def test_license_findings(spark, source, texts):
+    def report(text):
+        stated = re.findall("|".join(map(re.escape, NOTICES)), text or "")
+        names = dict.fromkeys(map(NOTICES.get, stated))
+        return len(names), ",".join(names)
+
+    found = values(queries.license_findings(spark, source), "n_licenses", "licenses")
+    assert found == {doc_id: report(text) for doc_id, text in texts.items()}
+    assert len(set(found.values())) > 2
+
+
 @pytest.mark.parametrize(
     ("query", "find", "kinds"),
     [

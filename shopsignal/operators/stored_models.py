@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.operators.classifiers import Classifier
+from shopsignal.operators.forests import Forest, load_forest
+from shopsignal.sources.files import exists
 from shopsignal.sources.schemas import SchemaError
 from shopsignal.sources.versions import new_version, published_versions
 
@@ -19,7 +21,9 @@ def store_classifier(spark: SparkSession, classifier: Classifier, folder: str, *
     description = json.dumps({"features": list(classifier.features), "only_class": only_class, **facts}, default=str)
     with new_version(spark, folder) as version:
         spark.range(1, numPartitions=1).select(F.lit(description)).write.text(f"{version}/description")
-        if only_class is None:
+        if isinstance(classifier.model, Forest):
+            classifier.model.nodes.write.parquet(f"{version}/nodes")
+        elif only_class is None:
             PipelineModel([classifier.model]).save(f"{version}/model")
 
 
@@ -32,5 +36,7 @@ def load_classifier(spark: SparkSession, folder: str, features: Sequence[str]) -
     if facts.pop("features") != list(features):
         raise SchemaError(f"the model in {version} was trained on other features")
     only_class = facts.pop("only_class")
+    if exists(spark, f"{version}/nodes"):
+        return Classifier(load_forest(spark.read.parquet(f"{version}/nodes")), features), facts
     model = PipelineModel.load(f"{version}/model").stages[0] if only_class is None else only_class
     return Classifier(model, features), facts

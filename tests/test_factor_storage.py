@@ -1,7 +1,8 @@
 """The disk that alternating least squares takes does not grow with its iterations."""
 
 from shopsignal.operators import factorization
-from shopsignal.operators.factorization import Factorization, fit_factors
+from shopsignal.operators.factorization import Factorization, als_scores, fit_factors
+from shopsignal.session import isolated
 from shopsignal.sources.files import exists
 from shopsignal.workspace import materialize
 from tests.disk import shuffle_bytes_left
@@ -24,3 +25,29 @@ def test_a_fit_keeps_only_its_final_factors(spark, monkeypatch):
     assert left < one_side
     assert [exists(spark, file) for file in files] == [False, False, True, True]
     assert (fitted["user"].count(), fitted["item"].count()) == (1000, 1001)
+
+
+def crossed_ratings(spark):
+    columns = "date '2014-12-01' AS as_of", "id DIV 20 AS user_id", "id % 201 AS item_id", "2 + sin(id) AS affinity"
+    return spark.range(4000).selectExpr(*columns)
+
+
+def test_a_large_fit_ends_a_job_with_every_iteration_and_stores_each_vector_once(spark, monkeypatch):
+    vectors = []
+
+    def watch(rows):
+        table = materialize(rows)
+        vectors.append(table.selectExpr("sum(size(ids))").first()[0])
+        return table
+
+    monkeypatch.setattr(factorization, "materialize", watch)
+    monkeypatch.setattr(factorization, "_RATINGS_PER_JOB", 4000, raising=False)
+    fit_factors(crossed_ratings(spark), Factorization(iterations=3), block_ratings=1000)
+    assert vectors == [200, 200, 201, 200]
+
+
+def test_scoring_shuffles_the_other_columns_only_once(spark):
+    padding = "unhex(concat(sha2(string(affinity), 512), sha2(string(-affinity), 512))) AS padding"
+    session = isolated(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    scored = als_scores(materialize(crossed_ratings(session).selectExpr("*", padding)), Factorization(iterations=1))
+    assert shuffle_bytes_left(spark, scored.collect) < 2 * 4000 * 128
